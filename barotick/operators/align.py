@@ -1,0 +1,44 @@
+"""Join the market side to the weather side on time alone.
+
+Markets and locations share no key, so every market of a window meets every location of that window. There
+are only 48 windows a day, and a storm can draw a large share of all markets into a few of them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barotick.session import shuffle_partitions
+from barotick.sources.files import write_folder
+from barotick.sources.scratch import scratch_folder
+
+BROADCAST_SETTING = "spark.barotick.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_SALTS = 64
+
+_SALT = "_salt"
+
+
+def align(markets: DataFrame, weather: DataFrame, on: str = "window_ts", how: str = "inner") -> DataFrame:
+    """Inner or left join on a time bucket.
+
+    The weather side is computed once and measured, uncompressed, on its way to shared storage. Within the
+    broadcast limit it is broadcast, and the market side keeps its partitioning, so that a later grouping by
+    market needs no shuffle. Beyond the limit the join is salted.
+    """
+    spark = markets.sparkSession
+    folder = scratch_folder(spark, "join-side")
+    size = write_folder(weather, folder, weight=F.octet_length(F.to_json(F.struct(*weather.columns))))
+    stored = spark.read.schema(weather.schema).parquet(folder)
+    if size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return markets.join(F.broadcast(stored), on, how)
+    return salted_join(markets, stored, [on], how)
+
+
+def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left shuffle join that deals each key of ``large`` out to many tasks, and copies ``small``."""
+    salts = min(shuffle_partitions(large.sparkSession), MAX_SALTS)
+    dealt = large.withColumn(_SALT, F.pmod(F.hash(*large.columns), F.lit(salts)))
+    copied = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
