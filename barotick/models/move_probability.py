@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from barotick.catalog import job
 from barotick.defaults import TRAINING_END
-from barotick.functions.times import DAY_SECONDS, HOUR_SECONDS, WINDOW_SECONDS, window_of
+from barotick.functions.times import DAY_SECONDS, HOUR_SECONDS, WINDOW_SECONDS
 from barotick.functions.weather import STANDARD_PRESSURE_HPA
-from barotick.operators.align import align
 from barotick.operators.enrich import is_move, price_changes
-from barotick.operators.series import by_market, value_at_offset, weather_windows
+from barotick.operators.joins import align
+from barotick.operators.series import by_market, by_window, value_at_offset, weather_windows
 from barotick.session import concurrently
 from barotick.sources.files import unique_name
 from barotick.sources.lake import Lake
@@ -70,7 +70,7 @@ def coast_conditions(weather: DataFrame) -> DataFrame:
 def move_examples(changes: DataFrame, weather: DataFrame) -> DataFrame:
     """Per market and window: ``features`` known at the window's end, and whether the market ``moved_next``."""
     size = F.least(F.coalesce(F.abs("price_change_pct"), F.lit(0.0)), F.lit(100.0))
-    activity = changes.groupBy(window_of("event_time").alias("window_ts"), "market_id").agg(
+    activity = by_window(changes, "market_id").agg(
         F.count("*").alias("ticks"),
         F.count_if(is_move()).alias("moves"),
         F.max(size).alias("largest_change"),
@@ -81,9 +81,9 @@ def move_examples(changes: DataFrame, weather: DataFrame) -> DataFrame:
     # A price step of fixed size is a larger percentage of a low price.
     cheapness = F.try_divide(F.lit(1.0), F.col("price"))
     features = [*map(F.col, ("ticks", "moves", "largest_change", *coast.columns[1:])), cheapness]
+    averaged = (F.signum("moves"), "largest_change", "ticks", "pressure_step")
     for seconds in TRAIL_SECONDS:
-        trail = market.rangeBetween(1 - seconds, 0)
-        features += [F.avg(value).over(trail) for value in (F.signum("moves"), "largest_change", "ticks", "pressure_step")]
+        features += [F.avg(value).over(market.rangeBetween(1 - seconds, 0)) for value in averaged]
     return align(by_market(activity), coast, how="left").select(
         "market_id",
         "window_ts",
@@ -139,7 +139,8 @@ def train_and_score(lake: Lake, examples: DataFrame, training_end: datetime) ->
     path = lake.path(f"models/move_probability/{unique_name()}") if model else None
     quality, _ = concurrently(lake.spark, lambda: evaluate(held_out), lambda: model and model.save(path))
     run = {"model_path": path, "training_end": training_end, **quality._asdict()}
-    lake.table(MODEL_RUNS).append(lake.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in run.items()}))
+    one_row = lake.spark.range(1, numPartitions=1)
+    lake.table(MODEL_RUNS).append(one_row.withColumns({name: F.lit(value) for name, value in run.items()}))
     log.info("move model %s on held-out windows: %s", path, quality)
     return held_out
 

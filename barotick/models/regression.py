@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barotick.catalog import job
 from barotick.functions.stats import correlation, correlation_determinant
-from barotick.operators.align import align
 from barotick.operators.enrich import having
+from barotick.operators.joins import align
 from barotick.operators.series import PAIR, pressure_steps, price_steps, value_at_offset
 from barotick.plans.correlations import landed_series
 
@@ -88,7 +88,8 @@ def granger_tests(prices: DataFrame, weather: DataFrame) -> DataFrame:
         return F.struct(F.lit(cause).alias("cause"), size, (gain * (size - 3)).alias("f_statistic"))
 
     samples = align(
-        with_past(price_steps(prices), "market_id", "price"), with_past(pressure_steps(weather), "location_id", "pressure")
+        with_past(price_steps(prices), "market_id", "price"),
+        with_past(pressure_steps(weather), "location_id", "pressure"),
     )
     moments = _moments(samples, ["price_step", "price_past", "pressure_step", "pressure_past"])
     return moments.select(*PAIR, F.inline(F.array(test("pressure", "price"), test("price", "pressure"))))

@@ -90,7 +90,8 @@ def _losses(residuals: np.ndarray, sizes: np.ndarray, delta: float) -> np.ndarra
 def _lower_bounds(x: np.ndarray, residuals: np.ndarray, sizes: np.ndarray, delta: float) -> np.ndarray:
     """The dual objective: pulls within ``delta`` that balance out bound the loss of every line from below."""
     pull = np.clip(residuals, -delta, delta)
-    pull -= np.repeat(_sums(pull, sizes) / sizes, sizes) + np.repeat(_sums(pull * x, sizes) / _sums(x * x, sizes), sizes) * x
+    pull -= np.repeat(_sums(pull, sizes) / sizes, sizes)
+    pull -= np.repeat(_sums(pull * x, sizes) / _sums(x * x, sizes), sizes) * x
     strongest = np.maximum.reduceat(np.abs(pull), np.cumsum(sizes) - sizes)
     pull *= np.repeat(delta / np.maximum(strongest, delta), sizes)
     return _sums(pull * (residuals - pull / 2), sizes)

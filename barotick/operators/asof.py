@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barotick.functions.times import MICROS, micros_between, window_of
-from barotick.operators.align import align
+from barotick.operators.joins import sized_join
 from barotick.operators.ordered import with_greatest_before, with_previous
 
 
@@ -55,7 +55,7 @@ def _join_in_force(
     first_bucket = window_of(F.timestamp_micros("_at"), width)
     last_bucket = window_of(F.col("_event")[event_time], width) + width
     reach = timeline.select(series, F.explode(F.sequence(first_bucket, last_bucket, F.lit(width))).alias("_bucket"))
-    copies = align(probes.withColumn("_bucket", window_of(probe_time, width)), reach.distinct(), "_bucket")
+    copies = sized_join(probes.withColumn("_bucket", window_of(probe_time, width)), reach.distinct(), ["_bucket"])
 
     merged = copies.withColumns({"_at": F.unix_micros(probe_time), "_is_probe": F.lit(True)}).unionByName(
         timeline.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True

@@ -44,7 +44,9 @@ def reducing(reduce: Callable[[DataFrame], DataFrame]) -> Resolver:
 def mark(rows: DataFrame, load: Load, change: Column) -> DataFrame:
     """Record in the change-tracking columns how ``load`` changes each row. A null ``change`` leaves them."""
     marks = {"changed_by": F.when(change.isNotNull(), str(load)), "change_type": change}
-    return rows.withColumns({name: F.coalesce(new, name) if name in rows.columns else new for name, new in marks.items()})
+    if "changed_by" in rows.columns:
+        marks = {name: F.coalesce(new, name) for name, new in marks.items()}
+    return rows.withColumns(marks)
 
 
 def changed_by(load: Load) -> Column:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barotick.session import cached, shuffle_partitions
+from barotick.session import shuffle_partitions
 from barotick.sources.scratch import materialize
 
 SLICES_PER_TASK = 4
-MAX_SLICES = 16384
+MAX_SLICES = 8192
 DRAW_RATE = 1 / 256
 DRAWS_PER_SLICE = 16
 
@@ -44,7 +44,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return sliced.rows.withColumns(previous).drop(_SLICE, _COPY)
 
 
-def with_greatest_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
     """Add the greatest non-null ``value`` among all earlier rows of the key, as column ``name``."""
     sliced = _Sliced.of(rows, keys, order)
     result = sliced.rows.withColumn(name, F.max(value).over(sliced.window.rowsBetween(Window.unboundedPreceding, -1)))
@@ -86,12 +88,14 @@ class _Sliced:
             return cls.of(numbered, keys, [*order, _COPY])
 
         cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in found])), ArrayType(positions.schema))
+        # A binary search, one projection per step.
         own_position, passed = F.struct(*position), F.lit(0)
         for bit in reversed(range(len(found).bit_length())):
             further = F.get(cuts, passed + (2**bit - 1)) < own_position
             rows = rows.withColumn(_SLICE, F.when(further, passed + 2**bit).otherwise(passed))
             passed = F.col(_SLICE)
-        return cls(rows, keys, order, cuts)
+        # A generator's output is opaque to the optimizer, which would else expand the search into every filter.
+        return cls(rows.withColumn(_SLICE, F.explode(F.array(_SLICE))), keys, order, cuts)
 
     @property
     def window(self) -> WindowSpec:
@@ -111,12 +115,18 @@ class _Sliced:
 
 def _find_cuts(positions: DataFrame, key_count: int) -> list[Row]:
     """Evenly spaced rows, in order, of the keys that are longer than a slice."""
-    draws = DRAWS_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES // 2)
-    with cached(positions.sample(DRAW_RATE, seed=1)) as pool:
-        size = pool.count()
-        if size < 2 * DRAWS_PER_SLICE:
-            return []
-        drawn = pool.sample(min(1.0, draws / size), seed=2).orderBy(*pool.columns).take(2 * draws)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
+    # A fixed number of rows from each of `slices` random lots: a fair draw of bounded size, without a count.
+    lot = Window.partitionBy(F.floor(F.col("_draw") * slices)).orderBy("_draw")
+    drawn = (
+        positions.sample(DRAW_RATE, seed=1)
+        .withColumn("_draw", F.rand(seed=2))
+        .withColumn("_place", F.row_number().over(lot))
+        .where(F.col("_place") <= DRAWS_PER_SLICE)
+        .select(*positions.columns)
+        .orderBy(*positions.columns)
+        .take(DRAWS_PER_SLICE * slices)
+    )
     cuts = drawn[DRAWS_PER_SLICE - 1 :: DRAWS_PER_SLICE]
     cuts_per_key = Counter(cut[:key_count] for cut in cuts)
     return [cut for cut in cuts if cuts_per_key[cut[:key_count]] > 1]

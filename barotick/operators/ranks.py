@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barotick.operators.joins import sized_join
+
 # A bucket spans 2**20 microseconds, about a second, and so holds at most that many distinct values.
 BUCKET_BITS = 20
 
@@ -39,7 +41,7 @@ def values_at(rows: DataFrame, keys: Sequence[str], micros: str, positions: Mapp
     )
 
     reached = F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(micros))
-    ranked = bucketed.join(wanted, [*keys, "_bucket"]).groupBy(*wanted.columns, micros).count()
+    ranked = sized_join(bucketed, wanted, [*keys, "_bucket"]).groupBy(*wanted.columns, micros).count()
 
     def value_at(name: str) -> Column:
         here = F.col(name).between(F.col("_reached") - F.col("count") + 1, F.col("_reached"))

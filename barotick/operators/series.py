@@ -6,13 +6,13 @@ location, so from here on a whole series may safely pass through one task.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barotick.functions.numbers import Mean
 from barotick.functions.times import WINDOW_SECONDS, window_of
-from barotick.operators.align import align
 from barotick.operators.enrich import EVENT_ORDER, having, usable_readings, usable_ticks
+from barotick.operators.joins import align
 from barotick.session import shuffle_partitions
 
 # The name of each measure in the series, where its mean is called avg_<name>, and its column in readings.
@@ -33,6 +33,11 @@ def weather_means(measures: Iterable[str]) -> list[Column]:
     return [F.avg(MEASURE_COLUMNS[measure]).alias(f"avg_{measure}") for measure in measures]
 
 
+def by_window(events: DataFrame, *keys: str) -> GroupedData:
+    """Group rows by the ``window_ts`` that holds their event time, and by ``keys``."""
+    return events.groupBy(window_of("event_time").alias("window_ts"), *keys)
+
+
 def by_market(rows: DataFrame) -> DataFrame:
     """Partition a per-window table by market, over a fixed number of tasks.
 
@@ -43,11 +48,8 @@ def by_market(rows: DataFrame) -> DataFrame:
 
 def price_totals(ticks: DataFrame, mean: Mean) -> DataFrame:
     """Per window and market, the totals of all bronze ticks and the ``first_tick`` among them."""
-    return (
-        usable_ticks(ticks)
-        .groupBy(window_of("event_time").alias("window_ts"), "market_id")
-        .agg(*mean.totals(), F.min(F.struct(*EVENT_ORDER)).alias("first_tick"))
-    )
+    first_tick = F.min(F.struct(*EVENT_ORDER)).alias("first_tick")
+    return by_window(usable_ticks(ticks), "market_id").agg(*mean.totals(), first_tick)
 
 
 def price_means(totals: DataFrame, mean: Mean, opening_window: Column | None = None) -> DataFrame:
@@ -73,11 +75,8 @@ def price_windows(ticks: DataFrame) -> DataFrame:
 
 def weather_windows(readings: DataFrame, measures: Iterable[str] = SNAPSHOT_MEASURES) -> DataFrame:
     """Reading count and the means of ``measures`` per window and location."""
-    return (
-        usable_readings(readings)
-        .groupBy(window_of("event_time").alias("window_ts"), "location_id")
-        .agg(F.count("*").alias("reading_count"), *weather_means(measures))
-    )
+    windows = by_window(usable_readings(readings), "location_id")
+    return windows.agg(F.count("*").alias("reading_count"), *weather_means(measures))
 
 
 def pressure_series(weather: DataFrame) -> DataFrame:

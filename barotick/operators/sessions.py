@@ -15,7 +15,9 @@ from barotick.functions.times import WINDOW_SECONDS, shift, window_of
 Summary = tuple[Callable[[Column | str], Column], Column]
 
 
-def sessions(events: DataFrame, key: str, gap_seconds: int, summaries: Mapping[str, Summary] | None = None) -> DataFrame:
+def sessions(
+    events: DataFrame, key: str, gap_seconds: int, summaries: Mapping[str, Summary] | None = None
+) -> DataFrame:
     """Group each key's events into runs in which neighbours are at most ``gap_seconds`` apart.
 
     Returns the key, ``session_start``, ``session_end`` and the summaries.
@@ -24,7 +26,9 @@ def sessions(events: DataFrame, key: str, gap_seconds: int, summaries: Mapping[s
     return merge_spans(instants, key, gap_seconds, summaries)
 
 
-def merge_spans(spans: DataFrame, key: str, gap_seconds: int, summaries: Mapping[str, Summary] | None = None) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, key: str, gap_seconds: int, summaries: Mapping[str, Summary] | None = None
+) -> DataFrame:
     """Merge each key's spans, from ``session_start`` to ``session_end``, that are at most ``gap_seconds`` apart.
 
     A cell is as long as the gap, so all spans that start in it belong together.

@@ -35,8 +35,8 @@ MERGED_TICKS = TableSpec(
 MERGED_WEATHER = TableSpec(
     "merged/weather", f"location_id string, event_time timestamp, {ddl(MEASURES)}, origin string", time="event_time"
 )
-TICK_KEY = ("market_id", "event_time")
-READING_KEY = ("location_id", "event_time")
+TICK_KEY = ("event_time", "market_id")
+READING_KEY = ("event_time", "location_id")
 
 
 class UpsertReport(NamedTuple):
@@ -120,7 +120,7 @@ def merge_ticks(table: Table, ticks: DataFrame, origin: str) -> None:
 
     def best(rows: DataFrame) -> DataFrame:
         rank = F.struct((F.col("origin") == LIVE).alias("is_live"), "ingested_at", "yes_price", "origin")
-        return rows.groupBy(*reversed(TICK_KEY)).agg(F.max(rank).alias("best")).select(*TICK_KEY, "best.*").drop("is_live")
+        return rows.groupBy(*TICK_KEY).agg(F.max(rank).alias("best")).select(*TICK_KEY, "best.*").drop("is_live")
 
     updates = best(usable_ticks(ticks, "ingested_at").withColumn("origin", F.lit(origin)))
     upsert(table, updates, TICK_KEY, reducing(best))
@@ -129,7 +129,7 @@ def merge_ticks(table: Table, ticks: DataFrame, origin: str) -> None:
 def _one_reading_per_key(readings: DataFrame, newest: str, origin: str) -> DataFrame:
     return (
         usable_readings(readings)
-        .groupBy(*reversed(READING_KEY))
+        .groupBy(*READING_KEY)
         .agg(F.max(F.struct(newest, *MEASURE_NAMES)).alias("best"))
         .select(*READING_KEY, "best.*", F.lit(origin).alias("origin"))
         .drop(newest)
@@ -179,7 +179,7 @@ def backfill_weather_archive(spark: SparkSession, data_dir: str, lake_root: str
 @job
 def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append JSON Lines weather history to a bronze table that holds the live rows."""
-    data, bronze = Landing(spark, data_dir), Lake.at(spark, None).table(BRONZE_WEATHER)
+    data, bronze = Landing(spark, data_dir), Lake.scratch(spark).table(BRONZE_WEATHER)
     files = scratch_folder(spark, "json-lines")
     concurrently(
         spark,
@@ -191,18 +191,18 @@ def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def merge_price_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge price history into the live ticks without counting their overlap twice."""
-    data, table = Landing(spark, data_dir), Lake.at(spark, lake_root, by_day=True).table(MERGED_TICKS)
+    data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_TICKS)
     merge_ticks(table, data.ticks, LIVE)
     merge_ticks(table, history_ticks(data.read("price_history")), "history")
     return table.read().drop("ingested_at")
 
 
 @job
-def upsert_weather_backfill(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def upsert_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load weather history repeatably on top of the live readings, filling only what they lack."""
-    data, table = Landing(spark, data_dir), Lake.at(spark, lake_root, by_day=True).table(MERGED_WEATHER)
+    data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_WEATHER)
     store_live_weather(table, data.readings)
     upsert_weather_history(table, data.read("weather_backfill"))
     return table.read()

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barotick.catalog import job
 from barotick.defaults import DASHBOARD_LOCATION, DASHBOARD_MARKET
 from barotick.functions.stats import correlation
-from barotick.operators.align import align, salted_join
+from barotick.operators.joins import align, salted_join
 from barotick.operators.series import PAIR, pressure_series, price_pressure_pairs, price_windows, weather_windows
 from barotick.plans.correlations import line_fits
 from barotick.session import concurrently
@@ -60,10 +60,11 @@ def headline_figures(prices: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(correlation("avg_yes_price", "avg_pressure").alias("correlation"))
     )
+    extent = ("range_start", "range_end")
     return (
-        salted_join(markets, locations.drop("range_start", "range_end"), on=[])
+        salted_join(markets, locations.drop(*extent), on=[])
         .join(correlations, list(PAIR), "left")
-        .select(*PAIR, "latest_price", "price_delta", "latest_pressure", "pressure_delta", "correlation", "range_start", "range_end")
+        .select(*PAIR, "latest_price", "price_delta", "latest_pressure", "pressure_delta", "correlation", *extent)
     )
 
 
@@ -71,17 +72,19 @@ def _pressure_at(weather: DataFrame, location: str) -> DataFrame:
     return pressure_series(weather).where(F.col("location_id") == location)
 
 
+def _point() -> list[Column | str]:
+    return ["window_ts", F.timestamp_seconds("window_ts").alias("window_start"), "avg_yes_price", "avg_pressure"]
+
+
 def chart_series(prices: DataFrame, weather: DataFrame, market: str, location: str) -> DataFrame:
     """One market's price and one location's pressure on a common time axis."""
     both = prices.where(F.col("market_id") == market).join(_pressure_at(weather, location), "window_ts", "full")
-    return both.select("window_ts", F.timestamp_seconds("window_ts").alias("window_start"), "avg_yes_price", "avg_pressure")
+    return both.select(*_point())
 
 
 def scatter_pairs(prices: DataFrame, weather: DataFrame, location: str) -> DataFrame:
     """Every market's price against one location's pressure."""
-    start = F.timestamp_seconds("window_ts").alias("window_start")
-    pairs = align(prices, _pressure_at(weather, location))
-    return pairs.select("market_id", "window_ts", start, "avg_yes_price", "avg_pressure")
+    return align(prices, _pressure_at(weather, location)).select("market_id", *_point())
 
 
 def fit_lines(pairs: DataFrame, points: int = FIT_LINE_POINTS) -> DataFrame:
@@ -120,7 +123,7 @@ def sample_pairs(prices: DataFrame, weather: DataFrame, size: int = SCATTER_SAMP
 
 
 def _fresh_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    data, lake = Landing(spark, data_dir), Lake.at(spark, None)
+    data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     export_snapshots(lake, data.ticks, data.readings)
     return read_snapshots(lake)
 
@@ -168,6 +171,8 @@ def dashboard_fit_line(spark: SparkSession, data_dir: str, location: str = DASHB
 
 
 @job
-def scatter_pairs_sample(spark: SparkSession, data_dir: str, size: int = SCATTER_SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+def scatter_pairs_sample(
+    spark: SparkSession, data_dir: str, size: int = SCATTER_SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
     """Draw a fair sample of price and pressure pairs per location that is small enough to plot."""
     return sample_pairs(*_fresh_snapshots(spark, data_dir), size, seed)

@@ -86,7 +86,11 @@ def errors_by_horizon(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         forecasts.join(actuals, ["location_id", "minute"])
         .groupBy("location_id", "horizon_minutes")
-        .agg(F.count("*").alias("forecast_count"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mean_abs_error"))
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+        )
     )
 
 
@@ -104,7 +108,9 @@ def archive_live_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def weather_windows_interpolated(spark: SparkSession, data_dir: str, max_windows: int = MAX_BRIDGED_WINDOWS) -> DataFrame:
+def weather_windows_interpolated(
+    spark: SparkSession, data_dir: str, max_windows: int = MAX_BRIDGED_WINDOWS
+) -> DataFrame:
     """Put hourly history and live readings on one 30-minute pressure grid, bridging short holes only."""
     data = Landing(spark, data_dir)
     pooled = data.readings.unionByName(archive_readings(data.read("weather_archive")), allowMissingColumns=True)

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.defaults import LOAD_CUTOFF, MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import Mean
-from barotick.functions.times import window_of
 from barotick.operators import merge
-from barotick.operators.align import align
-from barotick.operators.enrich import price_changes, significant_moves, split_by_arrival, usable_readings
-from barotick.operators.series import MEASURE_COLUMNS, price_means, price_totals
+from barotick.operators.enrich import having, price_changes, significant_moves, split_by_arrival, usable_readings
+from barotick.operators.joins import align
+from barotick.operators.series import MEASURE_COLUMNS, by_market, by_window, price_means, price_totals
 from barotick.plans.silver import rebuild_silver
 from barotick.session import concurrently
 from barotick.sources.lake import GOLD_MOVES, GOLD_SIGNALS, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.scratch import materialize
+from barotick.sources.scratch import materialize, temporary_scratch
 from barotick.sources.table import Load, Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,8 @@ PREVIEW_ROWS = 10
 # The running totals behind the signals, which let a refresh read only the new bronze rows.
 PRICE_TOTALS = TableSpec(
     "gold/price_totals",
-    f"window_ts bigint, market_id string, {PRICE_MEAN.ddl}, first_tick struct<event_time: timestamp, yes_price: double>",
+    f"window_ts bigint, market_id string, {PRICE_MEAN.ddl}, "
+    "first_tick struct<event_time: timestamp, yes_price: double>",
     time="window_ts",
 )
 WEATHER_TOTALS = TableSpec(
@@ -57,13 +57,13 @@ class BuildReport(NamedTuple):
 def weather_totals(readings: DataFrame) -> DataFrame:
     """Per window and location, the totals behind the signals' weather means."""
     totals = [total for mean in WEATHER_MEANS.values() for total in mean.totals()]
-    return usable_readings(readings).groupBy(window_of("event_time").alias("window_ts"), "location_id").agg(*totals)
+    return by_window(usable_readings(readings), "location_id").agg(*totals)
 
 
 def join_signals(prices: DataFrame, weather: DataFrame) -> DataFrame:
     """Signal rows from price windows and ``weather_totals``. Means are rounded before the join multiplies them."""
     means = [mean.value().alias(name) for name, mean in WEATHER_MEANS.items()]
-    return align(prices, weather.select("window_ts", "location_id", *means))
+    return align(by_market(prices), weather.select("window_ts", "location_id", *means))
 
 
 def market_weather_signals(silver_ticks: DataFrame, silver_weather: DataFrame) -> DataFrame:
@@ -90,37 +90,28 @@ def _rebuild(table: Table, rows: DataFrame, order: Sequence[str]) -> BuildReport
 
 
 def refresh_signals(lake: Lake, ticks: DataFrame, readings: DataFrame, load: Load) -> None:
-    """Add new or late bronze rows to the signals table, upserting only the rows that they change.
+    """Add new or late bronze rows to the signals table, without reading earlier bronze rows again.
 
-    The new rows are added to the stored totals, and the windows they touch are computed again from those.
-    The first call, on an empty lake, must bring all earlier rows. A repeated ``load`` changes nothing.
+    The new rows are added to the stored totals, and only the windows that they touch are upserted. The first call,
+    on an empty lake, must bring all rows so far. A repeated ``load`` changes nothing.
     """
     gold, prices, weather = map(lake.table, (GOLD_SIGNALS, PRICE_TOTALS, WEATHER_TOTALS))
     if gold.version().holds(load):
         return
+    if gold.version().parts and not prices.version().parts:
+        raise ValueError(f"{gold.path} was built without its totals, so it cannot be refreshed")
     price_sums = [*PRICE_MEAN.merged_totals(), F.min("first_tick").alias("first_tick")]
     weather_sums = [total for mean in WEATHER_MEANS.values() for total in mean.merged_totals()]
-    new_prices, new_weather = concurrently(
-        lake.spark,
-        lambda: _accumulate(prices, price_totals(ticks, PRICE_MEAN), "market_id", price_sums, load),
-        lambda: _accumulate(weather, weather_totals(readings), "location_id", weather_sums, load),
-    )
-
-    openings = materialize(_opening_windows(prices.read(), new_prices))
-    displaced = openings.where(F.col("displaced").isNotNull()).select("displaced")
-    windows = new_prices.select("window_ts").union(new_weather.select("window_ts")).union(displaced).distinct()
-    days = prices.days_of(windows)
-
-    def touched(table: Table) -> DataFrame:
-        return table.read(table.parts_on(days)).join(windows, "window_ts", "left_semi")
-
-    means = price_means(touched(prices).join(openings, "market_id"), PRICE_MEAN, F.col("opening"))
-    fresh = join_signals(means, touched(weather))
-    values = F.struct(*[name for name in fresh.columns if name not in SIGNAL_KEY])
-    stored = gold.read(gold.parts_on(days)).select(*SIGNAL_KEY, values.alias("stored"))
-    change = F.when(F.col("stored").isNull(), merge.INSERTED).when(F.col("stored") != values, merge.UPDATED)
-    compared = merge.mark(fresh.join(stored, SIGNAL_KEY, "left"), load, change)
-    merge.upsert(gold, compared.where(merge.changed_by(load)).drop("stored"), SIGNAL_KEY, load=load)
+    with temporary_scratch(lake.spark):
+        new_prices, new_weather = concurrently(
+            lake.spark,
+            lambda: _accumulate(prices, price_totals(ticks, PRICE_MEAN), "market_id", price_sums, load),
+            lambda: _accumulate(weather, weather_totals(readings), "location_id", weather_sums, load),
+        )
+        openings = materialize(_opening_windows(prices.read(), new_prices))
+        displaced = having(openings, "displaced").select("displaced")
+        touched = new_prices.select("window_ts").union(new_weather.select("window_ts")).union(displaced)
+        _upsert_windows(lake, materialize(touched.distinct()), openings, load)
 
 
 def _accumulate(table: Table, totals: DataFrame, series: str, sums: Sequence[Column], load: Load) -> DataFrame:
@@ -130,6 +121,26 @@ def _accumulate(table: Table, totals: DataFrame, series: str, sums: Sequence[Col
     return totals.select(*keys)
 
 
+def _upsert_windows(lake: Lake, windows: DataFrame, openings: DataFrame, load: Load) -> None:
+    """Compute the signals of ``windows`` from the totals, and put them in the place of the stored ones."""
+    gold, prices, weather = map(lake.table, (GOLD_SIGNALS, PRICE_TOTALS, WEATHER_TOTALS))
+    days = gold.days_of(windows)
+
+    def totals_of(table: Table) -> DataFrame:
+        return table.read(table.parts_on(days)).join(windows, "window_ts", "left_semi")
+
+    means = price_means(totals_of(prices).join(openings, "market_id"), PRICE_MEAN, F.col("opening"))
+    fresh = join_signals(means, totals_of(weather))
+
+    parts = gold.parts_on(days)
+    stored = gold.read(parts, with_changes=True)
+    figures = F.struct(*[name for name in fresh.columns if name not in SIGNAL_KEY])
+    before = stored.select(*SIGNAL_KEY, figures.alias("before"), "changed_by", "change_type")
+    change = F.when(F.col("before").isNull(), merge.INSERTED).when(F.col("before") != figures, merge.UPDATED)
+    upserted = merge.mark(fresh.join(before, SIGNAL_KEY, "left"), load, change).drop("before")
+    gold.replace(parts, stored.join(windows, "window_ts", "left_anti").unionByName(upserted), load)
+
+
 def _opening_windows(all_windows: DataFrame, new_windows: DataFrame) -> DataFrame:
     """Each market's ``opening`` window and, if new ticks fell into it, the window that it may have ``displaced``.
 
@@ -165,7 +176,7 @@ def gold_market_weather_signals(spark: SparkSession, data_dir: str, lake_root: s
 @job
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """Build the gold signals up to a cutoff, then refresh them with the later arrivals alone."""
-    data, lake = Landing(spark, data_dir), Lake.at(spark, None, by_day=True)
+    data, lake = Landing(spark, data_dir), Lake.scratch(spark, by_day=True)
     arrivals = zip(split_by_arrival(data.ticks, cutoff), split_by_arrival(data.readings, cutoff))
     for number, (ticks, readings) in enumerate(arrivals):
         load = Load("arrivals", number)

@@ -92,7 +92,8 @@ def retire_silver(lake: Lake, retention_seconds: float = RETENTION_SECONDS) -> D
     def retire_table(name: str) -> DataFrame:
         return retire(lake.table(SILVER_TABLES[name]), retention_seconds).select(F.lit(name).alias("table_name"), "*")
 
-    return reduce(DataFrame.unionByName, concurrently(lake.spark, *[partial(retire_table, name) for name in SILVER_TABLES]))
+    lists = concurrently(lake.spark, *[partial(retire_table, name) for name in SILVER_TABLES])
+    return reduce(DataFrame.unionByName, lists)
 
 
 def maintain_silver(lake: Lake, retention_seconds: float = RETENTION_SECONDS) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.functions.numbers import Mean
 from barotick.functions.times import nearest_window_of, window_of
-from barotick.operators.align import align
 from barotick.operators.enrich import (
     EVENT_ORDER,
     enrich_weather,
@@ -18,7 +17,8 @@ from barotick.operators.enrich import (
     usable_readings,
     usable_ticks,
 )
-from barotick.operators.series import SIGNAL_MEASURES, weather_means
+from barotick.operators.joins import align
+from barotick.operators.series import SIGNAL_MEASURES, by_market, weather_means
 from barotick.plans.silver import rebuild_silver
 from barotick.sources.lake import MART_LEAD_LAG, MART_SIGNAL_ACCURACY, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
@@ -65,7 +65,7 @@ def lead_lag_windows(staged_ticks: DataFrame, staged_weather: DataFrame) -> Data
     )
     readings = usable_readings(staged_weather).withColumnRenamed("precip_probability", "precipitation_probability")
     weather = readings.groupBy(window, "location_id").agg(*weather_means(SIGNAL_MEASURES))
-    return align(prices, weather).withColumn("window_start", F.timestamp_seconds("window_ts"))
+    return align(by_market(prices), weather).withColumn("window_start", F.timestamp_seconds("window_ts"))
 
 
 def move_distribution(moves: DataFrame) -> DataFrame:
@@ -115,7 +115,8 @@ def compare_window_rules(ticks: DataFrame) -> DataFrame:
     is_opening = F.col("first_tick") == F.min("first_tick").over(Window.partitionBy("market_id"))
     cells = (
         usable_ticks(ticks)
-        .groupBy(window_of("event_time").alias("gold_window"), nearest_window_of("event_time").alias("mart_window"), "market_id")
+        .withColumns({"gold_window": window_of("event_time"), "mart_window": nearest_window_of("event_time")})
+        .groupBy(gold, mart, "market_id")
         .agg(*mean.totals(), F.min(F.struct(*EVENT_ORDER)).alias("first_tick"))
         .withColumn("left_out", F.when(is_opening, F.col("first_tick.yes_price")))
         .withColumns(mean.without(F.col("left_out")))

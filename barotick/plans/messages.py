@@ -59,7 +59,8 @@ def keys_in_use(messages: DataFrame, feed: str) -> DataFrame:
         .select("received_at", F.explode(last_members(F.col("parsed"))))
     )
     return (
-        members.groupBy(F.lit(feed).alias("feed"), F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
+        members.withColumns({"feed": F.lit(feed), "json_key": F.col("key"), "json_type": json_type(F.col("value"))})
+        .groupBy("feed", "json_key", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.stats import NOISE
-from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, utc_date, window_of
+from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, utc_date
 from barotick.functions.weather import wind_severity
-from barotick.operators.align import align
 from barotick.operators.asof import join_latest
 from barotick.operators.drift import drift_moves
 from barotick.operators.enrich import EVENT_ORDER, having, is_move, price_changes, price_moves, usable_readings
-from barotick.operators.series import PAIR, by_market, pressure_series, value_at_offset, weather_windows
+from barotick.operators.joins import align
+from barotick.operators.series import PAIR, by_market, by_window, pressure_series, value_at_offset, weather_windows
 from barotick.operators.sessions import sessions
 from barotick.sources.landing import Landing
 from barotick.sources.scratch import materialize
@@ -87,7 +87,9 @@ def size_quantiles(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_prevailing_weather(moves: DataFrame, readings: DataFrame, max_age_seconds: int = WEATHER_MAX_AGE_SECONDS) -> DataFrame:
+def with_prevailing_weather(
+    moves: DataFrame, readings: DataFrame, max_age_seconds: int = WEATHER_MAX_AGE_SECONDS
+) -> DataFrame:
     """Each move with every location's last reading before it. A move without any keeps one empty row."""
     events = materialize(move_events(moves))
     reports = usable_readings(readings).select(
@@ -100,7 +102,7 @@ def with_prevailing_weather(moves: DataFrame, readings: DataFrame, max_age_secon
 def hit_rates(moves: DataFrame, weather: DataFrame, horizon_windows: int = HIT_HORIZON_WINDOWS) -> DataFrame:
     """How often pressure fell after a price rise, or rose after a drop, ``horizon_windows`` later."""
     direction, trend = F.col("price_direction"), F.col("trend")
-    counts = moves.where(direction != "FLAT").groupBy(window_of("event_time").alias("window_ts"), "market_id", direction).count()
+    counts = by_window(moves.where(direction != "FLAT"), "market_id", "price_direction").count()
     later = value_at_offset("location_id", "avg_pressure", horizon_windows)
     trends = having(pressure_series(weather).withColumn("trend", later - F.col("avg_pressure")), "trend")
     is_hit = F.when(direction == "UP", -trend).otherwise(trend) > NOISE
@@ -114,9 +116,9 @@ def hit_rates(moves: DataFrame, weather: DataFrame, horizon_windows: int = HIT_H
 
 def rates_by_wind(changes: DataFrame, readings: DataFrame) -> DataFrame:
     """The share of a market's ticks that are moves, by the strongest wind at a location in the same window."""
-    window = window_of("event_time").alias("window_ts")
-    activity = changes.groupBy(window, "market_id").agg(F.count("*").alias("ticks"), F.count_if(is_move()).alias("moves"))
-    winds = usable_readings(readings).groupBy(window, "location_id").agg(wind_severity(F.max("wind_speed")).alias("wind_severity"))
+    activity = by_window(changes, "market_id").agg(F.count("*").alias("ticks"), F.count_if(is_move()).alias("moves"))
+    severity = wind_severity(F.max("wind_speed")).alias("wind_severity")
+    winds = by_window(usable_readings(readings), "location_id").agg(severity)
     return (
         align(by_market(activity), winds)
         .groupBy(*PAIR, "wind_severity")
@@ -145,7 +147,7 @@ def move_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = BURST_GAP
 
 @job
 def approx_move_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme sizes of price changes, to judge the 5 percent threshold."""
+    """Estimate typical and extreme sizes of price changes, to put the 5 percent threshold in context."""
     return size_quantiles(price_changes(Landing(spark, data_dir).ticks))
 
 
@@ -156,7 +158,9 @@ def cumulative_drift_moves(spark: SparkSession, data_dir: str, threshold: float
 
 
 @job
-def moves_with_prevailing_weather(spark: SparkSession, data_dir: str, max_age_seconds: int = WEATHER_MAX_AGE_SECONDS) -> DataFrame:
+def moves_with_prevailing_weather(
+    spark: SparkSession, data_dir: str, max_age_seconds: int = WEATHER_MAX_AGE_SECONDS
+) -> DataFrame:
     """Attach to each significant move the weather last reported at every location, without looking ahead."""
     data = Landing(spark, data_dir)
     return with_prevailing_weather(price_moves(data.ticks), data.readings, max_age_seconds)

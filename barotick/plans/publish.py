@@ -38,13 +38,13 @@ def minutely_forecasts(responses: DataFrame) -> DataFrame:
     return spread(responses).withColumn("minutely", parse_object("payload", shape)).withColumn("minutely", timeline)
 
 
-def judge_price_polls(responses: DataFrame) -> DataFrame:
+def check_price_polls(responses: DataFrame) -> DataFrame:
     """Add each response's ``yes_price``, and the ``reason`` why it can't be used, if any.
 
     ``mid`` stands in only when ``mid_price`` is absent; a null ``mid_price`` is a failed poll.
     """
-    quotes = F.col("_quotes")
-    price = F.when(has_member(F.col("_keys"), "mid_price"), member(quotes, "mid_price")).otherwise(member(quotes, "mid"))
+    quotes, has_mid_price = F.col("_quotes"), has_member(F.col("_keys"), "mid_price")
+    price = F.when(has_mid_price, member(quotes, "mid_price")).otherwise(member(quotes, "mid"))
     return (
         spread(responses)
         .withColumn("_quotes", parse_object("payload", object_of(["mid_price", "mid"])))
@@ -55,7 +55,7 @@ def judge_price_polls(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_forecast_polls(responses: DataFrame) -> DataFrame:
+def check_forecast_polls(responses: DataFrame) -> DataFrame:
     """Add the ``time`` and ``values`` of each response's current minute, and the ``reason`` it fails, if any."""
     current = F.get("minutely", 0)
     usable = has_member(as_object(current, ANY_OBJECT), "time") & F.col("values").isNotNull()
@@ -81,15 +81,15 @@ def _verdict(feed: str, series: str, usable: Column) -> dict[str, Column]:
 
 
 def price_messages(responses: DataFrame, markets: DataFrame) -> DataFrame:
-    """The judged price polls with their JSON ``message``. Markets that aren't listed are rejected too."""
+    """The checked price polls with their JSON ``message``. Markets that aren't listed are rejected too."""
     message = F.to_json(F.struct(format_instant("polled_at").alias("ts"), "market_id", "token_id", "yes_price"))
     reason = F.coalesce("reason", F.when(F.col("token_id").isNull(), "unlisted_market"))
-    polls = judge_price_polls(responses).join(markets.select("market_id", "token_id"), "market_id", "left")
+    polls = check_price_polls(responses).join(markets.select("market_id", "token_id"), "market_id", "left")
     return polls.withColumns({"message": message, "reason": reason})
 
 
 def weather_messages(responses: DataFrame) -> DataFrame:
-    """The judged forecast polls with their JSON ``message``, in which a missing measure is written as null."""
+    """The checked forecast polls with their JSON ``message``, in which a missing measure is written as null."""
 
     def number(key: str) -> Column:
         token = member(F.col("values"), key)
@@ -103,17 +103,21 @@ def weather_messages(responses: DataFrame) -> DataFrame:
             **{measure.key: number(measure.key) for measure in MEASURES},
         }
     )
-    return judge_forecast_polls(responses).withColumn("message", message).drop("time", "values")
+    return check_forecast_polls(responses).withColumn("message", message).drop("time", "values")
 
 
 def publish_polls(polls: DataFrame, topic: str, rejects: Table) -> int:
     """Send the accepted polls' messages to ``topic`` and store the others. Returns how many were rejected."""
     accepted = F.col("reason").isNull()
-    outgoing = polls.withColumn("payload", F.when(accepted, F.col("message")).otherwise(F.col("payload"))).drop("message")
-    with cached(outgoing):
-        messages = outgoing.where(accepted).selectExpr("response_id AS message_id", "polled_at AS received_at", "payload")
+    payload = F.when(accepted, F.col("message")).otherwise(F.col("payload"))
+    with cached(polls.withColumn("payload", payload).drop("message")) as outgoing:
+        messages = outgoing.where(accepted).select(
+            F.col("response_id").alias("message_id"), F.col("polled_at").alias("received_at"), "payload"
+        )
         _, rejected = concurrently(
-            polls.sparkSession, lambda: topics.publish(messages, topic), lambda: rejects.append(outgoing.where(~accepted))
+            polls.sparkSession,
+            lambda: topics.publish(messages, topic),
+            lambda: rejects.append(outgoing.where(~accepted)),
         )
     log.info("published to %s; %d polls rejected", topic, rejected)
     return rejected
@@ -135,9 +139,9 @@ def publish_weather_messages(
     spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None
 ) -> DataFrame:
     """Publish the current minute of each good forecast response, and set failed polls aside."""
-    lake = Lake.at(spark, lake_root)
+    data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/weather")
-    publish_polls(weather_messages(Landing(spark, data_dir).read("forecast_responses")), topic, lake.table(REJECTED_POLLS))
+    publish_polls(weather_messages(data.read("forecast_responses")), topic, lake.table(REJECTED_POLLS))
     with_fractions = [field._replace(type="double") if field in MEASURES else field for field in WEATHER_FIELDS]
     return _sent_messages(spark, topic, with_fractions)
 
@@ -153,9 +157,9 @@ def poll_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Landing(spark, data_dir)
     columns = ("feed", "series_id", utc_date("polled_at").alias("poll_date"), "reason")
     polls = (
-        judge_price_polls(data.read("price_responses"))
+        check_price_polls(data.read("price_responses"))
         .select(*columns)
-        .unionByName(judge_forecast_polls(data.read("forecast_responses")).select(*columns))
+        .unionByName(check_forecast_polls(data.read("forecast_responses")).select(*columns))
     )
     reason = F.col("reason")
     return polls.groupBy("feed", "series_id", "poll_date").agg(

@@ -9,6 +9,7 @@ from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
 from barotick.functions.times import MICROS, micros_between, utc_date, window_of
 from barotick.operators.enrich import ARRIVAL_ORDER, EVENT_ORDER, changes_in_order, having, is_move, usable_ticks
+from barotick.operators.joins import sized_join
 from barotick.operators.ordered import with_greatest_before, with_previous
 from barotick.operators.ranks import percent_position, values_at
 from barotick.operators.sessions import occupied_windows, window_gaps
@@ -69,12 +70,12 @@ def daily_lateness(events: DataFrame, limit_seconds: int = LATENESS_SECONDS) ->
 
     The running maximum is taken over one row per commit and joined back, so the events are never sorted.
     """
-    timed = having(events, "event_time")
+    timed = having(events, "event_time").select("feed", "ingested_at", "event_time")
     commits = materialize(timed.groupBy("feed", "ingested_at").agg(F.max("event_time").alias("newest")))
     marks = with_greatest_before(commits, ["feed"], ["ingested_at"], F.col("newest"), "mark")
     lateness = F.greatest(micros_between("event_time", "mark"), F.lit(0))
     return (
-        timed.join(marks, ["feed", "ingested_at"])
+        sized_join(timed, marks.drop("newest"), ["feed", "ingested_at"])
         .groupBy("feed", utc_date("ingested_at").alias("ingest_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -115,7 +116,8 @@ def cadence(events: DataFrame) -> DataFrame:
     """Per series, exact percentiles of the time between its distinct event times."""
     times = having(events, "series_id", "event_time").select(*SERIES, "event_time")
     paired = with_previous(times, SERIES, ["event_time"], {"previous_time": "event_time"})
-    gaps = materialize(paired.select(*SERIES, micros_between("previous_time", "event_time").alias("gap")).where("gap > 0"))
+    gap = micros_between("previous_time", "event_time")
+    gaps = materialize(paired.where(gap > 0).select(*SERIES, gap.alias("gap")))
     positions = {name: percent_position(percent) for name, percent in GAP_PERCENTILES.items()}
     return values_at(gaps, SERIES, "gap", positions).select(
         *SERIES, F.col("group_size").alias("gap_count"), *[(F.col(name) / MICROS).alias(name) for name in positions]
@@ -131,7 +133,8 @@ def order_sensitivity(ticks: DataFrame) -> DataFrame:
     orders = {"by_event": (*EVENT_ORDER, "ingested_at"), "by_arrival": ARRIVAL_ORDER}
 
     def moves_in(name: str) -> DataFrame:
-        return changes_in_order(usable, orders[name]).where(is_move()).select(*usable.columns, F.lit(name).alias("seen"))
+        found = changes_in_order(usable, orders[name]).where(is_move())
+        return found.select(*usable.columns, F.lit(name).alias("seen"))
 
     by_event, by_arrival = map(F.col, orders)
     moves = (

@@ -20,10 +20,11 @@ from barotick.operators.enrich import (
     usable_readings,
     usable_ticks,
 )
+from barotick.operators.joins import sized_join
 from barotick.session import concurrently
 from barotick.sources.lake import SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.scratch import materialize
+from barotick.sources.scratch import materialize, temporary_scratch
 from barotick.sources.table import Load, TableSpec
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,8 @@ def merge_arrivals(lake: Lake, arrivals: DataFrame, load: Load) -> None:
     version = silver.version()
     if not version.holds(load):
         if firsts.version().parts:
-            _repair(lake, usable_ticks(arrivals), load)
+            with temporary_scratch(lake.spark):
+                _repair(lake, usable_ticks(arrivals), load)
         elif version.parts:
             raise ValueError(f"{silver.path} was built without its first ticks, so it cannot be repaired")
         else:
@@ -79,8 +81,9 @@ def _repair(lake: Lake, arrivals: DataFrame, load: Load) -> None:
         "change_type",
         F.when(F.col("prev_price") != F.col("yes_price"), _ORIGINAL).otherwise(_REPEAT).alias("age"),
     )
-    known = stored.unionByName(lake.table(FIRST_TICKS).read().withColumn("age", F.lit(_FIRST)), allowMissingColumns=True)
-    ticks = known.join(markets, "market_id", "left_semi").unionByName(
+    firsts = lake.table(FIRST_TICKS).read().withColumn("age", F.lit(_FIRST))
+    known = stored.unionByName(firsts, allowMissingColumns=True)
+    ticks = sized_join(known, markets, ["market_id"], "left_semi").unionByName(
         arrivals.withColumn("age", F.lit(_NEW)), allowMissingColumns=True
     )
 
@@ -91,7 +94,7 @@ def _repair(lake: Lake, arrivals: DataFrame, load: Load) -> None:
 
     days = silver.days_of(repaired.where(merge.changed_by(load)))
     parts = silver.parts_on(days)
-    untouched = silver.read(parts, with_changes=True).join(markets, "market_id", "left_anti")
+    untouched = sized_join(silver.read(parts, with_changes=True), markets, ["market_id"], "left_anti")
     written = silver.replace(parts, untouched.unionByName(silver.on_days(repaired, days)), load)
     log.info("late ticks: rewrote %d rows in place of %d parts", written, len(parts))
 
@@ -107,7 +110,7 @@ def silver_price_changes(spark: SparkSession, data_dir: str, lake_root: str | No
 @job
 def silver_late_tick_repair(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """Build silver up to a cutoff, then merge in the later arrivals and correct the rows they precede."""
-    lake = Lake.at(spark, None, by_day=True)
+    lake = Lake.scratch(spark, by_day=True)
     for number, arrivals in enumerate(split_by_arrival(Landing(spark, data_dir).ticks, cutoff)):
         load = Load("arrivals", number)
         merge_arrivals(lake, arrivals, load)

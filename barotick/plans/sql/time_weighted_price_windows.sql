@@ -5,7 +5,8 @@ WITH quotes AS (
     SELECT *, lead(since) OVER (PARTITION BY market_id ORDER BY since) AS replaced FROM quotes
 ), pieces AS (
     SELECT market_id, price, window_ts + later * 1800 AS piece_ts,
-           least(replaced, since + 3600000000, (piece_ts + 1800) * 1000000) - greatest(since, piece_ts * 1000000) AS stood
+           least(replaced, since + 3600000000, (piece_ts + 1800) * 1000000)
+               - greatest(since, piece_ts * 1000000) AS stood
     FROM stands, range(3) steps (later)
     WHERE replaced IS NOT NULL
 )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, utc_date, window_of
 from barotick.functions.weather import WIND_CLASSES, wind_severity
-from barotick.operators.align import align
 from barotick.operators.enrich import EVENT_ORDER, enrich_weather, usable_readings, usable_ticks
-from barotick.operators.series import price_windows
+from barotick.operators.joins import align
+from barotick.operators.series import by_window, price_windows
 from barotick.operators.sessions import sessions
 from barotick.sources.landing import Landing
 
@@ -95,8 +95,7 @@ def with_worst_weather(prices: DataFrame, readings: DataFrame) -> DataFrame:
         return F.min(F.when(value.isNotNull(), F.struct(value, "location_id")))["location_id"]
 
     worst = (
-        usable_readings(readings)
-        .groupBy(window_of("event_time").alias("window_ts"), "location_id")
+        by_window(usable_readings(readings), "location_id")
         .agg(F.min("pressure_sea_level").alias("pressure"), F.max("wind_speed").alias("wind"))
         .groupBy("window_ts")
         .agg(
@@ -107,9 +106,11 @@ def with_worst_weather(prices: DataFrame, readings: DataFrame) -> DataFrame:
             location_of_least(-F.col("wind")).alias("max_wind_location"),
         )
     )
-    return align(prices.select("market_id", "window_ts", "avg_yes_price"), worst, how="left").select(
-        "market_id", "window_ts", "avg_yes_price", *worst.columns[1:]
-    ).fillna({"location_count": 0})
+    return (
+        align(prices, worst, how="left")
+        .select("market_id", "window_ts", "avg_yes_price", *worst.columns[1:])
+        .fillna({"location_count": 0})
+    )
 
 
 @job

@@ -66,7 +66,9 @@ def active_markets(ticks: DataFrame) -> DataFrame:
 
 
 @job
-def time_weighted_price_windows(spark: SparkSession, data_dir: str, max_standing_seconds: int = MAX_STANDING_SECONDS) -> DataFrame:
+def time_weighted_price_windows(
+    spark: SparkSession, data_dir: str, max_standing_seconds: int = MAX_STANDING_SECONDS
+) -> DataFrame:
     """Average prices by how long they stood, so that dense live ticks don't outweigh sparse history."""
     return time_weighted_prices(Landing(spark, data_dir).ticks, max_standing_seconds)
 

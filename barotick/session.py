@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,8 +20,12 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(name: str = "barotick", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master, memory and credentials come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session as it is, or a new one with the recommended settings.
+
+    Master, memory and storage credentials come from spark-submit or ``settings``.
+    """
+    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,5 +52,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -92,17 +92,21 @@ def write_folder(rows: DataFrame, folder: str, partition_by: str | None = None,
     return written.get["total"]
 
 
-def publish_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+def publish_folder(rows: DataFrame, folder: str, partition_by: str | None = None, if_empty: bool = False) -> int:
     """Write a Parquet folder that appears complete or not at all, and return its row count.
 
-    A folder that is there already was published by an earlier attempt, and is kept.
+    A folder that is there already was published by an earlier attempt, and is kept. Without rows the folder
+    appears only ``if_empty``.
     """
     files = Files(rows.sparkSession, folder)
     if files.exists(folder):
         return rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
     draft = _hidden_sibling(folder)
     count = write_folder(rows, draft, partition_by)
-    files.move(draft, folder)
+    if count or if_empty:
+        files.move(draft, folder)
+    else:
+        files.remove_own(draft)
     return count
 
 

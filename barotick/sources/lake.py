@@ -74,9 +74,14 @@ class Lake:
     clock: Callable[[], float] = time.time
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, by_day: bool = False) -> "Lake":
-        """The lake at ``root``, partitioned by day; without a root, a new one in scratch space."""
-        return cls(spark, root) if root else cls(spark, scratch_folder(spark, "lake"), by_day)
+    def scratch(cls, spark: SparkSession, by_day: bool = False) -> "Lake":
+        """A new, empty lake in the cluster's checkpoint folder."""
+        return cls(spark, scratch_folder(spark, "lake"), by_day)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+        """The lake at ``root``, or a scratch lake without one."""
+        return cls(spark, root) if root else cls.scratch(spark)
 
     def path(self, name: str) -> str:
         """A folder of the lake."""

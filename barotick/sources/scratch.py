@@ -1,18 +1,24 @@
 """Working folders inside the cluster's shared checkpoint folder.
 
-Results read these folders lazily, so they are left to the clean-up policy of ``spark.checkpoint.dir``.
+A lazy result may still read these folders, so outside ``temporary_scratch`` they are left to the clean-up policy of
+``spark.checkpoint.dir``.
 """
 
 import posixpath
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barotick.sources.files import unique_name, write_folder
+from barotick.sources.files import Files, unique_name, write_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new working folder that every executor can reach."""
@@ -23,7 +29,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barotick-"))
         root = context.getCheckpointDir()
-    return posixpath.join(root, "barotick", f"{label}-{unique_name()}")
+    folder = posixpath.join(root, "barotick", f"{label}-{unique_name()}")
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders written inside the block, for work that leaves no lazy result behind."""
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            Files(spark, folder).remove_own(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ class Table:
 
     def parts_on(self, days: Days) -> list[str]:
         """The current parts that hold ``days``."""
-        return [part for part in self.version().parts if days is None or day_of_part(part) in days]
+        return [part for part in self.version().parts if days is None or day_of_part(part) in (None, *days)]
 
     def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
         """Those of ``rows`` that fall on ``days``."""
@@ -175,7 +175,7 @@ class Table:
     def _write(
         self, write: Callable[..., int], rows: DataFrame, name: str, removed: Collection[str], load: Load | None
     ) -> int:
-        stored = rows.select(*self._conformed(rows.columns))
+        stored = self._conformed(rows)
         if self.spec.time:
             # Rebalancing gives each day few files, and splits a day that is too large for one task.
             count = write(stored.withColumn(DAY, self._day()).hint("rebalance", DAY), self.folder(name), DAY)
@@ -186,12 +186,11 @@ class Table:
         self._commit(added, removed, load)
         return count
 
-    def _conformed(self, given: Collection[str]) -> list[Column]:
-        optional = set(StructType.fromDDL(CHANGE_COLUMNS).names).difference(given) if self.spec.tracks_changes else ()
-        return [
-            F.expr(f"CAST({'NULL' if item.name in optional else item.name} AS {item.dataType.simpleString()}) AS {item.name}")
-            for item in self._stored
-        ]
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types."""
+        if self.spec.tracks_changes and "changed_by" not in rows.columns:
+            rows = rows.withColumns({"changed_by": F.lit(None), "change_type": F.lit(None)})
+        return rows.selectExpr(*[f"CAST({item.name} AS {item.dataType.simpleString()})" for item in self._stored])
 
     def _day(self) -> Column:
         return F.coalesce(utc_date(F.col(self.spec.time).cast("timestamp")).cast("string"), F.lit(UNDATED))

@@ -10,8 +10,8 @@ from barotick.catalog import job
 from barotick.defaults import CHANGE_THRESHOLD_HPA, LATENESS_SECONDS, MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import percent_change, round_half_away
 from barotick.functions.times import MICROS, WINDOW_SECONDS, micros_between, seconds_between, shift, window_of
-from barotick.operators.align import salted_join
 from barotick.operators.enrich import having
+from barotick.operators.joins import salted_join
 from barotick.operators.ordered import with_previous
 from barotick.operators.sessions import merge_spans
 from barotick.schemas import PRICE_FEED, SERIES, WEATHER_FEED
@@ -66,14 +66,15 @@ def _coincidences(events: DataFrame, within_seconds: int) -> DataFrame:
     """
 
     def of_feed(feed: str, *names: str) -> DataFrame:
-        return events.where(F.col("feed") == feed).select("series_id", "event_time", "value", "jump", "is_new").toDF(*names)
+        own = events.where(F.col("feed") == feed)
+        return own.select("series_id", "event_time", "value", "jump", "is_new").toDF(*names)
 
     moves = of_feed(PRICE_FEED, "market_id", "move_time", "yes_price", "price_change_pct", "new_move")
     changes = of_feed(WEATHER_FEED, "location_id", "change_time", "pressure_sea_level", "pressure_change", "new_change")
-    own_bucket = window_of("change_time", within_seconds)
+    in_reach = [window_of("change_time", within_seconds) + step * within_seconds for step in (-1, 0, 1)]
     pairs = salted_join(
         moves.withColumn("bucket", window_of("move_time", within_seconds)),
-        changes.withColumn("bucket", F.explode(F.array(own_bucket - within_seconds, own_bucket, own_bucket + within_seconds))),
+        changes.withColumn("bucket", F.explode(F.array(*in_reach))),
         ["bucket"],
     )
     is_close = F.abs(micros_between("move_time", "change_time")) <= within_seconds * MICROS
@@ -82,8 +83,24 @@ def _coincidences(events: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
+def _last_quotes(quotes: DataFrame) -> DataFrame:
+    last = F.max(F.struct("event_time", "value")).alias("last")
+    return quotes.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
+
+
+def _still_open(events: DataFrame, last_quotes: DataFrame, within_seconds: int) -> DataFrame:
+    """The events that a future event of the other feed could be close to."""
+    clocks = dict(last_quotes.groupBy("feed").agg(F.unix_micros(F.max("event_time"))).collect())
+    other_clock = F.when(F.col("feed") == PRICE_FEED, clocks.get(WEATHER_FEED)).otherwise(clocks.get(PRICE_FEED))
+    return events.where(other_clock.isNull() | (F.unix_micros("event_time") + within_seconds * MICROS >= other_clock))
+
+
 def start_coincidence_alerts(
-    lake: Lake, ticks: DataFrame, readings: DataFrame, trigger: Trigger = CONTINUOUSLY, within_seconds: int = COINCIDENCE_SECONDS
+    lake: Lake,
+    ticks: DataFrame,
+    readings: DataFrame,
+    trigger: Trigger = CONTINUOUSLY,
+    within_seconds: int = COINCIDENCE_SECONDS,
 ) -> StreamingQuery:
     """Append an alert for each move and forecast change at most ``within_seconds`` apart.
 
@@ -96,14 +113,11 @@ def start_coincidence_alerts(
 
     def write(arrivals: DataFrame, load: Load) -> None:
         quotes = arrivals.unionByName(last_quotes.before(load))
-        newest = quotes.groupBy(*SERIES).agg(F.max(F.struct("event_time", "value")).alias("last")).select(*SERIES, "last.*")
         held = open_events.before(load).withColumn("is_new", F.lit(False))
         with cached(_events(quotes).withColumn("is_new", F.lit(True)).unionByName(held)) as events:
-            last_quotes.save(newest, load, lambda: alerts.append(_coincidences(events, within_seconds), load))
-            clocks = dict(last_quotes.latest().groupBy("feed").agg(F.unix_micros(F.max("event_time"))).collect())
-            other_clock = F.when(F.col("feed") == PRICE_FEED, clocks.get(WEATHER_FEED)).otherwise(clocks.get(PRICE_FEED))
-            is_past = F.unix_micros("event_time") + within_seconds * MICROS < other_clock
-            open_events.save(events.where(~is_past.eqNullSafe(True)), load)
+            found = _coincidences(events, within_seconds)
+            last_quotes.save(_last_quotes(quotes), load, lambda: alerts.append(found, load))
+            open_events.save(_still_open(events, last_quotes.latest(), within_seconds), load)
 
     return start_batches(_quotes(ticks, readings), write, checkpoint, trigger)
 
@@ -132,18 +146,22 @@ def start_silence_alerts(
         open_runs = state.before(load)
         instants = arrivals.select("market_id", "event_time", "event_time").toDF(*open_runs.columns)
         # A tick whose own alert would be overdue already is far too late to change anything.
-        with cached(merge_spans(instants.where(~is_due(open_runs)).union(open_runs), "market_id", silence_seconds)) as runs:
-            due = is_due(runs)
-            silences = runs.where(due).withColumns({"last_seen": F.col("session_end"), "alert_time": shift("session_end", silence_seconds)})
-            state.save(runs.where(~due), load, lambda: alerts.append(silences, load))
+        spans = instants.where(~is_due(open_runs)).union(open_runs)
+        with cached(merge_spans(spans, "market_id", silence_seconds)) as runs:
+            due = runs.where(is_due(runs)).withColumnRenamed("session_end", "last_seen")
+            silences = due.withColumn("alert_time", shift("last_seen", silence_seconds))
+            state.save(runs.where(~is_due(runs)), load, lambda: alerts.append(silences, load))
 
-    return start_batches(having(ticks, "market_id", "event_time").select("market_id", "event_time"), write, checkpoint, trigger)
+    sightings = having(ticks, "market_id", "event_time").select("market_id", "event_time")
+    return start_batches(sightings, write, checkpoint, trigger)
 
 
 @job
-def stream_move_change_alerts(spark: SparkSession, data_dir: str, within_seconds: int = COINCIDENCE_SECONDS) -> DataFrame:
+def stream_move_change_alerts(
+    spark: SparkSession, data_dir: str, within_seconds: int = COINCIDENCE_SECONDS
+) -> DataFrame:
     """Alert live whenever a significant move and a forecast change fall within 30 minutes of each other."""
-    data, lake = Landing(spark, data_dir), Lake.at(spark, None)
+    data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     start = partial(start_coincidence_alerts, lake, within_seconds=within_seconds)
     replay(start, "event_time", data.ticks.select(*_TICK), data.readings.select(*_READING))
     return lake.table(COINCIDENCE_ALERTS).read()
@@ -152,7 +170,7 @@ def stream_move_change_alerts(spark: SparkSession, data_dir: str, within_seconds
 @job
 def stream_silence_alerts(spark: SparkSession, data_dir: str, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Alert when a market stops ticking for over 30 minutes, without waiting for it to return."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     start = partial(start_silence_alerts, lake, silence_seconds=silence_seconds)
     replay(start, "event_time", Landing(spark, data_dir).ticks.select("market_id", "event_time"))
     return lake.table(SILENCE_ALERTS).read()

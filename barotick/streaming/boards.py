@@ -31,7 +31,7 @@ LIVE_MOVE_MART = TableSpec("live/signal_accuracy", f"{MART_SIGNAL_ACCURACY.schem
 def price_board(quotes: DataFrame) -> DataFrame:
     """Per market, the highest price at each of its two latest times, and the sum of ``tick_count``.
 
-    Spark applies the rank limit before the shuffle, so only two times per market and task are moved.
+    Spark applies the rank limit before it shuffles by market, so each task sends at most two rows of a market.
     """
     newest_first = Window.partitionBy("market_id").orderBy(F.desc("event_time"))
     times = quotes.groupBy("market_id", "event_time").agg(F.max("yes_price").alias("yes_price"))
@@ -54,7 +54,8 @@ def combine_price_boards(boards: DataFrame) -> DataFrame:
     """One ``price_board`` from the rows of several."""
     latest = boards.select("market_id", "latest_time", "latest_price", "tick_count")
     previous = boards.select("market_id", "previous_time", "previous_price", F.lit(0))
-    return price_board(usable_ticks(latest.union(previous).toDF("market_id", "event_time", "yes_price", "tick_count"), "tick_count"))
+    quotes = latest.union(previous).toDF("market_id", "event_time", "yes_price", "tick_count")
+    return price_board(usable_ticks(quotes, "tick_count"))
 
 
 def start_price_board(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -62,7 +63,8 @@ def start_price_board(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOU
     board = lake.table(PRICE_BOARD)
 
     def write(arrivals: DataFrame, load: Load) -> None:
-        upsert(board, price_board(arrivals.withColumn("tick_count", F.lit(1))), ["market_id"], reducing(combine_price_boards), load)
+        changed = price_board(arrivals.withColumn("tick_count", F.lit(1)))
+        upsert(board, changed, ["market_id"], reducing(combine_price_boards), load)
 
     return start_batches(usable_ticks(ticks), write, lake.checkpoint(PRICE_BOARD), trigger)
 
@@ -88,7 +90,7 @@ def start_move_mart(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSL
 @job
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board of every market's latest price and its change."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_price_board, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(PRICE_BOARD).read()
 
@@ -96,6 +98,6 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_move_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mart of significant moves current from the live stream."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_move_mart, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(LIVE_MOVE_MART).read().drop(*MOVE_SIZE.names)

@@ -74,7 +74,7 @@ def bronze_weather_ingest(spark: SparkSession, data_dir: str, lake_root: str | N
 @job
 def bronze_ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both bronze streams together, restarting between deliveries, and account for every message."""
-    data, lake = Landing(spark, data_dir), Lake.at(spark, None)
+    data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     for ticks, weather in deliveries("received_at", data.read("tick_messages"), data.read("weather_messages")):
         run_bronze_service(lake, ticks.inbox, weather.inbox, AVAILABLE_NOW)
     return bronze_accounts(lake)

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,6 @@ from barotick import schemas
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
 from barotick.functions.times import shift
-from barotick.operators.align import salted_join
 from barotick.operators.enrich import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -20,6 +19,7 @@ from barotick.operators.enrich import (
     usable_ticks,
     with_price_change,
 )
+from barotick.operators.joins import sized_join
 from barotick.operators.ordered import with_greatest_before
 from barotick.session import cached
 from barotick.sources.lake import Lake
@@ -54,26 +54,28 @@ def start_reordering(
     output, too_late = lake.table(REORDERED_CHANGES), lake.table(TOO_LATE_TICKS)
     checkpoint = lake.checkpoint(REORDERED_CHANGES)
     state = SavedRows(lake.spark, checkpoint, _TICK)
-    behind_horizon = F.coalesce(F.col("event_time") < shift("newest", -wait_seconds), F.lit(False))
+
+    def is_behind(newest: str) -> Column:
+        return F.col("event_time") < shift(newest, -wait_seconds)
 
     def write(arrivals: DataFrame, load: Load) -> None:
         if output.version().holds(_FINAL_RELEASE):
             raise RuntimeError(f"{output.path} was closed by its final release and takes no more ticks")
         # Saved ticks have no arrival time. They sort first and in event order, so none of them counts as late.
         pooled = arrivals.unionByName(state.before(load), allowMissingColumns=True)
-        marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, F.col("event_time"), "newest")
-        with cached(marked.withColumn("is_late", behind_horizon).drop("newest")) as judged:
-            accepted = judged.where(~F.col("is_late")).select("market_id", *EVENT_ORDER)
-            newest = accepted.groupBy("market_id").agg(F.max("event_time").alias("newest"))
-            with cached(salted_join(accepted, newest, ["market_id"]).withColumn("is_final", behind_horizon).drop("newest")) as settled:
-                released = settled.where("is_final").drop("is_final")
-                changes = changes_in_order(released, EVENT_ORDER)
-                state.save(
-                    latest_prices(released).unionByName(settled.where(~F.col("is_final")), allowMissingColumns=True),
-                    load,
-                    lambda: output.append(changes, load),
-                    lambda: too_late.append(judged.where("is_late"), load),
-                )
+        marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, F.col("event_time"), "newest_on_arrival")
+        newest = pooled.groupBy("market_id").agg(F.max("event_time").alias("newest_now"))
+        fate = F.when(is_behind("newest_on_arrival"), "late").when(is_behind("newest_now"), "final").otherwise("open")
+        fates = sized_join(marked, newest, ["market_id"]).select(*pooled.columns, fate.alias("fate"))
+        with cached(fates):
+            late, final, still_open = (fates.where(F.col("fate") == name) for name in ("late", "final", "open"))
+            changes = changes_in_order(usable_ticks(final), EVENT_ORDER)
+            state.save(
+                latest_prices(final).unionByName(still_open, allowMissingColumns=True),
+                load,
+                lambda: output.append(changes, load),
+                lambda: too_late.append(late, load),
+            )
 
     return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
 
@@ -96,15 +98,20 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
     rank = F.struct("event_time", "ingested_at", "yes_price")
     is_late = F.col("event_time") < F.col("last.event_time")
 
+    def set_aside(late: DataFrame, load: Load) -> None:
+        count = dropped.append(late, load)
+        log.info("batch %d: dropped %d late ticks", load.number, count)
+
     def write(arrivals: DataFrame, load: Load) -> None:
         pooled = arrivals.unionByName(state.before(load), allowMissingColumns=True)
         marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, rank, "last")
-        with cached(marked.withColumns({"is_late": is_late, "prev_price": F.col("last.yes_price")}).drop("last")) as judged:
+        checked = marked.withColumns({"is_late": is_late, "prev_price": F.col("last.yes_price")}).drop("last")
+        with cached(checked):
             state.save(
                 pooled.groupBy("market_id").agg(F.max(rank).alias("last")).select("market_id", "last.*"),
                 load,
-                lambda: output.append(with_price_change(judged.where(~F.col("is_late"))), load),
-                lambda: log.info("batch %d: dropped %d late ticks", load.number, dropped.append(judged.where("is_late"), load)),
+                lambda: output.append(with_price_change(checked.where(~F.col("is_late"))), load),
+                lambda: set_aside(checked.where("is_late"), load),
             )
 
     return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
@@ -131,9 +138,11 @@ def _arriving_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def stream_price_changes_reordered(spark: SparkSession, data_dir: str, wait_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def stream_price_changes_reordered(
+    spark: SparkSession, data_dir: str, wait_seconds: int = LATENESS_SECONDS
+) -> DataFrame:
     """Stream price changes in true event-time order by waiting up to 10 minutes for stragglers."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_reordering, lake, wait_seconds=wait_seconds), "ingested_at", _arriving_ticks(spark, data_dir))
     release_waiting_ticks(lake)
     return lake.table(REORDERED_CHANGES).read()
@@ -142,7 +151,7 @@ def stream_price_changes_reordered(spark: SparkSession, data_dir: str, wait_seco
 @job
 def stream_price_changes_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream price changes without delay, ignoring ticks that are older than their market's newest."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_dropping_late, lake), "ingested_at", _arriving_ticks(spark, data_dir))
     return lake.table(PROMPT_CHANGES).read()
 
@@ -150,6 +159,6 @@ def stream_price_changes_drop_late(spark: SparkSession, data_dir: str) -> DataFr
 @job
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent and conflicting ticks from the stream, so that they don't inflate counts and averages."""
-    lake = Lake.at(spark, None, by_day=True)
+    lake = Lake.scratch(spark, by_day=True)
     replay(partial(start_deduplicating, lake), "ingested_at", _arriving_ticks(spark, data_dir))
     return lake.table(UNIQUE_TICKS).read()

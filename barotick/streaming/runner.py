@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barotick.session import cached
+from barotick.sources.scratch import temporary_scratch
 from barotick.sources.table import Load
 
 # The keyword arguments of DataStreamWriter.trigger.
@@ -35,7 +36,9 @@ def start_batches(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, Load(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+        spark = batch.sparkSession
+        with temporary_scratch(spark):
+            write(batch, Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(write_batch).start()
@@ -52,8 +55,8 @@ def start_aggregation(
 
     def compute_and_write(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            batch.count()
-            write(batch, load)
+            if batch.count():
+                write(batch, load)
 
     return start_batches(stream, compute_and_write, checkpoint, trigger, mode)
 

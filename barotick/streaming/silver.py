@@ -84,7 +84,7 @@ def run_silver_service(lake: Lake, trigger: Trigger | None = None, upkeep_second
 @job
 def silver_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze ticks into silver with each tick's change from its market's last received price."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_silver_ticks, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(SILVER_TICKS).read()
 
@@ -92,7 +92,7 @@ def silver_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def silver_ticks_resume(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """Stop the silver tick stream at a cutoff, and restart it with prices recovered from the silver table."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     ticks = Replay(Landing(spark, data_dir).ticks.select(*ARRIVING_TICK), "ingested_at", [cutoff])
     for number, state_name in enumerate((DEFAULT_NAME, "recovered_rows")):
         ticks.deliver(number)

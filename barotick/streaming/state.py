@@ -53,8 +53,8 @@ class SavedRows:
 
     def save(self, rows: DataFrame, load: Load, *outputs: Callable[[], Any]) -> None:
         """Store the state after ``load`` while the batch's ``outputs`` are written."""
-        columns = self._read().columns
-        concurrently(self._spark, lambda: publish_folder(rows.select(*columns), self._folder(load.number)), *outputs)
+        state = rows.select(*self._read().columns)
+        concurrently(self._spark, lambda: publish_folder(state, self._folder(load.number), if_empty=True), *outputs)
         self._files.remove_own(self._folder(load.number - 2))
 
     def _read(self, *numbers: int) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
-from barotick.functions.times import WINDOW_SECONDS
-from barotick.operators.align import salted_join
+from barotick.functions.times import DAY_SECONDS, WINDOW_SECONDS, shift
 from barotick.operators.enrich import having, usable_readings, usable_ticks
+from barotick.operators.joins import salted_join
 from barotick.operators.merge import upsert
 from barotick.operators.series import MEASURE_COLUMNS, SIGNAL_MEASURES, weather_means, weather_windows
-from barotick.session import cached
 from barotick.sources.lake import GOLD_SIGNALS, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.table import Load, TableSpec
@@ -34,18 +33,21 @@ LIVE_WEATHER_WINDOWS = TableSpec(
 LIVE_SIGNALS = TableSpec("live/market_weather_signals", GOLD_SIGNALS.schema, time="window_ts")
 
 _READING = ("location_id", "event_time", *MEASURE_COLUMNS.values())
+# A new watermark stands at 1970 and would drop anything older, so it runs on a clock exactly 2000 years ahead.
+_CLOCK_AHEAD_SECONDS = 730_485 * DAY_SECONDS
 
 
 def _waiting_for_stragglers(events: DataFrame, lateness_seconds: int) -> DataFrame:
-    return events.withWatermark("event_time", f"{lateness_seconds} seconds")
+    clocked = events.withColumn("clock", shift("event_time", _CLOCK_AHEAD_SECONDS))
+    return clocked.withWatermark("clock", f"{lateness_seconds} seconds")
 
 
 def _by_window(events: DataFrame, *keys: str) -> GroupedData:
-    return events.groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), *keys)
+    return events.groupBy(F.window("clock", f"{WINDOW_SECONDS} seconds"), *keys)
 
 
 def _with_window_ts(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window_ts", F.unix_seconds("window.start")).drop("window")
+    return windows.withColumn("window_ts", F.unix_seconds("window.start") - _CLOCK_AHEAD_SECONDS).drop("window")
 
 
 def start_price_windows(
@@ -76,16 +78,24 @@ def start_weather_windows(lake: Lake, readings: DataFrame, trigger: Trigger = CO
 
 
 def start_live_signals(
-    lake: Lake, ticks: DataFrame, readings: DataFrame, trigger: Trigger = CONTINUOUSLY, lateness_seconds: int = LATENESS_SECONDS
+    lake: Lake,
+    ticks: DataFrame,
+    readings: DataFrame,
+    trigger: Trigger = CONTINUOUSLY,
+    lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamingQuery:
     """Append the join of price and weather windows once the watermarks of both feeds have passed them.
 
     The feeds share one aggregation, whose watermark is the slower of the two. Both sides of a window thus become
     final in the same batch and are joined there, which needs no join state.
     """
-    feeds = [_waiting_for_stragglers(events, lateness_seconds) for events in (usable_ticks(ticks), usable_readings(readings).select(*_READING))]
-    windows = _by_window(feeds[0].unionByName(feeds[1], allowMissingColumns=True), "market_id", "location_id").agg(
-        F.avg("yes_price").alias("avg_yes_price"), F.count("yes_price").alias("tick_count"), *weather_means(SIGNAL_MEASURES)
+    live_ticks = _waiting_for_stragglers(usable_ticks(ticks), lateness_seconds)
+    live_readings = _waiting_for_stragglers(usable_readings(readings).select(*_READING), lateness_seconds)
+    both = live_ticks.unionByName(live_readings, allowMissingColumns=True)
+    windows = _by_window(both, "market_id", "location_id").agg(
+        F.avg("yes_price").alias("avg_yes_price"),
+        F.count("yes_price").alias("tick_count"),
+        *weather_means(SIGNAL_MEASURES),
     )
     table, price_columns = lake.table(LIVE_SIGNALS), ("market_id", "avg_yes_price", "tick_count")
 
@@ -99,7 +109,7 @@ def start_live_signals(
 @job
 def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each market's 30-minute price window once it is final, with bounded state."""
-    lake = Lake.at(spark, None)
+    lake = Lake.scratch(spark)
     replay(partial(start_price_windows, lake), "event_time", usable_ticks(Landing(spark, data_dir).ticks))
     return lake.table(LIVE_PRICE_WINDOWS).read()
 
@@ -107,7 +117,7 @@ def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_weather_windows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 30-minute weather table current, revising old windows when late readings arrive."""
-    lake = Lake.at(spark, None, by_day=True)
+    lake = Lake.scratch(spark, by_day=True)
     readings = Landing(spark, data_dir).readings.select(*_READING, "ingested_at")
     replay(partial(start_weather_windows, lake), "ingested_at", readings)
     return lake.table(LIVE_WEATHER_WINDOWS).read()
@@ -116,7 +126,7 @@ def stream_weather_windows_upsert(spark: SparkSession, data_dir: str) -> DataFra
 @job
 def stream_market_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the live price and weather streams on 30-minute windows, with bounded state."""
-    data, lake = Landing(spark, data_dir), Lake.at(spark, None)
+    data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     readings = usable_readings(data.readings).select(*_READING)
     replay(partial(start_live_signals, lake), "event_time", usable_ticks(data.ticks), readings)
     return lake.table(LIVE_SIGNALS).read()

@@ -1,10 +1,15 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from barotick.session import build_session
 from barotick.sources.lake import Lake
+from tests.odd_tables import odd_tables, write_tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +53,29 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def data_dirs(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    """Folders of landed tables: the smallest sample, made-up odd rows, and no rows at all."""
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts the slow part of all selected cases of a parametrized test side by side.
+
+    Small Spark jobs mostly wait, so this cuts the time of the suite severalfold. Gives a future per case.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test: Callable, work: Callable) -> dict[tuple, Future]:
+        cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
+        return {tuple(case[name] for name in sorted(case)): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
