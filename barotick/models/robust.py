@@ -57,17 +57,26 @@ def robust_fits(pairs: DataFrame, delta: float = HUBER_DELTA) -> DataFrame:
 
 
 def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, delta: float) -> tuple[np.ndarray, ...]:
-    """Slopes, intercepts and losses of series that lie end to end in ``x`` and ``y``, with the given sizes."""
+    """Slopes, intercepts and losses of series that lie end to end in ``x`` and ``y``, with the given sizes.
+
+    The loss is measured on the returned line itself, not carried along the search, where rounding adds up.
+    """
     centre = _sums(x, sizes) / sizes
-    x = x - np.repeat(centre, sizes)
+    level, slope = _descend(x - np.repeat(centre, sizes), y, sizes, delta)
+    intercept = level - slope * centre
+    residuals = y - np.repeat(slope, sizes) * x - np.repeat(intercept, sizes)
+    return slope, intercept, _losses(residuals, sizes, delta)
+
+
+def _descend(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, delta: float) -> tuple[np.ndarray, np.ndarray]:
+    """Levels and slopes for a centred ``x``, from the least-squares line on. Solved series drop out."""
     level, slope = _sums(y, sizes) / sizes, _sums(x * y, sizes) / _sums(x * x, sizes)
     residuals = y - np.repeat(level, sizes) - np.repeat(slope, sizes) * x
-
-    loss, unsolved = np.empty(len(sizes)), np.arange(len(sizes))
-    for iteration in range(MAX_ITERATIONS + 1):
-        loss[unsolved] = _losses(residuals, sizes, delta)
-        goes_on = loss[unsolved] > _lower_bounds(x, residuals, sizes, delta) * (1 + RELATIVE_GAP) + ABSOLUTE_GAP
-        if iteration == MAX_ITERATIONS or not goes_on.any():
+    unsolved = np.arange(len(sizes))
+    for _ in range(MAX_ITERATIONS):
+        good_enough = _lower_bounds(x, residuals, sizes, delta) * (1 + RELATIVE_GAP) + ABSOLUTE_GAP
+        goes_on = _losses(residuals, sizes, delta) > good_enough
+        if not goes_on.any():
             break
         rows = np.repeat(goes_on, sizes)
         x, residuals, sizes, unsolved = x[rows], residuals[rows], sizes[goes_on], unsolved[goes_on]
@@ -75,7 +84,7 @@ def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, delta: float) -
         level[unsolved] += lift
         slope[unsolved] += tilt
         residuals = residuals - np.repeat(lift, sizes) - np.repeat(tilt, sizes) * x
-    return slope, level - slope * centre, loss
+    return level, slope
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
