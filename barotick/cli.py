@@ -14,8 +14,10 @@ from barotick.plans.maintenance import RETENTION_SECONDS, maintain_silver, retir
 from barotick.plans.medallion import rebuild_from_silver, run_medallion
 from barotick.session import build_session
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
-from barotick.sources.table import Load
+from barotick.sources.loads import Load
+from barotick.sources.scratch import temporary_scratch
 from barotick.streaming.bronze import run_bronze_service
+from barotick.streaming.live import LIVE_STREAMS, LIVE_TRIGGER, run_live_service
 from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY
 from barotick.streaming.silver import run_silver_service
 
@@ -33,7 +35,7 @@ def bronze(args: argparse.Namespace) -> None:
 
 def backfill(args: argparse.Namespace) -> None:
     """Append JSON Lines weather history to bronze. A path that was loaded before is skipped."""
-    append_weather_files(args.files, _lake(args).table(BRONZE_WEATHER), Load(args.files))
+    append_weather_files(args.files, _lake(args).journal(BRONZE_WEATHER), Load(args.files))
 
 
 def silver(args: argparse.Namespace) -> None:
@@ -41,6 +43,11 @@ def silver(args: argparse.Namespace) -> None:
     run_silver_service(_lake(args), AVAILABLE_NOW if args.once else None)
 
 
+def live(args: argparse.Namespace) -> None:
+    """Run live windows, boards, alerts or incremental loads on the bronze tables."""
+    run_live_service(_lake(args), args.streams, AVAILABLE_NOW if args.once else LIVE_TRIGGER)
+
+
 def gold(args: argparse.Namespace) -> None:
     """Rebuild the gold tables and the marts from silver."""
     _print_counts(rebuild_from_silver(_lake(args)))
@@ -49,7 +56,7 @@ def gold(args: argparse.Namespace) -> None:
 def snapshots(args: argparse.Namespace) -> None:
     """Export the two window snapshots that the dashboard reads."""
     lake = _lake(args)
-    export_snapshots(lake, lake.table(BRONZE_TICKS).read(), lake.table(BRONZE_WEATHER).read())
+    export_snapshots(lake, lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read())
 
 
 def medallion(args: argparse.Namespace) -> None:
@@ -68,12 +75,13 @@ def maintain(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one job on a folder of landed tables."""
-    function = jobs()[args.job]
-    result = function(build_session(), args.data, **{name: getattr(args, name) for name in _parameters(function)})
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show()
+    spark, function = build_session(), jobs()[args.job]
+    with temporary_scratch(spark):
+        result = function(spark, args.data, **{name: getattr(args, name) for name in _parameters(function)})
+        if args.out:
+            result.write.parquet(args.out)
+        else:
+            result.show()
 
 
 def _print_counts(counts: dict[str, int]) -> None:
@@ -113,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barotick", description=__doc__)
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
     commands: dict[Command, argparse.ArgumentParser] = {}
-    for command in (run, bronze, backfill, silver, gold, snapshots, medallion, maintain):
+    for command in (run, bronze, backfill, silver, live, gold, snapshots, medallion, maintain):
         commands[command] = choices.add_parser(command.__name__, help=_summary(command), description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -124,8 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (bronze, medallion):
         for topic in ("--tick-topic", "--weather-topic"):
             commands[command].add_argument(topic, required=True, help="kafka://servers/topic, or Parquet messages")
-    for command in (bronze, silver):
+    for command in (bronze, silver, live):
         commands[command].add_argument("--once", action="store_true", help="take in what is there, then stop")
+    commands[live].add_argument("streams", nargs="+", choices=LIVE_STREAMS, metavar="STREAM", help="%(choices)s")
     commands[backfill].add_argument("--files", required=True, help="a JSON Lines file, or a folder of them")
     commands[maintain].add_argument("--retention-seconds", type=float, default=RETENTION_SECONDS)
     commands[maintain].add_argument("--expired-list", help="new folder for the paths that are safe to remove")

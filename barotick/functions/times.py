@@ -11,6 +11,8 @@ DAY_SECONDS = 86400
 
 # Groups: date and time to the minute, optional seconds, optional offset.
 _ISO_INSTANT = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# The usual form, in which nothing has to be filled in.
+_FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def window_of(time: Column | str, size: int = WINDOW_SECONDS) -> Column:
@@ -53,9 +55,9 @@ def parse_instant(text: Column | str) -> Column:
     The shape is checked first because Spark's cast also takes text such as ``2025`` or ``10:15``.
     """
     minute, seconds, offset = (F.regexp_extract(text, _ISO_INSTANT, group) for group in (1, 2, 3))
-    return F.try_to_timestamp(
-        F.concat(minute, F.regexp_replace(seconds, "^$", ":00"), F.regexp_replace(offset, "^$", "Z"))
-    )
+    completed = F.concat(minute, F.regexp_replace(seconds, "^$", ":00"), F.regexp_replace(offset, "^$", "Z"))
+    is_full = F.regexp_like(text, F.lit(_FULL_INSTANT))
+    return F.when(is_full, F.try_to_timestamp(text)).otherwise(F.try_to_timestamp(completed))
 
 
 def format_instant(time: Column | str, suffix: str = "+00:00") -> Column:

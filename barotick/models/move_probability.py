@@ -19,10 +19,10 @@ from barotick.operators.joins import align
 from barotick.operators.series import by_market, by_window, value_at_offset, weather_windows
 from barotick.session import concurrently
 from barotick.sources.files import unique_name
+from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
 from barotick.sources.scratch import materialize
-from barotick.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ MAX_ITERATIONS = 25
 FEATURE_CAP = 1e4
 MAX_LOG_ODDS = 20.0
 
-MODEL_RUNS = TableSpec(
+MODEL_RUNS = JournalSpec(
     "models/move_probability_runs",
     "model_path string, training_end timestamp, example_count bigint, move_count bigint, brier_score double, "
     "area_under_roc double",
@@ -140,7 +140,7 @@ def train_and_score(lake: Lake, examples: DataFrame, training_end: datetime) ->
     quality, _ = concurrently(lake.spark, lambda: evaluate(held_out), lambda: model and model.save(path))
     run = {"model_path": path, "training_end": training_end, **quality._asdict()}
     one_row = lake.spark.range(1, numPartitions=1)
-    lake.table(MODEL_RUNS).append(one_row.withColumns({name: F.lit(value) for name, value in run.items()}))
+    lake.journal(MODEL_RUNS).append(one_row.withColumns({name: F.lit(value) for name, value in run.items()}))
     log.info("move model %s on held-out windows: %s", path, quality)
     return held_out
 

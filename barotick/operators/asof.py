@@ -1,16 +1,21 @@
 """As-of joins: for each probe row, the matching event of every series.
 
-Probes are never paired with all events near them. Each probe is copied once per series that has events
-nearby, sorted in among that series' events, and takes the event in force. The work is a sort of input plus
-output, however dense either side is. Both inputs are read several times; materialize costly ones.
+The events are first turned into *spans*, the stretches of time in which each is the match. A series' spans never
+overlap, so a probe only has to find the one that holds it, and is never paired with all events near it. The
+probes are not sorted, and not even shuffled while the spans are few.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from barotick.functions.times import MICROS, micros_between, window_of
-from barotick.operators.joins import sized_join
-from barotick.operators.ordered import with_greatest_before, with_previous
+from barotick.functions.times import MICROS
+from barotick.operators.joins import Lookup
+from barotick.operators.ordered import with_previous
+from barotick.sources.scratch import materialize
+
+# Each grid of time cells is 2**3 times as coarse as the one before.
+GRID_STEP_BITS = 3
+_END_OF_TIME = 2**62
 
 
 def join_latest(
@@ -18,10 +23,10 @@ def join_latest(
 ) -> DataFrame:
     """Pair each probe with each series' latest event at or before it, if no older than the tolerance.
 
-    Among simultaneous events the greatest wins, compared by the other columns in order, null lowest.
+    Among simultaneous events the greatest wins, compared by the other columns in order, null lowest. The events
+    are read several times; materialize costly ones.
     """
-    timeline = events.select(series, F.unix_micros(event_time).alias("_at"), _packed(events, series, event_time))
-    return _join_in_force(probes, probe_time, timeline, series, event_time, tolerance_seconds)
+    return join_spans(probes, probe_time, _spans(events, series, event_time, tolerance_seconds, look_ahead=False))
 
 
 def join_nearest(
@@ -31,37 +36,54 @@ def join_nearest(
 
     At equal distance the earlier event wins, and among simultaneous events the least.
     """
-    distinct = events.groupBy(series, F.unix_micros(event_time).alias("_at")).agg(
-        F.min(_packed(events, series, event_time)).alias("_event")
-    )
-    # An event becomes the nearest just after the midpoint between its predecessor and itself.
-    past_midpoint = F.shiftright(F.col("_before") + F.col("_at"), 1) + 1
-    timeline = with_previous(distinct, [series], ["_at"], {"_before": "_at"}).select(
-        series, F.greatest(past_midpoint, F.col("_at") - tolerance_seconds * MICROS).alias("_at"), "_event"
-    )
-    return _join_in_force(probes, probe_time, timeline, series, event_time, tolerance_seconds)
+    least = F.min(F.struct(*events.drop(series, event_time).columns)).alias("_least")
+    distinct = materialize(events.groupBy(series, event_time).agg(least).select(series, event_time, "_least.*"))
+    return join_spans(probes, probe_time, _spans(distinct, series, event_time, tolerance_seconds, look_ahead=True))
 
 
-def _packed(events: DataFrame, series: str, event_time: str) -> Column:
-    others = [name for name in events.columns if name not in (series, event_time)]
-    return F.struct(event_time, *others).alias("_event")
+def join_spans(probes: DataFrame, probe_time: str, spans: DataFrame) -> DataFrame:
+    """Pair each probe with the spans that hold it; ``span_start`` and ``span_end`` are inclusive epoch microseconds.
 
+    This range join runs as an equi-join on time cells. No single cell size suits both quiet hours and bursts, so
+    each span is filed in the finest grid in which it touches at most two cells, and a probe looks up its cell in
+    every grid in use. A cell then holds about ten spans of a series at most, however dense the series is.
+    """
+    start, end, probe = F.col("span_start"), F.col("span_end"), F.unix_micros(probe_time)
 
-def _join_in_force(
-    probes: DataFrame, probe_time: str, timeline: DataFrame, series: str, event_time: str, tolerance_seconds: int
-) -> DataFrame:
-    """``timeline`` says from when (``_at``, in microseconds) each ``_event`` of a series is in force."""
-    width = max(tolerance_seconds, 1)
-    first_bucket = window_of(F.timestamp_micros("_at"), width)
-    last_bucket = window_of(F.col("_event")[event_time], width) + width
-    reach = timeline.select(series, F.explode(F.sequence(first_bucket, last_bucket, F.lit(width))).alias("_bucket"))
-    copies = sized_join(probes.withColumn("_bucket", window_of(probe_time, width)), reach.distinct(), ["_bucket"])
-
-    merged = copies.withColumns({"_at": F.unix_micros(probe_time), "_is_probe": F.lit(True)}).unionByName(
-        timeline.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+    def cell(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("_grid"))
+
+    in_use = Observation()
+    filed = Lookup(
+        spans.withColumn("_grid", F.ceil(F.log2(end - start + 1) / GRID_STEP_BITS).cast("int") * GRID_STEP_BITS)
+        .withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
+        .observe(in_use, F.collect_set("_grid").alias("grids"))
     )
-    matched = with_greatest_before(merged, [series], ["_at", "_is_probe"], F.col("_event"), "_match")
-    distance = F.abs(micros_between(probe_time, F.col("_match")[event_time]))
-    return matched.where(F.col("_is_probe") & (distance <= tolerance_seconds * MICROS)).select(
-        *probes.columns, series, "_match.*"
+    grids = F.lit(sorted(in_use.get["grids"])).cast("array<int>")
+    lookups = probes.withColumn("_grid", F.explode(grids)).withColumn("_cell", cell(probe))
+    matches = filed.join(lookups, ["_grid", "_cell"]).where(probe.between(start, end))
+    return matches.drop("_grid", "_cell", "span_start", "span_end")
+
+
+def _spans(events: DataFrame, series: str, event_time: str, tolerance_seconds: int, look_ahead: bool) -> DataFrame:
+    """Share out the time between each two events: all of it to the earlier, or with ``look_ahead`` half to each."""
+    columns = [event_time, *events.drop(series, event_time).columns]
+    # A last row for each series, far beyond any probe, gives its last real event a successor.
+    closing = events.select(series).distinct().withColumn(event_time, F.lit(_END_OF_TIME))
+    timeline = events.withColumn(event_time, F.unix_micros(event_time)).unionByName(closing, allowMissingColumns=True)
+    neighbours = with_previous(timeline, [series], columns, {f"_earlier_{name}": name for name in columns})
+
+    def span(prefix: str, start: Column, end: Column) -> Column:
+        event = [F.col(prefix + name).alias(name) for name in columns]
+        return F.struct(*event, start.alias("span_start"), end.alias("span_end"))
+
+    earlier, later, reach = F.col(f"_earlier_{event_time}"), F.col(event_time), tolerance_seconds * MICROS
+    border = F.shiftright(earlier + later, 1) if look_ahead else later - 1
+    shares = [span("_earlier_", earlier, F.least(border, earlier + reach))]
+    if look_ahead:
+        shares.append(span("", F.greatest(border + 1, later - reach), later - 1))
+    return (
+        neighbours.select(series, F.inline(F.array(*shares)))
+        .where((F.col("span_start") <= F.col("span_end")) & (F.col(event_time) < _END_OF_TIME))
+        .withColumn(event_time, F.timestamp_micros(event_time))
     )

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barotick.session import shuffle_partitions
-from barotick.sources.files import write_folder
-from barotick.sources.scratch import scratch_folder
+from barotick.sources.scratch import materialize_measuring
 
 BROADCAST_SETTING = "spark.barotick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_SALTS = 64
+KEY_DRAW_RATE = 1 / 64
+FAN_OUT_TASKS = 64
 
+_KEY = "_key"
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
 def align(markets: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
@@ -26,26 +28,57 @@ def align(markets: DataFrame, weather: DataFrame, how: str = "inner") -> DataFra
 
 
 def sized_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that broadcasts ``small`` only if it proves to be small.
+    """An inner, left, semi or anti join that broadcasts ``small`` only if it proves to be small."""
+    return Lookup(small).join(large, on, how)
 
-    ``small`` is computed once and measured, uncompressed, on its way to shared storage. Within the broadcast limit
-    ``large`` is not shuffled at all and keeps its partitioning. Beyond the limit the join is salted.
+
+class Lookup:
+    """The smaller side of one or more joins: computed once, and measured uncompressed on its way to shared storage."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, size = materialize_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.fits_broadcast = (size or 0) <= limit
+
+    def join(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``large`` joined with these rows. Within the limit it is not shuffled at all, and keeps its partitioning."""
+        if self.fits_broadcast:
+            return large.join(F.broadcast(self.rows), list(on), how)
+        return skew_join(large, self.rows, on, how)
+
+
+def skew_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which a key gets as many tasks as its share of ``large`` calls for.
+
+    Shares are estimated from a draw, in an extra pass. Only the keys that outweigh a task are salted, so only their
+    rows of ``small`` are copied. There are fewer such keys than tasks, which bounds the list that is broadcast.
+    """
+    key, tasks = F.struct(*on).alias(_KEY), shuffle_partitions(large.sparkSession)
+    draws = large.select(*on).sample(KEY_DRAW_RATE, seed=1).groupBy(*on).count()
+    draws, drawn = materialize_measuring(draws, F.sum("count"))
+    shares = draws.select(key, F.ceil(F.col("count") * tasks / (drawn or 1)).alias(_SALTS))
+    heavy = F.broadcast(shares.where(F.col(_SALTS) > 1))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.select("*", key).join(heavy, _KEY, "left").drop(_KEY).fillna({_SALTS: 1})
+
+    return _salted_join(with_salts(large), with_salts(small), on, how)
+
+
+def fan_out_join(large: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join on so few keys that all are heavy, such as the windows of one micro-batch.
+
+    Every key is salted without a look at the data. The copies of ``small`` weigh little beside the output.
     """
-    spark = large.sparkSession
-    folder = scratch_folder(spark, "join-side")
-    size = write_folder(small, folder, weight=F.octet_length(F.to_json(F.struct(*small.columns))))
-    stored = spark.read.schema(small.schema).parquet(folder)
-    if size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return large.join(F.broadcast(stored), list(on), how)
-    return salted_join(large, stored, on, how)
+    salts = F.lit(min(shuffle_partitions(large.sparkSession), FAN_OUT_TASKS))
+    return _salted_join(large.withColumn(_SALTS, salts), small.withColumn(_SALTS, salts), on, "inner")
 
 
-def salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals each key of ``large`` out to many tasks, and gives each a copy of ``small``'s rows.
+def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Deal each key of ``large`` out to its number of salts, and give every salt a copy of its rows of ``small``.
 
     The salt depends only on a row and its partition, so a retried task deals its rows out the same way.
     """
-    salts = min(shuffle_partitions(large.sparkSession), MAX_SALTS)
-    dealt = large.withColumn(_SALT, F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), F.lit(salts)))
-    copied = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    dealt = large.withColumn(_SALT, F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), F.col(_SALTS)))
+    copied = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    return dealt.drop(_SALTS).join(copied.drop(_SALTS).hint("merge"), [*on, _SALT], how).drop(_SALT)

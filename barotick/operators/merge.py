@@ -1,46 +1,53 @@
-"""Merge rows into a stored table by key."""
+"""Merge rows into a stored table, and keep track of what a load changed."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barotick.session import cached
-from barotick.sources.table import Load, Table
+from barotick.sources.loads import Load
+from barotick.sources.scratch import materialize_measuring, temporary_scratch
+from barotick.sources.table import Table, day_of
 
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
 
-# Takes the stored rows that have an update, and all updates. Gives the new row of every updated key.
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+# Takes stored rows and updates, and gives the rows that are to stand in the place of both.
+Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def upsert(
-    table: Table, updates: DataFrame, keys: Sequence[str], resolve: Resolver | None = None, load: Load | None = None
-) -> None:
-    """Insert or replace rows; ``updates`` has one row per key. Only the days it touches are rewritten.
+def upsert(table: Table, updates: DataFrame, combine: Combiner, load: Load | None = None) -> None:
+    """Combine ``updates`` with the stored rows of the days that they fall on. Other days are not even read.
 
-    A ``resolve`` that accumulates needs a ``load``, so that a repeated merge is recognized and skipped.
+    A ``combine`` that accumulates needs a ``load``, so that a repeated merge is recognized and skipped.
     """
     version = table.version()
     if version.holds(load):
         return
-    if not version.parts:
-        table.replace([], updates, load)
-        return
-    with cached(updates):
-        parts = table.parts_on(table.days_of(updates))
-        stored, updated_keys = table.read(parts, with_changes=True), updates.select(*keys)
-        merged = resolve(stored.join(updated_keys, list(keys), "left_semi"), updates) if resolve else updates
-        table.replace(parts, stored.join(updated_keys, list(keys), "left_anti").unionByName(merged), load)
+    with temporary_scratch(table.spark):
+        parts = version.parts
+        if parts and table.spec.time:
+            updates, days = materialize_measuring(updates, F.collect_set(day_of(F.col(table.spec.time))))
+            parts = table.parts_on(days)
+        table.replace(parts, combine(table.read(parts, with_changes=True), updates), load)
+
+
+def replacing(keys: Sequence[str]) -> Combiner:
+    """An update takes the place of the stored row with the same ``keys``."""
+    return lambda stored, updates: stored.join(updates, list(keys), "left_anti").unionByName(updates)
 
 
-def reducing(reduce: Callable[[DataFrame], DataFrame]) -> Resolver:
-    """A resolver that pools stored rows and updates, and lets ``reduce`` make one row of each key."""
+def reducing(reduce: Callable[[DataFrame], DataFrame]) -> Combiner:
+    """Stored rows and updates are pooled, and ``reduce`` makes one row of each key."""
     return lambda stored, updates: reduce(stored.unionByName(updates))
 
 
+def has_other_writers(table: Table, companion: Table, load: Load) -> bool:
+    """Whether ``table`` got rows by any other way than the incremental loads that its ``companion`` records."""
+    return bool(table.version().loads.keys() - companion.version().loads.keys() - {load.writer})
+
+
 def mark(rows: DataFrame, load: Load, change: Column) -> DataFrame:
     """Record in the change-tracking columns how ``load`` changes each row. A null ``change`` leaves them."""
     marks = {"changed_by": F.when(change.isNotNull(), str(load)), "change_type": change}
@@ -49,12 +56,12 @@ def mark(rows: DataFrame, load: Load, change: Column) -> DataFrame:
     return rows.withColumns(marks)
 
 
-def changed_by(load: Load) -> Column:
-    """Whether ``load`` was the last to change a row."""
-    return F.col("changed_by") == str(load)
+def change_by(load: Load) -> Column:
+    """How ``load`` changed a row of a change-tracking table; null if it did not."""
+    return F.when(F.col("changed_by") == str(load), F.col("change_type"))
 
 
 def read_actions(table: Table, load: Load, name: str) -> DataFrame:
-    """A change-tracking table with one more column: whether ``load`` inserted, updated or kept the row."""
-    action = F.when(changed_by(load), F.col("change_type")).otherwise(KEPT)
+    """A change-tracking table with one more column: whether its latest ``load`` inserted, updated or kept the row."""
+    action = F.coalesce(change_by(load), F.lit(KEPT))
     return table.read(with_changes=True).withColumn(name, action).drop("changed_by", "change_type")

@@ -8,12 +8,11 @@ Cuts are rows drawn from the input. They decide only where work is done, never w
 them takes one extra pass over the ordering columns, so materialize an input that is costly to compute.
 """
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -76,10 +75,10 @@ class _Sliced:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Sliced":
         types = dict(rows.dtypes)
-        # Times travel as microseconds, which survive the trip through Python and JSON exactly.
+        # Times travel as microseconds, which survive the trip through JSON exactly.
         position = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in (*keys, *order)]
         positions = rows.select(*position)
-        found = _find_cuts(positions, len(keys))
+        found = _find_cuts(positions, keys)
         if not found:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
         if len(set(found)) < len(found):
@@ -87,7 +86,7 @@ class _Sliced:
             numbered = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
             return cls.of(numbered, keys, [*order, _COPY])
 
-        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in found])), ArrayType(positions.schema))
+        cuts = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(positions.schema))
         # A binary search, one projection per step.
         own_position, passed = F.struct(*position), F.lit(0)
         for bit in reversed(range(len(found).bit_length())):
@@ -113,8 +112,8 @@ class _Sliced:
         return F.timestamp_micros(value) if dict(self.rows.dtypes)[column] == "timestamp" else value
 
 
-def _find_cuts(positions: DataFrame, key_count: int) -> list[Row]:
-    """Evenly spaced rows, in order, of the keys that are longer than a slice."""
+def _find_cuts(positions: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Evenly spaced rows, in order and as JSON, of the keys that are longer than a slice."""
     slices = min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
     # A fixed number of rows from each of `slices` random lots: a fair draw of bounded size, without a count.
     lot = Window.partitionBy(F.floor(F.col("_draw") * slices)).orderBy("_draw")
@@ -123,10 +122,10 @@ def _find_cuts(positions: DataFrame, key_count: int) -> list[Row]:
         .withColumn("_draw", F.rand(seed=2))
         .withColumn("_place", F.row_number().over(lot))
         .where(F.col("_place") <= DRAWS_PER_SLICE)
-        .select(*positions.columns)
         .orderBy(*positions.columns)
+        .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(*positions.columns)))
         .take(DRAWS_PER_SLICE * slices)
     )
     cuts = drawn[DRAWS_PER_SLICE - 1 :: DRAWS_PER_SLICE]
-    cuts_per_key = Counter(cut[:key_count] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut[:key_count]] > 1]
+    cuts_per_key = Counter(key for key, _ in cuts)
+    return [row for key, row in cuts if cuts_per_key[key] > 1]

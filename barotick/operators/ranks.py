@@ -41,10 +41,11 @@ def values_at(rows: DataFrame, keys: Sequence[str], micros: str, positions: Mapp
     )
 
     reached = F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(micros))
-    ranked = sized_join(bucketed, wanted, [*keys, "_bucket"]).groupBy(*wanted.columns, micros).count()
+    candidates = sized_join(bucketed, wanted, [*keys, "_bucket"]).groupBy(*wanted.columns, micros).count()
+    ranked = candidates.repartition(*keys).withColumn("_reached", reached)
 
     def value_at(name: str) -> Column:
         here = F.col(name).between(F.col("_reached") - F.col("count") + 1, F.col("_reached"))
         return F.max(F.when(here, F.col(micros))).alias(name)
 
-    return ranked.withColumn("_reached", reached).groupBy(*keys, "group_size").agg(*map(value_at, positions))
+    return ranked.groupBy(*keys, "group_size").agg(*map(value_at, positions))

@@ -46,31 +46,33 @@ def by_market(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), "market_id")
 
 
-def price_totals(ticks: DataFrame, mean: Mean) -> DataFrame:
-    """Per window and market, the totals of all bronze ticks and the ``first_tick`` among them."""
-    first_tick = F.min(F.struct(*EVENT_ORDER)).alias("first_tick")
-    return by_window(usable_ticks(ticks), "market_id").agg(*mean.totals(), first_tick)
+def totals_after_first(ticks: DataFrame, mean: Mean) -> DataFrame:
+    """Per window and market, the totals of the bronze ticks that have a silver row. Partitioned by market.
+
+    A market's first tick has none. It is taken out of its window's totals, which spares sorting the ticks, and
+    stands beside them as ``left_out``.
+    """
+    windows = by_window(usable_ticks(ticks), "market_id")
+    totals = windows.agg(*mean.totals(), F.min(F.struct(*EVENT_ORDER)).alias("left_out"))
+    is_opening = F.col("window_ts") == F.min("window_ts").over(Window.partitionBy("market_id"))
+    return (
+        by_market(totals)
+        .withColumn("left_out", F.when(is_opening, F.col("left_out")))
+        .withColumns(mean.without(F.col("left_out.yes_price")))
+    )
 
 
-def price_means(totals: DataFrame, mean: Mean, opening_window: Column | None = None) -> DataFrame:
-    """From totals to the price series, leaving out the first tick of each market's ``opening_window``."""
-    if opening_window is not None:
-        first_price = F.when(F.col("window_ts") == opening_window, F.col("first_tick.yes_price"))
-        totals = totals.withColumn("_left_out", first_price).withColumns(mean.without(F.col("_left_out")))
+def price_means(totals: DataFrame, mean: Mean, *more_columns: Column) -> DataFrame:
+    """From totals per window and market to the price series."""
     return totals.where(mean.count > 0).select(
-        "window_ts", "market_id", mean.value().alias("avg_yes_price"), mean.count.alias("tick_count")
+        "window_ts", "market_id", mean.value().alias("avg_yes_price"), mean.count.alias("tick_count"), *more_columns
     )
 
 
 def price_windows(ticks: DataFrame) -> DataFrame:
-    """Mean price and tick count per window and market, partitioned by market.
-
-    As in silver, a market's first tick is left out. It is taken out of its window's totals, which spares
-    sorting the ticks.
-    """
+    """Mean price and tick count per window and market, partitioned by market. As in silver, first ticks don't count."""
     mean = Mean("yes_price")
-    opening_window = F.min("window_ts").over(Window.partitionBy("market_id"))
-    return price_means(by_market(price_totals(ticks, mean)), mean, opening_window)
+    return price_means(totals_after_first(ticks, mean), mean)
 
 
 def weather_windows(readings: DataFrame, measures: Iterable[str] = SNAPSHOT_MEASURES) -> DataFrame:

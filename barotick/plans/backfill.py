@@ -10,14 +10,17 @@ from barotick.catalog import job
 from barotick.functions.times import format_instant, shift
 from barotick.operators.decode import decode
 from barotick.operators.enrich import usable_readings, usable_ticks
+from barotick.operators.joins import sized_join
 from barotick.operators.merge import reducing, upsert
 from barotick.schemas import MEASURE_NAMES, MEASURES, WEATHER_FIELDS, ddl
-from barotick.session import cached, concurrently, spread
+from barotick.session import concurrently, spread
 from barotick.sources.files import unique_name
+from barotick.sources.journal import Journal
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.scratch import scratch_folder
-from barotick.sources.table import Load, Table, TableSpec
+from barotick.sources.loads import Load
+from barotick.sources.scratch import materialize_measuring, scratch_folder, temporary_scratch
+from barotick.sources.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +99,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return decode(spread(lines), WEATHER_FIELDS, "value").drop("value", "is_object")
 
 
-def append_weather_files(path: str, bronze: Table, load: Load | None = None) -> int:
+def append_weather_files(path: str, bronze: Journal, load: Load | None = None) -> int:
     """Append JSON Lines history to the bronze weather table, and return the number of rows."""
     rows = read_json_lines(bronze.spark, path)
     appended = bronze.append(rows.withColumns({"message_id": F.lit(None), "ingested_at": F.current_timestamp()}), load)
@@ -104,9 +107,9 @@ def append_weather_files(path: str, bronze: Table, load: Load | None = None) ->
     return appended
 
 
-def append_price_history(history: DataFrame, markets: DataFrame, bronze: Table, load: Load | None = None) -> int:
+def append_price_history(history: DataFrame, markets: DataFrame, bronze: Journal, load: Load | None = None) -> int:
     """Append price history to the bronze tick table, and return the number of rows."""
-    with_tokens = history.join(markets.select("market_id", "token_id"), "market_id", "left")
+    with_tokens = sized_join(history, markets.select("market_id", "token_id"), ["market_id"], "left")
     appended = bronze.append(history_ticks(with_tokens).withColumn("message_id", F.lit(None)), load)
     log.info("appended %d price history rows to %s", appended, bronze.path)
     return appended
@@ -122,8 +125,7 @@ def merge_ticks(table: Table, ticks: DataFrame, origin: str) -> None:
         rank = F.struct((F.col("origin") == LIVE).alias("is_live"), "ingested_at", "yes_price", "origin")
         return rows.groupBy(*TICK_KEY).agg(F.max(rank).alias("best")).select(*TICK_KEY, "best.*").drop("is_live")
 
-    updates = best(usable_ticks(ticks, "ingested_at").withColumn("origin", F.lit(origin)))
-    upsert(table, updates, TICK_KEY, reducing(best))
+    upsert(table, usable_ticks(ticks, "ingested_at").withColumn("origin", F.lit(origin)), reducing(best))
 
 
 def _one_reading_per_key(readings: DataFrame, newest: str, origin: str) -> DataFrame:
@@ -145,15 +147,18 @@ def upsert_weather_history(table: Table, lines: DataFrame) -> UpsertReport:
     """Insert missing hours and fill missing measures from history lines. No stored value is overwritten."""
 
     def fill(stored: DataFrame, history: DataFrame) -> DataFrame:
-        origin = F.when(F.col("stored.origin") != "backfill", "both").otherwise("backfill")
+        origins = F.col("stored.origin"), F.col("history.origin")
+        origin = F.when(origins[0] != origins[1], "both").otherwise(F.coalesce(*origins))
         measures = [F.coalesce(f"stored.{name}", f"history.{name}").alias(name) for name in MEASURE_NAMES]
-        both = history.alias("history").join(stored.alias("stored"), list(READING_KEY), "left")
+        both = stored.alias("stored").join(history.alias("history"), list(READING_KEY), "full")
         return both.select(*READING_KEY, *measures, origin.alias("origin"))
 
-    decoded = decode(spread(lines), WEATHER_FIELDS, "json_line")
-    with cached(_one_reading_per_key(decoded, "line_id", "backfill")) as history:
-        loaded, before = concurrently(table.spark, history.count, table.read().count)
-        upsert(table, history, READING_KEY, fill)
+    newest = _one_reading_per_key(decode(spread(lines), WEATHER_FIELDS, "json_line"), "line_id", "backfill")
+    with temporary_scratch(table.spark):
+        (history, loaded), before = concurrently(
+            table.spark, lambda: materialize_measuring(newest, F.count("*")), table.read().count
+        )
+        upsert(table, history, fill)
     inserted = table.read().count() - before
     report = UpsertReport(inserted, loaded - inserted)
     log.info("weather history: %d inserted, %d matched", *report)
@@ -163,7 +168,7 @@ def upsert_weather_history(table: Table, lines: DataFrame) -> UpsertReport:
 @job
 def backfill_price_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Append landed price histories to the bronze tick table, so later layers treat them like live data."""
-    data, bronze = Landing(spark, data_dir), Lake.at(spark, lake_root).table(BRONZE_TICKS)
+    data, bronze = Landing(spark, data_dir), Lake.at(spark, lake_root).journal(BRONZE_TICKS)
     append_price_history(data.read("price_history"), data.read("markets"), bronze)
     return bronze.read().where(F.col("request_id").isNotNull()).drop("message_id", "ingested_at")
 
@@ -179,7 +184,7 @@ def backfill_weather_archive(spark: SparkSession, data_dir: str, lake_root: str
 @job
 def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append JSON Lines weather history to a bronze table that holds the live rows."""
-    data, bronze = Landing(spark, data_dir), Lake.scratch(spark).table(BRONZE_WEATHER)
+    data, bronze = Landing(spark, data_dir), Lake.scratch(spark).journal(BRONZE_WEATHER)
     files = scratch_folder(spark, "json-lines")
     concurrently(
         spark,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.defaults import DASHBOARD_LOCATION, DASHBOARD_MARKET
 from barotick.functions.stats import correlation
-from barotick.operators.joins import align, salted_join
+from barotick.operators.joins import align, fan_out_join
 from barotick.operators.series import PAIR, pressure_series, price_pressure_pairs, price_windows, weather_windows
 from barotick.plans.correlations import line_fits
 from barotick.session import concurrently
@@ -62,7 +62,7 @@ def headline_figures(prices: DataFrame, weather: DataFrame) -> DataFrame:
     )
     extent = ("range_start", "range_end")
     return (
-        salted_join(markets, locations.drop(*extent), on=[])
+        fan_out_join(markets, locations.drop(*extent), on=[])
         .join(correlations, list(PAIR), "left")
         .select(*PAIR, "latest_price", "price_delta", "latest_pressure", "pressure_delta", "correlation", *extent)
     )

@@ -8,6 +8,7 @@ from barotick.defaults import CHANGE_THRESHOLD_HPA
 from barotick.functions.payloads import TOKEN, as_object, as_text, as_type, member, object_of
 from barotick.functions.times import MINUTE_SECONDS, WINDOW_SECONDS, parse_instant, window_of
 from barotick.operators.enrich import having, pressure_changes
+from barotick.operators.joins import sized_join
 from barotick.operators.series import measure_series, pressure_series, weather_windows
 from barotick.plans.backfill import archive_readings
 from barotick.plans.publish import HTTP_FIRST_ERROR, minutely_forecasts
@@ -84,7 +85,7 @@ def errors_by_horizon(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     )
     error = F.col("forecast") - F.col("actual")
     return (
-        forecasts.join(actuals, ["location_id", "minute"])
+        sized_join(forecasts, actuals, ["location_id", "minute"])
         .groupBy("location_id", "horizon_minutes")
         .agg(
             F.count("*").alias("forecast_count"),

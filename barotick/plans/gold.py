@@ -2,25 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from barotick.catalog import job
-from barotick.defaults import LOAD_CUTOFF, MOVE_THRESHOLD_PCT
+from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import Mean
-from barotick.operators import merge
-from barotick.operators.enrich import having, price_changes, significant_moves, split_by_arrival, usable_readings
+from barotick.operators.enrich import price_changes, significant_moves, usable_readings, usable_ticks
 from barotick.operators.joins import align
-from barotick.operators.series import MEASURE_COLUMNS, by_market, by_window, price_means, price_totals
+from barotick.operators.series import MEASURE_COLUMNS, by_market, by_window, price_means
 from barotick.plans.silver import rebuild_silver
-from barotick.session import concurrently
 from barotick.sources.lake import GOLD_MOVES, GOLD_SIGNALS, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.scratch import materialize, temporary_scratch
-from barotick.sources.table import Load, Table, TableSpec
+from barotick.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,22 +25,8 @@ WEATHER_DIGITS = {"wind_speed": 2, "pressure": 2, "humidity": 1, "precip_prob":
 
 PRICE_MEAN = Mean("yes_price", PRICE_DIGITS)
 WEATHER_MEANS = {f"avg_{name}": Mean(MEASURE_COLUMNS[name], digits) for name, digits in WEATHER_DIGITS.items()}
-SIGNAL_KEY = ["window_ts", "market_id", "location_id"]
 PREVIEW_ROWS = 10
 
-# The running totals behind the signals, which let a refresh read only the new bronze rows.
-PRICE_TOTALS = TableSpec(
-    "gold/price_totals",
-    f"window_ts bigint, market_id string, {PRICE_MEAN.ddl}, "
-    "first_tick struct<event_time: timestamp, yes_price: double>",
-    time="window_ts",
-)
-WEATHER_TOTALS = TableSpec(
-    "gold/weather_totals",
-    "window_ts bigint, location_id string, " + ", ".join(mean.ddl for mean in WEATHER_MEANS.values()),
-    time="window_ts",
-)
-
 
 class BuildReport(NamedTuple):
     """A rebuilt table's row count and first rows."""
@@ -60,15 +41,19 @@ def weather_totals(readings: DataFrame) -> DataFrame:
     return by_window(usable_readings(readings), "location_id").agg(*totals)
 
 
-def join_signals(prices: DataFrame, weather: DataFrame) -> DataFrame:
-    """Signal rows from price windows and ``weather_totals``. Means are rounded before the join multiplies them."""
+def rounded_weather(totals: DataFrame, *more_columns: Column) -> DataFrame:
+    """From ``weather_totals`` to the weather side of the signals."""
     means = [mean.value().alias(name) for name, mean in WEATHER_MEANS.items()]
-    return align(by_market(prices), weather.select("window_ts", "location_id", *means))
+    return totals.select("window_ts", "location_id", *means, *more_columns)
 
 
 def market_weather_signals(silver_ticks: DataFrame, silver_weather: DataFrame) -> DataFrame:
-    """Every market's rounded mean price beside every location's rounded mean weather, per window."""
-    return join_signals(price_means(price_totals(silver_ticks, PRICE_MEAN), PRICE_MEAN), weather_totals(silver_weather))
+    """Every market's mean price beside every location's mean weather, per window.
+
+    The means are rounded before the join multiplies them.
+    """
+    totals = by_window(usable_ticks(silver_ticks), "market_id").agg(*PRICE_MEAN.totals())
+    return align(by_market(price_means(totals, PRICE_MEAN)), rounded_weather(weather_totals(silver_weather)))
 
 
 def rebuild_moves(lake: Lake, threshold: float = MOVE_THRESHOLD_PCT) -> BuildReport:
@@ -89,70 +74,6 @@ def _rebuild(table: Table, rows: DataFrame, order: Sequence[str]) -> BuildReport
     return report
 
 
-def refresh_signals(lake: Lake, ticks: DataFrame, readings: DataFrame, load: Load) -> None:
-    """Add new or late bronze rows to the signals table, without reading earlier bronze rows again.
-
-    The new rows are added to the stored totals, and only the windows that they touch are upserted. The first call,
-    on an empty lake, must bring all rows so far. A repeated ``load`` changes nothing.
-    """
-    gold, prices, weather = map(lake.table, (GOLD_SIGNALS, PRICE_TOTALS, WEATHER_TOTALS))
-    if gold.version().holds(load):
-        return
-    if gold.version().parts and not prices.version().parts:
-        raise ValueError(f"{gold.path} was built without its totals, so it cannot be refreshed")
-    price_sums = [*PRICE_MEAN.merged_totals(), F.min("first_tick").alias("first_tick")]
-    weather_sums = [total for mean in WEATHER_MEANS.values() for total in mean.merged_totals()]
-    with temporary_scratch(lake.spark):
-        new_prices, new_weather = concurrently(
-            lake.spark,
-            lambda: _accumulate(prices, price_totals(ticks, PRICE_MEAN), "market_id", price_sums, load),
-            lambda: _accumulate(weather, weather_totals(readings), "location_id", weather_sums, load),
-        )
-        openings = materialize(_opening_windows(prices.read(), new_prices))
-        displaced = having(openings, "displaced").select("displaced")
-        touched = new_prices.select("window_ts").union(new_weather.select("window_ts")).union(displaced)
-        _upsert_windows(lake, materialize(touched.distinct()), openings, load)
-
-
-def _accumulate(table: Table, totals: DataFrame, series: str, sums: Sequence[Column], load: Load) -> DataFrame:
-    """Add ``totals`` to the table, and return their keys."""
-    keys, totals = ["window_ts", series], materialize(totals)
-    merge.upsert(table, totals, keys, merge.reducing(lambda rows: rows.groupBy(*keys).agg(*sums)), load)
-    return totals.select(*keys)
-
-
-def _upsert_windows(lake: Lake, windows: DataFrame, openings: DataFrame, load: Load) -> None:
-    """Compute the signals of ``windows`` from the totals, and put them in the place of the stored ones."""
-    gold, prices, weather = map(lake.table, (GOLD_SIGNALS, PRICE_TOTALS, WEATHER_TOTALS))
-    days = gold.days_of(windows)
-
-    def totals_of(table: Table) -> DataFrame:
-        return table.read(table.parts_on(days)).join(windows, "window_ts", "left_semi")
-
-    means = price_means(totals_of(prices).join(openings, "market_id"), PRICE_MEAN, F.col("opening"))
-    fresh = join_signals(means, totals_of(weather))
-
-    parts = gold.parts_on(days)
-    stored = gold.read(parts, with_changes=True)
-    figures = F.struct(*[name for name in fresh.columns if name not in SIGNAL_KEY])
-    before = stored.select(*SIGNAL_KEY, figures.alias("before"), "changed_by", "change_type")
-    change = F.when(F.col("before").isNull(), merge.INSERTED).when(F.col("before") != figures, merge.UPDATED)
-    upserted = merge.mark(fresh.join(before, SIGNAL_KEY, "left"), load, change).drop("before")
-    gold.replace(parts, stored.join(windows, "window_ts", "left_anti").unionByName(upserted), load)
-
-
-def _opening_windows(all_windows: DataFrame, new_windows: DataFrame) -> DataFrame:
-    """Each market's ``opening`` window and, if new ticks fell into it, the window that it may have ``displaced``.
-
-    A displaced window has no new rows, but gets back the tick that was left out as the market's first.
-    """
-    flagged = all_windows.join(new_windows.withColumn("is_new", F.lit(True)), new_windows.columns, "left")
-    opening, earliest_old = F.min("window_ts"), F.min(F.when(F.col("is_new").isNull(), F.col("window_ts")))
-    return flagged.groupBy("market_id").agg(
-        opening.alias("opening"), F.when(earliest_old > opening, earliest_old).alias("displaced")
-    )
-
-
 @job
 def gold_significant_moves(
     spark: SparkSession, data_dir: str, threshold: float = MOVE_THRESHOLD_PCT, lake_root: str | None = None
@@ -171,14 +92,3 @@ def gold_market_weather_signals(spark: SparkSession, data_dir: str, lake_root: s
     rebuild_silver(lake, data.ticks, data.readings)
     rebuild_signals(lake)
     return lake.table(GOLD_SIGNALS).read()
-
-
-@job
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """Build the gold signals up to a cutoff, then refresh them with the later arrivals alone."""
-    data, lake = Landing(spark, data_dir), Lake.scratch(spark, by_day=True)
-    arrivals = zip(split_by_arrival(data.ticks, cutoff), split_by_arrival(data.readings, cutoff))
-    for number, (ticks, readings) in enumerate(arrivals):
-        load = Load("arrivals", number)
-        refresh_signals(lake, ticks, readings, load)
-    return merge.read_actions(lake.table(GOLD_SIGNALS), load, "refresh_action")

@@ -22,7 +22,7 @@ from barotick.operators.series import SIGNAL_MEASURES, by_market, weather_means
 from barotick.plans.silver import rebuild_silver
 from barotick.sources.lake import MART_LEAD_LAG, MART_SIGNAL_ACCURACY, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import read_tree
+from barotick.sources.trees import read_tree
 
 TICKS_VIEW = "staging_ticks"
 WEATHER_VIEW = "staging_weather"

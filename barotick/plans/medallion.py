@@ -42,7 +42,7 @@ def run_medallion(lake: Lake, tick_topic: str, weather_topic: str) -> dict[str,
     the same call finishes the work.
     """
     run_bronze_service(lake, tick_topic, weather_topic, AVAILABLE_NOW)
-    ticks, readings = lake.table(BRONZE_TICKS).read(), lake.table(BRONZE_WEATHER).read()
+    ticks, readings = lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read()
     counts = {BRONZE_TICKS.name: ticks.count(), BRONZE_WEATHER.name: readings.count()}
     counts |= rebuild_silver(lake, ticks, readings)
     counts |= rebuild_from_silver(lake)

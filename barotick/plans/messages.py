@@ -11,19 +11,18 @@ from barotick.functions.payloads import ANY_OBJECT, as_text, json_type, last_mem
 from barotick.operators.decode import decode
 from barotick.schemas import FEED_FIELDS, MEASURE_NAMES, PRICE_FEED, WEATHER_FEED, ddl
 from barotick.session import cached, concurrently, spread
+from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import TableSpec
 
 log = logging.getLogger(__name__)
 
 MESSAGE_TABLES = {PRICE_FEED: "tick_messages", WEATHER_FEED: "weather_messages"}
 
-QUARANTINE = TableSpec(
-    "quarantine/messages", "feed string, message_id bigint, received_at timestamp, reason string, payload string"
-)
+_MESSAGE = "message_id bigint, received_at timestamp"
+QUARANTINE = JournalSpec("quarantine/messages", f"feed string, {_MESSAGE}, reason string, payload string")
 PASSED = {
-    feed: TableSpec(f"checked/{feed}", f"message_id bigint, received_at timestamp, {ddl(fields)}, event_time timestamp")
+    feed: JournalSpec(f"checked/{feed}", f"{_MESSAGE}, {ddl(fields)}, event_time timestamp")
     for feed, fields in FEED_FIELDS.items()
 }
 
@@ -46,8 +45,8 @@ def quarantine(messages: DataFrame, feed: str, lake: Lake) -> None:
     """Store a feed's good messages decoded, and the others with their raw payload and reason."""
     failed = F.col("reason").isNotNull()
     with cached(check_messages(messages, feed).withColumn("payload", F.when(failed, F.col("payload")))) as checked:
-        passed = lake.table(PASSED[feed]).append(checked.where(~failed))
-        held = lake.table(QUARANTINE).append(checked.where(failed))
+        passed = lake.journal(PASSED[feed]).append(checked.where(~failed))
+        held = lake.journal(QUARANTINE).append(checked.where(failed))
     log.info("%s messages: %d passed, %d quarantined", feed, passed, held)
 
 
@@ -76,7 +75,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None
     """Set aside the messages that later layers can't use, each with its reason."""
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     concurrently(spark, *[partial(quarantine, data.read(name), feed, lake) for feed, name in MESSAGE_TABLES.items()])
-    return lake.table(QUARANTINE).read()
+    return lake.journal(QUARANTINE).read()
 
 
 @job

@@ -12,19 +12,20 @@ from barotick.functions import payloads
 from barotick.functions.payloads import ANY_OBJECT, TOKEN, as_object, has_member, member, object_of, parse_object
 from barotick.functions.times import format_instant, utc_date
 from barotick.operators.decode import decode
+from barotick.operators.joins import sized_join
 from barotick.schemas import MEASURES, PRICE_FEED, TICK_FIELDS, WEATHER_FEED, WEATHER_FIELDS, Field
 from barotick.session import cached, concurrently, spread
 from barotick.sources import topics
+from barotick.sources.journal import Journal, JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
 HTTP_FIRST_ERROR = 400
 HTTP_RATE_LIMITED = 429
 
-REJECTED_POLLS = TableSpec(
+REJECTED_POLLS = JournalSpec(
     "quarantine/polls",
     "feed string, response_id bigint, polled_at timestamp, series_id string, http_status int, reason string, "
     "payload string",
@@ -43,15 +44,14 @@ def check_price_polls(responses: DataFrame) -> DataFrame:
 
     ``mid`` stands in only when ``mid_price`` is absent; a null ``mid_price`` is a failed poll.
     """
-    quotes, has_mid_price = F.col("_quotes"), has_member(F.col("_keys"), "mid_price")
-    price = F.when(has_mid_price, member(quotes, "mid_price")).otherwise(member(quotes, "mid"))
+    quotes = F.col("_quotes")
+    price = F.when(has_member(quotes, "mid_price"), member(quotes, "mid_price")).otherwise(member(quotes, "mid"))
     return (
-        spread(responses)
-        .withColumn("_quotes", parse_object("payload", object_of(["mid_price", "mid"])))
-        .withColumn("_keys", parse_object("payload", ANY_OBJECT))
+        responses.withColumn("_quotes", parse_object("payload", ANY_OBJECT))
+        .withColumn("_quotes", payloads.last_members(quotes))
         .withColumn("yes_price", payloads.as_lenient_number(price))
         .withColumns(_verdict(PRICE_FEED, "market_id", F.col("yes_price").isNotNull()))
-        .drop("_quotes", "_keys")
+        .drop("_quotes")
     )
 
 
@@ -84,8 +84,8 @@ def price_messages(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """The checked price polls with their JSON ``message``. Markets that aren't listed are rejected too."""
     message = F.to_json(F.struct(format_instant("polled_at").alias("ts"), "market_id", "token_id", "yes_price"))
     reason = F.coalesce("reason", F.when(F.col("token_id").isNull(), "unlisted_market"))
-    polls = check_price_polls(responses).join(markets.select("market_id", "token_id"), "market_id", "left")
-    return polls.withColumns({"message": message, "reason": reason})
+    with_tokens = sized_join(spread(responses), markets.select("market_id", "token_id"), ["market_id"], "left")
+    return check_price_polls(with_tokens).withColumns({"message": message, "reason": reason})
 
 
 def weather_messages(responses: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def weather_messages(responses: DataFrame) -> DataFrame:
     return check_forecast_polls(responses).withColumn("message", message).drop("time", "values")
 
 
-def publish_polls(polls: DataFrame, topic: str, rejects: Table) -> int:
+def publish_polls(polls: DataFrame, topic: str, rejects: Journal) -> int:
     """Send the accepted polls' messages to ``topic`` and store the others. Returns how many were rejected."""
     accepted = F.col("reason").isNull()
     payload = F.when(accepted, F.col("message")).otherwise(F.col("payload"))
@@ -130,7 +130,8 @@ def publish_price_messages(
     """Publish a tick message for each good price response, and set failed polls aside."""
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/ticks")
-    publish_polls(price_messages(data.read("price_responses"), data.read("markets")), topic, lake.table(REJECTED_POLLS))
+    polls = price_messages(data.read("price_responses"), data.read("markets"))
+    publish_polls(polls, topic, lake.journal(REJECTED_POLLS))
     return _sent_messages(spark, topic, TICK_FIELDS)
 
 
@@ -141,7 +142,7 @@ def publish_weather_messages(
     """Publish the current minute of each good forecast response, and set failed polls aside."""
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/weather")
-    publish_polls(weather_messages(data.read("forecast_responses")), topic, lake.table(REJECTED_POLLS))
+    publish_polls(weather_messages(data.read("forecast_responses")), topic, lake.journal(REJECTED_POLLS))
     with_fractions = [field._replace(type="double") if field in MEASURES else field for field in WEATHER_FIELDS]
     return _sent_messages(spark, topic, with_fractions)
 
@@ -157,7 +158,7 @@ def poll_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Landing(spark, data_dir)
     columns = ("feed", "series_id", utc_date("polled_at").alias("poll_date"), "reason")
     polls = (
-        check_price_polls(data.read("price_responses"))
+        check_price_polls(spread(data.read("price_responses")))
         .select(*columns)
         .unionByName(check_forecast_polls(data.read("forecast_responses")).select(*columns))
     )

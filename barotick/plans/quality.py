@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
+from barotick.functions.numbers import Mean
 from barotick.functions.times import MICROS, micros_between, utc_date, window_of
-from barotick.operators.enrich import ARRIVAL_ORDER, EVENT_ORDER, changes_in_order, having, is_move, usable_ticks
-from barotick.operators.joins import sized_join
+from barotick.operators.enrich import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    changes_in_order,
+    having,
+    is_move,
+    usable_readings,
+    usable_ticks,
+)
+from barotick.operators.joins import align, sized_join
 from barotick.operators.ordered import with_greatest_before, with_previous
 from barotick.operators.ranks import percent_position, values_at
+from barotick.operators.series import by_window, totals_after_first
 from barotick.operators.sessions import occupied_windows, window_gaps
 from barotick.schemas import PRICE_FEED, SERIES, WEATHER_FEED
 from barotick.session import concurrently
@@ -38,8 +48,13 @@ def series_gaps(events: DataFrame) -> DataFrame:
 
 def outages(events: DataFrame) -> DataFrame:
     """The runs of windows without any event of a feed, and without any event at all."""
-    scoped = events.withColumn("scope", F.explode(F.array("feed", F.lit(BOTH_FEEDS))))
-    gaps = window_gaps(occupied_windows(scoped, ["scope"]), ["scope"])
+    occupied = (
+        occupied_windows(events, ["feed"])
+        .withColumn("scope", F.explode(F.array("feed", F.lit(BOTH_FEEDS))))
+        .groupBy("scope", "window_ts")
+        .agg(F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"))
+    )
+    gaps = window_gaps(occupied, ["scope"])
     return gaps.withColumnsRenamed({"gap_start": "outage_start", "gap_end": "outage_end"})
 
 
@@ -152,6 +167,30 @@ def order_sensitivity(ticks: DataFrame) -> DataFrame:
     return usable.groupBy("market_id").agg(F.count("*").alias("tick_count")).join(moves, "market_id", "left").fillna(0)
 
 
+def attrition(ticks: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per UTC day, the bronze ticks, those that each later step leaves behind, and those that count in gold."""
+    mean, has_weather = Mean("yes_price"), F.col("reading_count").isNotNull()
+    weather = by_window(usable_readings(readings)).agg(F.count("*").alias("reading_count"))
+    fates = {
+        "first_ticks": F.col("left_out").isNotNull().cast("int"),
+        "without_weather_ticks": F.when(~has_weather, mean.count),
+        "gold_ticks": F.when(has_weather, mean.count),
+    }
+    usable = (
+        align(totals_after_first(ticks, mean), weather, how="left")
+        .groupBy(utc_date(F.timestamp_seconds("window_ts")).alias("event_date"))
+        .agg(*[F.sum(count).alias(name) for name, count in fates.items()])
+    )
+    incomplete = F.col("bronze_ticks") - sum(map(F.col, fates))
+    return (
+        ticks.groupBy(utc_date("event_time").alias("event_date"))
+        .agg(F.count("*").alias("bronze_ticks"))
+        .join(usable, "event_date", "left")
+        .fillna(0)
+        .select("event_date", "bronze_ticks", incomplete.alias("incomplete_ticks"), *fates)
+    )
+
+
 def _landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Landing(spark, data_dir)
     return feed_events(data.ticks, data.readings)
@@ -194,6 +233,17 @@ def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence(_landed_events(spark, data_dir))
 
 
+@job
+def tick_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why gold counts fewer ticks than bronze holds, so that a real loss stands out.
+
+    Per UTC day, every bronze tick falls under one heading: it lacks a market, time or price; it is its market's
+    first; its window has no weather to be joined with; or it counts in the gold signals.
+    """
+    data = Landing(spark, data_dir)
+    return attrition(data.ticks, data.readings)
+
+
 @job
 def late_tick_false_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the significant moves that the live stream invents or misses as ticks arrive out of order."""

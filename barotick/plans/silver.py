@@ -1,39 +1,14 @@
-"""Silver in batch: full rebuilds, repair after late ticks, and the latest values."""
-
-import logging
-from datetime import datetime
+"""Silver in batch: full rebuilds, and the latest values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barotick.catalog import job
-from barotick.defaults import LOAD_CUTOFF
 from barotick.functions.weather import wind_severity
-from barotick.operators import merge
-from barotick.operators.enrich import (
-    EVENT_ORDER,
-    changes_in_order,
-    enrich_weather,
-    latest_prices,
-    price_changes,
-    split_by_arrival,
-    usable_readings,
-    usable_ticks,
-)
-from barotick.operators.joins import sized_join
+from barotick.operators.enrich import enrich_weather, latest_prices, price_changes, usable_readings
 from barotick.session import concurrently
 from barotick.sources.lake import SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.scratch import materialize, temporary_scratch
-from barotick.sources.table import Load, TableSpec
-
-log = logging.getLogger(__name__)
-
-# Each market's first tick has no silver row, but gets one if an earlier tick arrives late.
-FIRST_TICKS = TableSpec("silver/first_ticks", "market_id string, event_time timestamp, yes_price double")
-
-# Among ticks of equal time and price, the order in which they were loaded.
-_FIRST, _ORIGINAL, _REPEAT, _NEW = range(4)
 
 
 def rebuild_silver(lake: Lake, ticks: DataFrame, readings: DataFrame) -> dict[str, int]:
@@ -46,83 +21,6 @@ def rebuild_silver(lake: Lake, ticks: DataFrame, readings: DataFrame) -> dict[st
     return dict(zip((SILVER_TICKS.name, SILVER_WEATHER.name), counts))
 
 
-def first_ticks(ticks: DataFrame) -> DataFrame:
-    """Each market's first tick in event order."""
-    first = F.min(F.struct(*EVENT_ORDER)).alias("first")
-    return usable_ticks(ticks).groupBy("market_id").agg(first).select("market_id", "first.*")
-
-
-def merge_arrivals(lake: Lake, arrivals: DataFrame, load: Load) -> None:
-    """Bring silver to what a full rebuild would give after ``arrivals``, however late they are.
-
-    Only markets with arrivals are put in order again, and only days with a changed row are rewritten.
-    Silver must have been built by this function from the start. A repeated ``load`` changes nothing.
-    """
-    silver, firsts = lake.table(SILVER_TICKS), lake.table(FIRST_TICKS)
-    version = silver.version()
-    if not version.holds(load):
-        if firsts.version().parts:
-            with temporary_scratch(lake.spark):
-                _repair(lake, usable_ticks(arrivals), load)
-        elif version.parts:
-            raise ValueError(f"{silver.path} was built without its first ticks, so it cannot be repaired")
-        else:
-            silver.replace([], merge.mark(price_changes(arrivals), load, F.lit(merge.INSERTED)), load)
-    merge.upsert(firsts, first_ticks(arrivals), ["market_id"], merge.reducing(first_ticks), load)
-
-
-def _repair(lake: Lake, arrivals: DataFrame, load: Load) -> None:
-    silver = lake.table(SILVER_TICKS)
-    markets = arrivals.select("market_id").distinct()
-    stored = silver.read(with_changes=True).select(
-        *arrivals.columns,
-        F.col("prev_price").alias("stored_prev_price"),
-        "changed_by",
-        "change_type",
-        F.when(F.col("prev_price") != F.col("yes_price"), _ORIGINAL).otherwise(_REPEAT).alias("age"),
-    )
-    firsts = lake.table(FIRST_TICKS).read().withColumn("age", F.lit(_FIRST))
-    known = stored.unionByName(firsts, allowMissingColumns=True)
-    ticks = sized_join(known, markets, ["market_id"], "left_semi").unionByName(
-        arrivals.withColumn("age", F.lit(_NEW)), allowMissingColumns=True
-    )
-
-    before = F.col("stored_prev_price")
-    change = F.when(before.isNull(), merge.INSERTED).when(before != F.col("prev_price"), merge.UPDATED)
-    reordered = merge.mark(changes_in_order(ticks, (*EVENT_ORDER, "age")), load, change)
-    repaired = materialize(reordered.drop("stored_prev_price", "age"))
-
-    days = silver.days_of(repaired.where(merge.changed_by(load)))
-    parts = silver.parts_on(days)
-    untouched = sized_join(silver.read(parts, with_changes=True), markets, ["market_id"], "left_anti")
-    written = silver.replace(parts, untouched.unionByName(silver.on_days(repaired, days)), load)
-    log.info("late ticks: rewrote %d rows in place of %d parts", written, len(parts))
-
-
-@job
-def silver_price_changes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the silver tick table, with each tick's change taken in event-time order."""
-    silver = Lake.at(spark, lake_root).table(SILVER_TICKS)
-    silver.overwrite(price_changes(Landing(spark, data_dir).ticks))
-    return silver.read()
-
-
-@job
-def silver_late_tick_repair(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """Build silver up to a cutoff, then merge in the later arrivals and correct the rows they precede."""
-    lake = Lake.scratch(spark, by_day=True)
-    for number, arrivals in enumerate(split_by_arrival(Landing(spark, data_dir).ticks, cutoff)):
-        load = Load("arrivals", number)
-        merge_arrivals(lake, arrivals, load)
-    return merge.read_actions(lake.table(SILVER_TICKS), load, "merge_action")
-
-
-@job
-def latest_price_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each market's latest silver price; a market with a single tick has none."""
-    return latest_prices(Landing(spark, data_dir).ticks).where(F.col("tick_count") > 1).drop("tick_count")
-
-
 def last_known_weather(readings: DataFrame) -> DataFrame:
     """Per location, when it last reported, and its latest wind and pressure with their own times."""
 
@@ -149,6 +47,20 @@ def last_known_weather(readings: DataFrame) -> DataFrame:
     )
 
 
+@job
+def silver_price_changes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild the silver tick table, with each tick's change taken in event-time order."""
+    silver = Lake.at(spark, lake_root).table(SILVER_TICKS)
+    silver.overwrite(price_changes(Landing(spark, data_dir).ticks))
+    return silver.read()
+
+
+@job
+def latest_price_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each market's latest silver price; a market with a single tick has none."""
+    return latest_prices(Landing(spark, data_dir).ticks).where(F.col("tick_count") > 1).drop("tick_count")
+
+
 @job
 def latest_weather_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each location's last known wind and pressure, even when its newest readings lack them."""

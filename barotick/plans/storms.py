@@ -45,10 +45,10 @@ def prices_within(ticks: DataFrame, episodes: DataFrame) -> DataFrame:
     episodes lie further apart than a window is long, so a tick meets at most one of each location.
     """
     touched = F.sequence(window_of("episode_start"), window_of("episode_end"), F.lit(WINDOW_SECONDS))
-    by_window = episodes.select(*EPISODE, F.explode(touched).alias("window_ts"))
+    listed = episodes.select(*EPISODE, F.explode(touched).alias("window_ts"))
     tick = F.struct(*EVENT_ORDER)
     return (
-        align(usable_ticks(ticks).withColumn("window_ts", window_of("event_time")), by_window)
+        align(usable_ticks(ticks).withColumn("window_ts", window_of("event_time")), listed)
         .where(F.col("event_time").between(F.col("episode_start"), F.col("episode_end")))
         .groupBy(*EPISODE, "market_id")
         .agg(

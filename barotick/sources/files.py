@@ -1,13 +1,14 @@
-"""Folders on any file system that Spark can reach.
+"""Folders of Parquet files on any file system that Spark can reach.
 
-The library deletes only folders that this process wrote itself; ``Files.remove_own`` is the one place
+The library deletes only folders that this process named and wrote itself; ``Files.remove_own`` is the one place
 that deletes, and it refuses everything else.
 """
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +20,18 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def new_folder(parent: str, prefix: str = "") -> str:
+    """The path of a folder that does not exist yet, so that whatever it comes to hold is this process's own."""
+    folder = posixpath.join(parent, prefix + unique_name())
+    _own_folders.add(folder)
+    return folder
+
+
 class Files:
     """The few file operations that the library needs, on the file system of ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -63,7 +70,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears complete or not at all; raises ``FileExistsError`` if it is there."""
-        draft = _hidden_sibling(path)
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{unique_name()}")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -72,7 +79,7 @@ class Files:
         self.move(draft, path)
 
     def remove_own(self, folder: str) -> bool:
-        """Delete a folder, or a partition of one, if this process wrote it. Returns whether it did."""
+        """Delete a folder, or a partition of one, if this process made it. Returns whether it did."""
         if _own_folders.isdisjoint((folder, posixpath.dirname(folder))):
             return False
         self._system.delete(self._path(folder), True)
@@ -80,44 +87,46 @@ class Files:
         return True
 
 
-def write_folder(rows: DataFrame, folder: str, partition_by: str | None = None, weight: Column | None = None) -> int:
-    """Write ``rows`` to a new Parquet folder, and return their number or their total ``weight``.
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows at any depth under ``folders``. Without folders, the optimizer is told that there are none."""
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+    return rows if folders else rows.limit(0)
 
-    The figure is observed during the write, so the plan runs only once.
-    """
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file, or all present and future ones at any depth under a folder, as a stream."""
+    if Files(spark, path).is_file(path):
+        # The file source takes a single file only in the form of a pattern.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``. A missing column is an error."""
+    return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema])
+
+
+def write_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+    """Write ``rows`` to a new Parquet folder. Their number is observed on the way, so the plan runs only once."""
     written = Observation()
-    total = F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0))
-    rows.observe(written, total.alias("total")).write.parquet(folder, partitionBy=partition_by)
-    _own_folders.add(folder)
-    return written.get["total"]
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
+    return written.get["rows"]
 
 
-def publish_folder(rows: DataFrame, folder: str, partition_by: str | None = None, if_empty: bool = False) -> int:
-    """Write a Parquet folder that appears complete or not at all, and return its row count.
+def publish_folder(rows: DataFrame, folder: str, if_empty: bool = False) -> int:
+    """Write a Parquet folder that appears complete or not at all, and return how many rows were added.
 
     A folder that is there already was published by an earlier attempt, and is kept. Without rows the folder
     appears only ``if_empty``.
     """
     files = Files(rows.sparkSession, folder)
     if files.exists(folder):
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
-    draft = _hidden_sibling(folder)
-    count = write_folder(rows, draft, partition_by)
+        return 0
+    draft = new_folder(posixpath.dirname(folder), "_draft-")
+    count = write_folder(rows, draft)
     if count or if_empty:
         files.move(draft, folder)
     else:
         files.remove_own(draft)
     return count
-
-
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet file, or all present and future ones at any depth under a folder, as a stream."""
-    if Files(spark, path).is_file(path):
-        # The file source takes a single file only in the form of a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-
-
-def _hidden_sibling(path: str) -> str:
-    return posixpath.join(posixpath.dirname(path), f"_draft-{unique_name()}")

@@ -8,12 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from barotick import schemas
+from barotick.sources.journal import Journal, JournalSpec
 from barotick.sources.scratch import scratch_folder
 from barotick.sources.table import Table, TableSpec
 
 # Bronze rows name the message or the history request that they came from.
-BRONZE_TICKS = TableSpec("bronze/ticks", f"message_id bigint, request_id bigint, {schemas.TICK}")
-BRONZE_WEATHER = TableSpec("bronze/weather", f"message_id bigint, {schemas.READING}")
+BRONZE_TICKS = JournalSpec("bronze/ticks", f"message_id bigint, request_id bigint, {schemas.TICK}")
+BRONZE_WEATHER = JournalSpec("bronze/weather", f"message_id bigint, {schemas.READING}")
 
 SILVER_TICKS = TableSpec("silver/ticks", schemas.PRICE_CHANGE, time="event_time", tracks_changes=True)
 SILVER_WEATHER = TableSpec(
@@ -91,6 +92,10 @@ class Lake:
         """The table that ``spec`` describes."""
         return Table(self.spark, self.path(spec.name), spec if self.by_day else replace(spec, time=None), self.clock)
 
-    def checkpoint(self, spec: TableSpec) -> str:
+    def journal(self, spec: JournalSpec) -> Journal:
+        """The append-only table that ``spec`` describes."""
+        return Journal(self.spark, self.path(spec.name), spec.schema)
+
+    def checkpoint(self, spec: TableSpec | JournalSpec) -> str:
         """The checkpoint folder of the stream that writes the table."""
         return posixpath.join(self.checkpoint_root or self.path("checkpoints"), spec.name)

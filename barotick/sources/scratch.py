@@ -10,10 +10,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from barotick.sources.files import Files, unique_name, write_folder
+from barotick.sources.files import Files, new_folder, read_folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barotick-"))
         root = context.getCheckpointDir()
-    folder = posixpath.join(root, "barotick", f"{label}-{unique_name()}")
+    folder = new_folder(posixpath.join(root, "barotick"), f"{label}-")
     _temporary_folders.get([]).append(folder)
     return folder
 
@@ -50,5 +51,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, for several passes that survive lost executors."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    write_folder(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder)
+    return read_folders(rows.sparkSession, [folder], rows.schema)
+
+
+def materialize_measuring(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` the rows, and return with them the aggregate ``figure``, which costs no pass of its own."""
+    observed = Observation()
+    return materialize(rows.observe(observed, figure.alias("figure"))), observed.get["figure"]

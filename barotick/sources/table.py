@@ -1,7 +1,7 @@
-"""A Parquet table that changes in one step.
+"""A Parquet table whose files can be replaced in one step, for overwrites, merges and compaction.
 
-Data lies in *parts*: folders that are written once and never changed. A numbered JSON file in
-``_versions`` lists the parts that make up the table, and a write counts from the moment the next such file
+Spark writes the data into *parts*: folders that are written once and never changed. A numbered JSON file in
+``_versions`` points to the parts that make up the table, and a write counts from the moment the next such file
 appears. Readers therefore see the table before or after a write, and a stop midway changes nothing.
 
 Like Spark's streaming checkpoints, this needs a file system that renames atomically. Appends and compaction
@@ -13,28 +13,25 @@ import json
 import posixpath
 import threading
 import time
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barotick.functions.times import utc_date
-from barotick.sources.files import Files, publish_folder, stream_files, unique_name, write_folder
+from barotick.sources.files import Files, conformed, new_folder, read_folders, write_folder
+from barotick.sources.loads import Load
 
 VERSIONS = "_versions"
-APPENDS = "appends"
-REWRITES = "rewrites"
+PARTS = "parts"
 DAY = "day"
 UNDATED = "undated"
+UNNAMED_WRITER = ""
 CHANGE_COLUMNS = "changed_by string, change_type string"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-Days = set[str] | None
-
 # Local file systems let a rename replace a file, so writers within one process take turns.
 _commit_lock = threading.Lock()
 
@@ -43,22 +40,12 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer replaced the parts that this write was based on. Run the job again."""
 
 
-class Load(NamedTuple):
-    """Names a write so that repeating it does nothing: a writer, and a number that rises with each write."""
-
-    writer: str
-    number: int = 0
-
-    def __str__(self) -> str:
-        return f"{self.writer}/{self.number}"
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place in a lake and its columns.
 
     ``time`` is the timestamp or epoch-seconds column whose UTC date partitions the table. With
-    ``tracks_changes`` each row also records which incremental load last changed it, and how.
+    ``tracks_changes`` each row also records whether the latest incremental load changed it, and how.
     """
 
     name: str
@@ -77,8 +64,13 @@ class Version:
     superseded: dict[str, float] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
-        """Whether ``load`` was written already."""
-        return load is not None and self.loads.get(load.writer, -1) >= load.number
+        """Whether ``load`` was written already. A write without a name never counts as a repeat."""
+        return load is not None and load.writer != UNNAMED_WRITER and self.loads.get(load.writer, -1) >= load.number
+
+
+def day_of(time: Column) -> Column:
+    """The day under which a row with this timestamp, or these epoch seconds, is stored."""
+    return F.coalesce(utc_date(time.cast("timestamp")).cast("string"), F.lit(UNDATED))
 
 
 def day_of_part(part: str) -> str | None:
@@ -113,58 +105,53 @@ class Table:
         """The full path of a part."""
         return posixpath.join(self.path, part)
 
+    def parts_on(self, days: Iterable[str]) -> list[str]:
+        """The current parts that may hold rows of ``days``, which are named as by ``day_of``."""
+        wanted = {None, *days}
+        return [part for part in self.version().parts if day_of_part(part) in wanted]
+
     def read(self, parts: Iterable[str] | None = None, with_changes: bool = False) -> DataFrame:
         """The rows of the current version, or of the given parts."""
-        folders = map(self.folder, self.version().parts if parts is None else parts)
-        schema = self._stored if with_changes else self.spec.schema
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
-
-    def read_stream(self) -> DataFrame:
-        """All appended rows as a stream. Compaction does not send a row again."""
-        self.files.make_folder(self.folder(APPENDS))
-        return stream_files(self.spark, self.folder(APPENDS), self.spec.schema)
+        return read_folders(self.spark, self._folders(parts), self._stored if with_changes else self.spec.schema)
 
     def data_files(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The ``part``, ``path`` and ``bytes`` of each file of the current version, or of the given parts."""
-        folders = [self.folder(part) for part in (self.version().parts if parts is None else parts)]
-        part = F.regexp_extract("path", f"/((?:{APPENDS}|{REWRITES})/[^/]+(?:/{DAY}=[^/]+)?)/[^/]+$", 1)
-        found = self.spark.read.load(folders, "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
+        part = F.regexp_extract("path", f"/({PARTS}/[^/]+(?:/{DAY}=[^/]+)?)/[^/]+$", 1)
+        found = self.spark.read.load(self._folders(parts), "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
         return found.select(part.alias("part"), "path", F.col("length").alias("bytes"))
 
-    def days_of(self, rows: DataFrame) -> Days:
-        """The days that ``rows`` fall on, or None, meaning all, unless the whole table is stored by day."""
-        if not self.spec.time or not all(map(day_of_part, self.version().parts)):
-            return None
-        return {row[0] for row in rows.select(self._day()).distinct().collect()}
-
-    def parts_on(self, days: Days) -> list[str]:
-        """The current parts that hold ``days``."""
-        return [part for part in self.version().parts if days is None or day_of_part(part) in (None, *days)]
-
-    def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
-        """Those of ``rows`` that fall on ``days``."""
-        return rows if days is None else rows.where(self._day().isin(sorted(days)))
-
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add ``rows`` and return their number; 0 if ``load`` was written before."""
-        if self.version().holds(load):
-            return 0
-        # A repeated attempt picks the same name, so a stream that reads this table meets the rows once.
-        name = f"{uuid.uuid5(uuid.NAMESPACE_OID, load.writer).hex}-{load.number}" if load else unique_name()
-        return self._write(publish_folder, rows, f"{APPENDS}/{name}", (), load)
+        return self.replace((), rows, load)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows and return the new row count."""
-        return self.replace(self.version().parts, rows)
+    def overwrite(self, rows: DataFrame, load: Load | None = None) -> int:
+        """Replace all rows and return the new row count; 0 if ``load`` was written before."""
+        return self.replace(self.version().parts, rows, load)
 
     def replace(self, parts: Collection[str], rows: DataFrame, load: Load | None = None) -> int:
-        """Put ``rows`` in the place of ``parts`` and return their number."""
-        return self._write(write_folder, rows, f"{REWRITES}/{unique_name()}", parts, load)
+        """Put ``rows`` in the place of ``parts`` and return their number; 0 if ``load`` was written before."""
+        if load and self.version().holds(load):
+            return 0
+        if self.spec.tracks_changes and "changed_by" not in rows.columns:
+            rows = rows.withColumns({"changed_by": F.lit(None), "change_type": F.lit(None)})
+        rows, part = conformed(rows, self._stored), self._new_part()
+        if self.spec.time:
+            # Rebalancing gives each day few files, and splits a day that is too large for one task.
+            by_day = rows.withColumn(DAY, day_of(F.col(self.spec.time))).hint("rebalance", DAY)
+            count = write_folder(by_day, self.folder(part), DAY)
+            added = [f"{part}/{day}" for day in self.files.names(self.folder(part))]
+        else:
+            count = write_folder(rows, self.folder(part))
+            added = [part] if count else []
+        if not added:
+            self.files.remove_own(self.folder(part))
+        self._commit(added, parts, load or Load(UNNAMED_WRITER))
+        return count
 
     def rewrite(self, parts: Sequence[str], file_count: int) -> None:
         """Store the rows of ``parts``, which all hold the same day, in at most ``file_count`` files."""
         day = day_of_part(parts[0])
-        part = f"{REWRITES}/{unique_name()}" + (f"/{DAY}={day}" if day else "")
+        part = self._new_part() + (f"/{DAY}={day}" if day else "")
         write_folder(self.read(parts, with_changes=True).coalesce(file_count), self.folder(part))
         self._commit(added=[part], removed=parts)
 
@@ -172,28 +159,11 @@ class Table:
         """Stop tracking superseded parts that no longer exist."""
         self._commit(forgotten=parts)
 
-    def _write(
-        self, write: Callable[..., int], rows: DataFrame, name: str, removed: Collection[str], load: Load | None
-    ) -> int:
-        stored = self._conformed(rows)
-        if self.spec.time:
-            # Rebalancing gives each day few files, and splits a day that is too large for one task.
-            count = write(stored.withColumn(DAY, self._day()).hint("rebalance", DAY), self.folder(name), DAY)
-            added = [f"{name}/{day}" for day in self.files.names(self.folder(name))]
-        else:
-            count = write(stored, self.folder(name))
-            added = [name] if count else []
-        self._commit(added, removed, load)
-        return count
+    def _folders(self, parts: Iterable[str] | None) -> list[str]:
+        return [self.folder(part) for part in (self.version().parts if parts is None else parts)]
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns and types."""
-        if self.spec.tracks_changes and "changed_by" not in rows.columns:
-            rows = rows.withColumns({"changed_by": F.lit(None), "change_type": F.lit(None)})
-        return rows.selectExpr(*[f"CAST({item.name} AS {item.dataType.simpleString()})" for item in self._stored])
-
-    def _day(self) -> Column:
-        return F.coalesce(utc_date(F.col(self.spec.time).cast("timestamp")).cast("string"), F.lit(UNDATED))
+    def _new_part(self) -> str:
+        return f"{PARTS}/{posixpath.basename(new_folder(self.folder(PARTS)))}"
 
     def _commit(
         self,
@@ -225,12 +195,3 @@ class Table:
 
     def _version_path(self, number: int) -> str:
         return posixpath.join(self.path, VERSIONS, f"{number:012d}.json")
-
-
-def read_tree(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files at any depth under ``folder``, without log files and superseded files."""
-    table = Table(spark, folder, spec)
-    if table.files.exists(table.folder(VERSIONS)):
-        return table.read()
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
-    return spark.read.schema(spec.schema).options(**options).parquet(folder)

@@ -1,16 +1,16 @@
-"""Message topics. An address is ``kafka://<servers>/<topic>`` or a folder of Parquet files.
+"""Message topics. An address is ``kafka://<servers>/<topic>``, or the path of Parquet messages.
 
 Kafka addresses need Spark's Kafka connector on the class path.
 """
 
-import posixpath
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barotick import schemas
-from barotick.sources.files import publish_folder, stream_files, unique_name
+from barotick.sources.files import read_folders, stream_files
+from barotick.sources.journal import Journal
 
 PARTITION_BITS = 16
 
@@ -45,13 +45,13 @@ def read_topic(spark: SparkSession, address: str) -> DataFrame:
     options = kafka_options(address, "subscribe")
     if options:
         return from_kafka(spark.read.format("kafka").options(**options).load())
-    return spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(address)
+    return read_folders(spark, [address], schemas.MESSAGE)
 
 
 def publish(messages: DataFrame, address: str) -> None:
-    """Send messages to the topic. A folder receives all of them at once, or none."""
+    """Send messages to the topic. A folder is created if need be, and receives all of them at once or none."""
     options = kafka_options(address, "topic")
     if options:
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
     else:
-        publish_folder(messages, posixpath.join(address, unique_name()))
+        Journal(messages.sparkSession, address, schemas.MESSAGE).append(messages)

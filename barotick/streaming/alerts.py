@@ -11,14 +11,15 @@ from barotick.defaults import CHANGE_THRESHOLD_HPA, LATENESS_SECONDS, MOVE_THRES
 from barotick.functions.numbers import percent_change, round_half_away
 from barotick.functions.times import MICROS, WINDOW_SECONDS, micros_between, seconds_between, shift, window_of
 from barotick.operators.enrich import having
-from barotick.operators.joins import salted_join
+from barotick.operators.joins import fan_out_join
 from barotick.operators.ordered import with_previous
 from barotick.operators.sessions import merge_spans
 from barotick.schemas import PRICE_FEED, SERIES, WEATHER_FEED
 from barotick.session import cached
+from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load, TableSpec
+from barotick.sources.loads import Load
 from barotick.streaming.replay import replay
 from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
 from barotick.streaming.state import SavedRows
@@ -26,13 +27,12 @@ from barotick.streaming.state import SavedRows
 COINCIDENCE_SECONDS = WINDOW_SECONDS
 SILENCE_SECONDS = WINDOW_SECONDS
 
-COINCIDENCE_ALERTS = TableSpec(
+COINCIDENCE_ALERTS = JournalSpec(
     "alerts/move_near_change",
     "market_id string, move_time timestamp, yes_price double, price_change_pct double, location_id string, "
     "change_time timestamp, pressure_sea_level double, pressure_change double, delay_seconds double",
-    time="move_time",
 )
-SILENCE_ALERTS = TableSpec("alerts/silence", "market_id string, last_seen timestamp, alert_time timestamp")
+SILENCE_ALERTS = JournalSpec("alerts/silence", "market_id string, last_seen timestamp, alert_time timestamp")
 
 # A quote is a price or a pressure. An event is a quote that jumped, by ``jump`` percent or hPa.
 _TICK = ("market_id", "event_time", "yes_price")
@@ -72,7 +72,7 @@ def _coincidences(events: DataFrame, within_seconds: int) -> DataFrame:
     moves = of_feed(PRICE_FEED, "market_id", "move_time", "yes_price", "price_change_pct", "new_move")
     changes = of_feed(WEATHER_FEED, "location_id", "change_time", "pressure_sea_level", "pressure_change", "new_change")
     in_reach = [window_of("change_time", within_seconds) + step * within_seconds for step in (-1, 0, 1)]
-    pairs = salted_join(
+    pairs = fan_out_join(
         moves.withColumn("bucket", window_of("move_time", within_seconds)),
         changes.withColumn("bucket", F.explode(F.array(*in_reach))),
         ["bucket"],
@@ -104,19 +104,22 @@ def start_coincidence_alerts(
 ) -> StreamingQuery:
     """Append an alert for each move and forecast change at most ``within_seconds`` apart.
 
-    Each feed must arrive in event-time order, but either may run ahead. The state is each series' last quote,
-    and the events that the other feed has not yet left behind.
+    The alerts are exact if each feed arrives in event-time order; either may run ahead. A straggler is compared with
+    its series' newest quote instead of its true predecessor. The state is each series' newest quote, and the events
+    that the other feed has not yet left behind.
     """
-    alerts, checkpoint = lake.table(COINCIDENCE_ALERTS), lake.checkpoint(COINCIDENCE_ALERTS)
+    alerts, checkpoint = lake.journal(COINCIDENCE_ALERTS), lake.checkpoint(COINCIDENCE_ALERTS)
     last_quotes = SavedRows(lake.spark, checkpoint, _QUOTE_SCHEMA, "last_quotes")
     open_events = SavedRows(lake.spark, checkpoint, f"{_QUOTE_SCHEMA}, jump double", "open_events")
 
     def write(arrivals: DataFrame, load: Load) -> None:
-        quotes = arrivals.unionByName(last_quotes.before(load))
+        # A saved quote enters without its time, which sorts first and so is no event a second time.
+        known = last_quotes.before(load)
+        quotes = arrivals.unionByName(known.drop("event_time"), allowMissingColumns=True)
         held = open_events.before(load).withColumn("is_new", F.lit(False))
         with cached(_events(quotes).withColumn("is_new", F.lit(True)).unionByName(held)) as events:
             found = _coincidences(events, within_seconds)
-            last_quotes.save(_last_quotes(quotes), load, lambda: alerts.append(found, load))
+            last_quotes.save(_last_quotes(arrivals.unionByName(known)), load, lambda: alerts.append(found, load))
             open_events.save(_still_open(events, last_quotes.latest(), within_seconds), load)
 
     return start_batches(_quotes(ticks, readings), write, checkpoint, trigger)
@@ -135,7 +138,7 @@ def start_silence_alerts(
     state is the end of each run of ticks whose alert isn't due yet. Spark's session windows would need a
     watermark, which is kept only to the millisecond, and would hold a busy market's ticks in one task.
     """
-    alerts, checkpoint = lake.table(SILENCE_ALERTS), lake.checkpoint(SILENCE_ALERTS)
+    alerts, checkpoint = lake.journal(SILENCE_ALERTS), lake.checkpoint(SILENCE_ALERTS)
     state = SavedRows(lake.spark, checkpoint, "market_id string, session_start timestamp, session_end timestamp")
 
     def is_due(runs: DataFrame) -> Column:
@@ -164,7 +167,7 @@ def stream_move_change_alerts(
     data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     start = partial(start_coincidence_alerts, lake, within_seconds=within_seconds)
     replay(start, "event_time", data.ticks.select(*_TICK), data.readings.select(*_READING))
-    return lake.table(COINCIDENCE_ALERTS).read()
+    return lake.journal(COINCIDENCE_ALERTS).read()
 
 
 @job
@@ -173,4 +176,4 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, silence_seconds: i
     lake = Lake.scratch(spark)
     start = partial(start_silence_alerts, lake, silence_seconds=silence_seconds)
     replay(start, "event_time", Landing(spark, data_dir).ticks.select("market_id", "event_time"))
-    return lake.table(SILENCE_ALERTS).read()
+    return lake.journal(SILENCE_ALERTS).read()

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from barotick.catalog import job
 from barotick.operators.enrich import significant_moves, usable_ticks
 from barotick.operators.merge import reducing, upsert
-from barotick.plans.marts import MOVE_KEY, MOVE_SIZE, combine_move_distributions, move_distribution
+from barotick.plans.marts import MOVE_SIZE, combine_move_distributions, move_distribution
 from barotick.session import cached
 from barotick.sources.lake import GOLD_MOVES, MART_SIGNAL_ACCURACY, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load, TableSpec
+from barotick.sources.loads import Load
+from barotick.sources.table import TableSpec
 from barotick.streaming.replay import replay
 from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
 from barotick.streaming.silver import ARRIVING_TICK, LAST_PRICES, advance_prices
@@ -50,12 +51,12 @@ def price_board(quotes: DataFrame) -> DataFrame:
     )
 
 
-def combine_price_boards(boards: DataFrame) -> DataFrame:
-    """One ``price_board`` from the rows of several."""
-    latest = boards.select("market_id", "latest_time", "latest_price", "tick_count")
-    previous = boards.select("market_id", "previous_time", "previous_price", F.lit(0))
-    quotes = latest.union(previous).toDF("market_id", "event_time", "yes_price", "tick_count")
-    return price_board(usable_ticks(quotes, "tick_count"))
+def board_after(board: DataFrame, ticks: DataFrame) -> DataFrame:
+    """A ``price_board`` with more ticks taken in. A market's two stored quotes stand in for all its earlier ticks."""
+    latest = board.select("market_id", "latest_time", "latest_price", "tick_count")
+    previous = board.select("market_id", "previous_time", "previous_price", F.lit(0))
+    new = ticks.select("market_id", "event_time", "yes_price", F.lit(1).alias("tick_count"))
+    return price_board(usable_ticks(new.union(latest).union(previous), "tick_count"))
 
 
 def start_price_board(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -63,8 +64,7 @@ def start_price_board(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOU
     board = lake.table(PRICE_BOARD)
 
     def write(arrivals: DataFrame, load: Load) -> None:
-        changed = price_board(arrivals.withColumn("tick_count", F.lit(1)))
-        upsert(board, changed, ["market_id"], reducing(combine_price_boards), load)
+        upsert(board, arrivals, board_after, load)
 
     return start_batches(usable_ticks(ticks), write, lake.checkpoint(PRICE_BOARD), trigger)
 
@@ -81,7 +81,7 @@ def start_move_mart(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSL
                 last_prices,
                 load,
                 lambda: found.append(moves, load),
-                lambda: upsert(mart, move_distribution(moves), MOVE_KEY, reducing(combine_move_distributions), load),
+                lambda: upsert(mart, move_distribution(moves), reducing(combine_move_distributions), load),
             )
 
     return start_batches(ticks.select(*ARRIVING_TICK), write, checkpoint, trigger)

@@ -14,7 +14,7 @@ from barotick.schemas import FEED_FIELDS, PRICE_FEED, WEATHER_FEED
 from barotick.session import spread
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load
+from barotick.sources.loads import Load
 from barotick.sources.topics import subscribe
 from barotick.streaming.replay import deliveries
 from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY, Trigger, run_together, start_batches
@@ -25,7 +25,7 @@ BRONZE_TABLES = {PRICE_FEED: BRONZE_TICKS, WEATHER_FEED: BRONZE_WEATHER}
 def start_bronze(lake: Lake, feed: str, topic: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Append a feed's messages, from the earliest, to its bronze table."""
     spec = BRONZE_TABLES[feed]
-    bronze = lake.table(spec)
+    bronze = lake.journal(spec)
 
     def write(messages: DataFrame, load: Load) -> None:
         rows = decode(spread(messages), FEED_FIELDS[feed])
@@ -43,7 +43,7 @@ def run_bronze_service(lake: Lake, tick_topic: str, weather_topic: str, trigger:
 def bronze_accounts(lake: Lake) -> DataFrame:
     """Rows, series and time range per feed and UTC day; rows without a time count under a null date."""
     return (
-        feed_events(lake.table(BRONZE_TICKS).read(), lake.table(BRONZE_WEATHER).read())
+        feed_events(lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read())
         .groupBy("feed", utc_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -56,7 +56,7 @@ def bronze_accounts(lake: Lake) -> DataFrame:
 
 def _ingest(lake: Lake, feed: str, topic: str) -> DataFrame:
     start_bronze(lake, feed, topic, AVAILABLE_NOW).awaitTermination()
-    return lake.table(BRONZE_TABLES[feed]).read().drop("request_id", "ingested_at")
+    return lake.journal(BRONZE_TABLES[feed]).read().drop("request_id", "ingested_at")
 
 
 @job

@@ -21,10 +21,12 @@ from barotick.operators.enrich import (
 )
 from barotick.operators.joins import sized_join
 from barotick.operators.ordered import with_greatest_before
-from barotick.session import cached
+from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load, TableSpec
+from barotick.sources.loads import Load
+from barotick.sources.scratch import materialize
+from barotick.sources.table import Table, TableSpec, day_of
 from barotick.streaming.replay import replay
 from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
 from barotick.streaming.state import SavedRows
@@ -35,9 +37,9 @@ _TICK = "market_id string, event_time timestamp, yes_price double"
 _ARRIVED_TICK = f"{_TICK}, ingested_at timestamp"
 
 REORDERED_CHANGES = TableSpec("live/reordered_changes", schemas.PRICE_CHANGE, time="event_time")
-TOO_LATE_TICKS = TableSpec("quarantine/too_late_ticks", _ARRIVED_TICK)
+TOO_LATE_TICKS = JournalSpec("quarantine/too_late_ticks", _ARRIVED_TICK)
 PROMPT_CHANGES = TableSpec("live/prompt_changes", schemas.PRICE_CHANGE, time="event_time")
-DROPPED_TICKS = TableSpec("quarantine/dropped_ticks", _ARRIVED_TICK)
+DROPPED_TICKS = JournalSpec("quarantine/dropped_ticks", _ARRIVED_TICK)
 UNIQUE_TICKS = TableSpec("live/unique_ticks", _ARRIVED_TICK, time="event_time")
 
 _FINAL_RELEASE = Load("final release")
@@ -51,7 +53,7 @@ def start_reordering(
     Each market has its own horizon, ``wait_seconds`` before its newest event time. Ticks that arrive behind it
     go to a side table. The state is a market's last released tick, and those still waiting.
     """
-    output, too_late = lake.table(REORDERED_CHANGES), lake.table(TOO_LATE_TICKS)
+    output, too_late = lake.table(REORDERED_CHANGES), lake.journal(TOO_LATE_TICKS)
     checkpoint = lake.checkpoint(REORDERED_CHANGES)
     state = SavedRows(lake.spark, checkpoint, _TICK)
 
@@ -66,16 +68,14 @@ def start_reordering(
         marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, F.col("event_time"), "newest_on_arrival")
         newest = pooled.groupBy("market_id").agg(F.max("event_time").alias("newest_now"))
         fate = F.when(is_behind("newest_on_arrival"), "late").when(is_behind("newest_now"), "final").otherwise("open")
-        fates = sized_join(marked, newest, ["market_id"]).select(*pooled.columns, fate.alias("fate"))
-        with cached(fates):
-            late, final, still_open = (fates.where(F.col("fate") == name) for name in ("late", "final", "open"))
-            changes = changes_in_order(usable_ticks(final), EVENT_ORDER)
-            state.save(
-                latest_prices(final).unionByName(still_open, allowMissingColumns=True),
-                load,
-                lambda: output.append(changes, load),
-                lambda: too_late.append(late, load),
-            )
+        fates = materialize(sized_join(marked, newest, ["market_id"]).select(*pooled.columns, fate.alias("fate")))
+        late, final, still_open = (fates.where(F.col("fate") == name) for name in ("late", "final", "open"))
+        state.save(
+            latest_prices(final).unionByName(still_open, allowMissingColumns=True),
+            load,
+            lambda: output.append(changes_in_order(usable_ticks(final), EVENT_ORDER), load),
+            lambda: too_late.append(late, load),
+        )
 
     return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
 
@@ -92,7 +92,7 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
     Accepted ticks only ever rise in (event time, arrival, price). The last accepted tick is therefore the
     greatest earlier one, which needs no tick-by-tick loop. It is also the state.
     """
-    output, dropped = lake.table(PROMPT_CHANGES), lake.table(DROPPED_TICKS)
+    output, dropped = lake.table(PROMPT_CHANGES), lake.journal(DROPPED_TICKS)
     checkpoint = lake.checkpoint(PROMPT_CHANGES)
     state = SavedRows(lake.spark, checkpoint, _TICK)
     rank = F.struct("event_time", "ingested_at", "yes_price")
@@ -106,29 +106,39 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
         pooled = arrivals.unionByName(state.before(load), allowMissingColumns=True)
         marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, rank, "last")
         checked = marked.withColumns({"is_late": is_late, "prev_price": F.col("last.yes_price")}).drop("last")
-        with cached(checked):
-            state.save(
-                pooled.groupBy("market_id").agg(F.max(rank).alias("last")).select("market_id", "last.*"),
-                load,
-                lambda: output.append(with_price_change(checked.where(~F.col("is_late"))), load),
-                lambda: set_aside(checked.where("is_late"), load),
-            )
+        checked = materialize(checked)
+        state.save(
+            pooled.groupBy("market_id").agg(F.max(rank).alias("last")).select("market_id", "last.*"),
+            load,
+            lambda: output.append(with_price_change(checked.where(~F.col("is_late"))), load),
+            lambda: set_aside(checked.where("is_late"), load),
+        )
 
     return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
 
 
+def _stored_around(table: Table, ticks: DataFrame) -> DataFrame:
+    """The stored rows that lie, on any day, between the first and the last of ``ticks``.
+
+    The bounds reach the Parquet scan, so a batch of fresh ticks reads the last minutes of today and not all of it.
+    """
+    micros = F.unix_micros("event_time")
+    days = ticks.groupBy(day_of(F.col("event_time"))).agg(F.min(micros), F.max(micros)).collect()
+    spans = [f"event_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for _, first, last in days]
+    return table.read(table.parts_on(day for day, _, _ in days)).where(" OR ".join(spans) or "false")
+
+
 def start_deduplicating(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Append the first tick to arrive for each market and time, however late its copies come.
 
     ``dropDuplicates`` would keep every key in its state for ever, and pick any row of a batch. Here the table
-    is its own record of keys, and only the days that a batch touches are looked at.
+    is its own record of keys, and only the times that a batch touches are looked at.
     """
     unique, key = lake.table(UNIQUE_TICKS), ["event_time", "market_id"]
 
     def write(arrivals: DataFrame, load: Load) -> None:
         firsts = arrivals.groupBy(*key).agg(F.min(F.struct("ingested_at", "yes_price")).alias("first"))
-        seen = unique.read(unique.parts_on(unique.days_of(arrivals)))
-        unique.append(firsts.join(seen, key, "left_anti").select(*key, "first.*"), load)
+        unique.append(firsts.join(_stored_around(unique, arrivals), key, "left_anti").select(*key, "first.*"), load)
 
     return start_batches(usable_ticks(ticks, "ingested_at"), write, lake.checkpoint(UNIQUE_TICKS), trigger)
 

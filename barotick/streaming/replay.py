@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barotick.session import concurrently
-from barotick.sources.files import Files, stream_files, write_folder
+from barotick.session import concurrently, spread
+from barotick.sources.files import Files, stream_files
 from barotick.sources.scratch import scratch_folder
 from barotick.streaming.runner import AVAILABLE_NOW
 
@@ -35,8 +35,11 @@ class Replay:
         folder = scratch_folder(spark, "replay")
         self._waiting, self.inbox = posixpath.join(folder, "waiting"), posixpath.join(folder, "inbox")
         self._files = Files(spark, folder)
-        cuts_passed = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(time)))
-        write_folder(rows.withColumn(_DELIVERY, cuts_passed), self._waiting, _DELIVERY)
+        delivery = F.when(F.col(time).isNull(), 0)
+        for number, cut in enumerate(cuts):
+            delivery = delivery.when(F.col(time) < cut, number)
+        numbered = spread(rows).withColumn(_DELIVERY, delivery.otherwise(len(cuts)))
+        numbered.write.parquet(self._waiting, partitionBy=_DELIVERY)
         self._files.make_folder(self.inbox)
         self.stream = stream_files(spark, self.inbox, rows.schema)
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barotick.session import cached
+from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
-from barotick.sources.table import Load
 
 # The keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, Any]
@@ -61,6 +61,19 @@ def start_aggregation(
     return start_batches(stream, compute_and_write, checkpoint, trigger, mode)
 
 
+def periodically(action: Callable[[], Any], seconds: float, clock: Callable[[], float]) -> Callable[[], None]:
+    """A function that may be called at any rate, and runs ``action`` whenever another ``seconds`` have passed."""
+    due = clock() + seconds
+
+    def run_if_due() -> None:
+        nonlocal due
+        if clock() >= due:
+            action()
+            due = clock() + seconds
+
+    return run_if_due
+
+
 def run_together(starts: Sequence[Callable[[], StreamingQuery]], meanwhile: Callable[[], None] | None = None) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise its error."""
     with ExitStack() as cleanup:

@@ -14,9 +14,10 @@ from barotick.operators.enrich import ARRIVAL_ORDER, changes_in_order, enrich_we
 from barotick.plans.maintenance import maintain_silver
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load
+from barotick.sources.loads import Load
+from barotick.sources.scratch import temporary_scratch
 from barotick.streaming.replay import Replay, replay
-from barotick.streaming.runner import AVAILABLE_NOW, Trigger, every, run_together, start_batches
+from barotick.streaming.runner import AVAILABLE_NOW, Trigger, every, periodically, run_together, start_batches
 from barotick.streaming.state import DEFAULT_NAME, SavedRows
 
 TICK_TRIGGER = every(30)
@@ -66,19 +67,16 @@ def run_silver_service(lake: Lake, trigger: Trigger | None = None, upkeep_second
 
     The upkeep runs here because only the process that wrote the small files will delete them.
     """
-    next_upkeep = lake.clock() + upkeep_seconds
 
     def keep_up() -> None:
-        nonlocal next_upkeep
-        if lake.clock() >= next_upkeep:
+        with temporary_scratch(lake.spark):
             maintain_silver(lake)
-            next_upkeep = lake.clock() + upkeep_seconds
 
     streams = [
-        lambda: start_silver_ticks(lake, lake.table(BRONZE_TICKS).read_stream(), trigger or TICK_TRIGGER),
-        lambda: start_silver_weather(lake, lake.table(BRONZE_WEATHER).read_stream(), trigger or WEATHER_TRIGGER),
+        lambda: start_silver_ticks(lake, lake.journal(BRONZE_TICKS).read_stream(), trigger or TICK_TRIGGER),
+        lambda: start_silver_weather(lake, lake.journal(BRONZE_WEATHER).read_stream(), trigger or WEATHER_TRIGGER),
     ]
-    run_together(streams, meanwhile=keep_up)
+    run_together(streams, meanwhile=periodically(keep_up, upkeep_seconds, lake.clock))
 
 
 @job

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barotick.session import concurrently
 from barotick.sources.files import Files, publish_folder
-from barotick.sources.table import Load
+from barotick.sources.loads import Load
 
 DEFAULT_NAME = "saved_rows"
 

@@ -10,12 +10,13 @@ from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
 from barotick.functions.times import DAY_SECONDS, WINDOW_SECONDS, shift
 from barotick.operators.enrich import having, usable_readings, usable_ticks
-from barotick.operators.joins import salted_join
-from barotick.operators.merge import upsert
+from barotick.operators.joins import fan_out_join
+from barotick.operators.merge import replacing, upsert
 from barotick.operators.series import MEASURE_COLUMNS, SIGNAL_MEASURES, weather_means, weather_windows
 from barotick.sources.lake import GOLD_SIGNALS, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load, TableSpec
+from barotick.sources.loads import Load
+from barotick.sources.table import TableSpec
 from barotick.streaming.replay import replay
 from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_aggregation
 
@@ -72,7 +73,7 @@ def start_weather_windows(lake: Lake, readings: DataFrame, trigger: Trigger = CO
     table = lake.table(LIVE_WEATHER_WINDOWS)
 
     def write(changed: DataFrame, load: Load) -> None:
-        upsert(table, changed, ["window_ts", "location_id"], load=load)
+        upsert(table, changed, replacing(["window_ts", "location_id"]), load)
 
     return start_aggregation(weather_windows(readings), write, lake.checkpoint(LIVE_WEATHER_WINDOWS), trigger, "update")
 
@@ -101,7 +102,7 @@ def start_live_signals(
 
     def write(final: DataFrame, load: Load) -> None:
         prices = having(final, "market_id").select("window_ts", *price_columns)
-        table.append(salted_join(prices, having(final, "location_id").drop(*price_columns), ["window_ts"]), load)
+        table.append(fan_out_join(prices, having(final, "location_id").drop(*price_columns), ["window_ts"]), load)
 
     return start_aggregation(_with_window_ts(windows), write, lake.checkpoint(LIVE_SIGNALS), trigger)
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barotick import schemas
+from barotick.sources.scratch import materialize
 
 START = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
@@ -30,6 +31,11 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
+def stored(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
+    """A ``frame`` that is read from files by tasks. The optimizer would work through in-memory rows by itself."""
+    return materialize(frame(spark, rows, schema))
+
+
 def ticks(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Bronze ticks from (market, minute, price) or (market, minute, price, minute of arrival)."""
     named = [

@@ -8,11 +8,11 @@ import pytest
 
 from barotick.operators.enrich import price_changes
 from barotick.operators.merge import read_actions
-from barotick.plans import backfill, gold, marts, medallion, silver
+from barotick.plans import backfill, gold, marts, medallion, refresh, repair, silver
 from barotick.sources.files import Files
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SILVER_TICKS
 from barotick.sources.landing import SCHEMAS, Landing
-from barotick.sources.table import Load
+from barotick.sources.loads import Load
 from tests.builders import at, bag, frame, readings, ticks, tuples
 
 DAY = 24 * 60
@@ -36,7 +36,7 @@ def stopped_at(table_name: str):
 def test_archive_records_survive_the_trip_through_json_lines(spark, lake, data_dirs):
     records = backfill.archive_readings(Landing(spark, data_dirs["odd"]).read("weather_archive")).drop("request_id")
     backfill.write_json_lines(records, lake.path("lines"))
-    bronze = lake.table(BRONZE_WEATHER)
+    bronze = lake.journal(BRONZE_WEATHER)
     counts = [backfill.append_weather_files(lake.path("lines"), bronze, Load("archive")) for _ in range(2)]
     assert counts == [records.count(), 0]
     assert bag(bronze.read(), *records.columns) == bag(records)
@@ -71,20 +71,20 @@ def test_late_ticks_repair_silver_and_leave_other_days_alone(spark, lake):
         [("a", 1, 0.9), ("c", 0, 0.1)],
     ]
     table = lake.table(SILVER_TICKS)
-    silver.merge_arrivals(lake, ticks(spark, *loads[0]), Load("load", 0))
+    repair.merge_arrivals(lake, ticks(spark, *loads[0]), Load("load", 0))
     last_day = table.parts_on({"2025-09-04"})
 
-    for name in (SILVER_TICKS.name, silver.FIRST_TICKS.name):
+    for name in (SILVER_TICKS.name, repair.MARKET_DAYS.name):
         with stopped_at(name):
-            silver.merge_arrivals(lake, ticks(spark, *loads[1]), Load("load", 1))
+            repair.merge_arrivals(lake, ticks(spark, *loads[1]), Load("load", 1))
     for _ in range(2):
-        silver.merge_arrivals(lake, ticks(spark, *loads[1]), Load("load", 1))
+        repair.merge_arrivals(lake, ticks(spark, *loads[1]), Load("load", 1))
     actions = read_actions(table, Load("load", 1), "action").where("action != 'kept'")
     assert bag(actions, "prev_price", "yes_price", "action") == dict.fromkeys(
         [(0.7, 0.1, "inserted"), (0.1, 0.8, "inserted"), (0.8, 0.2, "updated"), (0.2, 0.2, "inserted")], 1
     )
 
-    silver.merge_arrivals(lake, ticks(spark, *loads[2]), Load("load", 2))
+    repair.merge_arrivals(lake, ticks(spark, *loads[2]), Load("load", 2))
     assert bag(table.read()) == bag(price_changes(ticks(spark, *itertools.chain(*loads))))
     assert table.parts_on({"2025-09-04"}) == last_day
 
@@ -94,13 +94,13 @@ def test_a_refresh_brings_back_a_displaced_first_tick_and_leaves_other_days_alon
     early = ticks(spark, ("a", DAY, 0.1), ("a", DAY + 1, 0.2), ("a", 2 * DAY, 0.3), ("a", 3 * DAY, 0.4))
     late = ticks(spark, ("a", 0, 0.5), ("a", 1, 0.6)), readings(spark, ("x", 2 * DAY, {"humidity": 51}))
     table = lake.table(GOLD_SIGNALS)
-    gold.refresh_signals(lake, early, weather, Load("load", 0))
+    refresh.refresh_signals(lake, early, weather, Load("load", 0))
     last_day = table.parts_on({"2025-09-04"})
 
     with stopped_at(GOLD_SIGNALS.name):
-        gold.refresh_signals(lake, *late, Load("load", 1))
+        refresh.refresh_signals(lake, *late, Load("load", 1))
     for _ in range(2):
-        gold.refresh_signals(lake, *late, Load("load", 1))
+        refresh.refresh_signals(lake, *late, Load("load", 1))
     result = read_actions(table, Load("load", 1), "action").orderBy("window_ts")
     assert tuples(result, "avg_yes_price", "tick_count", "avg_humidity", "action") == [
         (0.6, 1, 50.0, "inserted"),
@@ -121,9 +121,9 @@ def test_tables_from_a_full_rebuild_report_their_rows_and_refuse_increments(spar
     assert [row.location_id for row in gold.rebuild_signals(lake).preview] == ["x", "y"]
 
     with pytest.raises(ValueError, match="cannot be repaired"):
-        silver.merge_arrivals(lake, prices, Load("load"))
+        repair.merge_arrivals(lake, prices, Load("load"))
     with pytest.raises(ValueError, match="cannot be refreshed"):
-        gold.refresh_signals(lake, prices, weather, Load("load"))
+        refresh.refresh_signals(lake, prices, weather, Load("load"))
 
 
 def test_the_staging_view_is_named_and_reads_the_current_silver_files(spark, lake):

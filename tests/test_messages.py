@@ -70,8 +70,8 @@ def test_passed_and_quarantined_messages_make_up_the_input(spark, lake):
     flaws = [{}, {"market_id": None, "ts": "x"}, {"ts": "x"}, {"yes_price": "1"}, {"yes_price": 1.01}]
     checks.quarantine(messages(spark, [*(json.dumps(good | flaw) for flaw in flaws), "{"]), PRICE_FEED, lake)
 
-    assert tuples(lake.table(checks.PASSED[PRICE_FEED]).read(), "message_id", "event_time") == [(0, at(0))]
-    reasons = dict(tuples(lake.table(checks.QUARANTINE).read(), "message_id", "reason"))
+    assert tuples(lake.journal(checks.PASSED[PRICE_FEED]).read(), "message_id", "event_time") == [(0, at(0))]
+    reasons = dict(tuples(lake.journal(checks.QUARANTINE).read(), "message_id", "reason"))
     assert reasons == {1: "no_id", 2: "bad_time", 3: "no_value", 4: "price_range", 5: "not_object"}
 
 
@@ -89,7 +89,7 @@ def test_price_polls_are_published_or_rejected_with_a_reason(spark, lake):
     unlisted = frame(spark, [(8, at(0), "A", 200, '{"mid": 1}')], SCHEMAS["price_responses"])
     polls = responses(spark, "price_responses", "a", answers).union(unlisted)
     markets = frame(spark, [("a", "7", None)], SCHEMAS["markets"])
-    rejects, topic = lake.table(publish.REJECTED_POLLS), lake.path("topic")
+    rejects, topic = lake.journal(publish.REJECTED_POLLS), lake.path("topic")
 
     assert publish.publish_polls(publish.price_messages(polls, markets), topic, rejects) == 7
     sent = {key: json.loads(text) for key, text in tuples(topics.read_topic(spark, topic), "message_id", "payload")}
@@ -104,7 +104,7 @@ def test_weather_messages_keep_number_forms_and_reach_bronze(spark, lake):
     payload = json.dumps({"timelines": {"minutely": [{"time": "[now]", "values": values}, "ignored"]}})
     polls = publish.weather_messages(responses(spark, "forecast_responses", 'a "b"', [(200, payload)]))
     topic = lake.path("topic")
-    publish.publish_polls(polls, topic, lake.table(publish.REJECTED_POLLS))
+    publish.publish_polls(polls, topic, lake.journal(publish.REJECTED_POLLS))
 
     [(text,)] = tuples(topics.read_topic(spark, topic), "payload")
     head = {"ts": "2025-09-01T00:00:00+00:00", "location_id": 'a "b"', "forecast_time": "[now]"}
@@ -112,7 +112,7 @@ def test_weather_messages_keep_number_forms_and_reach_bronze(spark, lake):
     assert text == json.dumps(expected, separators=(",", ":"))
 
     start_bronze(lake, WEATHER_FEED, topic, AVAILABLE_NOW).awaitTermination()
-    assert bag(lake.table(BRONZE_WEATHER).read(), "event_time", "humidity", "weather_code") == {(at(0), 83, None): 1}
+    assert bag(lake.journal(BRONZE_WEATHER).read(), "event_time", "humidity", "weather_code") == {(at(0), 83, None): 1}
 
 
 def test_kafka_addresses_and_records(spark):

@@ -205,7 +205,7 @@ def test_the_move_model_beats_chance_on_held_out_windows_and_is_stored(spark, da
     assert area >= 0.65
     assert rows.probability.between(0, 1, inclusive="neither").all()
 
-    [run] = lake.table(move_probability.MODEL_RUNS).read().collect()
+    [run] = lake.journal(move_probability.MODEL_RUNS).read().collect()
     assert run.area_under_roc == pytest.approx(area, abs=0.005)
     assert run.brier_score < rows.moved_next.var()
     assert LogisticRegressionModel.load(run.model_path).numFeatures > 0

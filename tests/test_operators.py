@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from barotick.operators import enrich
-from barotick.operators.asof import join_latest, join_nearest
+from barotick.operators.asof import join_latest, join_nearest, join_spans
 from barotick.operators.drift import drift_moves
-from barotick.operators.joins import BROADCAST_SETTING, sized_join
+from barotick.operators.joins import BROADCAST_SETTING, fan_out_join, sized_join, skew_join
 from barotick.operators.ordered import with_greatest_before, with_previous
 from barotick.operators.ranks import percent_position, values_at
 from barotick.operators.sessions import merge_spans, sessions
-from tests.builders import at, bag, frame, ticks, tuples
+from tests.builders import at, bag, frame, stored, ticks, tuples
 
 ROW = "key string, time timestamp, value double"
 SIZE = 60_000
@@ -59,7 +59,7 @@ def many_tasks(configure):
 @pytest.mark.parametrize("kind", ["busy key", "one instant", "copies"])
 def test_previous_rows_are_exact_and_no_task_gets_the_hot_key(spark, many_tasks, kind):
     rows = skewed_rows(kind)
-    result = with_previous(frame(spark, rows, ROW), ["key"], ["time", "value"], {"since": "time", "before": "value"})
+    result = with_previous(stored(spark, rows, ROW), ["key"], ["time", "value"], {"since": "time", "before": "value"})
     pairs = (zip(group, [(None, None, None), *group]) for group in in_order(rows))
     assert bag(result) == Counter(row + before[1:] for row, before in itertools.chain(*pairs))
     assert largest_task_share(result) < 0.3
@@ -71,7 +71,7 @@ def test_greatest_before_carries_across_slices(spark, many_tasks, kind):
     for group in in_order(rows):
         peaks = [None, *itertools.accumulate((row[2] for row in group), max)]
         expected.update((*row, peak) for row, peak in zip(group, peaks))
-    result = with_greatest_before(frame(spark, rows, ROW), ["key"], ["time", "value"], F.col("value"), "peak")
+    result = with_greatest_before(stored(spark, rows, ROW), ["key"], ["time", "value"], F.col("value"), "peak")
     assert bag(result) == expected
     assert largest_task_share(result) < 0.3
 
@@ -85,10 +85,31 @@ def test_a_side_over_the_limit_is_salted_instead_of_broadcast(spark, configure,
         configure(BROADCAST_SETTING, limit)
         joined = sized_join(large, small, ["key"], how)
         joined.explain()
-        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+        plan = capsys.readouterr().out
+        assert ("BroadcastHashJoin [key" in plan, "SortMergeJoin [key" in plan) == (is_broadcast, not is_broadcast)
         assert bag(joined) == expected
 
 
+@pytest.mark.parametrize("hot", [7, None])
+@pytest.mark.parametrize("how", ["left", "left_anti", "fan out"])
+def test_a_shuffle_join_deals_out_the_hot_key(spark, many_tasks, hot, how):
+    large = frame(spark, [(hot if n % 3 else n % 500, n) for n in range(SIZE)], "key int, n int")
+    small = frame(spark, [(key, other) for key in range(400) for other in "xy"], "key bigint, other string")
+    joined = fan_out_join(large, small, ["key"]) if how == "fan out" else skew_join(large, small, ["key"], how)
+    assert bag(joined) == bag(large.join(small, "key", how.replace("fan out", "inner")))
+    assert largest_task_share(joined) < 0.3
+
+
+def test_spans_of_any_length_are_found_up_to_their_last_microsecond(spark):
+    chance = random.Random(4)
+    starts = [chance.randrange(-(2**40), 2**40) for _ in range(120)]
+    spans = [(n, start, start + 2 ** (n // 3) + n % 3 - 1) for n, start in enumerate(starts)]
+    moments = [edge + step for _, *edges in spans for edge in edges for step in (-1, 0, 1)]
+    probes = frame(spark, zip(moments), "micros bigint").withColumn("time", F.timestamp_micros("micros"))
+    found = join_spans(probes, "time", frame(spark, spans, "n int, span_start bigint, span_end bigint"))
+    assert bag(found, "micros", "n") == Counter((t, n) for t in moments for n, start, end in spans if start <= t <= end)
+
+
 @pytest.mark.parametrize("join", [join_latest, join_nearest])
 @pytest.mark.parametrize("probe_count, event_count", [(300, 150), (40, 30_000), (30_000, 40)])
 def test_as_of_joins_match_a_search_of_all_events(spark, join, probe_count, event_count):
@@ -108,7 +129,7 @@ def test_as_of_joins_match_a_search_of_all_events(spark, join, probe_count, even
 
     expected = Counter(probe + match for probe in probes for series in "ab" if (match := best(probe[1], series)))
     probe_rows = frame(spark, probes, "id int, moment timestamp")
-    assert bag(join(probe_rows, "moment", frame(spark, events, ROW), "key", "time", 600)) == expected
+    assert bag(join(probe_rows, "moment", stored(spark, events, ROW), "key", "time", 600)) == expected
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):

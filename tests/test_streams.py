@@ -1,6 +1,9 @@
 """The streams under other batch sizes, repeated batches and failures, and the state that they keep."""
 
+import itertools
+import math
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -10,10 +13,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barotick.catalog import plain_sql
-from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, SILVER_TICKS, SILVER_WEATHER, Lake
+from barotick.sources.journal import JournalSpec
+from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
-from barotick.sources.table import Load, TableSpec
-from barotick.streaming import alerts, boards, late_ticks, silver, windows
+from barotick.sources.loads import Load
+from barotick.sources.table import TableSpec
+from barotick.streaming import alerts, boards, late_ticks, live, silver, windows
 from barotick.streaming.replay import Replay
 from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY, run_together, start_batches
 from barotick.streaming.state import DEFAULT_NAME, MissingStateError, SavedRows
@@ -23,7 +28,7 @@ from tests.compare import assert_same_rows, run_sql
 
 class Stream(NamedTuple):
     start: Callable
-    table: TableSpec
+    table: TableSpec | JournalSpec
     order: str = "ingested_at"
     feeds: tuple[str, ...] = ("market_ticks",)
 
@@ -42,15 +47,17 @@ STREAMS = {
     "stream_market_weather_join": Stream(windows.start_live_signals, windows.LIVE_SIGNALS, "event_time", BOTH),
     "stream_move_change_alerts": Stream(alerts.start_coincidence_alerts, alerts.COINCIDENCE_ALERTS, "event_time", BOTH),
     "stream_silence_alerts": Stream(alerts.start_silence_alerts, alerts.SILENCE_ALERTS, "event_time"),
+    "silver_price_changes": Stream(live.start_silver_repair, SILVER_TICKS),
+    "gold_market_weather_signals": Stream(live.start_gold_refresh, GOLD_SIGNALS, feeds=BOTH),
 }
 TOLERATE_DISORDER = {"stream_price_windows", "stream_market_weather_join", "stream_silence_alerts"}
 # Minutes at which each feed is cut. First the weather runs ahead, then the ticks do.
 CUTS = {"market_ticks": (-400, 5, 15), "weather_readings": (-200, -195, -100)}
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    """Leaves the checkpoint as a crash would, just after a batch's output was written."""
-    commits = Path(checkpoint, "commits")
+def forget_last_commit(lake: Lake) -> None:
+    """Leaves the lake's one checkpoint as a crash would, just after a batch's output was written."""
+    [commits] = Path(lake.root).rglob("commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*") if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -89,11 +96,12 @@ def after_crashes(spark, data_dirs, tmp_path_factory, run_ahead):
                 feed.deliver(number)
             start().awaitTermination()
             if number in (0, 2):
-                forget_last_commit(lake.checkpoint(stream.table))
+                forget_last_commit(lake)
                 start().awaitTermination()
         if stream.table is late_ticks.REORDERED_CHANGES:
             assert late_ticks.release_waiting_ticks(lake) > 0 == late_ticks.release_waiting_ticks(lake)
-        return lake.table(stream.table).read().toArrow()
+        output = lake.journal if isinstance(stream.table, JournalSpec) else lake.table
+        return output(stream.table).read().toArrow()
 
     return run_ahead(test_batch_sizes_and_crashes_do_not_change_the_result, run)
 
@@ -109,7 +117,7 @@ def test_ticks_behind_the_horizon_are_set_aside_and_the_others_wait_their_turn(s
     output = lake.table(late_ticks.REORDERED_CHANGES)
     for _ in run_in_steps(partial(late_ticks.start_reordering, lake), "ingested_at", [35], rows):
         assert tuples(output.read(), "prev_price", "yes_price") == [(0.1, 0.2)]
-    assert tuples(lake.table(late_ticks.TOO_LATE_TICKS).read(), "yes_price") == [(0.3,)]
+    assert tuples(lake.journal(late_ticks.TOO_LATE_TICKS).read(), "yes_price") == [(0.3,)]
     late_ticks.release_waiting_ticks(lake)
     assert sorted(tuples(output.read(), "prev_price", "yes_price")) == [(0.1, 0.2), (0.2, 0.4), (0.4, 0.5)]
 
@@ -119,7 +127,7 @@ def test_dropped_ticks_are_kept_and_counted(spark, lake, caplog):
     rows = ticks(spark, ("a", 10, 0.5), ("a", 9, 0.9, 20), ("a", 10, 0.4, 20))
     list(run_in_steps(partial(late_ticks.start_dropping_late, lake), "ingested_at", [15], rows))
     assert tuples(lake.table(late_ticks.PROMPT_CHANGES).read(), "prev_price", "yes_price") == [(0.5, 0.4)]
-    assert tuples(lake.table(late_ticks.DROPPED_TICKS).read(), "yes_price") == [(0.9,)]
+    assert tuples(lake.journal(late_ticks.DROPPED_TICKS).read(), "yes_price") == [(0.9,)]
     assert "dropped 1 late ticks" in caplog.text
 
 
@@ -127,7 +135,7 @@ def test_a_silence_is_alerted_the_microsecond_it_is_due_and_then_forgotten(spark
     rows = ticks(spark, ("quiet", 0, None), ("busy", 40, 0.5), ("busy", 40 + 1 / 60e6, 0.5, 50), ("quiet", 0, 0.5, 60))
     steps = run_in_steps(partial(alerts.start_silence_alerts, lake), "ingested_at", [50, 60], rows)
     alert = [("quiet", at(0), at(30))]
-    assert [tuples(lake.table(alerts.SILENCE_ALERTS).read()) for _ in steps] == [[], alert, alert]
+    assert [tuples(lake.journal(alerts.SILENCE_ALERTS).read()) for _ in steps] == [[], alert, alert]
     assert saved(lake, alerts.SILENCE_ALERTS, "market_id string") == [("busy",)]
 
 
@@ -136,10 +144,17 @@ def test_events_are_held_only_until_the_other_feed_has_passed_them(spark, lake):
     pressures = {0: 1000.0, 31: 990.0, 32: 980.0, 75: 970.0}
     weather = readings(spark, *[("x", minute, {"pressure_sea_level": value}) for minute, value in pressures.items()])
     list(run_in_steps(partial(alerts.start_coincidence_alerts, lake), "event_time", [20], prices, weather))
-    assert sorted(tuples(lake.table(alerts.COINCIDENCE_ALERTS).read(), "delay_seconds")) == [(-1500.0,), (1800.0,)]
+    assert sorted(tuples(lake.journal(alerts.COINCIDENCE_ALERTS).read(), "delay_seconds")) == [(-1500.0,), (1800.0,)]
     assert saved(lake, alerts.COINCIDENCE_ALERTS, "event_time timestamp", "open_events") == [(at(75),), (at(100),)]
 
 
+def test_a_straggler_does_not_repeat_an_alert(spark, lake):
+    prices = ticks(spark, ("a", 0, 0.1), ("a", 5, 0.2), ("a", 3, 0.2, 30), ("a", 2, 0.2, 30), ("a", 4, 0.1, 30))
+    weather = readings(spark, *[("x", minute, {"pressure_sea_level": 1000.0 + 2 * minute}) for minute in (0, 1)])
+    list(run_in_steps(partial(alerts.start_coincidence_alerts, lake), "ingested_at", [20], prices, weather))
+    assert bag(lake.journal(alerts.COINCIDENCE_ALERTS).read(), "move_time") == {(at(5),): 1, (at(4),): 1}
+
+
 def test_final_windows_leave_the_state_store(spark, lake):
     rows = ticks(spark, ("a", 0, 0.25), ("a", 39, 0.5), ("a", 29, 0.75, 45), ("a", 40, 0.5, 45))
     *_, query = run_in_steps(partial(windows.start_price_windows, lake), "ingested_at", [45], rows)
@@ -160,14 +175,34 @@ def test_saved_rows_keep_two_batches_and_refuse_to_go_on_without_them(spark, tmp
 def test_the_silver_service_runs_both_streams_and_compacts(spark, lake):
     no_source = {"message_id": F.lit(None), "request_id": F.lit(None)}
     for minute in range(3):
-        lake.table(BRONZE_TICKS).append(ticks(spark, ("a", minute, 1.0 + minute)).withColumns(no_source))
-        lake.table(BRONZE_WEATHER).append(readings(spark, ("x", minute, {"wind_speed": 20.0})).withColumns(no_source))
+        lake.journal(BRONZE_TICKS).append(ticks(spark, ("a", minute, 1.0 + minute)).withColumns(no_source))
+        lake.journal(BRONZE_WEATHER).append(readings(spark, ("x", minute, {"wind_speed": 20.0})).withColumns(no_source))
         silver.run_silver_service(lake, AVAILABLE_NOW, upkeep_seconds=0 if minute == 2 else 3600)
     assert bag(lake.table(SILVER_TICKS).read(), "price_change_pct") == {(100.0,): 1, (50.0,): 1}
     assert bag(lake.table(SILVER_WEATHER).read(), "wind_severity") == {("GALE",): 3}
     assert lake.table(SILVER_WEATHER).version().superseded
 
 
+def test_the_live_service_runs_every_stream_and_retires_what_it_replaced(spark, lake):
+    clock = itertools.count(step=10_000)
+    lake = replace(lake, clock=lambda: next(clock))
+    no_source = {"message_id": F.lit(None), "request_id": F.lit(None)}
+    for hour, names in enumerate([list(live.LIVE_STREAMS), ["price_board", "unique_ticks"]]):
+        minutes = (120 * hour, 120 * hour + 1, 120 * hour + 100)
+        prices = ticks(spark, *[("a", minute, 1.0 + minute) for minute in minutes])
+        lake.journal(BRONZE_TICKS).append(prices.withColumns(no_source))
+        lake.journal(BRONZE_WEATHER).append(readings(spark, *[("x", n, {}) for n in minutes]).withColumns(no_source))
+        live.run_live_service(lake, names, AVAILABLE_NOW, upkeep_seconds=math.inf)
+
+    for stream in live.LIVE_STREAMS.values():
+        assert all(lake.table(spec).version().parts for spec in (*stream.appends, *stream.merges))
+    board, unique = lake.table(boards.PRICE_BOARD), lake.table(late_ticks.UNIQUE_TICKS)
+    assert board.version().superseded and len(unique.version().parts) == 2
+    live.keep_up(lake, ["price_board", "unique_ticks"])
+    assert not board.version().superseded and len(unique.version().parts) == 1
+    assert (tuples(board.read(), "latest_price", "tick_count"), unique.read().count()) == ([(221.0, 6)], 6)
+
+
 def test_one_failing_stream_stops_the_others(spark, lake):
     feed = Replay(ticks(spark, ("a", 0, 0.1)), "event_time", [])
     feed.deliver(0)

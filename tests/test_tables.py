@@ -6,15 +6,20 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barotick.operators.merge import reducing, upsert
+from barotick.operators.merge import reducing, replacing, upsert
 from barotick.plans.maintenance import compact, retire
 from barotick.session import concurrently
 from barotick.sources.files import Files
+from barotick.sources.journal import JournalSpec
+from barotick.sources.lake import SILVER_WEATHER
+from barotick.sources.loads import Load
 from barotick.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_scratch
-from barotick.sources.table import ConcurrentWriteError, Load, Table, TableSpec, read_tree
+from barotick.sources.table import ConcurrentWriteError, Table, TableSpec
+from barotick.sources.trees import read_tree
 from barotick.streaming.runner import AVAILABLE_NOW, start_batches
 from tests.builders import at, bag, frame, tuples
 
@@ -39,6 +44,11 @@ def table(request, lake) -> Table:
     return replace(lake, by_day=request.param == "by day").table(SPEC)
 
 
+@pytest.fixture
+def journal(lake):
+    return lake.journal(JournalSpec("journal", SPEC.schema))
+
+
 def test_a_table_starts_empty_and_skips_repeated_loads(spark, table):
     assert tuples(table.read()) == []
     loads = [Load("one", 0), Load("one", 0), Load("one", 1), Load("one", 0), Load("two", 0), None]
@@ -70,21 +80,29 @@ def test_a_write_based_on_replaced_parts_is_refused(spark, table):
     assert tuples(table.read(), "key") == [("new",)]
 
 
-def test_a_stream_meets_each_row_once_despite_retries_and_compaction(spark, lake, table, monkeypatch):
-    copy = lake.table(replace(SPEC, name="copy"))
+def test_a_journal_starts_empty_and_skips_repeated_loads(spark, journal):
+    assert tuples(journal.read()) == []
+    loads = [Load("one", 0), Load("one", 0), Load("one", 1), Load("one", 0), Load("two/é", 0), None]
+    assert [journal.append(rows(spark, ("a", 0, 1), ("b", None, 1)), load) for load in loads] == [2, 0, 2, 0, 2, 2]
+    assert journal.append(rows(spark)) == 0
+    assert bag(journal.read(), "key") == {("a",): 4, ("b",): 4}
+    assert len(list(Path(journal.path).iterdir())) == 4
+
 
+def test_a_stream_meets_each_row_once_despite_retries_and_compaction(spark, lake, journal, table, monkeypatch):
     def catch_up():
-        start_batches(table.read_stream(), copy.append, lake.checkpoint(copy.spec), AVAILABLE_NOW).awaitTermination()
+        start_batches(journal.read_stream(), table.append, lake.checkpoint(SPEC), AVAILABLE_NOW).awaitTermination()
 
-    table.append(rows(spark, ("a", 0, 1)))
+    journal.append(rows(spark, ("a", 0, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "create_text", stop_here)
-        table.append(rows(spark, ("b", 0, 1)), Load("writer"))
-    catch_up()
-    table.append(rows(spark, ("b", 0, 1)), Load("writer"))
+        patch.setattr(Files, "move", stop_here)
+        journal.append(rows(spark, ("b", 0, 1)), Load("writer"))
+    for _ in range(2):
+        catch_up()
+        journal.append(rows(spark, ("b", 0, 1)), Load("writer"))
     compact(table)
     catch_up()
-    assert bag(copy.read(), "key") == bag(table.read(), "key") == {("a",): 1, ("b",): 1}
+    assert bag(journal.read(), "key") == bag(table.read(), "key") == {("a",): 1, ("b",): 1}
 
 
 def test_an_upsert_rewrites_only_its_days_and_counts_a_load_once(spark, lake):
@@ -93,7 +111,7 @@ def test_an_upsert_rewrites_only_its_days_and_counts_a_load_once(spark, lake):
     before = files_of(table)
     add = reducing(lambda both: both.groupBy("key", "time").agg(F.sum("n").alias("n")))
     for _ in range(2):
-        upsert(table, rows(spark, ("a", DAY, 10), ("c", 2 * DAY, 10)), ["key", "time"], add, Load("adder"))
+        upsert(table, rows(spark, ("a", DAY, 10), ("c", 2 * DAY, 10)), add, Load("adder"))
 
     assert bag(table.read()) == bag(rows(spark, ("a", 0, 1), ("a", DAY, 11), ("b", DAY, 1), ("c", 2 * DAY, 10)))
     assert [Path(path).parent.name for path in before & files_of(table)] == ["day=2025-09-01"]
@@ -101,7 +119,7 @@ def test_an_upsert_rewrites_only_its_days_and_counts_a_load_once(spark, lake):
 
 def test_an_upsert_finds_rows_that_were_stored_without_days(spark, lake):
     replace(lake, by_day=False).table(SPEC).append(rows(spark, ("a", 0, 1), ("a", DAY, 1)))
-    upsert(lake.table(SPEC), rows(spark, ("a", DAY, 2)), ["key", "time"])
+    upsert(lake.table(SPEC), rows(spark, ("a", DAY, 2)), replacing(["key", "time"]))
     assert bag(lake.table(SPEC).read()) == bag(rows(spark, ("a", 0, 1), ("a", DAY, 2)))
 
 
@@ -161,6 +179,19 @@ def test_a_plain_folder_tree_is_read_at_any_depth_without_its_logs(spark, tmp_pa
     assert bag(read_tree(spark, str(tmp_path), SPEC), "key") == {("a",): 1, ("b/year=2025/deep",): 1}
 
 
+def test_measures_stored_under_their_json_keys_are_found(spark, tmp_path):
+    frame(spark, [(1.5, 80)], "windSpeed double, humidity int").write.parquet(str(tmp_path / "theirs"))
+    frame(spark, [(2.5, 90)], "wind_speed double, humidity int").write.parquet(str(tmp_path / "ours"))
+    assert bag(read_tree(spark, str(tmp_path), SILVER_WEATHER), "wind_speed", "humidity") == {(1.5, 80): 1, (2.5, 90): 1}
+
+
+def test_a_delta_table_is_never_read_as_a_plain_tree(spark, tmp_path):
+    rows(spark, ("maybe superseded", 0, 1)).write.parquet(str(tmp_path / "data"))
+    (tmp_path / "_delta_log").mkdir()
+    with pytest.raises((Py4JJavaError, PySparkException), match="(?i)delta"):
+        read_tree(spark, str(tmp_path), SPEC)
+
+
 def test_temporary_scratch_is_removed_and_other_scratch_stays(spark):
     [kept] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     with temporary_scratch(spark):
