@@ -75,13 +75,12 @@ def maintain(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one job on a folder of landed tables."""
-    spark, function = build_session(), jobs()[args.job]
-    with temporary_scratch(spark):
-        result = function(spark, args.data, **{name: getattr(args, name) for name in _parameters(function)})
-        if args.out:
-            result.write.parquet(args.out)
-        else:
-            result.show()
+    function = jobs()[args.job]
+    result = function(build_session(), args.data, **{name: getattr(args, name) for name in _parameters(function)})
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show()
 
 
 def _print_counts(counts: dict[str, int]) -> None:
@@ -146,4 +145,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("barotick").setLevel(logging.INFO)
-    args.command(args)
+    with temporary_scratch(build_session()):
+        args.command(args)

@@ -47,6 +47,17 @@ def parse_object(payload: Column | str, shape: StructType | MapType) -> Column:
     return F.explode(F.transform(F.array(parsed), sole_object))
 
 
+def parse_flawless(payload: Column | str, schema: StructType) -> Column:
+    """The payload in a typed ``schema`` if it is a flat object in which every value has its type, else null.
+
+    That covers nearly all messages, at a third of the cost of tokens. As the only closing brace is the last
+    character, no text can follow the object. Like ``parse_object``, this is a one-row generator.
+    """
+    is_flat = F.instr(payload, "}") == F.length(payload)
+    parsed = F.when(is_flat, F.from_json(payload, StructType([*schema, StructField(_ERROR, TOKEN)]), _STRICT))
+    return F.explode(F.transform(F.array(parsed), lambda result: F.when(result[_ERROR].isNull(), result)))
+
+
 def member(parsed: Column, key: str) -> Column:
     """What a parsed object holds under ``key``: the last value, if the key is repeated."""
     return parsed[_MARK + key]

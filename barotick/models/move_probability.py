@@ -149,7 +149,11 @@ def train_and_score(lake: Lake, examples: DataFrame, training_end: datetime) ->
 def move_probability_model(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, lake_root: str | None = None
 ) -> DataFrame:
-    """Learn from recent prices and weather how likely each market is to move in the next half hour."""
+    """Predict whether each market will make a significant move in the next half hour.
+
+    A logistic regression learns from the market's recent activity and the coast's weather, up to ``training_end``.
+    It is stored with its held-out quality. Returns the later windows with probability and outcome.
+    """
     data = Landing(spark, data_dir)
     examples = move_examples(price_changes(data.ticks), weather_windows(data.readings))
     return train_and_score(Lake.at(spark, lake_root), examples, training_end)

@@ -93,5 +93,9 @@ def _settle(points: DataFrame, centres: list[Centre], wanted: int) -> tuple[list
 
 @job
 def weather_regime_clusters(spark: SparkSession, data_dir: str, regimes: int = REGIMES, seed: int = 0) -> DataFrame:
-    """Learn four weather regimes from the 30-minute weather series."""
+    """Let the data suggest kinds of weather, in place of the fixed wind classes.
+
+    Splits the 30-minute windows by k-means on four standardized measures. Regime 0 has the lowest pressure, and
+    ``distance`` tells how untypical a window is of its regime.
+    """
     return weather_regimes(weather_windows(Landing(spark, data_dir).readings), regimes, seed)

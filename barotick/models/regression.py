@@ -97,11 +97,19 @@ def granger_tests(prices: DataFrame, weather: DataFrame) -> DataFrame:
 
 @job
 def price_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how pressure, wind and humidity together explain each market's price at each location."""
+    """Explain each market's price by pressure, wind speed and humidity together, per location.
+
+    A fit needs 20 windows. Its figures are null if a variable is constant or the measures are too alike to be told
+    apart.
+    """
     return weather_regressions(*landed_series(spark, data_dir))
 
 
 @job
 def granger_lead_lag_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test both ways whether one series' past helps predict the other, beyond that series' own past."""
+    """Test in both directions whether price and pressure help to predict each other.
+
+    For each market and location with 20 samples, a large ``f_statistic`` means that the previous step of the
+    ``cause`` adds to what the other series' own previous step predicts.
+    """
     return granger_tests(*landed_series(spark, data_dir))

@@ -124,5 +124,9 @@ def _best_steps(x: np.ndarray, residuals: np.ndarray, sizes: np.ndarray, delta:
 
 @job
 def robust_price_pressure_fit(spark: SparkSession, data_dir: str, delta: float = HUBER_DELTA) -> DataFrame:
-    """Fit price on pressure so that spikes and settlement prices don't drag the line."""
+    """Fit a line of price on pressure that spikes and settlement prices cannot drag away.
+
+    For each market and location with 10 or more varied pairs, gives the line with the least Huber loss, and that
+    loss. Residuals beyond ``delta`` count linearly.
+    """
     return robust_fits(price_pressure_pairs(*landed_series(spark, data_dir)), delta)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barotick.functions.payloads import as_type, member, object_of, parse_object
+from barotick.functions.payloads import as_type, member, object_of, parse_flawless, parse_object
 from barotick.functions.times import parse_instant
 from barotick.schemas import Field
 
@@ -14,15 +15,17 @@ def decode(messages: DataFrame, fields: Sequence[Field], payload: str = "payload
     """Add the ``fields`` of each payload, its ``event_time``, and whether it ``is_object``.
 
     No row is dropped. A value of the wrong type nulls only its own field; a payload that is no JSON object
-    nulls them all.
+    nulls them all. Only payloads with some flaw are parsed a second time, token by token.
     """
-    parsed = F.col("_parsed")
+    typed, tokens = F.col("_typed"), F.col("_tokens")
+    schema = StructType.fromDDL(", ".join(f"{field.key} {field.type}" for field in fields))
+
+    def value(field: Field) -> Column:
+        return F.coalesce(typed[field.key], as_type(member(tokens, field.key), field.type)).alias(field.name)
+
     return (
-        messages.withColumn("_parsed", parse_object(payload, object_of([field.key for field in fields])))
-        .select(
-            *messages.columns,
-            parsed.isNotNull().alias("is_object"),
-            *[as_type(member(parsed, field.key), field.type).alias(field.name) for field in fields],
-        )
+        messages.withColumn("_typed", parse_flawless(payload, schema))
+        .withColumn("_tokens", parse_object(F.when(typed.isNull(), F.col(payload)), object_of(schema.names)))
+        .select(*messages.columns, (typed.isNotNull() | tokens.isNotNull()).alias("is_object"), *map(value, fields))
         .withColumn("event_time", parse_instant("ts"))
     )

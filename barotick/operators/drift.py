@@ -1,7 +1,7 @@
 """Moves measured from an anchor price that is replaced only when it has been left far enough behind.
 
-Every anchor depends on all earlier ones, which would tie a market to one task. So the ticks are cut into
-blocks, and three passes give the exact result:
+Every anchor depends on all earlier ones, which would tie a market to one task. So Spark sorts the ticks across the
+cluster, they are cut into blocks of bounded size, and three passes give the exact result:
 
 1. Each block works out, for every tick that could be its first move, which anchor it would end with. Only a
    new high or low can be the first to leave the band around an unknown anchor, so there are few.
@@ -11,15 +11,18 @@ blocks, and three passes give the exact result:
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import percent_change, round_half_away
@@ -29,10 +32,16 @@ from barotick.sources.scratch import materialize
 # Executors receive the functions below with their tasks, and need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_KEY = ["market_id", "first_micros", "first_price"]
-_BLOCK_ID = "market_id string, first_micros bigint, first_price double"
-_SUMMARY = "entry_prices array<double>, exit_micros array<bigint>, exit_prices array<double>"
-_ANCHOR = "anchor_micros bigint, anchor_price double"
+# An entry is a tick that could be the block's first move, and its exit the anchor that the block would end with.
+_BLOCK = (
+    "market_id string, first_micros bigint, entries array<bigint>, entry_prices array<double>, "
+    "exit_micros array<bigint>, exit_prices array<double>, micros array<bigint>, prices array<double>, "
+    "next_moves array<bigint>"
+)
+_TICK_ARRAYS = ("micros", "prices", "next_moves")
+_START = "block bigint, entry bigint, anchor_micros bigint, anchor_price double"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def drift_moves(ticks: DataFrame, threshold: float = MOVE_THRESHOLD_PCT) -> DataFrame:
@@ -40,112 +49,127 @@ def drift_moves(ticks: DataFrame, threshold: float = MOVE_THRESHOLD_PCT) -> Data
     # The least unrounded drift that exceeds the threshold once rounded to 2 decimals.
     limit = (math.floor(Decimal(str(threshold)) * 100) + 0.5) / 100
     order = ["market_id", "micros", "yes_price"]
-    # A repeated tick can never be a move, so copies are dropped before they can pile up in a partition.
+    # With the input partition as the last sort key, even a heap of identical ticks is spread over many tasks.
     ordered = (
         usable_ticks(ticks)
         .where(F.col("yes_price") > 0)
         .select("market_id", F.unix_micros("event_time").alias("micros"), "yes_price")
-        .distinct()
-        .repartitionByRange(*order)
+        .withColumn("source", F.spark_partition_id())
+        .repartitionByRange(*order, "source")
+        .drop("source")
         .sortWithinPartitions(*order)
     )
-    blocks = materialize(
-        ordered.mapInPandas(
-            partial(_summarize, limit=limit), f"{_BLOCK_ID}, {_SUMMARY}, micros array<bigint>, prices array<double>"
+    blocks = materialize(_map(ordered, _summarize, limit, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
+    summaries = blocks.drop(*_TICK_ARRAYS).repartition("market_id").sortWithinPartitions("block")
+    started = blocks.select("block", "market_id", *_TICK_ARRAYS).join(_map(summaries, _chain, limit, _START), "block")
+    return _moves_along_paths(started).where(F.abs("drift_pct") > threshold)
+
+
+def _moves_along_paths(blocks: DataFrame) -> DataFrame:
+    """Each tick on the path from a block's entry, measured from the one before, or from the block's anchor."""
+
+    @F.arrow_udf("array<int>")
+    def path(next_moves: pa.Array, entries: pa.Array) -> pa.Array:
+        paths = [list(_follow(links.values.to_numpy(), entry.as_py())) for links, entry in zip(next_moves, entries)]
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    tick, before = F.col("tick"), F.get("path", F.col("step") - 1)
+    return (
+        blocks.withColumn("path", path("next_moves", "entry"))
+        .select("*", F.posexplode("path").alias("step", "tick"))
+        .select(
+            "market_id",
+            F.timestamp_micros(F.get("micros", tick)).alias("event_time"),
+            F.get("prices", tick).alias("yes_price"),
+            F.timestamp_micros(F.coalesce(F.get("micros", before), "anchor_micros")).alias("anchor_time"),
+            F.coalesce(F.get("prices", before), "anchor_price").alias("anchor_price"),
         )
-    )
-    anchors = (
-        blocks.drop("micros", "prices")
-        .repartition("market_id")
-        .sortWithinPartitions(*_BLOCK_KEY)
-        .mapInPandas(partial(_chain, limit=limit), f"{_BLOCK_ID}, {_ANCHOR}")
-    )
-    moves = (
-        blocks.select(*_BLOCK_KEY, "micros", "prices")
-        .join(anchors, _BLOCK_KEY)
-        .mapInPandas(partial(_list_moves, limit=limit), f"market_id string, micros bigint, yes_price double, {_ANCHOR}")
-    )
-    drift = percent_change(F.col("yes_price"), F.col("anchor_price"))
-    return moves.select(
-        "market_id",
-        F.timestamp_micros("micros").alias("event_time"),
-        "yes_price",
-        F.timestamp_micros("anchor_micros").alias("anchor_time"),
-        "anchor_price",
-        round_half_away(drift, 2).alias("drift_pct"),
+        .withColumn("drift_pct", round_half_away(percent_change(F.col("yes_price"), F.col("anchor_price")), 2))
     )
 
 
-def _first_move(prices: np.ndarray, start: int, anchor: float, limit: float) -> int | None:
-    """Index of the first price from ``start`` that drifts by ``limit`` percent, searched in growing strides."""
-    stride = 64
-    while start < len(prices):
-        beyond = np.abs((prices[start : start + stride] - anchor) / anchor * 100) >= limit
-        first = int(beyond.argmax())
-        if beyond[first]:
-            return start + first
-        start, stride = start + stride, stride * 4
-    return None
+def _map(rows: DataFrame, step: Callable[..., Iterable[list[tuple]]], limit: float, schema: str) -> DataFrame:
+    """Run ``step``, which turns a task's Arrow batches into lists of rows."""
+    fields, step = to_arrow_schema(StructType.fromDDL(schema)), partial(step, limit=limit)
 
+    def run(batches: Batches) -> Batches:
+        for found in filter(None, step(batches)):
+            yield pa.record_batch([list(column) for column in zip(*found)], schema=fields)
 
-def _possible_entries(prices: np.ndarray, limit: float) -> np.ndarray:
-    """Indexes of the new highs and lows, up to where they span more than any anchor's band."""
-    high, low = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
-    is_record = (prices[1:] > high) | (prices[1:] < low)
-    generous = limit * 1.001 / 100
-    fits_a_band = high * (1 - generous) <= low * (1 + generous)
-    return np.flatnonzero(np.concatenate(([True], is_record & fits_a_band)))
-
+    return rows.mapInArrow(run, schema)
 
-def _final_anchors(prices: np.ndarray, entries: np.ndarray, limit: float) -> list[int]:
-    """For each entry, the index of the block's last anchor. Paths that meet are followed only once."""
-    final: dict[int, int] = {}
-    for entry in entries:
-        path, index = [], entry
-        while index is not None and index not in final:
-            path.append(index)
-            index = _first_move(prices, index + 1, prices[index], limit)
-        final.update(dict.fromkeys(path, path[-1] if index is None else final[index]))
-    return [final[entry] for entry in entries]
 
-
-def _summarize(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
+def _summarize(batches: Batches, limit: float) -> Iterator[list[tuple]]:
     """A block is one market's run within an Arrow batch, so its size is bounded."""
     for batch in batches:
-        all_micros, all_prices = batch["micros"].to_numpy(), batch["yes_price"].to_numpy()
+        runs = pc.run_end_encode(batch["market_id"])
+        columns = (np.split(batch[name].to_numpy(), runs.run_ends.to_numpy()[:-1]) for name in ("micros", "yes_price"))
         blocks = []
-        for market, rows in batch.groupby("market_id", sort=False).indices.items():
-            micros, prices = all_micros[rows], all_prices[rows]
-            entries = _possible_entries(prices, limit)
-            exits = _final_anchors(prices, entries, limit)
-            blocks.append((market, micros[0], prices[0], prices[entries], micros[exits], prices[exits], micros, prices))
-        yield pd.DataFrame(blocks)
+        for market, micros, prices in zip(runs.values.to_pylist(), *columns):
+            next_moves, entries = _next_moves(prices, limit), _possible_entries(prices, limit)
+            exits = _path_ends(next_moves)[entries]
+            summary = (micros[0], entries, prices[entries], micros[exits], prices[exits])
+            blocks.append((market, *summary, micros, prices, next_moves))
+        yield blocks
 
 
-def _chain(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
+def _chain(batches: Batches, limit: float) -> Iterator[list[tuple]]:
+    """The first move and the anchor of each block that has a move. A market's first tick is its own anchor."""
     market = anchor = None
     for batch in batches:
         starts = []
-        for block in batch.itertuples(index=False):
+        for block in batch.to_pandas().itertuples(index=False):
             if block.market_id != market:
-                market, anchor, entry = block.market_id, (block.first_micros, block.first_price), 0
+                market, anchor, moved = block.market_id, (block.first_micros, block.entry_prices[0]), [0]
             else:
-                entry = _first_move(block.entry_prices, 0, anchor[1], limit)
-            if entry is not None:
-                starts.append((market, block.first_micros, block.first_price, *anchor))
-                anchor = (block.exit_micros[entry], block.exit_prices[entry])
-        if starts:
-            yield pd.DataFrame(starts)
+                moved = np.flatnonzero(_drifts(block.entry_prices, anchor[1], limit))
+            if len(moved):
+                starts.append((block.block, block.entries[moved[0]], *anchor))
+                anchor = (block.exit_micros[moved[0]], block.exit_prices[moved[0]])
+        yield starts
 
 
-def _list_moves(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        moves = []
-        for block in batch.itertuples(index=False):
-            anchor, index = (block.anchor_micros, block.anchor_price), -1
-            while (index := _first_move(block.prices, index + 1, anchor[1], limit)) is not None:
-                tick = (block.micros[index], block.prices[index])
-                moves.append((block.market_id, *tick, *anchor))
-                anchor = tick
-        if moves:
-            yield pd.DataFrame(moves)
+def _drifts(prices: np.ndarray, anchors: np.ndarray | float, limit: float) -> np.ndarray:
+    return np.abs((prices - anchors) / anchors * 100) >= limit
+
+
+def _next_moves(prices: np.ndarray, limit: float) -> np.ndarray:
+    """For each price as the anchor, the index of the first later one that drifts; the block's size if none does.
+
+    All anchors search at once, skipping stretches of 2**level prices whose extremes stay within their band.
+    """
+    last = len(prices) - 1
+    highs, lows, index = [prices], [prices], np.arange(len(prices))
+    for level in range(last.bit_length() - 1):
+        ahead = np.minimum(index + 2**level, last)
+        highs.append(np.maximum(highs[-1], highs[-1][ahead]))
+        lows.append(np.minimum(lows[-1], lows[-1][ahead]))
+    reached = index + 1
+    for level in reversed(range(len(highs))):
+        here = np.minimum(reached, last)
+        stays = ~(_drifts(highs[level][here], prices, limit) | _drifts(lows[level][here], prices, limit))
+        reached += stays * 2**level
+    return np.minimum(reached, len(prices))
+
+
+def _possible_entries(prices: np.ndarray, limit: float) -> np.ndarray:
+    """Indexes of the new highs and lows, up to where they span more than any anchor's band."""
+    high, low = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
+    is_record = (prices[1:] > high) | (prices[1:] < low)
+    generous = limit * 1.001 / 100
+    fits_a_band = high * (1 - generous) <= low * (1 + generous)
+    return np.flatnonzero(np.concatenate(([True], is_record & fits_a_band)))
+
+
+def _path_ends(next_moves: np.ndarray) -> np.ndarray:
+    """For each tick, where the path of moves from it ends, found by doubling the stride."""
+    ends = np.where(next_moves < len(next_moves), next_moves, np.arange(len(next_moves)))
+    for _ in range(len(ends).bit_length()):
+        ends = ends[ends]
+    return ends
+
+
+def _follow(next_moves: np.ndarray, index: int) -> Iterator[int]:
+    while index < len(next_moves):
+        yield index
+        index = int(next_moves[index])

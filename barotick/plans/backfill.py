@@ -167,7 +167,11 @@ def upsert_weather_history(table: Table, lines: DataFrame) -> UpsertReport:
 
 @job
 def backfill_price_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Append landed price histories to the bronze tick table, so later layers treat them like live data."""
+    """Add the points of the price history answers to bronze as ordinary ticks.
+
+    A point needs a price and a time in the years 1970 to 9999. Its token comes from the register, and is null for
+    an unlisted market. Returns the history rows of the table.
+    """
     data, bronze = Landing(spark, data_dir), Lake.at(spark, lake_root).journal(BRONZE_TICKS)
     append_price_history(data.read("price_history"), data.read("markets"), bronze)
     return bronze.read().where(F.col("request_id").isNotNull()).drop("message_id", "ingested_at")
@@ -175,7 +179,11 @@ def backfill_price_history(spark: SparkSession, data_dir: str, lake_root: str |
 
 @job
 def backfill_weather_archive(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Turn hourly archive answers into JSON Lines weather records that the backfill ingest can load."""
+    """Write the hourly archive answers as JSON Lines files for the weather backfill.
+
+    An answer holds parallel lists in local time. Each valid hour becomes one record in UTC, with wind in m/s and
+    nulls where a list is too short. Returns the records.
+    """
     readings = archive_readings(spread(Landing(spark, data_dir).read("weather_archive")))
     write_json_lines(readings, Lake.at(spark, lake_root).path(f"backfill/weather/{unique_name()}"))
     return readings
@@ -183,7 +191,11 @@ def backfill_weather_archive(spark: SparkSession, data_dir: str, lake_root: str
 
 @job
 def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append JSON Lines weather history to a bronze table that holds the live rows."""
+    """Add weather history from JSON Lines files to the bronze table of the live readings.
+
+    Lines are decoded like live messages, so later layers cannot tell them apart. Overlaps and repeats are all kept;
+    ``upsert_weather_backfill`` is the form that removes them. Returns the whole table.
+    """
     data, bronze = Landing(spark, data_dir), Lake.scratch(spark).journal(BRONZE_WEATHER)
     files = scratch_folder(spark, "json-lines")
     concurrently(
@@ -197,7 +209,11 @@ def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge price history into the live ticks without counting their overlap twice."""
+    """Build one tick table from live ticks and price history, in which their overlap counts once.
+
+    Each market and instant keeps one price: live before history, then the latest loaded, then the highest.
+    ``origin`` names the winner.
+    """
     data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_TICKS)
     merge_ticks(table, data.ticks, LIVE)
     merge_ticks(table, history_ticks(data.read("price_history")), "history")
@@ -206,7 +222,11 @@ def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def upsert_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load weather history repeatably on top of the live readings, filling only what they lack."""
+    """Complete the live readings from weather history, in a way that is safe to repeat.
+
+    Each location and instant keeps one row. History adds the instants and the measures that the live feed lacks,
+    and never replaces a live value. ``origin`` is 'live', 'backfill' or 'both'.
+    """
     data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_WEATHER)
     store_live_weather(table, data.readings)
     upsert_weather_history(table, data.read("weather_backfill"))

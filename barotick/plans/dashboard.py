@@ -130,7 +130,10 @@ def _fresh_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 @job
 def snapshot_price_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Export the 30-minute price series that the dashboard reads."""
+    """Replace the dashboard's price snapshot: mean price and tick count per market and 30-minute window.
+
+    Means are unrounded, empty windows have no row, and as in silver a market's first tick does not count.
+    """
     snapshot = Lake.at(spark, lake_root).table(PRICE_SNAPSHOT)
     snapshot.overwrite(price_windows(Landing(spark, data_dir).ticks))
     return snapshot.read()
@@ -138,7 +141,10 @@ def snapshot_price_windows(spark: SparkSession, data_dir: str, lake_root: str |
 
 @job
 def snapshot_weather_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Export the 30-minute weather series that the dashboard reads."""
+    """Replace the dashboard's weather snapshot: four unrounded means per location and 30-minute window.
+
+    Pressure, wind speed, humidity and temperature each skip their own nulls.
+    """
     snapshot = Lake.at(spark, lake_root).table(WEATHER_SNAPSHOT)
     snapshot.overwrite(weather_windows(Landing(spark, data_dir).readings))
     return snapshot.read()
@@ -146,7 +152,11 @@ def snapshot_weather_windows(spark: SparkSession, data_dir: str, lake_root: str
 
 @job
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the dashboard's headline figures for every market and location."""
+    """Work out the figures above the dashboard's charts, for every choice of market and location.
+
+    They are the latest price and pressure with their change since the window before, the correlation of the two
+    over shared windows, and the span of the market's data.
+    """
     return headline_figures(*_fresh_snapshots(spark, data_dir))
 
 
@@ -154,19 +164,29 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_chart_series(
     spark: SparkSession, data_dir: str, market: str = DASHBOARD_MARKET, location: str = DASHBOARD_LOCATION
 ) -> DataFrame:
-    """Supply the time chart of one market's price and one location's pressure."""
+    """Give the points of the time chart for one market and one location.
+
+    There is a row for each window in which either has a value. The other side stays null, so that gaps show.
+    """
     return chart_series(*_fresh_snapshots(spark, data_dir), market, location)
 
 
 @job
 def dashboard_scatter_pairs(spark: SparkSession, data_dir: str, location: str = DASHBOARD_LOCATION) -> DataFrame:
-    """Supply the scatter plot of each market's price against one location's pressure."""
+    """Give the points of the scatter plot for one location.
+
+    There is a row for each market and window that has both a price and that location's pressure.
+    """
     return scatter_pairs(*_fresh_snapshots(spark, data_dir), location)
 
 
 @job
 def dashboard_fit_line(spark: SparkSession, data_dir: str, location: str = DASHBOARD_LOCATION) -> DataFrame:
-    """Supply the scatter plot's regression line, as 100 points per market."""
+    """Give the trend line of the scatter plot for one location.
+
+    Each market gets 100 evenly spaced points on its least-squares line, across the pressures that it was paired
+    with. Where those do not vary there is no line.
+    """
     return fit_lines(scatter_pairs(*_fresh_snapshots(spark, data_dir), location))
 
 
@@ -174,5 +194,9 @@ def dashboard_fit_line(spark: SparkSession, data_dir: str, location: str = DASHB
 def scatter_pairs_sample(
     spark: SparkSession, data_dir: str, size: int = SCATTER_SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Draw a fair sample of price and pressure pairs per location that is small enough to plot."""
+    """Thin out the scatter plot to a size that a browser can draw, without bias.
+
+    Each location keeps ``size`` of its price and pressure pairs, all equally likely, with their true number. The
+    same data and ``seed`` give the same sample.
+    """
     return sample_pairs(*_fresh_snapshots(spark, data_dir), size, seed)

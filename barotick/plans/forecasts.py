@@ -97,13 +97,21 @@ def errors_by_horizon(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
 
 @job
 def forecast_changes(spark: SparkSession, data_dir: str, threshold: float = CHANGE_THRESHOLD_HPA) -> DataFrame:
-    """Isolate the jumps in forecast pressure against which price moves are timed."""
+    """List the pressure jumps: the weather events against which price moves are timed.
+
+    A jump is a reading that differs by more than ``threshold`` hPa from its location's previous one in event-time
+    order.
+    """
     return pressure_changes(Landing(spark, data_dir).readings, threshold)
 
 
 @job
 def archive_live_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the archive provider agrees with the live feed before their rows are mixed."""
+    """Measure how far the archive provider lies from the live feed, before their rows are mixed.
+
+    Per location and measure, compares the 30-minute means that both have. A positive ``bias`` means that the
+    archive reads higher.
+    """
     data = Landing(spark, data_dir)
     return provider_bias(archive_readings(data.read("weather_archive")), data.readings)
 
@@ -112,7 +120,11 @@ def archive_live_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_windows_interpolated(
     spark: SparkSession, data_dir: str, max_windows: int = MAX_BRIDGED_WINDOWS
 ) -> DataFrame:
-    """Put hourly history and live readings on one 30-minute pressure grid, bridging short holes only."""
+    """Make one regular pressure series per location from the hourly archive and the live readings.
+
+    Holes of up to ``max_windows`` half hours are filled along a straight line and marked ``interpolated``. Longer
+    ones are outages, and stay empty.
+    """
     data = Landing(spark, data_dir)
     pooled = data.readings.unionByName(archive_readings(data.read("weather_archive")), allowMissingColumns=True)
     return bridge_holes(pressure_series(weather_windows(pooled)), max_windows)
@@ -120,6 +132,10 @@ def weather_windows_interpolated(
 
 @job
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the whole minutely forecast, which ingestion discards, with the pressure reported later."""
+    """Measure how forecast pressure loses accuracy with every minute that it looks ahead.
+
+    Ingestion keeps only a forecast's current minute. Here all its minutes are compared with the pressure later
+    reported for them, per location and horizon.
+    """
     data = Landing(spark, data_dir)
     return errors_by_horizon(pressure_forecasts(data.read("forecast_responses")), data.readings)

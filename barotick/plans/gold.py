@@ -78,7 +78,10 @@ def _rebuild(table: Table, rows: DataFrame, order: Sequence[str]) -> BuildReport
 def gold_significant_moves(
     spark: SparkSession, data_dir: str, threshold: float = MOVE_THRESHOLD_PCT, lake_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the gold table of price moves larger than 5 percent."""
+    """Rebuild the gold table of significant moves: the silver ticks that changed by more than 5 percent.
+
+    The rounded percent change decides, so exactly 5 is no move, while a tiny change of a tiny price can be one.
+    """
     lake = Lake.at(spark, lake_root)
     lake.table(SILVER_TICKS).overwrite(price_changes(Landing(spark, data_dir).ticks))
     rebuild_moves(lake, threshold)
@@ -87,7 +90,11 @@ def gold_significant_moves(
 
 @job
 def gold_market_weather_signals(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the gold table that aligns every market's price with every location's weather."""
+    """Rebuild the gold table that sets prices beside weather in 30-minute windows.
+
+    It has a row for each window, market with ticks in it and location with readings in it. The means are summed as
+    decimals before they are rounded, so a rebuild gives the same digits whatever the order of rows.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     rebuild_silver(lake, data.ticks, data.readings)
     rebuild_signals(lake)

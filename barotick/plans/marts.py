@@ -143,7 +143,10 @@ def compare_window_rules(ticks: DataFrame) -> DataFrame:
 
 @job
 def staging_ticks(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store silver ticks, and expose their folder tree as the staging view that the marts read."""
+    """Store the silver ticks, and define the view ``staging_ticks`` over their folder tree.
+
+    The marts read silver only through this view, which sees each current file once and copies nothing.
+    """
     silver = Lake.at(spark, lake_root).table(SILVER_TICKS)
     silver.overwrite(price_changes(Landing(spark, data_dir).ticks))
     return stage_ticks(spark, silver.path)
@@ -151,7 +154,10 @@ def staging_ticks(spark: SparkSession, data_dir: str, lake_root: str | None = No
 
 @job
 def staging_weather(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store silver weather, and expose its folder tree as the staging view that the marts read."""
+    """Store the silver weather, and define the view ``staging_weather`` over its folder tree.
+
+    The view has the columns that the marts use, under the marts' names, and copies nothing.
+    """
     silver = Lake.at(spark, lake_root).table(SILVER_WEATHER)
     silver.overwrite(enrich_weather(Landing(spark, data_dir).readings))
     return stage_weather(spark, silver.path)
@@ -159,7 +165,10 @@ def staging_weather(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 @job
 def mart_lead_lag(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Build the mart that joins prices and weather on the nearest half hour, unrounded."""
+    """Rebuild the mart of unrounded price and weather means per half hour, market and location.
+
+    Unlike in gold, a row belongs to the *nearest* half hour, and the mean percent change is included.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     rebuild_silver(lake, data.ticks, data.readings)
     rebuild_lead_lag(lake)
@@ -168,7 +177,11 @@ def mart_lead_lag(spark: SparkSession, data_dir: str, lake_root: str | None = No
 
 @job
 def mart_signal_accuracy(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Build the mart of significant moves per market and direction, and list the busiest first."""
+    """Rebuild the mart of significant moves, with one row per market and direction.
+
+    A row holds the number of moves, their mean and greatest size, and the prices between which they ended. The
+    busiest rows come first.
+    """
     lake = Lake.at(spark, lake_root)
     lake.table(SILVER_TICKS).overwrite(price_changes(Landing(spark, data_dir).ticks))
     rebuild_signal_accuracy(lake)
@@ -177,5 +190,9 @@ def mart_signal_accuracy(spark: SparkSession, data_dir: str, lake_root: str | No
 
 @job
 def window_rule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where gold and the mart disagree, as one rounds times down and the other to the nearest."""
+    """Explain why gold and the mart show different prices for the same half hour.
+
+    Gold rounds a tick's time down and the mart to the nearest half hour. Per market and window, this gives the
+    ticks and the mean price under each rule, and how many ticks they share.
+    """
     return compare_window_rules(Landing(spark, data_dir).ticks)

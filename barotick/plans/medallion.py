@@ -53,7 +53,11 @@ def run_medallion(lake: Lake, tick_topic: str, weather_topic: str) -> dict[str,
 
 @job
 def medallion_end_to_end(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Run every layer from the raw messages to the marts, and return the gold signals."""
+    """Build a whole lake from the two topics: bronze, silver, gold and the marts.
+
+    Each layer is read from storage by the next, and every row count is logged. Running it again, also after a
+    failure, gives the same tables. Returns the gold signals.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     run_medallion(lake, data.path("tick_messages"), data.path("weather_messages"))
     return lake.table(GOLD_SIGNALS).read()

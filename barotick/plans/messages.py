@@ -72,7 +72,11 @@ def keys_in_use(messages: DataFrame, feed: str) -> DataFrame:
 
 @job
 def message_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Set aside the messages that later layers can't use, each with its reason."""
+    """Sort the raw messages into those that later layers can use and those that they can't.
+
+    Good ones are stored decoded. Returns the others with their raw payload and first flaw: 'not_object', 'no_id',
+    'bad_time', 'no_value' or 'price_range'.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     concurrently(spark, *[partial(quarantine, data.read(name), feed, lake) for feed, name in MESSAGE_TABLES.items()])
     return lake.journal(QUARANTINE).read()
@@ -80,6 +84,10 @@ def message_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None
 
 @job
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which JSON keys and types the two topics really carry."""
+    """Notice when a sender changes its messages, which the fixed schemas would hide.
+
+    Gives a row per feed, top-level key and JSON type, with its number of messages, when it was first and last seen,
+    and whether the schema knows the key.
+    """
     data = Landing(spark, data_dir)
     return reduce(DataFrame.unionByName, [keys_in_use(data.read(name), feed) for feed, name in MESSAGE_TABLES.items()])

@@ -129,31 +129,50 @@ def rates_by_wind(changes: DataFrame, readings: DataFrame) -> DataFrame:
 
 @job
 def move_magnitude_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of significant moves by direction and size, per market and overall."""
+    """Count the significant moves in bands of size, by direction.
+
+    The bands begin above 5, 10, 20, 50 and 100 percent. Shares add up to 1 for each market, and for the rows over
+    all markets, which have a null ``market_id``.
+    """
     return magnitude_bands(price_moves(Landing(spark, data_dir).ticks))
 
 
 @job
 def top_daily_moves(spark: SparkSession, data_dir: str, top: int = DAILY_TOP) -> DataFrame:
-    """List each day's ten largest price moves across all markets."""
+    """Rank the largest significant moves of each UTC day, across all markets.
+
+    Equal sizes go by time, market and price, so that no two moves share a rank.
+    """
     return largest_per_day(price_moves(Landing(spark, data_dir).ticks), top)
 
 
 @job
 def move_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Group a market's closely spaced significant moves into repricing episodes."""
+    """Gather a market's significant moves into bursts, each a single bout of repricing.
+
+    A burst goes on while moves are at most ``gap_seconds`` apart. It comes with the prices before and after it, and
+    its largest move.
+    """
     return bursts(price_moves(Landing(spark, data_dir).ticks), gap_seconds)
 
 
 @job
 def approx_move_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme sizes of price changes, to put the 5 percent threshold in context."""
+    """Estimate how large price changes usually are, to put the 5 percent threshold in context.
+
+    Gives the median, 90th and 99th percentile of the non-zero percent changes, per market and, with a null
+    ``market_id``, overall. Each is a real size within 0.1 percent of its rank.
+    """
     return size_quantiles(price_changes(Landing(spark, data_dir).ticks))
 
 
 @job
 def cumulative_drift_moves(spark: SparkSession, data_dir: str, threshold: float = MOVE_THRESHOLD_PCT) -> DataFrame:
-    """Catch 5 percent moves that build up over many small ticks."""
+    """Find the slow moves that no single tick reveals.
+
+    A market's first positive price is its anchor. The first tick to lie more than ``threshold`` percent from the
+    anchor gives a row and becomes the new anchor, and so on.
+    """
     return drift_moves(Landing(spark, data_dir).ticks, threshold)
 
 
@@ -161,20 +180,32 @@ def cumulative_drift_moves(spark: SparkSession, data_dir: str, threshold: float
 def moves_with_prevailing_weather(
     spark: SparkSession, data_dir: str, max_age_seconds: int = WEATHER_MAX_AGE_SECONDS
 ) -> DataFrame:
-    """Attach to each significant move the weather last reported at every location, without looking ahead."""
+    """Show the weather that traders could have known at each significant move.
+
+    Each move gets the last reading of every location that reported within ``max_age_seconds`` before it. A move
+    without any keeps one row, with nulls.
+    """
     data = Landing(spark, data_dir)
     return with_prevailing_weather(price_moves(data.ticks), data.readings, max_age_seconds)
 
 
 @job
 def move_hit_rate(spark: SparkSession, data_dir: str, horizon_windows: int = HIT_HORIZON_WINDOWS) -> DataFrame:
-    """Score moves as weather signals: did pressure go the matching way over the next three hours?"""
+    """Score each market's moves as a forecast of pressure at each location.
+
+    Storms lower the pressure, so a rise in price is a hit if pressure is lower three hours later, and a drop if it
+    is higher. Flat moves are not scored.
+    """
     data = Landing(spark, data_dir)
     return hit_rates(price_moves(data.ticks), weather_windows(data.readings), horizon_windows)
 
 
 @job
 def move_rate_by_wind_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether markets move more often while the wind is severe."""
+    """Show whether markets grow restless when the wind picks up.
+
+    Windows are classed by a location's strongest wind. Per market, location and class, gives the share of ticks
+    that were significant moves.
+    """
     data = Landing(spark, data_dir)
     return rates_by_wind(price_changes(data.ticks), data.readings)

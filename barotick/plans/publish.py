@@ -127,7 +127,12 @@ def publish_polls(polls: DataFrame, topic: str, rejects: Journal) -> int:
 def publish_price_messages(
     spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish a tick message for each good price response, and set failed polls aside."""
+    """Send a tick message for every usable answer of the price service.
+
+    An answer is usable if its status is below 400, it holds a price and its market is in the register. The others
+    go to ``quarantine/polls`` with a reason, so that a bad poll never stops the feed. Returns the messages on the
+    topic, decoded, with the id of their response.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/ticks")
     polls = price_messages(data.read("price_responses"), data.read("markets"))
@@ -139,7 +144,12 @@ def publish_price_messages(
 def publish_weather_messages(
     spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish the current minute of each good forecast response, and set failed polls aside."""
+    """Send the current minute of every usable forecast as a weather message.
+
+    Only the first entry of the minutely timeline is used, and measures that it lacks are sent as null. Rate limits
+    and other failures go to ``quarantine/polls``. Returns the messages on the topic, decoded, with the id of their
+    response.
+    """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/weather")
     publish_polls(weather_messages(data.read("forecast_responses")), topic, lake.journal(REJECTED_POLLS))
@@ -154,7 +164,11 @@ def _sent_messages(spark: SparkSession, topic: str, fields: Sequence[Field]) ->
 
 @job
 def poll_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's accepted, rate-limited and otherwise failed polls per market and location."""
+    """Show how reliable both services were, per market or location and UTC day.
+
+    Each poll counts once: unanswered, rate-limited, another HTTP error, an unusable body, or accepted. Whether a
+    register lists the id plays no role here.
+    """
     data = Landing(spark, data_dir)
     columns = ("feed", "series_id", utc_date("polled_at").alias("poll_date"), "reason")
     polls = (

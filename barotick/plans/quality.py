@@ -198,38 +198,61 @@ def _landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def series_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each market's and each location's 30-minute series."""
+    """Find the holes in the 30-minute series of every market and location.
+
+    A hole is a run of empty windows between two that hold a row. Time before a series starts or after it ends is
+    none.
+    """
     return series_gaps(_landed_events(spark, data_dir))
 
 
 @job
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the spans in which a whole feed, or all ingestion, was down, for shading on charts."""
+    """Find the stretches in which a whole feed, or both, delivered nothing, so that charts can shade them.
+
+    Each outage comes with its empty windows and the nearest event on either side.
+    """
     return outages(_landed_events(spark, data_dir))
 
 
 @job
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily nulls, repeats and conflicting values in both bronze tables."""
+    """Count what is wrong with bronze, per feed and UTC day.
+
+    The counts are missing ids, missing prices or pressures, surplus rows for the same id and instant, and how many
+    such instants have conflicting values.
+    """
     return daily_quality(_landed_events(spark, data_dir))
 
 
 @job
 def late_arrival_audit(spark: SparkSession, data_dir: str, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Measure how many rows a 10-minute lateness limit would drop from each feed."""
+    """Show what a limit on lateness would cost, before a stream enforces it.
+
+    A row is as late as it lies behind the newest event time of its feed's earlier commits. Per feed and day of
+    ingestion, gives the rows that are out of order, those beyond the limit, and the worst case.
+    """
     return daily_lateness(_landed_events(spark, data_dir), limit_seconds)
 
 
 @job
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the registers with bronze: what is listed but silent, and what arrives unlisted."""
+    """Compare the registers of markets and locations with what really arrives.
+
+    Each id is 'covered', 'silent' (listed, without rows) or 'unlisted' (rows, but not listed, as a misspelt id
+    would be), and comes with the extent of its rows.
+    """
     data = Landing(spark, data_dir)
     return coverage(feed_events(data.ticks, data.readings), data.read("markets"), data.read("locations"))
 
 
 @job
 def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each market and location was really sampled."""
+    """Measure the true sampling interval of every market and location.
+
+    Live polls and history differ in cadence, which affects what counts as one price change. Gives the least,
+    median, 95th-percentile and greatest gap between distinct event times, all exact.
+    """
     return cadence(_landed_events(spark, data_dir))
 
 
@@ -246,5 +269,9 @@ def tick_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def late_tick_false_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the significant moves that the live stream invents or misses as ticks arrive out of order."""
+    """Measure how far late ticks distort the moves that the live stream reports.
+
+    Per market, counts the moves in event order and in arrival order, those that only arrival order shows (false),
+    and those that only event order shows (missed).
+    """
     return order_sensitivity(Landing(spark, data_dir).ticks)

@@ -49,7 +49,11 @@ def last_known_weather(readings: DataFrame) -> DataFrame:
 
 @job
 def silver_price_changes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Rebuild the silver tick table, with each tick's change taken in event-time order."""
+    """Rebuild the silver ticks from all of bronze, as if none had been late.
+
+    Every tick but a market's first gets its previous price in event-time order, the change to 4 decimals, the
+    percent change to 2 (null from a price of 0) and the direction.
+    """
     silver = Lake.at(spark, lake_root).table(SILVER_TICKS)
     silver.overwrite(price_changes(Landing(spark, data_dir).ticks))
     return silver.read()
@@ -57,11 +61,18 @@ def silver_price_changes(spark: SparkSession, data_dir: str, lake_root: str | No
 
 @job
 def latest_price_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each market's latest silver price; a market with a single tick has none."""
+    """Give each market's current odds: the newest price that silver would hold.
+
+    Of simultaneous ticks the highest price wins, and a late old tick never does. A market with a single tick has no
+    silver row, and so none here.
+    """
     return latest_prices(Landing(spark, data_dir).ticks).where(F.col("tick_count") > 1).drop("tick_count")
 
 
 @job
 def latest_weather_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each location's last known wind and pressure, even when its newest readings lack them."""
+    """Give each location's last known wind and pressure.
+
+    The newest readings may lack a measure, so each comes with the time at which it was last reported.
+    """
     return last_known_weather(Landing(spark, data_dir).readings)

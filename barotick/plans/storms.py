@@ -115,25 +115,41 @@ def with_worst_weather(prices: DataFrame, readings: DataFrame) -> DataFrame:
 
 @job
 def gale_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = GALE_GAP_SECONDS) -> DataFrame:
-    """Find each location's storms: stretches of gale or hurricane wind, with their peaks."""
+    """List the storms at each location.
+
+    A storm is a run of readings of gale force or more, at most ``gap_seconds`` apart. It comes with its peak wind,
+    when that first blew, its lowest pressure and its class.
+    """
     return gales(Landing(spark, data_dir).readings, gap_seconds)
 
 
 @job
 def prices_during_gales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how every market's price behaved while each storm lasted."""
+    """Show what each market's price did during each storm.
+
+    Gives the first, last, least and greatest price among the market's ticks from the storm's first reading to its
+    last.
+    """
     data = Landing(spark, data_dir)
     return prices_within(data.ticks, gales(data.readings))
 
 
 @job
 def daily_wind_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each location's day by wind class and pressure anomaly."""
+    """Break down each location's UTC day by wind class.
+
+    Each class comes with its share of the day's readings, its strongest gust and its pressure anomaly. Readings
+    without a wind speed count as calm, and are also counted apart.
+    """
     return wind_days(enrich_weather(Landing(spark, data_dir).readings))
 
 
 @job
 def market_worst_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align each market's price with the worst weather anywhere on the coast."""
+    """Set each market's price beside the worst weather on the whole coast.
+
+    A storm may land anywhere, so each price window gets the lowest pressure and the highest wind of any location,
+    and where they were. Windows without weather are kept.
+    """
     data = Landing(spark, data_dir)
     return with_worst_weather(price_windows(data.ticks), data.readings)

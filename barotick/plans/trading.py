@@ -69,11 +69,18 @@ def active_markets(ticks: DataFrame) -> DataFrame:
 def time_weighted_price_windows(
     spark: SparkSession, data_dir: str, max_standing_seconds: int = MAX_STANDING_SECONDS
 ) -> DataFrame:
-    """Average prices by how long they stood, so that dense live ticks don't outweigh sparse history."""
+    """Give 30-minute prices that do not depend on how often a market was polled.
+
+    Each price weighs as long as it stood, up to ``max_standing_seconds``, and carries over into the following
+    windows. ``covered_seconds`` tells how much of a window had a price.
+    """
     return time_weighted_prices(Landing(spark, data_dir).ticks, max_standing_seconds)
 
 
 @job
 def approx_active_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many markets traded each day, in the trailing week and so far."""
+    """Estimate the number of active markets per UTC day, trailing week and all time so far.
+
+    The estimates come from mergeable sketches, with a standard error of about 0.4 percent. Tick counts are exact.
+    """
     return active_markets(Landing(spark, data_dir).ticks)

@@ -163,7 +163,11 @@ def start_silence_alerts(
 def stream_move_change_alerts(
     spark: SparkSession, data_dir: str, within_seconds: int = COINCIDENCE_SECONDS
 ) -> DataFrame:
-    """Alert live whenever a significant move and a forecast change fall within 30 minutes of each other."""
+    """Raise an alert whenever a significant move and a pressure jump happen close together.
+
+    Any market can pair with any location. Each pair at most ``within_seconds`` apart is written once, whichever
+    feed runs ahead.
+    """
     data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     start = partial(start_coincidence_alerts, lake, within_seconds=within_seconds)
     replay(start, "event_time", data.ticks.select(*_TICK), data.readings.select(*_READING))
@@ -172,7 +176,11 @@ def stream_move_change_alerts(
 
 @job
 def stream_silence_alerts(spark: SparkSession, data_dir: str, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """Alert when a market stops ticking for over 30 minutes, without waiting for it to return."""
+    """Raise an alert when a market falls silent, without waiting for its next tick.
+
+    One alert is written for each silence of more than ``silence_seconds``, as soon as the other markets' ticks show
+    that this time and a wait for stragglers have passed.
+    """
     lake = Lake.scratch(spark)
     start = partial(start_silence_alerts, lake, silence_seconds=silence_seconds)
     replay(start, "event_time", Landing(spark, data_dir).ticks.select("market_id", "event_time"))

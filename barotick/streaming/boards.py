@@ -89,7 +89,11 @@ def start_move_mart(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSL
 
 @job
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live board of every market's latest price and its change."""
+    """Stream ticks into a board of each market's two newest prices.
+
+    The board also holds their difference and the market's tick count. A late tick may become the previous price,
+    but never displaces a newer one.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_price_board, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(PRICE_BOARD).read()
@@ -97,7 +101,11 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stream_move_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the mart of significant moves current from the live stream."""
+    """Stream ticks into a live copy of the mart of significant moves.
+
+    Moves are found in the order of arrival, as in the silver stream. Each is stored, and added to the row of its
+    market and direction.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_move_mart, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(LIVE_MOVE_MART).read().drop(*MOVE_SIZE.names)

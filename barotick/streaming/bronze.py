@@ -61,19 +61,31 @@ def _ingest(lake: Lake, feed: str, topic: str) -> DataFrame:
 
 @job
 def bronze_ticks_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Stream raw tick messages into the typed, append-only bronze tick table."""
+    """Take the tick topic into bronze, one typed row per message.
+
+    Nothing is filtered, so bronze can always account for the topic: redeliveries stay, a field of the wrong type is
+    null, and a payload that is no JSON object gives a row of nulls. Returns the bronze table.
+    """
     return _ingest(Lake.at(spark, lake_root), PRICE_FEED, Landing(spark, data_dir).path("tick_messages"))
 
 
 @job
 def bronze_weather_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Stream raw weather messages into the typed, append-only bronze weather table."""
+    """Take the weather topic into bronze, one typed row per message.
+
+    Measures are read from their camelCase keys. A quoted number, or a fraction in a whole-number measure, nulls
+    that field and no other. Returns the bronze table.
+    """
     return _ingest(Lake.at(spark, lake_root), WEATHER_FEED, Landing(spark, data_dir).path("weather_messages"))
 
 
 @job
 def bronze_ingest_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both bronze streams together, restarting between deliveries, and account for every message."""
+    """Run both bronze streams as one service, across a restart, and account for every message.
+
+    The topics are delivered in shares, and the service resumes from its checkpoints for each. Returns rows, series
+    and time range per feed and UTC day; a feed's row counts add up to its messages.
+    """
     data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     for ticks, weather in deliveries("received_at", data.read("tick_messages"), data.read("weather_messages")):
         run_bronze_service(lake, ticks.inbox, weather.inbox, AVAILABLE_NOW)

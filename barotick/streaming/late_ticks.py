@@ -151,7 +151,11 @@ def _arriving_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_changes_reordered(
     spark: SparkSession, data_dir: str, wait_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
-    """Stream price changes in true event-time order by waiting up to 10 minutes for stragglers."""
+    """Stream price changes in event-time order, at the cost of a short wait.
+
+    Ticks wait until their market is ``wait_seconds`` further on, so stragglers can take their place. Ticks later
+    than that go to a side table. The end of the input releases the rest.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_reordering, lake, wait_seconds=wait_seconds), "ingested_at", _arriving_ticks(spark, data_dir))
     release_waiting_ticks(lake)
@@ -160,7 +164,11 @@ def stream_price_changes_reordered(
 
 @job
 def stream_price_changes_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream price changes without delay, ignoring ticks that are older than their market's newest."""
+    """Stream price changes at once, at the cost of the stragglers.
+
+    A tick that is older than its market's newest would cause a false move, so it goes to a side table and is
+    counted in the log.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_dropping_late, lake), "ingested_at", _arriving_ticks(spark, data_dir))
     return lake.table(PROMPT_CHANGES).read()
@@ -168,7 +176,11 @@ def stream_price_changes_drop_late(spark: SparkSession, data_dir: str) -> DataFr
 
 @job
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove resent and conflicting ticks from the stream, so that they don't inflate counts and averages."""
+    """Stream each market and instant once, so that resent ticks do not inflate counts and means.
+
+    The first to arrive wins, and of those that arrive together the lowest price. Copies are recognized however late
+    they come.
+    """
     lake = Lake.scratch(spark, by_day=True)
     replay(partial(start_deduplicating, lake), "ingested_at", _arriving_ticks(spark, data_dir))
     return lake.table(UNIQUE_TICKS).read()

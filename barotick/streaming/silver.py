@@ -81,7 +81,11 @@ def run_silver_service(lake: Lake, trigger: Trigger | None = None, upkeep_second
 
 @job
 def silver_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bronze ticks into silver with each tick's change from its market's last received price."""
+    """Stream ticks into silver, each with its change from the price that its market reported last.
+
+    Ticks count in the order they arrived, so a late one is compared with the current price and then replaces it. A
+    market's first tick gives no row. Returns the silver table.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_silver_ticks, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
     return lake.table(SILVER_TICKS).read()
@@ -89,7 +93,11 @@ def silver_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def silver_ticks_resume(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """Stop the silver tick stream at a cutoff, and restart it with prices recovered from the silver table."""
+    """Carry on the silver tick stream after its saved prices were lost at a cutoff.
+
+    The second run starts each market from its newest row in silver, so the loss causes no false first change; a
+    market without a row starts afresh. No tick is read twice. Returns the rows of both runs.
+    """
     lake = Lake.scratch(spark)
     ticks = Replay(Landing(spark, data_dir).ticks.select(*ARRIVING_TICK), "ingested_at", [cutoff])
     for number, state_name in enumerate((DEFAULT_NAME, "recovered_rows")):
@@ -100,7 +108,11 @@ def silver_ticks_resume(spark: SparkSession, data_dir: str, cutoff: datetime = L
 
 @job
 def silver_weather_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Stream bronze weather into silver with a wind class and the pressure anomaly."""
+    """Stream readings into silver, adding their wind class and pressure anomaly.
+
+    The classes begin at 7, 17 and 33 m/s, and an unknown speed counts as calm. The anomaly is the distance from
+    1013.25 hPa. Every row is kept. Returns the silver table.
+    """
     lake = Lake.at(spark, lake_root)
     start_silver_weather(lake, Landing(spark, data_dir).stream("weather_readings"), AVAILABLE_NOW).awaitTermination()
     return lake.table(SILVER_WEATHER).read()

@@ -109,7 +109,11 @@ def start_live_signals(
 
 @job
 def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each market's 30-minute price window once it is final, with bounded state."""
+    """Stream 30-minute price windows that never need correcting.
+
+    A market's window is written once, when event time has passed its end by 10 minutes, and is then forgotten.
+    Windows that are still open at the end of the input give no row.
+    """
     lake = Lake.scratch(spark)
     replay(partial(start_price_windows, lake), "event_time", usable_ticks(Landing(spark, data_dir).ticks))
     return lake.table(LIVE_PRICE_WINDOWS).read()
@@ -117,7 +121,10 @@ def stream_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stream_weather_windows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the 30-minute weather table current, revising old windows when late readings arrive."""
+    """Stream readings into a table of 30-minute weather means that is always up to date.
+
+    No reading is too late: each batch rewrites the windows that it changes, however old. Returns the final table.
+    """
     lake = Lake.scratch(spark, by_day=True)
     readings = Landing(spark, data_dir).readings.select(*_READING, "ingested_at")
     replay(partial(start_weather_windows, lake), "ingested_at", readings)
@@ -126,7 +133,11 @@ def stream_weather_windows_upsert(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def stream_market_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the live price and weather streams on 30-minute windows, with bounded state."""
+    """Stream the join of price windows and weather windows.
+
+    A window's rows, one per market and location, are written once both feeds have passed its end by 10 minutes.
+    Means are unrounded, and every tick counts.
+    """
     data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     readings = usable_readings(data.readings).select(*_READING)
     replay(partial(start_live_signals, lake), "event_time", usable_ticks(data.ticks), readings)

@@ -1,11 +1,15 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from barotick.catalog import jobs
 from barotick.cli import build_parser, main
 from barotick.sources import lake as tables
 from barotick.sources.landing import Landing
+from barotick.streaming.boards import PRICE_BOARD
 from tests.builders import at
 
 
@@ -15,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert set(capsys.readouterr().out.split()) >= jobs().keys()
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"`(\w+)`", readme)) >= jobs().keys()
+
+
 def test_a_time_without_offset_is_utc():
     args = build_parser().parse_args(["run", "silver_ticks_resume", "--data", "x", "--cutoff", "2025-09-01T00:30"])
     assert args.cutoff == at(30)
@@ -39,6 +48,7 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
         ["maintain"],
         ["gold"],
         ["snapshots"],
+        ["live", "--once", "price_board"],
     ]
     for command in commands:
         main([*command, "--lake", lake.root])
@@ -47,3 +57,4 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
     assert f"{tables.GOLD_SIGNALS.name}\t{lake.table(tables.GOLD_SIGNALS).read().count()}" in capsys.readouterr().out
     for spec in (tables.GOLD_SIGNALS, tables.MART_LEAD_LAG, tables.PRICE_SNAPSHOT, tables.WEATHER_SNAPSHOT):
         assert not lake.table(spec).read().isEmpty()
+    assert not lake.table(PRICE_BOARD).read().isEmpty()

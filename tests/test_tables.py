@@ -182,7 +182,8 @@ def test_a_plain_folder_tree_is_read_at_any_depth_without_its_logs(spark, tmp_pa
 def test_measures_stored_under_their_json_keys_are_found(spark, tmp_path):
     frame(spark, [(1.5, 80)], "windSpeed double, humidity int").write.parquet(str(tmp_path / "theirs"))
     frame(spark, [(2.5, 90)], "wind_speed double, humidity int").write.parquet(str(tmp_path / "ours"))
-    assert bag(read_tree(spark, str(tmp_path), SILVER_WEATHER), "wind_speed", "humidity") == {(1.5, 80): 1, (2.5, 90): 1}
+    tree = read_tree(spark, str(tmp_path), SILVER_WEATHER)
+    assert bag(tree, "wind_speed", "humidity") == {(1.5, 80): 1, (2.5, 90): 1}
 
 
 def test_a_delta_table_is_never_read_as_a_plain_tree(spark, tmp_path):
