@@ -136,14 +136,39 @@ def test_planted_leads_are_significant_and_shared_volatility_is_not(spark):
     series = price_series(spark, **with_gaps), weather_series(spark, weather.cumsum())
     result = significance.lag_significance(*series).toArrow().to_pandas().set_index("market_id")
 
-    found = result[result.significant]
-    assert found.lag_windows.to_dict() == {"leads": 3, "lags": -2}
-    assert found.verdict.to_dict() == {"leads": "MARKET_LEADS", "lags": "WEATHER_LEADS"}
-    assert found.lag_support.min() > 0.9 > result.lag_support.median()
-    assert 0.3 < result.drop(found.index).p_value.mean() < 0.7
+    # Control of the false discovery rate lets a lucky market through. Many more unrelated markets tell which is one.
+    shifts = np.column_stack([np.roll(weather, lag) for lag in range(-6, 7)])
+    seen = chance.random((20_000, size)) > 0.19
+    others = np.array([restless_steps() for _ in seen]) * seen
+    strengths = np.abs(others @ shifts) / np.sqrt((others**2).sum(axis=1, keepdims=True) * (seen @ shifts**2))
+    rare = np.quantile(strengths.max(axis=1), 1 - 3 * significance.FALSE_DISCOVERY_RATE / len(steps))
+    assert list(result.significant) == list(result.correlation.abs() > rare)
+
+    planted = result.loc[["leads", "lags"]]
+    assert planted.significant.all()
+    assert planted.lag_windows.to_dict() == {"leads": 3, "lags": -2}
+    assert planted.verdict.to_dict() == {"leads": "MARKET_LEADS", "lags": "WEATHER_LEADS"}
+    assert planted.lag_support.min() > 0.9 > result.lag_support.median()
+    assert 0.3 < result.drop(planted.index).p_value.mean() < 0.7
     assert dict(tuples(best_lags(lag_correlations(*series)), "market_id", "lag_windows")) == dict(result.lag_windows)
 
 
+@pytest.mark.parametrize("echo", [[1], [1, 0.8], 0.85 ** np.arange(40)], ids=["independent", "brief", "lasting"])
+def test_unrelated_series_get_small_p_values_no_more_often_than_they_should(echo):
+    chance, size = np.random.default_rng(5), 300
+    storm = 1 + 4 * (np.arange(size + 12) % 100 < 30)
+
+    def p_value(seed):
+        price, pressure = (storm * np.convolve(chance.normal(size=size + 11 + len(echo)), echo, "valid") for _ in "xy")
+        windows = np.flatnonzero(chance.random(size) > 0.2)
+        by_lag = pressure[windows[:, None] + np.arange(13)]
+        return significance.assess_pair(windows, price[windows + 6], by_lag, seed)[-1]
+
+    p_values = np.array([p_value(seed) for seed in range(1000)])
+    assert 0.02 < np.mean(p_values <= 0.05) < 0.08
+    assert np.mean(p_values <= 0.01) < 0.025
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_significance_is_repeatable_and_about_the_best_lag(spark, data_dirs, data):
     first, second = (significance.lead_lag_significance(spark, data_dirs[data]).toArrow() for _ in range(2))
