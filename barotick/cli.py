@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import Any
 
 from barotick.catalog import Job, jobs
 from barotick.plans.backfill import append_weather_files
-from barotick.plans.dashboard import export_snapshots
+from barotick.plans.dashboard import dashboard_tables, export_snapshots, read_snapshots
 from barotick.plans.maintenance import RETENTION_SECONDS, maintain_silver, retirement_summary
 from barotick.plans.medallion import rebuild_from_silver, run_medallion
 from barotick.session import build_session
@@ -59,6 +60,12 @@ def snapshots(args: argparse.Namespace) -> None:
     export_snapshots(lake, lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read())
 
 
+def dashboard(args: argparse.Namespace) -> None:
+    """Write the tables behind the dashboard for one market and location, from the stored snapshots."""
+    for name, table in dashboard_tables(*read_snapshots(_lake(args)), args.market, args.location).items():
+        table.write.parquet(posixpath.join(args.out, name))
+
+
 def medallion(args: argparse.Namespace) -> None:
     """Take in what both topics hold, and rebuild every later layer."""
     _print_counts(run_medallion(_lake(args), args.tick_topic, args.weather_topic))
@@ -108,7 +115,7 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
     choices = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs().items():
         job = choices.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
-        job.add_argument("--data", required=True, help="folder of the landed tables")
+        job.add_argument("--data", required=True, help="folder of the landed tables, or the root of a lake")
         job.add_argument("--out", help="new folder for the result; without it, the first rows are shown")
         for parameter, default in _parameters(function).items():
             option = f"--{parameter.replace('_', '-')}"
@@ -120,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barotick", description=__doc__)
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
     commands: dict[Command, argparse.ArgumentParser] = {}
-    for command in (run, bronze, backfill, silver, live, gold, snapshots, medallion, maintain):
+    for command in (run, bronze, backfill, silver, live, gold, snapshots, dashboard, medallion, maintain):
         commands[command] = choices.add_parser(command.__name__, help=_summary(command), description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -135,6 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--once", action="store_true", help="take in what is there, then stop")
     commands[live].add_argument("streams", nargs="+", choices=LIVE_STREAMS, metavar="STREAM", help="%(choices)s")
     commands[backfill].add_argument("--files", required=True, help="a JSON Lines file, or a folder of them")
+    commands[dashboard].add_argument("--market", required=True, help="id of the market")
+    commands[dashboard].add_argument("--location", required=True, help="id of the location")
+    commands[dashboard].add_argument("--out", required=True, help="new folder for the tables")
     commands[maintain].add_argument("--retention-seconds", type=float, default=RETENTION_SECONDS)
     commands[maintain].add_argument("--expired-list", help="new folder for the paths that are safe to remove")
     return parser

@@ -46,6 +46,11 @@ def by_market(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), "market_id")
 
 
+def by_time(rows: DataFrame) -> DataFrame:
+    """Like ``by_market``, but in ranges of time, so that the multiplied rows can be stored by day without a shuffle."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "window_ts", "market_id")
+
+
 def totals_after_first(ticks: DataFrame, mean: Mean) -> DataFrame:
     """Per window and market, the totals of the bronze ticks that have a silver row. Partitioned by market.
 

@@ -122,6 +122,18 @@ def sample_pairs(prices: DataFrame, weather: DataFrame, size: int = SCATTER_SAMP
     )
 
 
+def dashboard_tables(prices: DataFrame, weather: DataFrame, market: str, location: str) -> dict[str, DataFrame]:
+    """Everything that the dashboard shows for one choice of market and location, by name."""
+    prices, weather = prices.where(F.col("market_id") == market), weather.where(F.col("location_id") == location)
+    pairs = scatter_pairs(prices, weather, location)
+    return {
+        "headline_figures": headline_figures(prices, weather),
+        "chart_series": chart_series(prices, weather, market, location),
+        "scatter_pairs": pairs,
+        "fit_line": fit_lines(pairs),
+    }
+
+
 def _fresh_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data, lake = Landing(spark, data_dir), Lake.scratch(spark)
     export_snapshots(lake, data.ticks, data.readings)

@@ -11,7 +11,7 @@ from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import Mean
 from barotick.operators.enrich import price_changes, significant_moves, usable_readings, usable_ticks
 from barotick.operators.joins import align
-from barotick.operators.series import MEASURE_COLUMNS, by_market, by_window, price_means
+from barotick.operators.series import MEASURE_COLUMNS, by_time, by_window, price_means
 from barotick.plans.silver import rebuild_silver
 from barotick.sources.lake import GOLD_MOVES, GOLD_SIGNALS, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
@@ -53,7 +53,7 @@ def market_weather_signals(silver_ticks: DataFrame, silver_weather: DataFrame) -
     The means are rounded before the join multiplies them.
     """
     totals = by_window(usable_ticks(silver_ticks), "market_id").agg(*PRICE_MEAN.totals())
-    return align(by_market(price_means(totals, PRICE_MEAN)), rounded_weather(weather_totals(silver_weather)))
+    return align(price_means(by_time(totals), PRICE_MEAN), rounded_weather(weather_totals(silver_weather)))
 
 
 def rebuild_moves(lake: Lake, threshold: float = MOVE_THRESHOLD_PCT) -> BuildReport:

@@ -19,7 +19,7 @@ from barotick.functions.numbers import Mean
 from barotick.operators import merge
 from barotick.operators.enrich import having, split_by_arrival, usable_ticks
 from barotick.operators.joins import align
-from barotick.operators.series import by_market, price_means, totals_after_first
+from barotick.operators.series import by_time, price_means, totals_after_first
 from barotick.plans.gold import PRICE_MEAN, WEATHER_MEANS, rounded_weather, weather_totals
 from barotick.session import concurrently
 from barotick.sources.lake import GOLD_SIGNALS, Lake
@@ -114,11 +114,11 @@ def _derive_signals(lake: Lake, days: Collection[str], load: Load) -> None:
         table = lake.table(side.spec)
         return table.read(None if replaces_all else table.parts_on(days), with_changes=True)
 
-    prices = price_means(totals_of(_PRICES), PRICE_MEAN, merge.change_by(load).alias("price_side"))
+    prices = price_means(by_time(totals_of(_PRICES)), PRICE_MEAN, merge.change_by(load).alias("price_side"))
     weather = rounded_weather(totals_of(_WEATHER), merge.change_by(load).alias("weather_side"))
     sides = F.col("price_side"), F.col("weather_side")
     change = F.when(F.lit(merge.INSERTED).isin(*sides), merge.INSERTED).otherwise(F.coalesce(*sides))
-    written = gold.replace(parts, merge.mark(align(by_market(prices), weather), load, change), load)
+    written = gold.replace(parts, merge.mark(align(prices, weather), load, change), load)
     log.info("signals: rewrote %d rows on %d days", written, len(days))
 
 

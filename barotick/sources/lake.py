@@ -35,6 +35,7 @@ GOLD_SIGNALS = TableSpec(
     "window_ts bigint, market_id string, avg_yes_price double, tick_count bigint, location_id string, "
     "avg_wind_speed double, avg_pressure double, avg_humidity double, avg_precip_prob double",
     time="window_ts",
+    clustered=True,
     tracks_changes=True,
 )
 

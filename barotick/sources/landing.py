@@ -1,4 +1,7 @@
-"""A folder of landed input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of landed input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+The root of a lake will do as well: its bronze tables stand in for the landed ticks and readings.
+"""
 
 import posixpath
 from dataclasses import dataclass
@@ -6,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barotick import schemas
-from barotick.sources.files import stream_files
+from barotick.sources.files import Files, stream_files
+from barotick.sources.journal import Journal
+from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
 
 SCHEMAS = {
     "market_ticks": schemas.TICK,
@@ -30,6 +35,7 @@ SCHEMAS = {
     "markets": "market_id string, token_id string, question string",
     "locations": "location_id string, lat double, lon double",
 }
+_BRONZE = {"market_ticks": BRONZE_TICKS, "weather_readings": BRONZE_WEATHER}
 
 
 @dataclass(frozen=True)
@@ -45,11 +51,13 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        bronze = self._bronze(name)
+        return bronze.read() if bronze else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, in no particular order."""
-        return stream_files(self.spark, self.path(name), SCHEMAS[name])
+        bronze = self._bronze(name)
+        return bronze.read_stream() if bronze else stream_files(self.spark, self.path(name), SCHEMAS[name])
 
     @property
     def ticks(self) -> DataFrame:
@@ -60,3 +68,10 @@ class Landing:
     def readings(self) -> DataFrame:
         """Bronze weather readings."""
         return self.read("weather_readings")
+
+    def _bronze(self, name: str) -> Journal | None:
+        if name not in _BRONZE:
+            return None
+        files, path = Files(self.spark, self.folder), Lake(self.spark, self.folder).path(_BRONZE[name].name)
+        stands_in = files.exists(path) and not files.exists(self.path(name))
+        return Journal(self.spark, path, SCHEMAS[name]) if stands_in else None

@@ -44,13 +44,15 @@ class ConcurrentWriteError(RuntimeError):
 class TableSpec:
     """A table's place in a lake and its columns.
 
-    ``time`` is the timestamp or epoch-seconds column whose UTC date partitions the table. With
+    ``time`` is the timestamp or epoch-seconds column whose UTC date partitions the table. Rows are shuffled by day
+    before they are written, unless the table's writers hand them over ``clustered`` by time. With
     ``tracks_changes`` each row also records whether the latest incremental load changed it, and how.
     """
 
     name: str
     schema: str
     time: str | None = None
+    clustered: bool = False
     tracks_changes: bool = False
 
 
@@ -136,9 +138,9 @@ class Table:
             rows = rows.withColumns({"changed_by": F.lit(None), "change_type": F.lit(None)})
         rows, part = conformed(rows, self._stored), self._new_part()
         if self.spec.time:
+            dated = rows.withColumn(DAY, day_of(F.col(self.spec.time)))
             # Rebalancing gives each day few files, and splits a day that is too large for one task.
-            by_day = rows.withColumn(DAY, day_of(F.col(self.spec.time))).hint("rebalance", DAY)
-            count = write_folder(by_day, self.folder(part), DAY)
+            count = write_folder(dated if self.spec.clustered else dated.hint("rebalance", DAY), self.folder(part), DAY)
             added = [f"{part}/{day}" for day in self.files.names(self.folder(part))]
         else:
             count = write_folder(rows, self.folder(part))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barotick.session import concurrently, spread
+from barotick.session import concurrently
 from barotick.sources.files import Files, stream_files
 from barotick.sources.scratch import scratch_folder
 from barotick.streaming.runner import AVAILABLE_NOW
@@ -38,8 +38,7 @@ class Replay:
         delivery = F.when(F.col(time).isNull(), 0)
         for number, cut in enumerate(cuts):
             delivery = delivery.when(F.col(time) < cut, number)
-        numbered = spread(rows).withColumn(_DELIVERY, delivery.otherwise(len(cuts)))
-        numbered.write.parquet(self._waiting, partitionBy=_DELIVERY)
+        rows.withColumn(_DELIVERY, delivery.otherwise(len(cuts))).write.parquet(self._waiting, partitionBy=_DELIVERY)
         self._files.make_folder(self.inbox)
         self.stream = stream_files(spark, self.inbox, rows.schema)
 

@@ -7,6 +7,7 @@ import pytest
 
 from barotick.catalog import jobs
 from barotick.cli import build_parser, main
+from barotick.defaults import DASHBOARD_LOCATION, DASHBOARD_MARKET
 from barotick.sources import lake as tables
 from barotick.sources.landing import Landing
 from barotick.streaming.boards import PRICE_BOARD
@@ -48,6 +49,7 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
         ["maintain"],
         ["gold"],
         ["snapshots"],
+        ["dashboard", "--market", DASHBOARD_MARKET, "--location", DASHBOARD_LOCATION, "--out", str(tmp_path / "page")],
         ["live", "--once", "price_board"],
     ]
     for command in commands:
@@ -58,3 +60,9 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
     for spec in (tables.GOLD_SIGNALS, tables.MART_LEAD_LAG, tables.PRICE_SNAPSHOT, tables.WEATHER_SNAPSHOT):
         assert not lake.table(spec).read().isEmpty()
     assert not lake.table(PRICE_BOARD).read().isEmpty()
+    sizes = {folder.name: spark.read.parquet(str(folder)).count() for folder in (tmp_path / "page").iterdir()}
+    assert (sizes["headline_figures"], sizes["fit_line"]) == (1, 100)
+    assert sizes["chart_series"] >= sizes["scatter_pairs"] > 0
+
+    accounts = jobs()["tick_attrition"](spark, lake.root)
+    assert sum(row.bronze_ticks for row in accounts.collect()) == data.read("tick_messages").count()
