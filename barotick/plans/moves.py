@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.stats import NOISE
-from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, utc_date
+from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, shift, utc_date
 from barotick.functions.weather import wind_severity
 from barotick.operators.asof import join_latest
 from barotick.operators.drift import drift_moves
-from barotick.operators.enrich import EVENT_ORDER, having, is_move, price_changes, price_moves, usable_readings
+from barotick.operators.enrich import (
+    EVENT_ORDER,
+    having,
+    is_move,
+    price_changes,
+    price_moves,
+    usable_readings,
+    usable_ticks,
+)
 from barotick.operators.joins import align
+from barotick.operators.ordered import with_greatest_before
 from barotick.operators.series import PAIR, by_market, by_window, pressure_series, value_at_offset, weather_windows
 from barotick.operators.sessions import sessions
 from barotick.sources.landing import Landing
@@ -23,6 +32,7 @@ DAILY_TOP = 10
 BURST_GAP_SECONDS = WINDOW_SECONDS
 HIT_HORIZON_WINDOWS = 6
 WEATHER_MAX_AGE_SECONDS = HOUR_SECONDS
+REVERSAL_HORIZON_SECONDS = WINDOW_SECONDS
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimate is off by at most the group's size divided by this.
@@ -77,6 +87,24 @@ def bursts(moves: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     )
 
 
+def with_later_price(moves: DataFrame, ticks: DataFrame, horizon_seconds: int = REVERSAL_HORIZON_SECONDS) -> DataFrame:
+    """Each move with the price that stood ``horizon_seconds`` later, and the share of the move that this retains.
+
+    The moves are sorted in among their market's ticks at that later time, behind any ticks of the same instant.
+    """
+    moves = materialize(moves.select("market_id", F.col("event_time").alias("move_time"), "yes_price", "prev_price"))
+    probes = moves.withColumn("event_time", shift("move_time", horizon_seconds))
+    quotes = usable_ticks(ticks).select("market_id", "event_time", F.struct(*EVENT_ORDER).alias("quote"))
+    timeline = quotes.unionByName(probes, allowMissingColumns=True).withColumn("is_move", F.col("quote").isNull())
+    later, before = F.col("standing.yes_price"), F.col("prev_price")
+    retained = F.try_divide(later - before, F.col("yes_price") - before)
+    return (
+        with_greatest_before(timeline, ["market_id"], ["event_time", "is_move"], F.col("quote"), "standing")
+        .where("is_move")
+        .select(*moves.columns, later.alias("later_price"), retained.alias("retained_share"))
+    )
+
+
 def size_quantiles(changes: DataFrame) -> DataFrame:
     """Sketched quantiles of the non-zero percent changes, per market and, with a null market, overall."""
     estimates = F.percentile_approx(F.abs("price_change_pct"), list(SIZE_QUANTILES.values()), QUANTILE_ACCURACY)
@@ -156,6 +184,17 @@ def move_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = BURST_GAP
     return bursts(price_moves(Landing(spark, data_dir).ticks), gap_seconds)
 
 
+@job
+def move_reversals(spark: SparkSession, data_dir: str, horizon_seconds: int = REVERSAL_HORIZON_SECONDS) -> DataFrame:
+    """Tell lasting moves from bad quotes and spikes, which say nothing about the weather.
+
+    Each significant move gets the price that stood ``horizon_seconds`` later. Its ``retained_share`` is 1 if the
+    move held, 0 if it was undone, and above 1 if the price went on in the same direction.
+    """
+    ticks = Landing(spark, data_dir).ticks
+    return with_later_price(price_moves(ticks), ticks, horizon_seconds)
+
+
 @job
 def approx_move_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how large price changes usually are, to put the 5 percent threshold in context.

@@ -1,8 +1,12 @@
 """Every job against the plain SQL that states its result."""
 
+from functools import partial
+
 import pytest
 
 from barotick.catalog import jobs, plain_sql, sql_files
+from barotick.operators.joins import BROADCAST_SETTING
+from barotick.session import concurrently
 from tests.compare import assert_same_rows, run_sql
 
 # These estimate, draw at random or iterate. Each has tests of its own.
@@ -37,3 +41,14 @@ def test_job(results, data_dirs, data, name):
     assert (actual.num_rows == 0) == (data == "empty")
     if name not in WITHOUT_SQL:
         assert_same_rows(actual, run_sql(plain_sql(name), data_dirs[data]))
+
+
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, data_dirs, configure):
+    configure(BROADCAST_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def check(name):
+        assert_same_rows(jobs()[name](spark, data_dirs["odd"]).toArrow(), run_sql(plain_sql(name), data_dirs["odd"]))
+
+    names = ["publish_price_messages", "gold_market_weather_signals", "silver_late_tick_repair", "lead_lag_verdict"]
+    concurrently(spark, *[partial(check, name) for name in names])

@@ -1,6 +1,7 @@
 """Decoding, publishing and checking JSON messages. All payloads, the corrupted ones too, are made up."""
 
 import json
+import random
 
 from barotick.operators.decode import decode
 from barotick.plans import messages as checks, publish
@@ -53,6 +54,36 @@ def test_text_fields_are_unchanged_and_other_values_keep_their_json(spark):
     assert decoded(spark, cases, "location_id") == cases
 
 
+def test_decoding_agrees_with_a_strict_json_parser_on_random_and_damaged_payloads(spark):
+    chance = random.Random(0)
+    keys = ["location_id", "windSpeed", "humidity", "Humidity", "error", "end"]
+    values = ["7", "-3", "7.5", "83.0", "2e2", "4294967296", "null", "true", '"7"', '"a}"', '""', '"NaN"', "[1]", "{}"]
+
+    def payload() -> str:
+        members = [f'"{chance.choice(keys)}": {chance.choice(values)}' for _ in range(chance.randrange(5))]
+        text = "{" + ", ".join(members) + "}"
+        cut, mark = chance.randrange(len(text) + 1), chance.choice('{}[]",:\\ ')
+        return chance.choice([text, text, text, text[:cut], text[cut:], text[:cut] + mark + text[cut:]])
+
+    def expected(text: str) -> tuple:
+        try:
+            members = json.loads(text, parse_constant=int)
+        except ValueError:
+            members = None
+        if not isinstance(members, dict):
+            return False, None, None, None
+        location, wind, humidity = map(members.get, keys[:3])
+        return (
+            True,
+            location if location is None or isinstance(location, str) else json.dumps(location),
+            float(wind) if type(wind) in (int, float) else None,
+            humidity if type(humidity) is int and abs(humidity) < 2**31 else None,
+        )
+
+    cases = {text: expected(text) for text in (payload() for _ in range(6000))}
+    assert decoded(spark, cases, "is_object", "location_id", "wind_speed", "humidity") == cases
+
+
 def test_schema_drift_counts_a_repeated_key_by_its_last_value(spark):
     repeats = '{"ts": 1, "ts": "x", "a\\n": 83.0, "o": {"k": 1, "k": 2}}'
     payloads = [repeats, json.dumps({"ts": "", "big": 10**70}), "[1]"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barotick.catalog import plain_sql
 from barotick.models import move_probability, regimes, regression, robust, significance
 from barotick.operators.enrich import price_changes
-from barotick.operators.series import weather_windows
+from barotick.operators.series import price_pressure_pairs, weather_windows
+from barotick.plans.correlations import trailing_correlations
 from barotick.plans.lead_lag import best_lags, lag_correlations
 from barotick.sources.lake import PRICE_SNAPSHOT, WEATHER_SNAPSHOT
 from barotick.sources.landing import Landing
@@ -89,6 +90,23 @@ def test_collinear_measures_give_no_coefficients(spark):
     assert tuples(fits) == [("a", "x", 30, *[None] * 5)]
 
 
+@pytest.mark.parametrize("trail_seconds", [86_400, 25_001])
+def test_trailing_correlations_keep_their_digits_when_a_price_barely_moves(spark, trail_seconds):
+    chance, size = np.random.default_rng(6), 300
+    pressure = 1013 + chance.normal(0, 0.01, size)
+    price = 0.5 + chance.normal(size=size) * np.repeat([0.1, 1e-6, 0.0], size // 3)
+    price[chance.random(size) < 0.15] = np.nan
+    pairs = price_pressure_pairs(price_series(spark, a=price), weather_series(spark, pressure))
+
+    windows = np.flatnonzero(~np.isnan(price))
+    result = sorted(tuples(trailing_correlations(pairs, trail_seconds), "window_ts", "pair_count", "correlation"))
+    for end, row in zip(windows, result, strict=True):
+        trail = windows[(windows <= end) & (1800 * (end - windows) < trail_seconds)]
+        is_defined = len(trail) >= 10 and np.ptp(price[trail]) >= 1e-9
+        correlation = pytest.approx(np.corrcoef(price[trail], pressure[trail])[0, 1], abs=1e-9) if is_defined else None
+        assert row == (1800 * end, len(trail), correlation)
+
+
 def test_huber_lines_reach_the_least_loss_on_hard_series():
     chance = np.random.default_rng(2)
     shapes = [

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from barotick.operators import enrich, series
-from barotick.plans import lead_lag, moves
-from barotick.sources.lake import SILVER_TICKS
+from barotick.plans import gold, lead_lag, moves
+from barotick.session import shuffle_partitions
+from barotick.sources.lake import GOLD_SIGNALS, SILVER_TICKS
 from barotick.sources.landing import Landing
 
 
@@ -55,6 +56,20 @@ def test_nothing_is_shuffled_after_the_weather_join_multiplies_the_rows(data, pl
     assert "Exchange" not in names[names.index("BroadcastHashJoin") :]
 
 
+def test_gold_is_stored_in_few_files_a_day_without_shuffling_the_joined_rows(data, lake, plan_of):
+    signals = gold.market_weather_signals(data.ticks, data.readings)
+    names = steps(plan_of(signals))
+    assert "Exchange" not in names[names.index("BroadcastHashJoin") :]
+
+    table = lake.table(GOLD_SIGNALS)
+    table.overwrite(signals)
+    assert len(table.read().inputFiles()) < len(table.version().parts) + shuffle_partitions(data.spark)
+
+
+def test_moves_are_not_shuffled_again_to_find_their_nearest_change(data, plan_of):
+    assert steps(plan_of(lead_lag.nearest_changes(data.ticks, data.readings))).count("Exchange") == 1
+
+
 def test_the_daily_top_is_cut_before_its_shuffle(data, plan_of):
     names = steps(plan_of(moves.top_daily_moves(data.spark, data.folder)))
     assert names[names.index("WindowGroupLimit") + 1] == "Exchange"
