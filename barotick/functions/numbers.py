@@ -87,10 +87,10 @@ class Mean:
         return "double" if self.digits is None else _DECIMAL
 
     def _parts(self, value: Column) -> tuple[Column, Column, Column]:
-        number = F.coalesce(value.cast("double"), F.lit(0.0))
-        ordinary = F.abs(number) < (1e4 if self.digits is None else 1e10)
+        number = F.coalesce(value, F.lit(0))
+        ordinary = F.abs(number.cast("double")) < (1e4 if self.digits is None else 1e10)
         return (
-            F.when(ordinary, number).otherwise(0.0).cast(self._sum_type),
+            F.when(ordinary, number).otherwise(0).cast(self._sum_type),
             F.when(ordinary, 0.0).otherwise(number),
             value.isNotNull().cast("bigint"),
         )

@@ -17,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY_DRAW_RATE = 1 / 64
 FAN_OUT_TASKS = 64
 
+_EXACT_TYPES = ("string", "int", "bigint", "boolean", "date", "timestamp")
 _KEY = "_key"
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -77,8 +78,10 @@ def fan_out_join(large: DataFrame, small: DataFrame, on: Sequence[str]) -> DataF
 def _salted_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Deal each key of ``large`` out to its number of salts, and give every salt a copy of its rows of ``small``.
 
-    The salt depends only on a row and its partition, so a retried task deals its rows out the same way.
+    A task that is run again after a lost executor must deal its rows out the same way. So the salt depends only on
+    a row's partition and its exact columns; a recomputed mean may differ in its last bits.
     """
-    dealt = large.withColumn(_SALT, F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), F.col(_SALTS)))
+    exact = [name for name, sql_type in large.dtypes if sql_type in _EXACT_TYPES]
+    dealt = large.withColumn(_SALT, F.pmod(F.xxhash64(*exact, F.spark_partition_id()), F.col(_SALTS)))
     copied = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
     return dealt.drop(_SALTS).join(copied.drop(_SALTS).hint("merge"), [*on, _SALT], how).drop(_SALT)

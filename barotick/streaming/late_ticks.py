@@ -96,7 +96,7 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
     checkpoint = lake.checkpoint(PROMPT_CHANGES)
     state = SavedRows(lake.spark, checkpoint, _TICK)
     rank = F.struct("event_time", "ingested_at", "yes_price")
-    is_late = F.col("event_time") < F.col("last.event_time")
+    from_last = {"is_late": F.col("event_time") < F.col("last.event_time"), "prev_price": F.col("last.yes_price")}
 
     def set_aside(late: DataFrame, load: Load) -> None:
         count = dropped.append(late, load)
@@ -105,8 +105,7 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
     def write(arrivals: DataFrame, load: Load) -> None:
         pooled = arrivals.unionByName(state.before(load), allowMissingColumns=True)
         marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, rank, "last")
-        checked = marked.withColumns({"is_late": is_late, "prev_price": F.col("last.yes_price")}).drop("last")
-        checked = materialize(checked)
+        checked = materialize(marked.withColumns(from_last).drop("last"))
         state.save(
             pooled.groupBy("market_id").agg(F.max(rank).alias("last")).select("market_id", "last.*"),
             load,

@@ -1,5 +1,6 @@
 """Every job against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 
 import pytest
@@ -52,3 +53,15 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, d
 
     names = ["publish_price_messages", "gold_market_weather_signals", "silver_late_tick_repair", "lead_lag_verdict"]
     concurrently(spark, *[partial(check, name) for name in names])
+
+
+@pytest.mark.parametrize("name", ["gold_incremental_refresh", "stream_move_distribution"])
+def test_results_are_the_same_when_shuffle_output_is_lost_on_the_way(spark, data_dirs, name):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(lambda: jobs()[name](spark, data_dirs["odd"]).toArrow())
+        # One loss fewer than the attempts that Spark gives a stage.
+        for _ in range(3):
+            wait([result], timeout=1.5)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(result.result(), run_sql(plain_sql(name), data_dirs["odd"]))

@@ -100,6 +100,15 @@ def test_a_shuffle_join_deals_out_the_hot_key(spark, many_tasks, hot, how):
     assert largest_task_share(joined) < 0.3
 
 
+def test_rows_go_to_the_same_task_when_a_mean_changes_in_its_last_bit(spark, many_tasks):
+    def tasks(mean):
+        large = spark.range(500, numPartitions=2).withColumns({"key": F.lit(1), "mean": F.lit(mean)})
+        joined = fan_out_join(large, frame(spark, [(1,)], "key int"), ["key"])
+        return bag(joined.withColumn("task", F.spark_partition_id()), "id", "task")
+
+    assert tasks(0.3) == tasks(0.1 + 0.2)
+
+
 def test_spans_of_any_length_are_found_up_to_their_last_microsecond(spark):
     chance = random.Random(4)
     starts = [chance.randrange(-(2**40), 2**40) for _ in range(120)]
