@@ -77,9 +77,9 @@ def _point() -> list[Column | str]:
 
 
 def chart_series(prices: DataFrame, weather: DataFrame, market: str, location: str) -> DataFrame:
-    """One market's price and one location's pressure on a common time axis."""
+    """One market's price and one location's pressure on a common time axis, in time order."""
     both = prices.where(F.col("market_id") == market).join(_pressure_at(weather, location), "window_ts", "full")
-    return both.select(*_point())
+    return both.select(*_point()).orderBy("window_ts")
 
 
 def scatter_pairs(prices: DataFrame, weather: DataFrame, location: str) -> DataFrame:
