@@ -109,7 +109,7 @@ def append_weather_files(path: str, bronze: Journal, load: Load | None = None) -
 
 def append_price_history(history: DataFrame, markets: DataFrame, bronze: Journal, load: Load | None = None) -> int:
     """Append price history to the bronze tick table, and return the number of rows."""
-    with_tokens = sized_join(history, markets.select("market_id", "token_id"), ["market_id"], "left")
+    with_tokens = sized_join(spread(history), markets.select("market_id", "token_id"), ["market_id"], "left")
     appended = bronze.append(history_ticks(with_tokens).withColumn("message_id", F.lit(None)), load)
     log.info("appended %d price history rows to %s", appended, bronze.path)
     return appended
@@ -138,27 +138,28 @@ def _one_reading_per_key(readings: DataFrame, newest: str, origin: str) -> DataF
     )
 
 
+def _completed(preferred: DataFrame, other: DataFrame) -> DataFrame:
+    """One reading per key of either side. Each measure comes from ``preferred``, unless it is missing there."""
+    origins = F.col("preferred.origin"), F.col("other.origin")
+    origin = F.when(origins[0] != origins[1], "both").otherwise(F.coalesce(*origins))
+    measures = [F.coalesce(f"preferred.{name}", f"other.{name}").alias(name) for name in MEASURE_NAMES]
+    both = preferred.alias("preferred").join(other.alias("other"), list(READING_KEY), "full")
+    return both.select(*READING_KEY, *measures, origin.alias("origin"))
+
+
 def store_live_weather(table: Table, readings: DataFrame) -> None:
-    """Start the merged weather table from bronze, with the latest ingested reading of each location and time."""
-    table.overwrite(_one_reading_per_key(readings, "ingested_at", LIVE))
+    """Upsert the latest ingested bronze reading of each location and time. Its measures replace stored ones."""
+    upsert(table, _one_reading_per_key(readings, "ingested_at", LIVE), lambda stored, live: _completed(live, stored))
 
 
 def upsert_weather_history(table: Table, lines: DataFrame) -> UpsertReport:
     """Insert missing hours and fill missing measures from history lines. No stored value is overwritten."""
-
-    def fill(stored: DataFrame, history: DataFrame) -> DataFrame:
-        origins = F.col("stored.origin"), F.col("history.origin")
-        origin = F.when(origins[0] != origins[1], "both").otherwise(F.coalesce(*origins))
-        measures = [F.coalesce(f"stored.{name}", f"history.{name}").alias(name) for name in MEASURE_NAMES]
-        both = stored.alias("stored").join(history.alias("history"), list(READING_KEY), "full")
-        return both.select(*READING_KEY, *measures, origin.alias("origin"))
-
     newest = _one_reading_per_key(decode(spread(lines), WEATHER_FIELDS, "json_line"), "line_id", "backfill")
     with temporary_scratch(table.spark):
         (history, loaded), before = concurrently(
             table.spark, lambda: materialize_measuring(newest, F.count("*")), table.read().count
         )
-        upsert(table, history, fill)
+        upsert(table, history, _completed)
     inserted = table.read().count() - before
     report = UpsertReport(inserted, loaded - inserted)
     log.info("weather history: %d inserted, %d matched", *report)
@@ -166,14 +167,16 @@ def upsert_weather_history(table: Table, lines: DataFrame) -> UpsertReport:
 
 
 @job
-def backfill_price_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def backfill_price_history(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, load: str | None = None
+) -> DataFrame:
     """Add the points of the price history answers to bronze as ordinary ticks.
 
     A point needs a price and a time in the years 1970 to 9999. Its token comes from the register, and is null for
     an unlisted market. Returns the history rows of the table.
     """
     data, bronze = Landing(spark, data_dir), Lake.at(spark, lake_root).journal(BRONZE_TICKS)
-    append_price_history(data.read("price_history"), data.read("markets"), bronze)
+    append_price_history(data.read("price_history"), data.read("markets"), bronze, Load.named(load))
     return bronze.read().where(F.col("request_id").isNotNull()).drop("message_id", "ingested_at")
 
 
@@ -208,26 +211,26 @@ def backfill_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def merge_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_price_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build one tick table from live ticks and price history, in which their overlap counts once.
 
     Each market and instant keeps one price: live before history, then the latest loaded, then the highest.
     ``origin`` names the winner.
     """
-    data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_TICKS)
+    data, table = Landing(spark, data_dir), Lake.at(spark, lake_root, scratch_by_day=True).table(MERGED_TICKS)
     merge_ticks(table, data.ticks, LIVE)
     merge_ticks(table, history_ticks(data.read("price_history")), "history")
     return table.read().drop("ingested_at")
 
 
 @job
-def upsert_weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_weather_backfill(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Complete the live readings from weather history, in a way that is safe to repeat.
 
     Each location and instant keeps one row. History adds the instants and the measures that the live feed lacks,
     and never replaces a live value. ``origin`` is 'live', 'backfill' or 'both'.
     """
-    data, table = Landing(spark, data_dir), Lake.scratch(spark, by_day=True).table(MERGED_WEATHER)
+    data, table = Landing(spark, data_dir), Lake.at(spark, lake_root, scratch_by_day=True).table(MERGED_WEATHER)
     store_live_weather(table, data.readings)
     upsert_weather_history(table, data.read("weather_backfill"))
     return table.read()

@@ -14,6 +14,7 @@ from barotick.session import cached, concurrently, spread
 from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
+from barotick.sources.loads import Load
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +42,14 @@ def check_messages(messages: DataFrame, feed: str) -> DataFrame:
     return decode(spread(messages), FEED_FIELDS[feed]).withColumns({"feed": F.lit(feed), "reason": reason})
 
 
-def quarantine(messages: DataFrame, feed: str, lake: Lake) -> None:
+def quarantine(messages: DataFrame, feed: str, lake: Lake, load: Load | None = None) -> None:
     """Store a feed's good messages decoded, and the others with their raw payload and reason."""
     failed = F.col("reason").isNotNull()
+    # Both feeds share the quarantine, so each needs a load of its own there.
+    feed_load = load and load._replace(writer=f"{load.writer}/{feed}")
     with cached(check_messages(messages, feed).withColumn("payload", F.when(failed, F.col("payload")))) as checked:
-        passed = lake.journal(PASSED[feed]).append(checked.where(~failed))
-        held = lake.journal(QUARANTINE).append(checked.where(failed))
+        passed = lake.journal(PASSED[feed]).append(checked.where(~failed), load)
+        held = lake.journal(QUARANTINE).append(checked.where(failed), feed_load)
     log.info("%s messages: %d passed, %d quarantined", feed, passed, held)
 
 
@@ -71,14 +74,17 @@ def keys_in_use(messages: DataFrame, feed: str) -> DataFrame:
 
 
 @job
-def message_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, load: str | None = None
+) -> DataFrame:
     """Sort the raw messages into those that later layers can use and those that they can't.
 
     Good ones are stored decoded. Returns the others with their raw payload and first flaw: 'not_object', 'no_id',
     'bad_time', 'no_value' or 'price_range'.
     """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
-    concurrently(spark, *[partial(quarantine, data.read(name), feed, lake) for feed, name in MESSAGE_TABLES.items()])
+    check = partial(quarantine, lake=lake, load=Load.named(load))
+    concurrently(spark, *[partial(check, data.read(name), feed) for feed, name in MESSAGE_TABLES.items()])
     return lake.journal(QUARANTINE).read()
 
 

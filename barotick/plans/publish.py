@@ -19,6 +19,7 @@ from barotick.sources import topics
 from barotick.sources.journal import Journal, JournalSpec
 from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
+from barotick.sources.loads import Load
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def weather_messages(responses: DataFrame) -> DataFrame:
     return check_forecast_polls(responses).withColumn("message", message).drop("time", "values")
 
 
-def publish_polls(polls: DataFrame, topic: str, rejects: Journal) -> int:
+def publish_polls(polls: DataFrame, topic: str, rejects: Journal, load: Load | None = None) -> int:
     """Send the accepted polls' messages to ``topic`` and store the others. Returns how many were rejected."""
     accepted = F.col("reason").isNull()
     payload = F.when(accepted, F.col("message")).otherwise(F.col("payload"))
@@ -116,8 +117,8 @@ def publish_polls(polls: DataFrame, topic: str, rejects: Journal) -> int:
         )
         _, rejected = concurrently(
             polls.sparkSession,
-            lambda: topics.publish(messages, topic),
-            lambda: rejects.append(outgoing.where(~accepted)),
+            lambda: topics.publish(messages, topic, load),
+            lambda: rejects.append(outgoing.where(~accepted), load),
         )
     log.info("published to %s; %d polls rejected", topic, rejected)
     return rejected
@@ -125,7 +126,7 @@ def publish_polls(polls: DataFrame, topic: str, rejects: Journal) -> int:
 
 @job
 def publish_price_messages(
-    spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None
+    spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None, load: str | None = None
 ) -> DataFrame:
     """Send a tick message for every usable answer of the price service.
 
@@ -136,13 +137,13 @@ def publish_price_messages(
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/ticks")
     polls = price_messages(data.read("price_responses"), data.read("markets"))
-    publish_polls(polls, topic, lake.journal(REJECTED_POLLS))
+    publish_polls(polls, topic, lake.journal(REJECTED_POLLS), Load.named(load))
     return _sent_messages(spark, topic, TICK_FIELDS)
 
 
 @job
 def publish_weather_messages(
-    spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None
+    spark: SparkSession, data_dir: str, topic: str | None = None, lake_root: str | None = None, load: str | None = None
 ) -> DataFrame:
     """Send the current minute of every usable forecast as a weather message.
 
@@ -152,7 +153,8 @@ def publish_weather_messages(
     """
     data, lake = Landing(spark, data_dir), Lake.at(spark, lake_root)
     topic = topic or lake.path("topics/weather")
-    publish_polls(weather_messages(data.read("forecast_responses")), topic, lake.journal(REJECTED_POLLS))
+    polls = weather_messages(data.read("forecast_responses"))
+    publish_polls(polls, topic, lake.journal(REJECTED_POLLS), Load.named(load))
     with_fractions = [field._replace(type="double") if field in MEASURES else field for field in WEATHER_FIELDS]
     return _sent_messages(spark, topic, with_fractions)
 

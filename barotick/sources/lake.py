@@ -81,9 +81,9 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"), by_day)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+    def at(cls, spark: SparkSession, root: str | None, scratch_by_day: bool = False) -> "Lake":
         """The lake at ``root``, or a scratch lake without one."""
-        return cls(spark, root) if root else cls.scratch(spark)
+        return cls(spark, root) if root else cls.scratch(spark, scratch_by_day)
 
     def path(self, name: str) -> str:
         """A folder of the lake."""

@@ -9,5 +9,10 @@ class Load(NamedTuple):
     writer: str
     number: int = 0
 
+    @classmethod
+    def named(cls, name: str | None) -> "Load | None":
+        """A load that happens once; None without a name."""
+        return cls(name) if name else None
+
     def __str__(self) -> str:
         return f"{self.writer}/{self.number}"

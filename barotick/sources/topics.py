@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barotick import schemas
 from barotick.sources.files import read_folders, stream_files
 from barotick.sources.journal import Journal
+from barotick.sources.loads import Load
 
 PARTITION_BITS = 16
 
@@ -48,10 +49,13 @@ def read_topic(spark: SparkSession, address: str) -> DataFrame:
     return read_folders(spark, [address], schemas.MESSAGE)
 
 
-def publish(messages: DataFrame, address: str) -> None:
-    """Send messages to the topic. A folder is created if need be, and receives all of them at once or none."""
+def publish(messages: DataFrame, address: str, load: Load | None = None) -> None:
+    """Send messages to the topic.
+
+    A folder receives all of them at once or none, and skips a repeated ``load``. Kafka delivers at least once.
+    """
     options = kafka_options(address, "topic")
     if options:
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
     else:
-        Journal(messages.sparkSession, address, schemas.MESSAGE).append(messages)
+        Journal(messages.sparkSession, address, schemas.MESSAGE).append(messages, load)

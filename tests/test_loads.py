@@ -3,9 +3,11 @@
 import itertools
 import json
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
+from barotick.catalog import jobs, plain_sql
 from barotick.operators.enrich import price_changes
 from barotick.operators.merge import read_actions
 from barotick.plans import backfill, gold, marts, medallion, refresh, repair, silver
@@ -14,6 +16,7 @@ from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SI
 from barotick.sources.landing import SCHEMAS, Landing
 from barotick.sources.loads import Load
 from tests.builders import at, bag, frame, readings, ticks, tuples
+from tests.compare import assert_same_rows, run_sql
 
 DAY = 24 * 60
 
@@ -42,6 +45,22 @@ def test_archive_records_survive_the_trip_through_json_lines(spark, lake, data_d
     assert bag(bronze.read(), *records.columns) == bag(records)
 
 
+@pytest.mark.parametrize(
+    "name, options",
+    [
+        ("publish_price_messages", {"load": "monday"}),
+        ("message_quarantine", {"load": "monday"}),
+        ("backfill_price_history", {"load": "monday"}),
+        ("merge_price_history", {}),
+        ("upsert_weather_backfill", {}),
+    ],
+)
+def test_running_a_job_again_on_the_same_lake_changes_nothing(spark, lake, data_dirs, name, options):
+    run = partial(jobs()[name], spark, data_dirs["odd"], lake_root=lake.root, **options)
+    run()
+    assert_same_rows(run().toArrow(), run_sql(plain_sql(name), data_dirs["odd"]))
+
+
 def test_merging_history_again_or_after_a_stop_adds_nothing(spark, lake):
     table = lake.table(backfill.MERGED_TICKS)
     history = ticks(spark, ("a", 0, 0.9, 50), ("a", 60, 0.4, 50), ("a", 60, 0.3, 51))
