@@ -66,12 +66,12 @@ def skew_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     return _salted_join(with_salts(large), with_salts(small), on, how)
 
 
-def fan_out_join(large: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out_join(large: DataFrame, small: DataFrame, on: Sequence[str], max_salts: float = FAN_OUT_TASKS) -> DataFrame:
     """An inner join on so few keys that all are heavy, such as the windows of one micro-batch.
 
     Every key is salted without a look at the data. The copies of ``small`` weigh little beside the output.
     """
-    salts = F.lit(min(shuffle_partitions(large.sparkSession), FAN_OUT_TASKS))
+    salts = F.lit(min(shuffle_partitions(large.sparkSession), max_salts))
     return _salted_join(large.withColumn(_SALTS, salts), small.withColumn(_SALTS, salts), on, "inner")
 
 

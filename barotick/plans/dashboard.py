@@ -62,7 +62,7 @@ def headline_figures(prices: DataFrame, weather: DataFrame) -> DataFrame:
     )
     extent = ("range_start", "range_end")
     return (
-        fan_out_join(markets, locations.drop(*extent), on=[])
+        fan_out_join(markets, locations.drop(*extent), on=[], max_salts=math.inf)
         .join(correlations, list(PAIR), "left")
         .select(*PAIR, "latest_price", "price_delta", "latest_pressure", "pressure_delta", "correlation", *extent)
     )

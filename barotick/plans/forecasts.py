@@ -21,9 +21,9 @@ PRESSURE_READING = ("location_id", "event_time", "pressure_sea_level")
 def provider_bias(archive: DataFrame, live: DataFrame) -> DataFrame:
     """Per location and measure, how far the archive's window means lie from the live feed's."""
     difference = F.col("archived") - F.col("live")
+    sides = measure_series(weather_windows(archive), "archived"), measure_series(weather_windows(live), "live")
     return (
-        measure_series(weather_windows(archive), "archived")
-        .join(measure_series(weather_windows(live), "live"), ["window_ts", "location_id", "measure"])
+        sized_join(*sides, ["window_ts", "location_id", "measure"])
         .groupBy("location_id", "measure")
         .agg(
             F.count("*").alias("window_count"),

@@ -2,13 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
 from barotick.functions.numbers import Mean
-from barotick.functions.times import MICROS, micros_between, utc_date, window_of
+from barotick.functions.times import MICROS, WINDOW_SECONDS, micros_between, utc_date, window_of
 from barotick.operators.enrich import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -29,6 +29,7 @@ from barotick.sources.landing import Landing
 from barotick.sources.scratch import materialize
 
 BOTH_FEEDS = "both"
+MIN_FROZEN_WINDOWS = 4
 GAP_PERCENTILES = {"min_gap_seconds": 0, "median_gap_seconds": 50, "p95_gap_seconds": 95, "max_gap_seconds": 100}
 
 
@@ -58,6 +59,30 @@ def outages(events: DataFrame) -> DataFrame:
     return gaps.withColumnsRenamed({"gap_start": "outage_start", "gap_end": "outage_end"})
 
 
+def frozen_runs(events: DataFrame, min_windows: int = MIN_FROZEN_WINDOWS) -> DataFrame:
+    """The runs of at least ``min_windows`` adjacent windows in which a series reported one and the same value.
+
+    Within a run, a window's start and its rank among the windows of that value rise in step.
+    """
+    same_value = (*SERIES, "frozen_value")
+    rank = F.row_number().over(Window.partitionBy(*same_value).orderBy("window_ts")).cast("bigint")
+    return (
+        by_window(having(events, "series_id", "event_time", "value"), *SERIES)
+        .agg(F.min("value").alias("frozen_value"), F.max("value").alias("greatest"), F.count("*").alias("rows"))
+        .where(F.col("frozen_value") == F.col("greatest"))
+        .withColumn("run", F.col("window_ts") - rank * WINDOW_SECONDS)
+        .groupBy(*same_value, "run")
+        .agg(
+            F.timestamp_seconds(F.min("window_ts")).alias("frozen_from"),
+            F.timestamp_seconds(F.max("window_ts") + WINDOW_SECONDS).alias("frozen_until"),
+            F.count("*").alias("window_count"),
+            F.sum("rows").alias("row_count"),
+        )
+        .where(F.col("window_count") >= min_windows)
+        .drop("run")
+    )
+
+
 def daily_quality(events: DataFrame) -> DataFrame:
     """Per feed and UTC day: rows, missing ids and values, repeated keys and keys whose values conflict."""
     rows, has_id = F.col("rows"), F.col("series_id").isNotNull()
@@ -215,6 +240,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(_landed_events(spark, data_dir))
 
 
+@job
+def frozen_series(spark: SparkSession, data_dir: str, min_windows: int = MIN_FROZEN_WINDOWS) -> DataFrame:
+    """Find the stretches in which a market or location kept reporting, but always the same price or pressure.
+
+    A service that repeats a cached answer leaves no gap and raises no silence alert, yet it flattens correlations
+    and ends in a false jump. A stretch counts from ``min_windows`` adjacent half hours.
+    """
+    return frozen_runs(_landed_events(spark, data_dir), min_windows)
+
+
 @job
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is wrong with bronze, per feed and UTC day.

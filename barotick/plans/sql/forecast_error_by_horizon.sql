@@ -1,19 +1,11 @@
-WITH entries AS (
-    SELECT location_id, polled_at, unnest(try_cast(payload AS JSON) -> '$.timelines.minutely[*]') AS entry
-    FROM forecast_responses
-    WHERE http_status < 400
-), forecasts AS (
-    SELECT location_id, floor(epoch(polled_at) / 60)::BIGINT AS polled_minute,
-           floor(epoch(try_cast(entry ->> 'time' AS TIMESTAMPTZ)) / 60)::BIGINT AS target_minute,
-           try_cast(concat(entry -> '$.values.pressureSeaLevel') AS DOUBLE) AS forecast
-    FROM entries
-), actuals AS (
+-- needs: pressure_forecasts
+WITH actuals AS (
     SELECT location_id, floor(epoch(event_time) / 60)::BIGINT AS target_minute, avg(pressure_sea_level) AS actual
     FROM weather_readings
     GROUP BY ALL
 )
 SELECT location_id, target_minute - polled_minute AS horizon_minutes, count(*) AS forecast_count,
        avg(forecast - actual) AS bias, avg(abs(forecast - actual)) AS mean_abs_error
-FROM forecasts JOIN actuals USING (location_id, target_minute)
-WHERE forecast - actual IS NOT NULL
+FROM pressure_forecasts JOIN actuals USING (location_id, target_minute)
+WHERE actual IS NOT NULL
 GROUP BY ALL
