@@ -79,11 +79,17 @@ class Files:
         self.move(draft, path)
 
     def remove_own(self, folder: str) -> bool:
-        """Delete a folder, or a partition of one, if this process made it. Returns whether it did."""
-        if _own_folders.isdisjoint((folder, posixpath.dirname(folder))):
+        """Delete a folder, or a partition of one, if this process made it. Returns whether it did.
+
+        A partitioned folder goes with its last partition.
+        """
+        parent = posixpath.dirname(folder)
+        if _own_folders.isdisjoint((folder, parent)):
             return False
         self._system.delete(self._path(folder), True)
         _own_folders.discard(folder)
+        if parent in _own_folders and not self.names(parent):
+            self.remove_own(parent)
         return True
 
 

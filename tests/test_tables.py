@@ -18,7 +18,7 @@ from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import SILVER_WEATHER
 from barotick.sources.loads import Load
 from barotick.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_scratch
-from barotick.sources.table import ConcurrentWriteError, Table, TableSpec
+from barotick.sources.table import PARTS, ConcurrentWriteError, Table, TableSpec
 from barotick.sources.trees import read_tree
 from barotick.streaming.runner import AVAILABLE_NOW, start_batches
 from tests.builders import at, bag, frame, tuples
@@ -160,6 +160,7 @@ def test_superseded_files_are_deleted_only_after_the_retention(spark, table):
     assert fates(10**6) == {"current": True}
     assert tuples(table.read(), "key") == [("new",)]
     assert table.version().superseded == {}
+    assert len(table.files.names(table.folder(PARTS))) == 1
 
 
 def test_files_of_another_writer_are_reported_but_never_deleted(spark, table, tmp_path):
