@@ -9,12 +9,12 @@ from datetime import datetime, timezone
 from typing import Any
 
 from barotick.catalog import Job, jobs
-from barotick.plans.backfill import append_weather_files
+from barotick.plans.backfill import MERGED_TICKS, MERGED_WEATHER, append_weather_files
 from barotick.plans.dashboard import dashboard_tables, export_snapshots, read_snapshots
-from barotick.plans.maintenance import RETENTION_SECONDS, maintain_silver, retirement_summary
+from barotick.plans.maintenance import RETENTION_SECONDS, SILVER_TABLES, compact_silver, retire_tables
 from barotick.plans.medallion import rebuild_from_silver, run_medallion
 from barotick.session import build_session
-from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
+from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, DERIVED_TABLES, Lake
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
 from barotick.streaming.bronze import run_bronze_service
@@ -72,10 +72,13 @@ def medallion(args: argparse.Namespace) -> None:
 
 
 def maintain(args: argparse.Namespace) -> None:
-    """Compact silver, and report which superseded files are past their retention."""
+    """Compact silver, and report which superseded files of any table are past their retention."""
     lake = _lake(args)
-    fates = maintain_silver(lake, args.retention_seconds)
-    retirement_summary(lake, fates).show()
+    compact_silver(lake)
+    streamed = [spec for stream in LIVE_STREAMS.values() for spec in (*stream.appends, *stream.merges)]
+    specs = (*SILVER_TABLES.values(), *DERIVED_TABLES, MERGED_TICKS, MERGED_WEATHER, *streamed)
+    fates = retire_tables(lake, {spec.name: spec for spec in specs}, args.retention_seconds)
+    fates.groupBy("table_name", "status").count().orderBy("table_name", "status").show(4 * len(specs), truncate=False)
     if args.expired_list:
         fates.where("status = 'expired'").select("path").write.text(args.expired_list)
 

@@ -14,7 +14,7 @@ from barotick.functions.times import HOUR_SECONDS, utc_date
 from barotick.session import concurrently
 from barotick.sources.lake import SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.scratch import materialize
-from barotick.sources.table import Table, day_of_part
+from barotick.sources.table import Table, TableSpec, day_of_part
 
 log = logging.getLogger(__name__)
 
@@ -86,14 +86,20 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> dict[st
     return dict(zip(SILVER_TABLES, concurrently(lake.spark, *jobs)))
 
 
-def retire_silver(lake: Lake, retention_seconds: float = RETENTION_SECONDS) -> DataFrame:
-    """Retire the superseded files of both silver tables; the list names each file's ``table_name``."""
+def retire_tables(
+    lake: Lake, tables: Mapping[str, TableSpec], retention_seconds: float = RETENTION_SECONDS
+) -> DataFrame:
+    """Retire the superseded files of several tables. The list gives each file its table's key as ``table_name``."""
 
     def retire_table(name: str) -> DataFrame:
-        return retire(lake.table(SILVER_TABLES[name]), retention_seconds).select(F.lit(name).alias("table_name"), "*")
+        return retire(lake.table(tables[name]), retention_seconds).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, concurrently(lake.spark, *[partial(retire_table, name) for name in tables]))
 
-    lists = concurrently(lake.spark, *[partial(retire_table, name) for name in SILVER_TABLES])
-    return reduce(DataFrame.unionByName, lists)
+
+def retire_silver(lake: Lake, retention_seconds: float = RETENTION_SECONDS) -> DataFrame:
+    """Retire the superseded files of both silver tables."""
+    return retire_tables(lake, SILVER_TABLES, retention_seconds)
 
 
 def maintain_silver(lake: Lake, retention_seconds: float = RETENTION_SECONDS) -> DataFrame:

@@ -60,6 +60,8 @@ WEATHER_SNAPSHOT = TableSpec(
     "avg_temperature double",
 )
 
+DERIVED_TABLES = (GOLD_MOVES, GOLD_SIGNALS, MART_LEAD_LAG, MART_SIGNAL_ACCURACY, PRICE_SNAPSHOT, WEATHER_SNAPSHOT)
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -1,6 +1,7 @@
 """The command line."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from barotick.defaults import DASHBOARD_LOCATION, DASHBOARD_MARKET
 from barotick.sources import lake as tables
 from barotick.sources.landing import Landing
 from barotick.streaming.boards import PRICE_BOARD
-from tests.builders import at
+from tests.builders import at, frame
 
 
 def test_help_lists_every_job(capsys):
@@ -66,3 +67,15 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
 
     accounts = jobs()["tick_attrition"](spark, lake.root)
     assert sum(row.bronze_ticks for row in accounts.collect()) == data.read("tick_messages").count()
+
+
+def test_maintain_lists_what_an_earlier_process_left_behind(spark, lake, tmp_path):
+    snapshot = lake.table(tables.PRICE_SNAPSHOT)
+    snapshot.overwrite(frame(spark, [(0, "old", 0.5, 1)], snapshot.spec.schema))
+    superseded = {Path(path).name for path in snapshot.read().inputFiles()}
+    snapshot.overwrite(frame(spark, [(0, "new", 0.5, 1)], snapshot.spec.schema))
+
+    inherited, listing = shutil.copytree(lake.root, tmp_path / "inherited"), str(tmp_path / "expired")
+    main(["maintain", "--lake", str(inherited), "--retention-seconds", "0", "--expired-list", listing])
+    assert {Path(row.value).name for row in spark.read.text(listing).collect()} == superseded
+    assert superseded < {path.name for path in inherited.rglob("*.parquet")}
