@@ -6,7 +6,7 @@ draw a large share of all markets into a few of them. Ticks joined on their mark
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barotick.session import shuffle_partitions
@@ -16,6 +16,9 @@ BROADCAST_SETTING = "spark.barotick.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY_DRAW_RATE = 1 / 64
 FAN_OUT_TASKS = 64
+# What a row, with its entry in a hash table, and each of its fields take up apart from text and nested values.
+ROW_BYTES = 64
+FIELD_BYTES = 16
 
 _EXACT_TYPES = ("string", "int", "bigint", "boolean", "date", "timestamp")
 _KEY = "_key"
@@ -33,11 +36,23 @@ def sized_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     return Lookup(small).join(large, on, how)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous measure of the memory that a row needs once it is broadcast."""
+    size = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("bigint")
+    for name, sql_type in rows.dtypes:
+        is_nested = sql_type.startswith(("array", "map", "struct"))
+        if is_nested or sql_type in ("string", "binary"):
+            # A nested value of eight bytes takes at least two characters of JSON.
+            length = 4 * F.octet_length(F.to_json(name)) if is_nested else F.octet_length(name)
+            size += F.coalesce(length, F.lit(0))
+    return size
+
+
 class Lookup:
     """The smaller side of one or more joins: computed once, and measured uncompressed on its way to shared storage."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, size = materialize_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+        self.rows, size = materialize_measuring(rows, F.sum(row_bytes(rows)))
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.fits_broadcast = (size or 0) <= limit
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barotick.operators import enrich
 from barotick.operators.asof import join_latest, join_nearest, join_spans
 from barotick.operators.drift import drift_moves
-from barotick.operators.joins import BROADCAST_SETTING, fan_out_join, sized_join, skew_join
+from barotick.operators.joins import BROADCAST_SETTING, Lookup, fan_out_join, sized_join, skew_join
 from barotick.operators.ordered import with_greatest_before, with_previous
 from barotick.operators.ranks import percent_position, values_at
 from barotick.operators.sessions import merge_spans, sessions
@@ -90,6 +90,13 @@ def test_a_side_over_the_limit_is_salted_instead_of_broadcast(spark, configure,
         assert bag(joined) == expected
 
 
+def test_a_side_is_measured_by_its_content_and_not_by_its_compressed_files(spark, configure):
+    configure(BROADCAST_SETTING, 100_000)
+    values = ["id", "CAST(NULL AS string)", "repeat('x', 2000)", "array_repeat(0L, 200)"]
+    fits = [Lookup(spark.range(100).selectExpr(f"{value} AS value")).fits_broadcast for value in values]
+    assert fits == [True, True, False, False]
+
+
 @pytest.mark.parametrize("hot", [7, None])
 @pytest.mark.parametrize("how", ["left", "left_anti", "fan out"])
 def test_a_shuffle_join_deals_out_the_hot_key(spark, many_tasks, hot, how):
