@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import percent_change, round_half_away
 from barotick.operators.enrich import usable_ticks
+from barotick.session import shuffle_partitions
 from barotick.sources.scratch import materialize
 
 # Executors receive the functions below with their tasks, and need not have the library installed.
@@ -50,12 +51,13 @@ def drift_moves(ticks: DataFrame, threshold: float = MOVE_THRESHOLD_PCT) -> Data
     limit = (math.floor(Decimal(str(threshold)) * 100) + 0.5) / 100
     order = ["market_id", "micros", "yes_price"]
     # With the input partition as the last sort key, even a heap of identical ticks is spread over many tasks.
+    # Their number is fixed, since copies compress so well that Spark would merge those tasks again.
     ordered = (
         usable_ticks(ticks)
         .where(F.col("yes_price") > 0)
         .select("market_id", F.unix_micros("event_time").alias("micros"), "yes_price")
         .withColumn("source", F.spark_partition_id())
-        .repartitionByRange(*order, "source")
+        .repartitionByRange(shuffle_partitions(ticks.sparkSession), *order, "source")
         .drop("source")
         .sortWithinPartitions(*order)
     )
