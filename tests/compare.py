@@ -7,16 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barotick.sources.landing import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
-    """Run a statement in an in-process DuckDB that has the landed tables as views."""
+    """Run a statement in an in-process DuckDB that has the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
