@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barotick.operators.joins import Lookup
+from barotick.operators.joins import Lookup, sized_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated = Lookup(rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key))
     if repeated.rows.isEmpty():
         return rows
-    versions = repeated.join(rows.select(key, F.struct("*").alias("row")), [key], "semi")
-    chosen = versions.groupBy(key).agg(F.max_by("row", F.struct(f"row.{content}")).alias("row")).select("row.*")
-    return chosen.unionByName(repeated.join(rows, [key], "anti"))
+    versions = repeated.join(_packed(rows, key), [key], "semi")
+    chosen = versions.groupBy(key).agg(F.max_by("row", F.struct(f"row.{content}")).alias("row"))
+    return chosen.union(repeated.join(_packed(rows, key), [key], "anti")).select("row.*")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not among ``ids``, with their columns in the same order."""
+    return sized_join(_packed(documents, "doc_id"), ids, ["doc_id"], "anti").select("row.*")
+
+
+def _packed(rows: DataFrame, key: str) -> DataFrame:
+    """The key beside a struct of the whole row, whose columns can then not clash with those of a join."""
+    return rows.select(key, F.struct("*").alias("row"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barotick.llm.arrays import lists, offsets_of, ranges, sums
 from barotick.llm.batches import map_batches
-from barotick.llm.corpus import id_and_text, text_column
+from barotick.llm.corpus import id_and_text, text_column, without_ids
 from barotick.llm.words import Words, bare, fingerprints, mix, window_fingerprints
 from barotick.operators.joins import Lookup, sized_join
 from barotick.session import spread
@@ -131,7 +131,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, with all of their columns."""
     flagged = benchmark_matches(documents, benchmark, matching).select("doc_id").distinct()
-    return sized_join(documents, flagged, ["doc_id"], "anti")
+    return without_ids(documents, flagged)
 
 
 def _windows(texts: DataFrame, size: int, bloom: np.ndarray | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barotick.llm.batches import map_batches
 from barotick.llm.chosen_path import ChosenPaths, minwise_tokens, sketches
 from barotick.llm.components import connected_components
-from barotick.llm.corpus import id_and_text, one_row_per_id
+from barotick.llm.corpus import id_and_text, one_row_per_id, without_ids
 from barotick.llm.set_links import BLOCK_DOCUMENTS, SetLinks
 from barotick.llm.shingles import Similarity
 from barotick.operators.joins import sized_join
@@ -60,7 +60,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each group of ``near_duplicate_groups``, once, with all of its columns."""
     dropped = near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return sized_join(one_row_per_id(documents), dropped, ["doc_id"], "anti")
+    return without_ids(one_row_per_id(documents), dropped)
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
