@@ -7,11 +7,20 @@ that deletes, and it refuses everything else.
 import posixpath
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.barotick.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
+# Stores that rename a folder by copying one file after the other.
+OBJECT_STORES = ("cos", "cosn", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a stream ignores files that are a week older than the newest, as restored or moved ones can be.
+_ANY_AGE = "365000d"
+
 _own_folders: set[str] = set()
 
 
@@ -27,6 +36,18 @@ def new_folder(parent: str, prefix: str = "") -> str:
     return folder
 
 
+def require_atomic_renames(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if ``path`` lies where a reader could see half of a renamed folder."""
+    scheme = urlsplit(path).scheme or urlsplit(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
+    if scheme in OBJECT_STORES:
+        raise ValueError(f"{path} is on {scheme}, which cannot rename atomically, so readers could see half a change")
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """About how much input one micro-batch takes in, so that a stream works off a backlog in steps."""
+    return int(spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 class Files:
     """The few file operations that the library needs, on the file system of ``root``."""
 
@@ -38,6 +59,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and in full, as Spark reports it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether ``path`` is a file rather than a folder."""
         return self._system.isFile(self._path(path))
@@ -99,13 +124,19 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return rows if folders else rows.limit(0)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet file, or all present and future ones at any depth under a folder, as a stream."""
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, in_steps: bool = False, file_format: str = "parquet"
+) -> DataFrame:
+    """A file, or all present and future ones of any age and at any depth under a folder, as a stream.
+
+    ``in_steps`` limits a batch to ``batch_bytes``. Files that were written together may then arrive apart.
+    """
     if Files(spark, path).is_file(path):
         # The file source takes a single file only in the form of a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if in_steps else {}
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit)
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -6,12 +6,22 @@ output of Spark's streaming file sink, it takes rows from streams and from batch
 
 import posixpath
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barotick.sources.files import Files, conformed, publish_folder, read_folders, stream_files, unique_name
+from barotick.sources.files import (
+    FILE_LISTING,
+    Files,
+    conformed,
+    publish_folder,
+    read_folders,
+    require_atomic_renames,
+    stream_files,
+    unique_name,
+)
 from barotick.sources.loads import Load
 
 
@@ -27,6 +37,7 @@ class Journal:
     """Reads and appends to the journal at ``path``. A journal that was never written is empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
+        require_atomic_renames(spark, path)
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
@@ -36,13 +47,33 @@ class Journal:
         """All rows so far."""
         return read_folders(self.spark, [self.path] if self._files.exists(self.path) else [], self._schema)
 
-    def read_stream(self) -> DataFrame:
-        """All present and future rows as a stream."""
-        if not self._files.exists(self.path):
-            self._files.make_folder(self.path)
-        return stream_files(self.spark, self.path, self._schema)
+    def read_stream(self, in_steps: bool = False) -> DataFrame:
+        """All present and future rows as a stream. ``in_steps`` bounds a batch, and may cut a load in two."""
+        self._ensure_folder()
+        return stream_files(self.spark, self.path, self._schema, in_steps)
+
+    def announce_files(self) -> DataFrame:
+        """The paths of all present and future files as a stream in bounded steps, for ``whole_loads``."""
+        self._ensure_folder()
+        return stream_files(self.spark, self.path, FILE_LISTING, in_steps=True, file_format="binaryFile").select("path")
+
+    def whole_loads(self, announced: DataFrame) -> DataFrame:
+        """The rows of every load whose first file is in a batch of ``announce_files``, so that no load is cut in two.
+
+        A file that lies in the journal's own folder is a load by itself.
+        """
+        root, names_in = self._files.qualified(self.path), defaultdict(set)
+        for file in announced.collect():
+            names_in[posixpath.dirname(file.path)].add(posixpath.basename(file.path))
+        loose = [posixpath.join(root, name) for name in names_in.pop(root, ())]
+        begun = [folder for folder, names in names_in.items() if self._files.names(folder)[0] in names]
+        return read_folders(announced.sparkSession, loose + begun, self._schema)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add ``rows`` and return their number; 0 if ``load`` was written before, as it names the subfolder."""
         name = f"{uuid.uuid5(uuid.NAMESPACE_OID, load.writer).hex}-{load.number}" if load else unique_name()
         return publish_folder(conformed(rows, self._schema), posixpath.join(self.path, name))
+
+    def _ensure_folder(self) -> None:
+        if not self._files.exists(self.path):
+            self._files.make_folder(self.path)

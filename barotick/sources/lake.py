@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from barotick import schemas
+from barotick.sources.files import require_atomic_renames
 from barotick.sources.journal import Journal, JournalSpec
 from barotick.sources.scratch import scratch_folder
 from barotick.sources.table import Table, TableSpec
@@ -77,6 +78,10 @@ class Lake:
     checkpoint_root: str | None = None
     clock: Callable[[], float] = time.time
 
+    def __post_init__(self) -> None:
+        require_atomic_renames(self.spark, self.root)
+        require_atomic_renames(self.spark, self.checkpoint_root or self.root)
+
     @classmethod
     def scratch(cls, spark: SparkSession, by_day: bool = False) -> "Lake":
         """A new, empty lake in the cluster's checkpoint folder."""

@@ -20,17 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barotick.functions.times import utc_date
-from barotick.sources.files import Files, conformed, new_folder, read_folders, write_folder
+from barotick.functions.times import DAY_SECONDS, WINDOW_SECONDS, utc_date
+from barotick.sources.files import FILE_LISTING, Files, conformed, new_folder, read_folders, write_folder
 from barotick.sources.loads import Load
 
 VERSIONS = "_versions"
 PARTS = "parts"
 DAY = "day"
 UNDATED = "undated"
+WINDOW_MARK = "w"
 UNNAMED_WRITER = ""
 CHANGE_COLUMNS = "changed_by string, change_type string"
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Local file systems let a rename replace a file, so writers within one process take turns.
 _commit_lock = threading.Lock()
@@ -45,14 +45,16 @@ class TableSpec:
     """A table's place in a lake and its columns.
 
     ``time`` is the timestamp or epoch-seconds column whose UTC date partitions the table. Rows are shuffled by day
-    before they are written, unless the table's writers hand them over ``clustered`` by time. With
-    ``tracks_changes`` each row also records whether the latest incremental load changed it, and how.
+    before they are written, unless the table's writers hand them over ``clustered`` by time. ``by_window`` gives
+    each half hour of a day a part of its own, which can be replaced alone. With ``tracks_changes`` each row also
+    records whether the latest incremental load changed it, and how.
     """
 
     name: str
     schema: str
     time: str | None = None
     clustered: bool = False
+    by_window: bool = False
     tracks_changes: bool = False
 
 
@@ -75,8 +77,14 @@ def day_of(time: Column) -> Column:
     return F.coalesce(utc_date(time.cast("timestamp")).cast("string"), F.lit(UNDATED))
 
 
+def window_name(time: Column) -> Column:
+    """The name under which a table ``by_window`` stores a row: its day and the number of its half hour."""
+    number = F.floor(F.pmod(F.unix_seconds(time.cast("timestamp")), F.lit(DAY_SECONDS)) / WINDOW_SECONDS)
+    return F.concat_ws(WINDOW_MARK, day_of(time), number.cast("string"))
+
+
 def day_of_part(part: str) -> str | None:
-    """The day that a part holds, or None if it may hold any."""
+    """The day, or the window of a day, that a part holds; None if it may hold any."""
     return part.partition(f"/{DAY}=")[2] or None
 
 
@@ -108,9 +116,11 @@ class Table:
         return posixpath.join(self.path, part)
 
     def parts_on(self, days: Iterable[str]) -> list[str]:
-        """The current parts that may hold rows of ``days``, which are named as by ``day_of``."""
-        wanted = {None, *days}
-        return [part for part in self.version().parts if day_of_part(part) in wanted]
+        """The current parts that may hold rows of ``days``, which are named as by ``day_of`` or ``window_name``."""
+        names = set(days)
+        enclosing = {None, *names, *(name.partition(WINDOW_MARK)[0] for name in names)}
+        held = {part: day_of_part(part) for part in self.version().parts}
+        return [part for part, name in held.items() if name in enclosing or name.partition(WINDOW_MARK)[0] in names]
 
     def read(self, parts: Iterable[str] | None = None, with_changes: bool = False) -> DataFrame:
         """The rows of the current version, or of the given parts."""
@@ -119,7 +129,7 @@ class Table:
     def data_files(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The ``part``, ``path`` and ``bytes`` of each file of the current version, or of the given parts."""
         part = F.regexp_extract("path", f"/({PARTS}/[^/]+(?:/{DAY}=[^/]+)?)/[^/]+$", 1)
-        found = self.spark.read.load(self._folders(parts), "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
+        found = self.spark.read.load(self._folders(parts), "binaryFile", FILE_LISTING, recursiveFileLookup=True)
         return found.select(part.alias("part"), "path", F.col("length").alias("bytes"))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
@@ -138,7 +148,7 @@ class Table:
             rows = rows.withColumns({"changed_by": F.lit(None), "change_type": F.lit(None)})
         rows, part = conformed(rows, self._stored), self._new_part()
         if self.spec.time:
-            dated = rows.withColumn(DAY, day_of(F.col(self.spec.time)))
+            dated = rows.withColumn(DAY, (window_name if self.spec.by_window else day_of)(F.col(self.spec.time)))
             # Rebalancing gives each day few files, and splits a day that is too large for one task.
             count = write_folder(dated if self.spec.clustered else dated.hint("rebalance", DAY), self.folder(part), DAY)
             added = [f"{part}/{day}" for day in self.files.names(self.folder(part))]

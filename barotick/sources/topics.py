@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barotick import schemas
-from barotick.sources.files import read_folders, stream_files
+from barotick.sources.files import batch_bytes, read_folders, stream_files
 from barotick.sources.journal import Journal
 from barotick.sources.loads import Load
 
 PARTITION_BITS = 16
+TYPICAL_MESSAGE_BYTES = 256
 
 
 def kafka_options(address: str, topic_option: str) -> dict[str, str] | None:
@@ -34,11 +35,12 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def subscribe(spark: SparkSession, address: str) -> DataFrame:
-    """The topic's messages as a stream, from the earliest."""
+    """The topic's messages as a stream, from the earliest, in batches of a bounded size."""
     options = kafka_options(address, "subscribe")
     if options:
-        return from_kafka(spark.readStream.format("kafka").options(startingOffsets="earliest", **options).load())
-    return stream_files(spark, address, schemas.MESSAGE)
+        start = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_bytes(spark) // TYPICAL_MESSAGE_BYTES + 1}
+        return from_kafka(spark.readStream.format("kafka").options(**start, **options).load())
+    return stream_files(spark, address, schemas.MESSAGE, in_steps=True)
 
 
 def read_topic(spark: SparkSession, address: str) -> DataFrame:

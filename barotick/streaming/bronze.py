@@ -17,12 +17,14 @@ from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.topics import subscribe
 from barotick.streaming.replay import deliveries
-from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY, Trigger, run_together, start_batches
+from barotick.streaming.runner import AVAILABLE_NOW, Trigger, every, run_together, start_batches
 
 BRONZE_TABLES = {PRICE_FEED: BRONZE_TICKS, WEATHER_FEED: BRONZE_WEATHER}
+# Every batch adds a folder that the streams downstream have to list.
+BRONZE_TRIGGER = every(30)
 
 
-def start_bronze(lake: Lake, feed: str, topic: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+def start_bronze(lake: Lake, feed: str, topic: str, trigger: Trigger = BRONZE_TRIGGER) -> StreamingQuery:
     """Append a feed's messages, from the earliest, to its bronze table."""
     spec = BRONZE_TABLES[feed]
     bronze = lake.journal(spec)
@@ -34,7 +36,7 @@ def start_bronze(lake: Lake, feed: str, topic: str, trigger: Trigger = CONTINUOU
     return start_batches(subscribe(lake.spark, topic), write, lake.checkpoint(spec), trigger)
 
 
-def run_bronze_service(lake: Lake, tick_topic: str, weather_topic: str, trigger: Trigger = CONTINUOUSLY) -> None:
+def run_bronze_service(lake: Lake, tick_topic: str, weather_topic: str, trigger: Trigger = BRONZE_TRIGGER) -> None:
     """Run both bronze streams, each with its own checkpoint. Raises as soon as either fails."""
     topics = {PRICE_FEED: tick_topic, WEATHER_FEED: weather_topic}
     run_together([partial(start_bronze, lake, feed, topic, trigger) for feed, topic in topics.items()])

@@ -17,7 +17,6 @@ from barotick.streaming.runner import AVAILABLE_NOW
 
 DELIVERIES_SETTING = "spark.barotick.replayDeliveries"
 MIN_DELIVERIES = 2
-MAX_DELIVERIES = 240
 # A delivery is one distributed job, so it can be as large as the cluster is wide.
 ROWS_PER_CORE = 5_000_000
 
@@ -52,15 +51,14 @@ class Replay:
 def deliveries(time: str, *tables: DataFrame) -> Iterator[list[Replay]]:
     """Deliver whole ``tables`` in equal shares, each in the order of its ``time``. Yields after every share."""
     spark = tables[0].sparkSession
-    profiles = concurrently(spark, *[partial(_profile, table, time) for table in tables])
-    needed = math.ceil(sum(size for size, _ in profiles) / ROWS_PER_CORE / spark.sparkContext.defaultParallelism)
-    count = min(int(spark.conf.get(DELIVERIES_SETTING, str(max(needed, MIN_DELIVERIES)))), MAX_DELIVERIES)
+    count = int(spark.conf.get(DELIVERIES_SETTING, None) or _deliveries_needed(tables))
+    if count < 1:
+        raise ValueError(f"{DELIVERIES_SETTING} must be at least 1")
 
-    def stage(table: DataFrame, quantiles: list[int] | None) -> Replay:
-        chosen = [quantiles[number * MAX_DELIVERIES // count] for number in range(1, count)] if quantiles else []
-        return Replay(table, time, [F.timestamp_micros(F.lit(micros)) for micros in chosen])
+    def stage(table: DataFrame) -> Replay:
+        return Replay(table, time, [F.timestamp_micros(F.lit(micros)) for micros in _even_cuts(table, time, count)])
 
-    feeds = concurrently(spark, *[partial(stage, table, quantiles) for table, (_, quantiles) in zip(tables, profiles)])
+    feeds = concurrently(spark, *[partial(stage, table) for table in tables])
     for number in range(count):
         for feed in feeds:
             feed.deliver(number)
@@ -73,7 +71,13 @@ def replay(start: Callable[..., StreamingQuery], time: str, *tables: DataFrame)
         start(*[feed.stream for feed in feeds], trigger=AVAILABLE_NOW).awaitTermination()
 
 
-def _profile(table: DataFrame, time: str) -> tuple[int, list[int] | None]:
-    """The table's size, and evenly spaced quantiles of its times."""
-    shares = F.expr(f"array({', '.join(str(step / MAX_DELIVERIES) for step in range(MAX_DELIVERIES))})")
-    return tuple(table.agg(F.count("*"), F.percentile_approx(F.unix_micros(time), shares, 2 * MAX_DELIVERIES)).first())
+def _deliveries_needed(tables: Sequence[DataFrame]) -> int:
+    spark = tables[0].sparkSession
+    rows = sum(concurrently(spark, *[table.count for table in tables]))
+    return max(math.ceil(rows / ROWS_PER_CORE / spark.sparkContext.defaultParallelism), MIN_DELIVERIES)
+
+
+def _even_cuts(table: DataFrame, time: str, count: int) -> list[int]:
+    """The times, in epoch microseconds, that cut the table into ``count`` shares of about the same size."""
+    shares = [step / count for step in range(count)]
+    return (table.agg(F.percentile_approx(F.unix_micros(time), shares, 100 * count)).first()[0] or [])[1:]

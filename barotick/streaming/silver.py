@@ -1,5 +1,6 @@
 """Silver as streams: price changes in the order of arrival, and enriched weather."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from barotick.defaults import LOAD_CUTOFF
 from barotick.functions.times import DAY_SECONDS
 from barotick.operators.enrich import ARRIVAL_ORDER, changes_in_order, enrich_weather, having, latest_prices
 from barotick.plans.maintenance import maintain_silver
+from barotick.session import cached
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
@@ -30,12 +32,14 @@ LAST_PRICES = "market_id string, yes_price double"
 def advance_prices(last_prices: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The changes that ``arrivals`` make, in the order they came, and each market's last price after them.
 
-    A saved price enters as a tick without times, which sorts first and so gives no row of its own.
+    A saved price enters as a tick without times, which sorts first and so gives no row of its own. The prices of
+    markets that did not tick are passed on without being sorted.
     """
     arrivals = having(arrivals, "market_id", "yes_price").select(*ARRIVING_TICK)
-    ticks = arrivals.unionByName(last_prices.select("market_id", "yes_price"), allowMissingColumns=True)
-    last_price = F.max(F.struct(*ARRIVAL_ORDER))["yes_price"].alias("yes_price")
-    return changes_in_order(ticks, ARRIVAL_ORDER), ticks.groupBy("market_id").agg(last_price)
+    last_prices, active = last_prices.select("market_id", "yes_price"), arrivals.select("market_id").distinct()
+    ticks = arrivals.unionByName(last_prices.join(active, "market_id", "semi"), allowMissingColumns=True)
+    newest = arrivals.groupBy("market_id").agg(F.max(F.struct(*ARRIVAL_ORDER))["yes_price"].alias("yes_price"))
+    return changes_in_order(ticks, ARRIVAL_ORDER), newest.union(last_prices.join(active, "market_id", "anti"))
 
 
 def start_silver_ticks(
@@ -45,15 +49,34 @@ def start_silver_ticks(
 
     Without saved prices under ``state_name``, each market goes on from its latest row in silver.
     """
-    silver, checkpoint = lake.table(SILVER_TICKS), lake.checkpoint(SILVER_TICKS)
-    state = SavedRows(lake.spark, checkpoint, LAST_PRICES, state_name)
+    write = _tick_writer(lake, state_name)
+    return start_batches(ticks.select(*ARRIVING_TICK), write, lake.checkpoint(SILVER_TICKS), trigger)
+
+
+def follow_bronze_ticks(lake: Lake, trigger: Trigger = TICK_TRIGGER) -> StreamingQuery:
+    """Like ``start_silver_ticks`` on the lake's bronze table, in batches of a bounded size.
+
+    Ticks that arrived together are ordered among themselves, so each bronze load stays in one batch.
+    """
+    bronze, write = lake.journal(BRONZE_TICKS), _tick_writer(lake, DEFAULT_NAME)
+
+    def write_loads(files: DataFrame, load: Load) -> None:
+        write(bronze.whole_loads(files).select(*ARRIVING_TICK), load)
+
+    return start_batches(bronze.announce_files(), write_loads, lake.checkpoint(SILVER_TICKS), trigger)
+
+
+def _tick_writer(lake: Lake, state_name: str) -> Callable[[DataFrame, Load], None]:
+    silver = lake.table(SILVER_TICKS)
+    state = SavedRows(lake.spark, lake.checkpoint(SILVER_TICKS), LAST_PRICES, state_name)
 
     def write(arrivals: DataFrame, load: Load) -> None:
         known = state.before(load) if state.exists_before(load) else latest_prices(silver.read())
-        changes, last_prices = advance_prices(known, arrivals)
-        state.save(last_prices, load, lambda: silver.append(changes, load))
+        with cached(arrivals):
+            changes, last_prices = advance_prices(known, arrivals)
+            state.save(last_prices, load, lambda: silver.append(changes, load))
 
-    return start_batches(ticks.select(*ARRIVING_TICK), write, checkpoint, trigger)
+    return write
 
 
 def start_silver_weather(lake: Lake, readings: DataFrame, trigger: Trigger = WEATHER_TRIGGER) -> StreamingQuery:
@@ -72,9 +95,10 @@ def run_silver_service(lake: Lake, trigger: Trigger | None = None, upkeep_second
         with temporary_scratch(lake.spark):
             maintain_silver(lake)
 
+    readings = lake.journal(BRONZE_WEATHER).read_stream(in_steps=True)
     streams = [
-        lambda: start_silver_ticks(lake, lake.journal(BRONZE_TICKS).read_stream(), trigger or TICK_TRIGGER),
-        lambda: start_silver_weather(lake, lake.journal(BRONZE_WEATHER).read_stream(), trigger or WEATHER_TRIGGER),
+        lambda: follow_bronze_ticks(lake, trigger or TICK_TRIGGER),
+        lambda: start_silver_weather(lake, readings, trigger or WEATHER_TRIGGER),
     ]
     run_together(streams, meanwhile=periodically(keep_up, upkeep_seconds, lake.clock))
 
