@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barotick.defaults import CHANGE_THRESHOLD_HPA, MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import label_sign, percent_change, round_half_away
 from barotick.functions.weather import pressure_anomaly, wind_severity
+from barotick.operators.endpoints import partial_endpoints
 from barotick.operators.ordered import with_previous
 
 # The two orders of a market's ticks. The price comes last so that no result depends on row order.
@@ -106,8 +107,8 @@ def pressure_changes(readings: DataFrame, threshold: float = CHANGE_THRESHOLD_HP
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Each market's latest ``event_time``, its highest price at that time, and its ``tick_count``."""
     return (
-        usable_ticks(ticks)
+        partial_endpoints(usable_ticks(ticks), ["market_id"], F.count("*").alias("tick_count"))
         .groupBy("market_id")
-        .agg(F.max(F.struct(*EVENT_ORDER)).alias("latest"), F.count("*").alias("tick_count"))
+        .agg(F.max("last").alias("latest"), F.sum("tick_count").alias("tick_count"))
         .select("market_id", "latest.*", "tick_count")
     )

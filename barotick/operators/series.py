@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barotick.functions.numbers import Mean
 from barotick.functions.times import WINDOW_SECONDS, window_of
-from barotick.operators.enrich import EVENT_ORDER, having, usable_readings, usable_ticks
+from barotick.operators.endpoints import partial_endpoints
+from barotick.operators.enrich import having, usable_readings, usable_ticks
 from barotick.operators.joins import align
 from barotick.session import shuffle_partitions
 
@@ -57,8 +58,9 @@ def totals_after_first(ticks: DataFrame, mean: Mean) -> DataFrame:
     A market's first tick has none. It is taken out of its window's totals, which spares sorting the ticks, and
     stands beside them as ``left_out``.
     """
-    windows = by_window(usable_ticks(ticks), "market_id")
-    totals = windows.agg(*mean.totals(), F.min(F.struct(*EVENT_ORDER)).alias("left_out"))
+    keys = [window_of("event_time").alias("window_ts"), "market_id"]
+    windows = partial_endpoints(usable_ticks(ticks), keys, *mean.totals()).groupBy("window_ts", "market_id")
+    totals = windows.agg(*mean.merged_totals(), F.min("first").alias("left_out"))
     is_opening = F.col("window_ts") == F.min("window_ts").over(Window.partitionBy("market_id"))
     return (
         by_market(totals)

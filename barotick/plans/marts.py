@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.functions.numbers import Mean
 from barotick.functions.times import nearest_window_of, window_of
+from barotick.operators.endpoints import partial_endpoints
 from barotick.operators.enrich import (
-    EVENT_ORDER,
     enrich_weather,
     having,
     price_changes,
@@ -113,11 +113,11 @@ def compare_window_rules(ticks: DataFrame) -> DataFrame:
     mean = Mean("yes_price")
     gold, mart = F.col("gold_window"), F.col("mart_window")
     is_opening = F.col("first_tick") == F.min("first_tick").over(Window.partitionBy("market_id"))
+    both_windows = window_of("event_time").alias("gold_window"), nearest_window_of("event_time").alias("mart_window")
     cells = (
-        usable_ticks(ticks)
-        .withColumns({"gold_window": window_of("event_time"), "mart_window": nearest_window_of("event_time")})
+        partial_endpoints(usable_ticks(ticks), [*both_windows, "market_id"], *mean.totals())
         .groupBy(gold, mart, "market_id")
-        .agg(*mean.totals(), F.min(F.struct(*EVENT_ORDER)).alias("first_tick"))
+        .agg(*mean.merged_totals(), F.min("first").alias("first_tick"))
         .withColumn("left_out", F.when(is_opening, F.col("first_tick.yes_price")))
         .withColumns(mean.without(F.col("left_out")))
         .where(mean.count > 0)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, utc_date, window_of
 from barotick.functions.weather import WIND_CLASSES, wind_severity
-from barotick.operators.enrich import EVENT_ORDER, enrich_weather, usable_readings, usable_ticks
-from barotick.operators.joins import align
+from barotick.operators.endpoints import partial_endpoints
+from barotick.operators.enrich import enrich_weather, usable_readings, usable_ticks
+from barotick.operators.joins import Lookup, align
 from barotick.operators.series import by_window, price_windows
 from barotick.operators.sessions import sessions
 from barotick.sources.landing import Landing
@@ -41,22 +42,29 @@ def gales(readings: DataFrame, gap_seconds: int = GALE_GAP_SECONDS) -> DataFrame
 def prices_within(ticks: DataFrame, episodes: DataFrame) -> DataFrame:
     """Each market's first, last, least and greatest price during each episode.
 
-    Episodes are listed under every window they touch, which turns the range join into an equi-join. A location's
-    episodes lie further apart than a window is long, so a tick meets at most one of each location.
+    Episodes are listed under every window they touch, which turns the range join into an equi-join. Ticks are
+    reduced per window before they meet the episodes, except in an episode's first and last window, which it covers
+    only in part.
     """
-    touched = F.sequence(window_of("episode_start"), window_of("episode_end"), F.lit(WINDOW_SECONDS))
-    listed = episodes.select(*EPISODE, F.explode(touched).alias("window_ts"))
-    tick = F.struct(*EVENT_ORDER)
+    ends = window_of("episode_start"), window_of("episode_end")
+    listed = episodes.select(*EPISODE, F.explode(F.sequence(*ends, F.lit(WINDOW_SECONDS))).alias("window_ts"))
+    listed = Lookup(listed.withColumn("is_edge", F.col("window_ts").isin(*ends)))
+    timed = usable_ticks(ticks).withColumn("window_ts", window_of("event_time"))
+    figures = F.count("*").alias("ticks"), F.min("yes_price").alias("least"), F.max("yes_price").alias("most")
+
+    stormy = listed.join(timed, ["window_ts"], "semi")
+    inner = listed.join(partial_endpoints(stormy, ["window_ts", "market_id"], *figures), ["window_ts"])
+    edges = listed.join(timed, ["window_ts"]).where("is_edge AND event_time BETWEEN episode_start AND episode_end")
     return (
-        align(usable_ticks(ticks).withColumn("window_ts", window_of("event_time")), listed)
-        .where(F.col("event_time").between(F.col("episode_start"), F.col("episode_end")))
+        partial_endpoints(edges, [*EPISODE, "market_id"], *figures)
+        .unionByName(inner.where("NOT is_edge").drop("window_ts", "is_edge"))
         .groupBy(*EPISODE, "market_id")
         .agg(
-            F.count("*").alias("tick_count"),
-            F.min(tick)["yes_price"].alias("first_price"),
-            F.max(tick)["yes_price"].alias("last_price"),
-            F.min("yes_price").alias("min_price"),
-            F.max("yes_price").alias("max_price"),
+            F.sum("ticks").alias("tick_count"),
+            F.min("first")["yes_price"].alias("first_price"),
+            F.max("last")["yes_price"].alias("last_price"),
+            F.min("least").alias("min_price"),
+            F.max("most").alias("max_price"),
         )
     )
 
