@@ -33,6 +33,7 @@ COINCIDENCE_ALERTS = JournalSpec(
     "change_time timestamp, pressure_sea_level double, pressure_change double, delay_seconds double",
 )
 SILENCE_ALERTS = JournalSpec("alerts/silence", "market_id string, last_seen timestamp, alert_time timestamp")
+OVERDUE_SIGHTINGS = JournalSpec("quarantine/overdue_sightings", "market_id string, event_time timestamp")
 
 # A quote is a price or a pressure. An event is a quote that jumped, by ``jump`` percent or hPa.
 _TICK = ("market_id", "event_time", "yes_price")
@@ -148,12 +149,14 @@ def start_silence_alerts(
     def write(arrivals: DataFrame, load: Load) -> None:
         open_runs = state.before(load)
         instants = arrivals.select("market_id", "event_time", "event_time").toDF(*open_runs.columns)
-        # A tick whose own alert would be overdue already is far too late to change anything.
+        # A tick whose own alert would be overdue already is far too late to change anything, and is set aside.
+        overdue = instants.where(is_due(open_runs)).withColumnRenamed("session_end", "event_time")
+        set_aside = partial(lake.journal(OVERDUE_SIGHTINGS).append, overdue, load)
         spans = instants.where(~is_due(open_runs)).union(open_runs)
         with cached(merge_spans(spans, "market_id", silence_seconds)) as runs:
             due = runs.where(is_due(runs)).withColumnRenamed("session_end", "last_seen")
             silences = due.withColumn("alert_time", shift("last_seen", silence_seconds))
-            state.save(runs.where(~is_due(runs)), load, lambda: alerts.append(silences, load))
+            state.save(runs.where(~is_due(runs)), load, lambda: alerts.append(silences, load), set_aside)
 
     sightings = having(ticks, "market_id", "event_time").select("market_id", "event_time")
     return start_batches(sightings, write, checkpoint, trigger)

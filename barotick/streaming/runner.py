@@ -1,5 +1,7 @@
 """Start streams that write to tables, and wait for them."""
 
+import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from typing import Any
@@ -11,11 +13,14 @@ from barotick.session import cached
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
 
+log = logging.getLogger(__name__)
+
 # The keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, Any]
 
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 _POLL_SECONDS = 0.05
+_REPORT_SECONDS = 30
 
 
 def every(seconds: int) -> Trigger:
@@ -74,13 +79,31 @@ def periodically(action: Callable[[], Any], seconds: float, clock: Callable[[],
     return run_if_due
 
 
+def report_late_rows(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Warn of what a watermark discarded in the batches after the given one, and return the number of the last."""
+    for progress in query.recentProgress:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and progress.batchId > after_batch:
+            log.warning("stream %s, batch %d: %d late window updates dropped", query.id, progress.batchId, dropped)
+            after_batch = progress.batchId
+    return after_batch
+
+
 def run_together(starts: Sequence[Callable[[], StreamingQuery]], meanwhile: Callable[[], None] | None = None) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise its error."""
+    reported: dict[StreamingQuery, int] = {}
+
+    def report() -> None:
+        reported.update({query: report_late_rows(query, batch) for query, batch in reported.items()})
+
     with ExitStack() as cleanup:
-        running = []
+        cleanup.callback(report)
         for start in starts:
-            running.append(start())
-            cleanup.callback(running[-1].stop)
+            query = start()
+            cleanup.callback(query.stop)
+            reported[query] = -1
+        running, report_if_due = list(reported), periodically(report, _REPORT_SECONDS, time.monotonic)
         while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
+            report_if_due()
             if meanwhile:
                 meanwhile()

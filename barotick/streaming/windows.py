@@ -1,5 +1,6 @@
-"""30-minute windows on Spark's own streaming aggregation, which reduces map-side before it touches state."""
+"""30-minute windows as streams: final ones on Spark's own streaming aggregation, revisable ones as stored totals."""
 
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -8,17 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
+from barotick.functions.numbers import Mean
 from barotick.functions.times import DAY_SECONDS, WINDOW_SECONDS, shift
 from barotick.operators.enrich import having, usable_readings, usable_ticks
-from barotick.operators.joins import fan_out_join
-from barotick.operators.merge import replacing, upsert
-from barotick.operators.series import MEASURE_COLUMNS, SIGNAL_MEASURES, weather_means, weather_windows
+from barotick.operators.joins import align
+from barotick.operators.merge import reducing, upsert
+from barotick.operators.series import MEASURE_COLUMNS, SIGNAL_MEASURES, SNAPSHOT_MEASURES, by_window, weather_means
+from barotick.sources.files import Files
+from barotick.sources.journal import Journal
 from barotick.sources.lake import GOLD_SIGNALS, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.table import TableSpec
 from barotick.streaming.replay import replay
-from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_aggregation
+from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_aggregation, start_batches
+
+_WEATHER_MEANS = {f"avg_{measure}": Mean(MEASURE_COLUMNS[measure]) for measure in SNAPSHOT_MEASURES}
 
 LIVE_PRICE_WINDOWS = TableSpec(
     "live/price_windows",
@@ -28,7 +34,7 @@ LIVE_PRICE_WINDOWS = TableSpec(
 LIVE_WEATHER_WINDOWS = TableSpec(
     "live/weather_windows",
     "window_ts bigint, location_id string, reading_count bigint, avg_pressure double, avg_wind_speed double, "
-    "avg_humidity double, avg_temperature double",
+    f"avg_humidity double, avg_temperature double, {', '.join(mean.ddl for mean in _WEATHER_MEANS.values())}",
     time="window_ts",
 )
 LIVE_SIGNALS = TableSpec("live/market_weather_signals", GOLD_SIGNALS.schema, time="window_ts")
@@ -66,16 +72,39 @@ def start_price_windows(
 
 
 def start_weather_windows(lake: Lake, readings: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
-    """Upsert every window that a batch changes. There is no watermark, so a reading may be any age.
+    """Add each batch to the totals of the windows that it falls in. A reading may be any age.
 
-    The state holds 48 rows a day for each location.
+    The totals are stored beside the means, so the stream itself keeps no state.
     """
-    table = lake.table(LIVE_WEATHER_WINDOWS)
+    table, means = lake.table(LIVE_WEATHER_WINDOWS), _WEATHER_MEANS.values()
+
+    def with_means(totals: DataFrame) -> DataFrame:
+        return totals.withColumns({name: mean.value() for name, mean in _WEATHER_MEANS.items()})
+
+    def merged(windows: DataFrame) -> DataFrame:
+        totals = [F.sum("reading_count").alias("reading_count"), *[t for mean in means for t in mean.merged_totals()]]
+        return with_means(windows.groupBy("window_ts", "location_id").agg(*totals))
 
-    def write(changed: DataFrame, load: Load) -> None:
-        upsert(table, changed, replacing(["window_ts", "location_id"]), load)
+    def write(arrivals: DataFrame, load: Load) -> None:
+        totals = [F.count("*").alias("reading_count"), *[total for mean in means for total in mean.totals()]]
+        upsert(table, with_means(by_window(arrivals, "location_id").agg(*totals)), reducing(merged), load)
 
-    return start_aggregation(weather_windows(readings), write, lake.checkpoint(LIVE_WEATHER_WINDOWS), trigger, "update")
+    arriving = usable_readings(readings).select(*_READING)
+    return start_batches(arriving, write, lake.checkpoint(LIVE_WEATHER_WINDOWS), trigger)
+
+
+def _heartbeats(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """A stream that tells a restarted aggregation how far each feed had come, as ``is_price`` and ``event_time``.
+
+    A checkpoint keeps only the lesser of two watermarks, so the leading feed would count as behind until it sent
+    again. Its newest window is still open, though, and has its greatest event time in the state store.
+    """
+    beats = Journal(spark, posixpath.join(checkpoint, "heartbeats"), "is_price boolean, event_time timestamp")
+    if Files(spark, checkpoint).names(posixpath.join(checkpoint, "commits")):
+        state = spark.read.format("statestore").load(checkpoint)
+        feeds = state.groupBy(F.col("key.market_id").isNotNull().alias("is_price"))
+        beats.append(having(feeds.agg(F.max("value.max").alias("event_time")), "event_time"))
+    return beats.read_stream()
 
 
 def start_live_signals(
@@ -90,21 +119,29 @@ def start_live_signals(
     The feeds share one aggregation, whose watermark is the slower of the two. Both sides of a window thus become
     final in the same batch and are joined there, which needs no join state.
     """
-    live_ticks = _waiting_for_stragglers(usable_ticks(ticks), lateness_seconds)
-    live_readings = _waiting_for_stragglers(usable_readings(readings).select(*_READING), lateness_seconds)
+    checkpoint = lake.checkpoint(LIVE_SIGNALS)
+    beats = _heartbeats(lake.spark, checkpoint)
+
+    def live(events: DataFrame, is_price: bool) -> DataFrame:
+        own_beats = beats.where(F.col("is_price") == is_price).select("event_time")
+        return _waiting_for_stragglers(events.unionByName(own_beats, allowMissingColumns=True), lateness_seconds)
+
+    live_ticks = live(usable_ticks(ticks), is_price=True)
+    live_readings = live(usable_readings(readings).select(*_READING), is_price=False)
     both = live_ticks.unionByName(live_readings, allowMissingColumns=True)
     windows = _by_window(both, "market_id", "location_id").agg(
         F.avg("yes_price").alias("avg_yes_price"),
         F.count("yes_price").alias("tick_count"),
         *weather_means(SIGNAL_MEASURES),
+        F.max(F.when(F.coalesce("market_id", "location_id").isNotNull(), F.col("event_time"))).alias("newest"),
     )
     table, price_columns = lake.table(LIVE_SIGNALS), ("market_id", "avg_yes_price", "tick_count")
 
     def write(final: DataFrame, load: Load) -> None:
         prices = having(final, "market_id").select("window_ts", *price_columns)
-        table.append(fan_out_join(prices, having(final, "location_id").drop(*price_columns), ["window_ts"]), load)
+        table.append(align(prices, having(final, "location_id").drop(*price_columns)), load)
 
-    return start_aggregation(_with_window_ts(windows), write, lake.checkpoint(LIVE_SIGNALS), trigger)
+    return start_aggregation(_with_window_ts(windows), write, checkpoint, trigger)
 
 
 @job
@@ -128,7 +165,8 @@ def stream_weather_windows_upsert(spark: SparkSession, data_dir: str) -> DataFra
     lake = Lake.scratch(spark, by_day=True)
     readings = Landing(spark, data_dir).readings.select(*_READING, "ingested_at")
     replay(partial(start_weather_windows, lake), "ingested_at", readings)
-    return lake.table(LIVE_WEATHER_WINDOWS).read()
+    totals = [name for mean in _WEATHER_MEANS.values() for name in mean.names]
+    return lake.table(LIVE_WEATHER_WINDOWS).read().drop(*totals)
 
 
 @job

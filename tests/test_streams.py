@@ -2,27 +2,31 @@
 
 import itertools
 import math
+import os
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barotick.catalog import plain_sql
+from barotick.sources.files import BATCH_SETTING
 from barotick.sources.journal import JournalSpec
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SILVER_TICKS, SILVER_WEATHER, Lake
-from barotick.sources.landing import Landing
+from barotick.sources.landing import SCHEMAS, Landing
 from barotick.sources.loads import Load
 from barotick.sources.table import TableSpec
-from barotick.streaming import alerts, boards, late_ticks, live, silver, windows
-from barotick.streaming.replay import Replay
+from barotick.streaming import alerts, boards, bronze, late_ticks, live, silver, windows
+from barotick.streaming.replay import DELIVERIES_SETTING, Replay, deliveries
 from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY, run_together, start_batches
 from barotick.streaming.state import DEFAULT_NAME, MissingStateError, SavedRows
-from tests.builders import at, bag, readings, ticks, tuples
+from tests.builders import arrow_table, at, bag, readings, ticks, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -137,6 +141,7 @@ def test_a_silence_is_alerted_the_microsecond_it_is_due_and_then_forgotten(spark
     alert = [("quiet", at(0), at(30))]
     assert [tuples(lake.journal(alerts.SILENCE_ALERTS).read()) for _ in steps] == [[], alert, alert]
     assert saved(lake, alerts.SILENCE_ALERTS, "market_id string") == [("busy",)]
+    assert tuples(lake.journal(alerts.OVERDUE_SIGHTINGS).read()) == [("quiet", at(0))]
 
 
 def test_events_are_held_only_until_the_other_feed_has_passed_them(spark, lake):
@@ -162,6 +167,62 @@ def test_final_windows_leave_the_state_store(spark, lake):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+@pytest.mark.parametrize("ahead", ["ticks", "weather"])
+def test_the_join_remembers_across_restarts_how_far_a_silent_feed_had_come(spark, lake, ahead):
+    minutes = range(0, 180, 10)
+    tables = {
+        "ticks": ticks(spark, *[("a", minute, 0.5) for minute in minutes]),
+        "weather": readings(spark, *[("x", minute, {}) for minute in minutes]),
+    }
+    feeds = [Replay(rows, "event_time", [] if name == ahead else [at(50), at(90)]) for name, rows in tables.items()]
+    for number in range(3):
+        for feed in feeds:
+            feed.deliver(number)
+        windows.start_live_signals(lake, *[feed.stream for feed in feeds], AVAILABLE_NOW).awaitTermination()
+    final = [(at(minute).timestamp(), 3) for minute in range(0, 150, 30)]
+    assert sorted(tuples(lake.table(windows.LIVE_SIGNALS).read(), "window_ts", "tick_count")) == final
+
+
+def test_what_a_watermark_discards_is_reported(spark, lake, caplog):
+    feed = Replay(ticks(spark, ("a", 100, 0.5), ("a", 0, 0.5, 200)), "ingested_at", [at(150)])
+    for number in range(2):
+        feed.deliver(number)
+        run_together([partial(windows.start_price_windows, lake, feed.stream, AVAILABLE_NOW)])
+    assert caplog.text.count("1 late window updates dropped") == 1
+
+
+def test_files_of_any_age_are_taken_in_once(spark, lake, tmp_path):
+    def land(table, number, age_days, row):
+        path = tmp_path / f"{table}.parquet" / f"{number}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table([row], SCHEMAS[table]), path)
+        os.utime(path, (time.time() - age_days * 86400,) * 2)
+
+    for number, age_days in enumerate([0, 30, 0]):
+        land("tick_messages", number, age_days, {"message_id": number})
+        land("weather_readings", number, age_days, {"humidity": number})
+        messages = bronze.bronze_ticks_ingest(spark, str(tmp_path), lake.root)
+        weather = silver.silver_weather_stream(spark, str(tmp_path), lake.root)
+    assert bag(messages, "message_id") == bag(weather, "humidity") == {(0,): 1, (1,): 1, (2,): 1}
+
+
+def test_a_backlog_runs_as_several_batches_that_cut_no_arrival_in_two(spark, lake, configure):
+    configure(BATCH_SETTING, 1)
+    no_source = {"message_id": F.lit(None), "request_id": F.lit(None)}
+    for load in range(2):
+        arrival = ticks(spark, *[("a", minute, 1.0 + minute, 10 + load) for minute in (2 * load + 1, 2 * load)])
+        lake.journal(BRONZE_TICKS).append(arrival.withColumns(no_source).repartitionByRange(2, F.desc("event_time")))
+    query = silver.follow_bronze_ticks(lake, AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    assert sorted(tuples(lake.table(SILVER_TICKS).read(), "prev_price", "yes_price")) == [(1, 2), (2, 3), (3, 4)]
+
+
+def test_a_replay_has_as_many_deliveries_as_are_asked_for(spark, configure):
+    configure(DELIVERIES_SETTING, 250)
+    assert len(list(deliveries("event_time", ticks(spark, ("a", 0, 0.1), ("a", 1, 0.1))))) == 250
+
+
 def test_saved_rows_keep_two_batches_and_refuse_to_go_on_without_them(spark, tmp_path):
     state = SavedRows(spark, str(tmp_path), "id bigint")
     for number in range(4):
