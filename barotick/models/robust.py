@@ -77,14 +77,14 @@ def _descend(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, delta: float) -> t
         good_enough = _lower_bounds(x, residuals, sizes, delta) * (1 + RELATIVE_GAP) + ABSOLUTE_GAP
         goes_on = _losses(residuals, sizes, delta) > good_enough
         if not goes_on.any():
-            break
+            return level, slope
         rows = np.repeat(goes_on, sizes)
         x, residuals, sizes, unsolved = x[rows], residuals[rows], sizes[goes_on], unsolved[goes_on]
         lift, tilt = _best_steps(x, residuals, sizes, delta)
         level[unsolved] += lift
         slope[unsolved] += tilt
         residuals = residuals - np.repeat(lift, sizes) - np.repeat(tilt, sizes) * x
-    return level, slope
+    raise RuntimeError(f"{len(unsolved)} Huber lines did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

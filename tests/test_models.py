@@ -204,6 +204,31 @@ def test_q_values_by_hand(spark):
     assert dict(tuples(significance.with_q_values(tests))) == pytest.approx(expected)
 
 
+def test_one_strong_lead_is_significant_among_a_million_pairs(spark):
+    chance = np.random.default_rng(1)
+    pressure = chance.normal(size=1012)
+    by_lag = np.lib.stride_tricks.sliding_window_view(pressure, 13)
+    lag, *_, p_value = significance.assess_pair(np.arange(1000), by_lag[:, 8] + chance.normal(size=1000), by_lag, 0)
+    unrelated = spark.range(1_000_000).select((F.ceil(F.rand(1) * 10_000) / 10_000).alias("p_value"))
+    tested = significance.with_q_values(unrelated.union(frame(spark, [(p_value,)], "p_value double")))
+    assert lag == 2 and tuples(tested.where("q_value <= 0.05"), "p_value") == [(p_value,)]
+
+
+def test_the_tail_bound_is_never_below_the_exact_share_of_signs():
+    contributions = np.random.default_rng(2).normal(size=(14, 3))
+    signs = (np.arange(2**14)[:, None] >> np.arange(14) & 1) * 2 - 1
+    strengths = np.abs(signs @ contributions).max(axis=1)
+    for strength in np.quantile(strengths, [0.5, 0.99, 0.999, 1]):
+        exact = np.mean(strengths >= strength)
+        assert exact <= significance.tail_bound(contributions, strength) <= 12 * exact
+
+
+def test_a_huber_line_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(robust, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        robust.huber_lines(np.arange(10.0), np.array([0.5] * 9 + [9.0]), np.array([10]), DELTA)
+
+
 def assert_settled(result, regime_count):
     values = result[regimes.MEASURES]
     scores = ((values - values.mean()) / values.std(ddof=0)).loc[:, values.max() - values.min() >= 1e-9]
