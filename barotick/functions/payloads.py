@@ -17,6 +17,11 @@ ANY_OBJECT = MapType(TOKEN, TOKEN)
 
 _MARK = "~"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_MARK = "#"
+# The next number outside any string, with all that comes before it.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+# How the parser's text of a value starts if it may have printed a number anew.
+_REPRINTED = r'^(?:[\[{]|-?\d++\.|0\z|"?-?Infinity)'
 _END = "end"
 _ERROR = "error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
@@ -90,6 +95,18 @@ def as_text(token: Column) -> Column:
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2))).otherwise(unmarked)
 
 
+def as_written(text: Column, payload: Column | str, key: str) -> Column:
+    """The ``text`` read under ``key`` of a well-formed payload, with any numbers in it as they were sent.
+
+    The parser turns ``1.50`` into ``1.5``. Where it may have, the payload is read again with its numbers in quotes.
+    """
+    marked = F.regexp_replace(payload, f'"{_STRING_BODY}', f'"{_MARK}$1')
+    quoted = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    token = member(F.from_json(quoted, object_of([key]), _STRICT), key)
+    unquoted = F.regexp_replace(token, rf'^{_NUMBER_MARK}|(?<!\\)"{_NUMBER_MARK}([^"]*)"|(^{_MARK}(?s:.*))', "$1$2")
+    return F.when(text.rlike(_REPRINTED), as_text(unquoted)).otherwise(text)
+
+
 def as_type(token: Column, sql_type: str) -> Column:
     """A token as string, double or int. A quoted number is no number, and ``83.0`` is no int."""
     return as_text(token) if sql_type == "string" else token.try_cast(sql_type)

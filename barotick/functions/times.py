@@ -11,6 +11,8 @@ DAY_SECONDS = 86400
 
 # Groups: date and time to the minute, optional seconds, optional offset.
 _ISO_INSTANT = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# The basic form, which has no separators, up to the minute.
+_BASIC_MINUTE = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
 # The usual form, in which nothing has to be filled in.
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
@@ -50,11 +52,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Read an ISO-8601 date and time, as UTC when it has no offset. Anything else gives null.
+    """Read an ISO-8601 calendar date and time, extended or basic, as UTC without an offset. Else gives null.
 
     The shape is checked first because Spark's cast also takes text such as ``2025`` or ``10:15``.
     """
-    minute, seconds, offset = (F.regexp_extract(text, _ISO_INSTANT, group) for group in (1, 2, 3))
+    extended = F.regexp_replace(F.translate(text, ",", "."), _BASIC_MINUTE + r"(\d\d)", "$1-$2-$3T$4:$5:$6")
+    extended = F.regexp_replace(extended, _BASIC_MINUTE, "$1-$2-$3T$4:$5")
+    minute, seconds, offset = (F.regexp_extract(extended, _ISO_INSTANT, group) for group in (1, 2, 3))
     completed = F.concat(minute, F.regexp_replace(seconds, "^$", ":00"), F.regexp_replace(offset, "^$", "Z"))
     is_full = F.regexp_like(text, F.lit(_FULL_INSTANT))
     return F.when(is_full, F.try_to_timestamp(text)).otherwise(F.try_to_timestamp(completed))

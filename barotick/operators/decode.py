@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barotick.functions.payloads import as_type, member, object_of, parse_flawless, parse_object
+from barotick.functions.payloads import as_type, as_written, member, object_of, parse_flawless, parse_object
 from barotick.functions.times import parse_instant
 from barotick.schemas import Field
 
@@ -23,9 +23,11 @@ def decode(messages: DataFrame, fields: Sequence[Field], payload: str = "payload
     def value(field: Field) -> Column:
         return F.coalesce(typed[field.key], as_type(member(tokens, field.key), field.type)).alias(field.name)
 
+    texts = [field for field in fields if field.type == "string"]
     return (
         messages.withColumn("_typed", parse_flawless(payload, schema))
         .withColumn("_tokens", parse_object(F.when(typed.isNull(), F.col(payload)), object_of(schema.names)))
         .select(*messages.columns, (typed.isNotNull() | tokens.isNotNull()).alias("is_object"), *map(value, fields))
         .withColumn("event_time", parse_instant("ts"))
+        .withColumns({field.name: as_written(F.col(field.name), payload, field.key) for field in texts})
     )

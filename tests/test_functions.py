@@ -60,6 +60,9 @@ def test_only_iso_instants_are_parsed(spark):
         "2025-09-01T00:10Z": at(10),
     }
     invalid = ["", "2025", "10:15", "04/08/2025 14:05", "2025-02-30T00:00:00Z", "2025-09-01T25:00:00Z", None]
+    valid |= {"20250901T000500Z": at(5), "20250901T0105+0100": at(5), "20250901T000500,5": at(5, 500_000)}
+    valid |= {"2025-09-01T00:05:00,5Z": at(5, 500_000)}
+    invalid = [*invalid, "20250901", "20250901T00:05:00", "20250901T0005:00", "20250231T000500Z", "2025-09-01T00:05,5"]
     assert_gives(spark, parse_instant("x"), valid | dict.fromkeys(invalid), "string")
 
 

@@ -19,6 +19,14 @@ def decoded(spark, payloads, *columns):
     return {payload: tuple(values) for payload, *values in rows}
 
 
+def test_a_number_in_a_text_field_keeps_the_form_it_was_sent_in(spark):
+    values = ["1.50", "1e3", "-0", "12345678901234567890.5", "1E999", "[1.0,2]", r'{"a":0.10,"b":"\"#1"}', "true", "7"]
+    expected = {f'{{"humidity": 5, "location_id": {value}}}': (value, 5) for value in values}
+    texts = ["1.50", '[\\"#1"]', "0"]
+    expected |= {json.dumps({"location_id": text, "humidity": 5}): (text, 5) for text in texts}
+    assert decoded(spark, expected, "location_id", "humidity") == expected
+
+
 def responses(spark, table, series, answers):
     rows = [(number, at(0), series, status, payload) for number, (status, payload) in enumerate(answers)]
     return frame(spark, rows, SCHEMAS[table])
@@ -73,6 +81,8 @@ def test_decoding_agrees_with_a_strict_json_parser_on_random_and_damaged_payload
         if not isinstance(members, dict):
             return False, None, None, None
         location, wind, humidity = map(members.get, keys[:3])
+        if isinstance(location, float):
+            location = json.loads(text, parse_float=str)["location_id"]
         return (
             True,
             location if location is None or isinstance(location, str) else json.dumps(location),
