@@ -1,13 +1,13 @@
 """Bring the gold signals up to date with new and late rows, without reading earlier bronze rows again.
 
 Beside the signals lie their running totals, one row per window and market or location. New rows are added to
-those, and the signals of the days that they touch are derived again. What changed is worked out on the totals,
-before the join multiplies the rows, so the stored signals are never read.
+those, and only the windows whose rounded figures change are joined and stored again. What changed is worked out on
+the totals, before the join multiplies the rows, so the stored signals are never read.
 """
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from barotick.sources.lake import GOLD_SIGNALS, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.scratch import materialize_measuring, temporary_scratch
-from barotick.sources.table import TableSpec, day_of
+from barotick.sources.table import TableSpec, day_of, day_of_part, window_name
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ TABLES = (GOLD_SIGNALS, _PRICES.spec, _WEATHER.spec, FIRST_TICKS)
 
 
 def refresh_signals(lake: Lake, ticks: DataFrame, readings: DataFrame, load: Load) -> None:
-    """Add bronze rows of any age to the signals table, rewriting only the days that they touch.
+    """Add bronze rows of any age to the signals table, rewriting only the windows that they change.
 
     The table must have been built by this function from the start. A repeated ``load`` changes nothing, and as the
     first ticks are written last, repeating an interrupted one finishes it.
@@ -80,7 +80,7 @@ def refresh_signals(lake: Lake, ticks: DataFrame, readings: DataFrame, load: Loa
             lambda: _add(lake, _PRICES, totals_after_first(pooled, PRICE_MEAN), load),
             lambda: _add(lake, _WEATHER, weather_totals(readings), load),
         )
-        _derive_signals(lake, {*price_days, *weather_days}, load)
+        _derive_signals(lake, _changed_windows(lake, {*price_days, *weather_days}, load), load)
         firsts.overwrite(having(prices, "left_out").select("market_id", "left_out.*"), load)
 
 
@@ -104,22 +104,35 @@ def _add(lake: Lake, side: _Side, totals: DataFrame, load: Load) -> tuple[DataFr
     return totals, days
 
 
-def _derive_signals(lake: Lake, days: Collection[str], load: Load) -> None:
-    """Replace the signals of ``days`` by the join of their totals. A row is new or changed if either side is."""
-    gold = lake.table(GOLD_SIGNALS)
-    parts = gold.parts_on(days)
-    replaces_all = parts == gold.version().parts
+def _changed_windows(lake: Lake, days: Collection[str], load: Load) -> set[str]:
+    """The windows of ``days`` in which ``load`` changed the figures of either side: at most 48 a day."""
+    tables = [lake.table(side.spec) for side in (_PRICES, _WEATHER)]
+    prices, weather = (table.read(table.parts_on(days), with_changes=True) for table in tables)
+    changed = prices.unionByName(weather, allowMissingColumns=True).where(merge.change_by(load).isNotNull())
+    return set(changed.agg(F.collect_set(window_name(F.col("window_ts")))).first()[0])
+
+
+def _derive_signals(lake: Lake, windows: set[str], load: Load) -> None:
+    """Replace the signals of ``windows`` by the join of their totals. A row is new or changed if either side is."""
+    gold = lake.table(replace(GOLD_SIGNALS, by_window=True))
+    parts = gold.parts_on(windows)
+    # A part that holds more than one window has to be derived whole.
+    stale, time = windows | set(map(day_of_part, parts)), F.col("window_ts")
 
     def totals_of(side: _Side) -> DataFrame:
         table = lake.table(side.spec)
-        return table.read(None if replaces_all else table.parts_on(days), with_changes=True)
+        if None in stale:
+            return table.read(with_changes=True)
+        names = list(stale)
+        rows = table.read(table.parts_on(stale), with_changes=True)
+        return rows.where(window_name(time).isin(names) | day_of(time).isin(names))
 
     prices = price_means(by_time(totals_of(_PRICES)), PRICE_MEAN, merge.change_by(load).alias("price_side"))
     weather = rounded_weather(totals_of(_WEATHER), merge.change_by(load).alias("weather_side"))
     sides = F.col("price_side"), F.col("weather_side")
     change = F.when(F.lit(merge.INSERTED).isin(*sides), merge.INSERTED).otherwise(F.coalesce(*sides))
     written = gold.replace(parts, merge.mark(align(prices, weather), load, change), load)
-    log.info("signals: rewrote %d rows on %d days", written, len(days))
+    log.info("signals: rewrote %d rows in %d windows", written, len(windows))
 
 
 @job
