@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barotick.catalog import job
 from barotick.defaults import MOVE_THRESHOLD_PCT
 from barotick.functions.stats import NOISE
-from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, shift, utc_date
+from barotick.functions.times import HOUR_SECONDS, WINDOW_SECONDS, shift, utc_date, window_of
 from barotick.functions.weather import wind_severity
 from barotick.operators.asof import join_latest
 from barotick.operators.drift import drift_moves
@@ -19,7 +19,7 @@ from barotick.operators.enrich import (
     usable_readings,
     usable_ticks,
 )
-from barotick.operators.joins import align
+from barotick.operators.joins import align, sized_join
 from barotick.operators.ordered import with_greatest_before
 from barotick.operators.series import PAIR, by_market, by_window, pressure_series, value_at_offset, weather_windows
 from barotick.operators.sessions import sessions
@@ -91,17 +91,25 @@ def with_later_price(moves: DataFrame, ticks: DataFrame, horizon_seconds: int =
     """Each move with the price that stood ``horizon_seconds`` later, and the share of the move that this retains.
 
     The moves are sorted in among their market's ticks at that later time, behind any ticks of the same instant.
+    Nothing is known if the market did not tick again by then, or if all ticks end before then.
     """
     moves = materialize(moves.select("market_id", F.col("event_time").alias("move_time"), "yes_price", "prev_price"))
     probes = moves.withColumn("event_time", shift("move_time", horizon_seconds))
     quotes = usable_ticks(ticks).select("market_id", "event_time", F.struct(*EVENT_ORDER).alias("quote"))
     timeline = quotes.unionByName(probes, allowMissingColumns=True).withColumn("is_move", F.col("quote").isNull())
+    end_of_data = usable_ticks(ticks).agg(F.max("event_time")).scalar()
+    is_observed = (F.col("standing.event_time") > F.col("move_time")) & (F.col("event_time") <= end_of_data)
     later, before = F.col("standing.yes_price"), F.col("prev_price")
-    retained = F.try_divide(later - before, F.col("yes_price") - before)
     return (
         with_greatest_before(timeline, ["market_id"], ["event_time", "is_move"], F.col("quote"), "standing")
         .where("is_move")
-        .select(*moves.columns, later.alias("later_price"), retained.alias("retained_share"))
+        .withColumn("standing", F.when(is_observed, F.col("standing")))
+        .select(
+            *moves.columns,
+            F.col("standing.event_time").alias("later_time"),
+            later.alias("later_price"),
+            F.try_divide(later - before, F.col("yes_price") - before).alias("retained_share"),
+        )
     )
 
 
@@ -124,7 +132,22 @@ def with_prevailing_weather(
         "location_id", F.col("event_time").alias("reading_time"), "pressure_sea_level", "wind_speed"
     )
     matches = join_latest(events, "move_time", reports, "location_id", "reading_time", max_age_seconds)
-    return events.join(matches, events.columns, "left")
+    return matches.unionByName(_without_recent_report(events, reports, max_age_seconds), allowMissingColumns=True)
+
+
+def _without_recent_report(events: DataFrame, reports: DataFrame, max_age_seconds: int) -> DataFrame:
+    """The moves that no reading of any location precedes by ``max_age_seconds`` or less.
+
+    In cells of that length, only the first reading of a move's own cell and the last of the one before can decide.
+    """
+    size, time = max(max_age_seconds, 1), F.col("move_time")
+    cells = reports.groupBy(window_of("reading_time", size).alias("cell"))
+    cells = cells.agg(F.min("reading_time").alias("first"), F.max("reading_time").alias("last"))
+    deciding = cells.select("cell", "first").union(cells.select(F.col("cell") + size, "last")).toDF("cell", "time")
+    deciding = deciding.groupBy("cell").agg(F.min("time").alias("earlier"), F.max("time").alias("later"))
+    earlier, later = (F.col(name).between(shift(time, -max_age_seconds), time) for name in ("earlier", "later"))
+    placed = sized_join(events.withColumn("cell", window_of(time, size)), deciding, ["cell"], "left")
+    return placed.where(~(earlier | later).eqNullSafe(True)).select(*events.columns)
 
 
 def hit_rates(moves: DataFrame, weather: DataFrame, horizon_windows: int = HIT_HORIZON_WINDOWS) -> DataFrame:
@@ -188,8 +211,9 @@ def move_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = BURST_GAP
 def move_reversals(spark: SparkSession, data_dir: str, horizon_seconds: int = REVERSAL_HORIZON_SECONDS) -> DataFrame:
     """Tell lasting moves from bad quotes and spikes, which say nothing about the weather.
 
-    Each significant move gets the price that stood ``horizon_seconds`` later. Its ``retained_share`` is 1 if the
-    move held, 0 if it was undone, and above 1 if the price went on in the same direction.
+    Each significant move gets the quote that stood ``horizon_seconds`` later. Its ``retained_share`` is 1 if the
+    move held, 0 if it was undone, and above 1 if the price went on in the same direction. It is null, like the quote,
+    if the market was silent since the move or the data ends too soon.
     """
     ticks = Landing(spark, data_dir).ticks
     return with_later_price(price_moves(ticks), ticks, horizon_seconds)

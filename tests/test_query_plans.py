@@ -5,7 +5,7 @@ import re
 import pytest
 
 from barotick.operators import enrich, series
-from barotick.plans import gold, lead_lag, moves
+from barotick.plans import gold, lead_lag, moves, storms
 from barotick.session import shuffle_partitions
 from barotick.sources.lake import GOLD_SIGNALS, SILVER_TICKS
 from barotick.sources.landing import Landing
@@ -48,7 +48,19 @@ def test_the_move_filter_reaches_the_silver_scan(data, lake, plan_of):
 def test_ticks_are_aggregated_before_they_are_shuffled(data, plan_of, reduce):
     names = steps(plan_of(reduce(data.ticks)))
     assert names.count("Scan") == 1
-    assert names[names.index("Exchange") - 1].endswith("Aggregate")
+    on_raw_ticks = names[: names.index("Exchange")]
+    assert on_raw_ticks[-1] == "HashAggregate" and not {"Sort", "SortAggregate"} & set(on_raw_ticks)
+
+
+def test_ticks_in_storms_are_reduced_before_anything_is_sorted(data, plan_of):
+    names = steps(plan_of(storms.prices_during_gales(data.spark, data.folder)))
+    before_any_sort = names[: names.index("Sort")]
+    assert before_any_sort.count("HashAggregate") == 4 and "Union" in before_any_sort
+
+
+def test_moves_beside_their_weather_are_not_joined_again(data, plan_of):
+    names = steps(plan_of(moves.moves_with_prevailing_weather(data.spark, data.folder)))
+    assert "Exchange" not in names and "Union" in names
 
 
 def test_nothing_is_shuffled_after_the_weather_join_multiplies_the_rows(data, plan_of):
