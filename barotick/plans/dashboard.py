@@ -163,13 +163,19 @@ def snapshot_weather_windows(spark: SparkSession, data_dir: str, lake_root: str
 
 
 @job
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, market: str | None = None, location: str | None = None
+) -> DataFrame:
     """Work out the figures above the dashboard's charts, for every choice of market and location.
 
     They are the latest price and pressure with their change since the window before, the correlation of the two
-    over shared windows, and the span of the market's data.
+    over shared windows, and the span of the market's data. ``market`` and ``location`` narrow the choice.
     """
-    return headline_figures(*_fresh_snapshots(spark, data_dir))
+    prices, weather = _fresh_snapshots(spark, data_dir)
+    return headline_figures(
+        prices if market is None else prices.where(F.col("market_id") == market),
+        weather if location is None else weather.where(F.col("location_id") == location),
+    )
 
 
 @job

@@ -23,8 +23,10 @@ from barotick.operators.ordered import with_greatest_before, with_previous
 from barotick.operators.ranks import percent_position, values_at
 from barotick.operators.series import by_window, totals_after_first
 from barotick.operators.sessions import occupied_windows, window_gaps
+from barotick.plans.gold import gold_market_weather_signals
 from barotick.schemas import PRICE_FEED, SERIES, WEATHER_FEED
 from barotick.session import concurrently
+from barotick.sources.lake import GOLD_SIGNALS, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.scratch import materialize
 
@@ -192,27 +194,31 @@ def order_sensitivity(ticks: DataFrame) -> DataFrame:
     return usable.groupBy("market_id").agg(F.count("*").alias("tick_count")).join(moves, "market_id", "left").fillna(0)
 
 
-def attrition(ticks: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per UTC day, the bronze ticks, those that each later step leaves behind, and those that count in gold."""
-    mean, has_weather = Mean("yes_price"), F.col("reading_count").isNotNull()
+def attrition(ticks: DataFrame, readings: DataFrame, signals: DataFrame) -> DataFrame:
+    """Per UTC day, the bronze ticks, those that each step should leave behind, and those that ``signals`` counts.
+
+    Each heading is counted by itself, so ``unexplained_ticks`` shows what gold has lost or, if negative, has too many.
+    """
+    mean, day = Mean("yes_price"), utc_date(F.timestamp_seconds("window_ts")).alias("event_date")
+    is_incomplete = F.col("market_id").isNull() | F.col("event_time").isNull() | F.col("yes_price").isNull()
     weather = by_window(usable_readings(readings)).agg(F.count("*").alias("reading_count"))
-    fates = {
-        "first_ticks": F.col("left_out").isNotNull().cast("int"),
-        "without_weather_ticks": F.when(~has_weather, mean.count),
-        "gold_ticks": F.when(has_weather, mean.count),
-    }
-    usable = (
-        align(totals_after_first(ticks, mean), weather, how="left")
-        .groupBy(utc_date(F.timestamp_seconds("window_ts")).alias("event_date"))
-        .agg(*[F.sum(count).alias(name) for name, count in fates.items()])
-    )
-    incomplete = F.col("bronze_ticks") - sum(map(F.col, fates))
+    accounts = [
+        ticks.groupBy(utc_date("event_time").alias("event_date")).agg(
+            F.count("*").alias("bronze_ticks"), F.count_if(is_incomplete).alias("incomplete_ticks")
+        ),
+        align(totals_after_first(ticks, mean), weather, how="left").select(
+            day,
+            F.col("left_out").isNotNull().cast("int").alias("first_ticks"),
+            F.when(F.col("reading_count").isNull(), mean.count).alias("without_weather_ticks"),
+        ),
+        signals.groupBy(day, "window_ts", "market_id").agg(F.max("tick_count").alias("gold_ticks")),
+    ]
+    headings = ("bronze_ticks", "incomplete_ticks", "first_ticks", "without_weather_ticks", "gold_ticks")
     return (
-        ticks.groupBy(utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("bronze_ticks"))
-        .join(usable, "event_date", "left")
-        .fillna(0)
-        .select("event_date", "bronze_ticks", incomplete.alias("incomplete_ticks"), *fates)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accounts)
+        .groupBy("event_date")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in headings])
+        .withColumn("unexplained_ticks", F.col(headings[0]) - sum(map(F.col, headings[1:])))
     )
 
 
@@ -292,14 +298,17 @@ def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def tick_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_attrition(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Explain why gold counts fewer ticks than bronze holds, so that a real loss stands out.
 
-    Per UTC day, every bronze tick falls under one heading: it lacks a market, time or price; it is its market's
-    first; its window has no weather to be joined with; or it counts in the gold signals.
+    Per UTC day, every bronze tick should fall under one heading: it lacks a market, time or price; it is its market's
+    first; its window has no weather to be joined with; or it counts in the stored gold signals. The rest is
+    unexplained. The signals are those of ``lake_root``, or are built afresh without one.
     """
     data = Landing(spark, data_dir)
-    return attrition(data.ticks, data.readings)
+    if lake_root:
+        return attrition(data.ticks, data.readings, Lake(spark, lake_root).table(GOLD_SIGNALS).read())
+    return attrition(data.ticks, data.readings, gold_market_weather_signals(spark, data_dir))
 
 
 @job

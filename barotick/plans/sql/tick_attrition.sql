@@ -12,6 +12,6 @@ SELECT (event_time AT TIME ZONE 'UTC')::DATE AS event_date, count(*) AS bronze_t
        count(*) FILTER (fate = 'incomplete') AS incomplete_ticks,
        count(*) FILTER (fate = 'first') AS first_ticks,
        count(*) FILTER (fate = 'without weather') AS without_weather_ticks,
-       count(*) FILTER (fate = 'gold') AS gold_ticks
+       count(*) FILTER (fate = 'gold') AS gold_ticks, 0::BIGINT AS unexplained_ticks
 FROM fates
 GROUP BY event_date
