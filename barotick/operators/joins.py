@@ -21,6 +21,8 @@ ROW_BYTES = 64
 FIELD_BYTES = 16
 
 _EXACT_TYPES = ("string", "int", "bigint", "boolean", "date", "timestamp")
+# An element's value and, rounded up, its null flag.
+_ELEMENT_BYTES = {"array<int>": 5, "array<bigint>": 9, "array<double>": 9}
 _KEY = "_key"
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -41,7 +43,9 @@ def row_bytes(rows: DataFrame) -> Column:
     size = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("bigint")
     for name, sql_type in rows.dtypes:
         is_nested = sql_type.startswith(("array", "map", "struct"))
-        if is_nested or sql_type in ("string", "binary"):
+        if sql_type in _ELEMENT_BYTES:
+            size += FIELD_BYTES + _ELEMENT_BYTES[sql_type] * F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
+        elif is_nested or sql_type in ("string", "binary"):
             # A nested value of eight bytes takes at least two characters of JSON.
             length = 4 * F.octet_length(F.to_json(name)) if is_nested else F.octet_length(name)
             size += F.coalesce(length, F.lit(0))
