@@ -11,15 +11,18 @@ from typing import Any
 from barotick.catalog import Job, jobs
 from barotick.plans.backfill import MERGED_TICKS, MERGED_WEATHER, append_weather_files
 from barotick.plans.dashboard import dashboard_tables, export_snapshots, read_snapshots
+from barotick.plans.handoff import hand_off
+from barotick.plans.history import run_backfill
 from barotick.plans.maintenance import RETENTION_SECONDS, SILVER_TABLES, compact_silver, retire_tables
 from barotick.plans.medallion import rebuild_from_silver, run_medallion
 from barotick.session import build_session
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, DERIVED_TABLES, Lake
+from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
-from barotick.streaming.bronze import run_bronze_service
+from barotick.streaming.bronze import BRONZE_TRIGGER, run_bronze_service
 from barotick.streaming.live import LIVE_STREAMS, LIVE_TRIGGER, run_live_service
-from barotick.streaming.runner import AVAILABLE_NOW, CONTINUOUSLY
+from barotick.streaming.runner import AVAILABLE_NOW
 from barotick.streaming.silver import run_silver_service
 
 Command = Callable[[argparse.Namespace], None]
@@ -31,7 +34,7 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 def bronze(args: argparse.Namespace) -> None:
     """Stream both topics into the bronze tables."""
-    run_bronze_service(_lake(args), args.tick_topic, args.weather_topic, AVAILABLE_NOW if args.once else CONTINUOUSLY)
+    run_bronze_service(_lake(args), args.tick_topic, args.weather_topic, AVAILABLE_NOW if args.once else BRONZE_TRIGGER)
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -39,6 +42,12 @@ def backfill(args: argparse.Namespace) -> None:
     append_weather_files(args.files, _lake(args).journal(BRONZE_WEATHER), Load(args.files))
 
 
+def history(args: argparse.Namespace) -> None:
+    """Append landed price and weather history to bronze, once per folder, and rebuild silver, moves and snapshots."""
+    lake = _lake(args)
+    _print_counts(run_backfill(lake, Landing(lake.spark, args.data), args.data))
+
+
 def silver(args: argparse.Namespace) -> None:
     """Stream both bronze tables into silver, and compact silver once a day."""
     run_silver_service(_lake(args), AVAILABLE_NOW if args.once else None)
@@ -60,6 +69,12 @@ def snapshots(args: argparse.Namespace) -> None:
     export_snapshots(lake, lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read())
 
 
+def handoff(args: argparse.Namespace) -> None:
+    """Publish the two window snapshots as plain Parquet folders that any tool can read."""
+    lake = _lake(args)
+    _print_counts(hand_off(lake.journal(BRONZE_TICKS).read(), lake.journal(BRONZE_WEATHER).read(), args.out))
+
+
 def dashboard(args: argparse.Namespace) -> None:
     """Write the tables behind the dashboard for one market and location, from the stored snapshots."""
     for name, table in dashboard_tables(*read_snapshots(_lake(args)), args.market, args.location).items():
@@ -130,7 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barotick", description=__doc__)
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
     commands: dict[Command, argparse.ArgumentParser] = {}
-    for command in (run, bronze, backfill, silver, live, gold, snapshots, dashboard, medallion, maintain):
+    on_a_lake = (bronze, backfill, history, silver, live, gold, snapshots, handoff, dashboard, medallion, maintain)
+    for command in (run, *on_a_lake):
         commands[command] = choices.add_parser(command.__name__, help=_summary(command), description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -145,6 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
         commands[command].add_argument("--once", action="store_true", help="take in what is there, then stop")
     commands[live].add_argument("streams", nargs="+", choices=LIVE_STREAMS, metavar="STREAM", help="%(choices)s")
     commands[backfill].add_argument("--files", required=True, help="a JSON Lines file, or a folder of them")
+    commands[history].add_argument("--data", required=True, help="folder of the landed history tables")
+    commands[handoff].add_argument("--out", required=True, help="folder in which the two exports keep their names")
     commands[dashboard].add_argument("--market", required=True, help="id of the market")
     commands[dashboard].add_argument("--location", required=True, help="id of the location")
     commands[dashboard].add_argument("--out", required=True, help="new folder for the tables")

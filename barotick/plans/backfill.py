@@ -93,20 +93,29 @@ def write_json_lines(readings: DataFrame, folder: str) -> None:
     keyed.write.json(folder, ignoreNullFields=False)
 
 
+def decode_json_lines(lines: DataFrame, column: str) -> DataFrame:
+    """Weather rows from the lines of JSON in ``column``, decoded like live messages. Only blank lines are skipped."""
+    filled = lines.select(column).where(F.col(column).rlike(r"[^ \t]"))
+    return decode(spread(filled), WEATHER_FIELDS, column).drop(column, "is_object")
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Weather rows from JSON Lines files, decoded like live messages. Only blank lines are skipped."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"[^ \t]"))
-    return decode(spread(lines), WEATHER_FIELDS, "value").drop("value", "is_object")
+    """Weather rows from JSON Lines files."""
+    return decode_json_lines(spark.read.text(path, recursiveFileLookup=True), "value")
 
 
-def append_weather_files(path: str, bronze: Journal, load: Load | None = None) -> int:
-    """Append JSON Lines history to the bronze weather table, and return the number of rows."""
-    rows = read_json_lines(bronze.spark, path)
+def append_readings(rows: DataFrame, bronze: Journal, load: Load | None = None) -> int:
+    """Append past readings to the bronze weather table, and return their number."""
     appended = bronze.append(rows.withColumns({"message_id": F.lit(None), "ingested_at": F.current_timestamp()}), load)
     log.info("appended %d weather history rows to %s", appended, bronze.path)
     return appended
 
 
+def append_weather_files(path: str, bronze: Journal, load: Load | None = None) -> int:
+    """Append JSON Lines history to the bronze weather table, and return the number of rows."""
+    return append_readings(read_json_lines(bronze.spark, path), bronze, load)
+
+
 def append_price_history(history: DataFrame, markets: DataFrame, bronze: Journal, load: Load | None = None) -> int:
     """Append price history to the bronze tick table, and return the number of rows."""
     with_tokens = sized_join(spread(history), markets.select("market_id", "token_id"), ["market_id"], "left")

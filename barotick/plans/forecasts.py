@@ -1,6 +1,6 @@
 """The weather feed by itself: its jumps, its errors, and how it compares with the archive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barotick.catalog import job
@@ -9,10 +9,12 @@ from barotick.functions.payloads import TOKEN, as_object, as_text, as_type, memb
 from barotick.functions.times import MINUTE_SECONDS, WINDOW_SECONDS, parse_instant, window_of
 from barotick.operators.enrich import having, pressure_changes
 from barotick.operators.joins import sized_join
+from barotick.operators.ordered import with_previous
 from barotick.operators.series import measure_series, pressure_series, weather_windows
 from barotick.plans.backfill import archive_readings
 from barotick.plans.publish import HTTP_FIRST_ERROR, minutely_forecasts
 from barotick.sources.landing import Landing
+from barotick.sources.scratch import materialize
 
 MAX_BRIDGED_WINDOWS = 3
 PRESSURE_READING = ("location_id", "event_time", "pressure_sea_level")
@@ -55,27 +57,67 @@ def bridge_holes(pressures: DataFrame, max_windows: int = MAX_BRIDGED_WINDOWS) -
     )
 
 
+def _forecast_entries() -> Column:
+    """The ``time`` and the ``forecast`` pressure of each token of ``minutely``; null where one is unreadable."""
+    shape = object_of({"time": TOKEN, "values": object_of(["pressureSeaLevel"])})
+    return F.transform(
+        F.transform("minutely", lambda token: as_object(token, shape)),
+        lambda entry: F.struct(
+            parse_instant(as_text(member(entry, "time"))).alias("time"),
+            as_type(member(member(entry, "values"), "pressureSeaLevel"), "double").alias("forecast"),
+        ),
+    )
+
+
 def pressure_forecasts(responses: DataFrame) -> DataFrame:
     """Every minute's ``forecast`` pressure in the good responses, with how far ahead it was made."""
-    shape = object_of({"time": TOKEN, "values": object_of(["pressureSeaLevel"])})
-    entry = F.col("entry")
+    answers = minutely_forecasts(responses.where(F.col("http_status") < HTTP_FIRST_ERROR))
+    # As a generator's output, the values are parsed once and not again by the filters that follow.
+    forecasts = answers.select("location_id", "polled_at", F.inline(_forecast_entries()))
     minute = window_of("time", MINUTE_SECONDS)
-    values = F.struct(
-        parse_instant(as_text(member(entry, "time"))).alias("time"),
-        as_type(member(member(entry, "values"), "pressureSeaLevel"), "double").alias("forecast"),
-    )
-    forecasts = (
-        minutely_forecasts(responses.where(F.col("http_status") < HTTP_FIRST_ERROR))
-        .withColumn("entry", F.explode(F.transform("minutely", lambda token: as_object(token, shape))))
-        # As a generator's output, the values are parsed once and not again by the filters that follow.
-        .select("location_id", "polled_at", F.inline(F.array(values)))
-    )
     horizon = ((minute - window_of("polled_at", MINUTE_SECONDS)) / MINUTE_SECONDS).cast("bigint")
     return having(forecasts, "time", "forecast").select(
         "location_id", minute.alias("minute"), horizon.alias("horizon_minutes"), "forecast"
     )
 
 
+def revisions(polls: DataFrame) -> DataFrame:
+    """For each poll with a forecast, how it changed the pressures that its location's poll before had forecast.
+
+    A poll stays one row, with its minutes as a list. Only the times of the polls are sorted, and each poll then meets
+    its predecessor in a join on a unique key, so a busy location is no burden on any task.
+    """
+    key = ["location_id", "polled_at"]
+    readable = F.filter(_forecast_entries(), lambda entry: entry["time"].isNotNull() & entry["forecast"].isNotNull())
+    answers = minutely_forecasts(polls.where(F.col("http_status") < HTTP_FIRST_ERROR))
+    # The list is reversed, so that a search for a minute finds its last forecast.
+    answers = answers.select(*key, "response_id", F.explode(F.array(F.reverse(readable))).alias("entries"))
+    minutes = F.transform("entries.time", lambda time: window_of(time, MINUTE_SECONDS))
+    poll = F.struct("response_id", minutes.alias("minutes"), F.col("entries.forecast").alias("pressures"))
+    kept = answers.where(F.size("entries") > 0).groupBy(*key).agg(F.max_by(poll, "response_id").alias("poll"))
+    kept = materialize(kept)
+
+    order = with_previous(kept.select(*key), ["location_id"], ["polled_at"], {"prev_polled_at": "polled_at"})
+    earlier = kept.toDF("location_id", "prev_polled_at", "previous")
+    paired = order.join(kept, key).join(earlier, ["location_id", "prev_polled_at"], "left")
+
+    def pressure(side: str, minute: Column) -> Column:
+        return F.element_at(f"{side}.pressures", F.array_position(f"{side}.minutes", minute).cast("int"))
+
+    shared = F.array_intersect("poll.minutes", "previous.minutes")
+    changes = F.transform(shared, lambda minute: pressure("poll", minute) - pressure("previous", minute))
+    return (
+        paired.select("poll.response_id", *key, "prev_polled_at", F.explode_outer(changes).alias("revision"))
+        .groupBy("response_id", *key, "prev_polled_at")
+        .agg(
+            F.count("revision").alias("shared_minutes"),
+            F.avg("revision").alias("mean_revision"),
+            F.avg(F.abs("revision")).alias("mean_abs_revision"),
+            F.max(F.abs("revision")).alias("max_abs_revision"),
+        )
+    )
+
+
 def errors_by_horizon(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Per location and horizon, how far ``pressure_forecasts`` lie from the pressure reported for their minute."""
     actuals = (
@@ -139,3 +181,13 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Landing(spark, data_dir)
     return errors_by_horizon(pressure_forecasts(data.read("forecast_responses")), data.readings)
+
+
+@job
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each poll revised the pressure forecast, which is the news that a market could react to.
+
+    A poll is compared with its location's poll before, on the minutes that both forecast. Of two answers for one
+    place and time the later landed counts, and of two forecasts for one minute the later listed.
+    """
+    return revisions(Landing(spark, data_dir).read("forecast_polls"))

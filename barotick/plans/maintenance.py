@@ -137,6 +137,21 @@ def compaction_summary(lake: Lake, reports: Mapping[str, CompactionReport]) -> D
     return silver_checksums(lake).withColumns({figure: per_table(figure) for figure in CompactionReport._fields})
 
 
+def upkeep_summary(lake: Lake, fates: DataFrame) -> DataFrame:
+    """One row per silver table after ``maintain_silver``: its rows, their checksum, and its files by their fate.
+
+    A superseded file counts as retained for as long as it is stored.
+    """
+    rows = silver_checksums(lake).groupBy("table_name")
+    rows = rows.agg(F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("value_sum"))
+    statuses = {"current_files": ["current"], "retained_files": ["retained", "expired"], "deleted_files": ["deleted"]}
+    counts = [F.count_if(F.col("status").isin(chosen)).alias(name) for name, chosen in statuses.items()]
+    names = lake.spark.range(1).select(F.explode(F.lit(list(SILVER_TABLES))).alias("table_name"))
+    files = fates.groupBy("table_name").agg(*counts)
+    summary = names.join(rows, "table_name", "left").join(files, "table_name", "left")
+    return summary.fillna(0, ["row_count", *statuses])
+
+
 def retirement_summary(lake: Lake, fates: DataFrame) -> DataFrame:
     """Files and bytes per silver table and status from ``retire_silver``, with the rows the table still has."""
     rows = silver_checksums(lake).groupBy("table_name").agg(F.sum("row_count").alias("current_rows"))

@@ -13,15 +13,15 @@ from barotick.sources.files import Files, stream_files
 from barotick.sources.journal import Journal
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, Lake
 
+_FORECAST_ANSWER = "response_id bigint, polled_at timestamp, location_id string, http_status int, payload string"
 SCHEMAS = {
     "market_ticks": schemas.TICK,
     "weather_readings": schemas.READING,
     "tick_messages": schemas.MESSAGE,
     "weather_messages": schemas.MESSAGE,
     "price_responses": "response_id bigint, polled_at timestamp, market_id string, http_status int, payload string",
-    "forecast_responses": (
-        "response_id bigint, polled_at timestamp, location_id string, http_status int, payload string"
-    ),
+    "forecast_responses": _FORECAST_ANSWER,
+    "forecast_polls": _FORECAST_ANSWER,
     "weather_backfill": "line_id bigint, file_name string, json_line string",
     "price_history": (
         "request_id bigint, fetched_at timestamp, market_id string, price_points array<struct<t: bigint, p: double>>"
@@ -34,6 +34,10 @@ SCHEMAS = {
     ),
     "markets": "market_id string, token_id string, question string",
     "locations": "location_id string, lat double, lon double",
+    "market_locations": "market_id string, location_id string",
+    "market_settlements": (
+        "settlement_id bigint, recorded_at timestamp, market_id string, settled_at timestamp, outcome string"
+    ),
 }
 _BRONZE = {"market_ticks": BRONZE_TICKS, "weather_readings": BRONZE_WEATHER}
 

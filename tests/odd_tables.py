@@ -59,9 +59,29 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "weather_archive": [_archive(chance, number) for number in range(30)],
         "markets": [{"market_id": name, "token_id": f"7{len(name)}"} for name in (DASHBOARD_MARKET, "rain", "quiet")],
         "locations": [{"location_id": name, "lat": 1.0, "lon": 2.0} for name in (DASHBOARD_LOCATION, "inland")],
+        "forecast_polls": _responses(chance, "location_id", LOCATIONS[2:4], _forecast_answer),
+        "market_locations": [{"market_id": market, "location_id": place} for market, place in zip(MARKETS, LOCATIONS)],
+        "market_settlements": _settlements(),
     }
 
 
+def _settlements() -> list[tuple]:
+    """Corrected, annulled, simultaneous and misspelt notices, and one from before any tick."""
+    notices = [
+        (0, DASHBOARD_MARKET, 900, "NO"),
+        (1, DASHBOARD_MARKET, 500, "YES"),
+        (0, "rain", 0, "YES"),
+        (0, "rain", 5, "NO"),
+        (0, "Rain", 0, "YES"),
+        (1, "Rain", 0, "VOID"),
+        (0, "rain ", 0, "yes"),
+        (0, "räin", None, "NO"),
+        (0, "flat", -5000, "NO"),
+        (0, "", 100, "NO"),
+    ]
+    return [(n, at(issued), market, at(time), outcome) for n, (issued, market, time, outcome) in enumerate(notices)]
+
+
 def _time(chance: random.Random) -> datetime:
     """A time around START, outside an outage of both feeds."""
     minute = 5 * chance.randrange(-200, 200)

@@ -10,7 +10,7 @@ import pytest
 from barotick.catalog import jobs, plain_sql
 from barotick.operators.enrich import price_changes
 from barotick.operators.merge import read_actions
-from barotick.plans import backfill, gold, marts, medallion, refresh, repair, silver
+from barotick.plans import backfill, gold, history, marts, medallion, refresh, repair, silver
 from barotick.sources.files import Files
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SILVER_TICKS
 from barotick.sources.landing import SCHEMAS, Landing
@@ -130,6 +130,26 @@ def test_a_refresh_brings_back_a_displaced_first_tick_and_leaves_other_days_alon
     assert table.parts_on({"2025-09-04"}) == last_day
 
 
+def test_a_late_tick_on_every_day_rewrites_only_its_own_window(spark, lake):
+    minutes = [day * DAY + 30 * window for day in range(3) for window in range(8)]
+    prices = ticks(spark, *[("a", minute + step, 0.5) for minute in minutes for step in (0, 1)])
+    weather = readings(spark, *[("x", minute, {"humidity": 50}) for minute in minutes])
+    table = lake.table(GOLD_SIGNALS)
+    refresh.refresh_signals(lake, prices, weather, Load("load", 0))
+    before = set(table.version().parts)
+    late = ticks(spark, *[("a", day * DAY + 65, 0.8) for day in range(3)])
+    refresh.refresh_signals(lake, late, weather, Load("load", 1))
+    rewritten = table.read(set(table.version().parts) - before)
+    assert (table.read().count(), tuples(rewritten, "avg_yes_price", "tick_count")) == (24, [(0.6, 3)] * 3)
+
+
+def test_a_backfill_that_was_stopped_loads_no_history_twice(spark, lake, data_dirs):
+    with stopped_at(SILVER_TICKS.name):
+        history.backfill_end_to_end(spark, data_dirs["odd"], lake.root)
+    result = history.backfill_end_to_end(spark, data_dirs["odd"], lake.root).toArrow()
+    assert_same_rows(result, run_sql(plain_sql("backfill_end_to_end"), data_dirs["odd"]))
+
+
 def test_tables_from_a_full_rebuild_report_their_rows_and_refuse_increments(spark, lake):
     prices = ticks(spark, *[("a", 20 - minute, 0.1 + minute % 2) for minute in range(15)])
     weather = readings(spark, ("x", 0, {}), ("y", 0, {}))
