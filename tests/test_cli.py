@@ -52,6 +52,7 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
         ["snapshots"],
         ["dashboard", "--market", DASHBOARD_MARKET, "--location", DASHBOARD_LOCATION, "--out", str(tmp_path / "page")],
         ["live", "--once", "price_board"],
+        ["handoff", "--out", str(tmp_path / "exports")],
     ]
     for command in commands:
         main([*command, "--lake", lake.root])
@@ -61,6 +62,8 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
     for spec in (tables.GOLD_SIGNALS, tables.MART_LEAD_LAG, tables.PRICE_SNAPSHOT, tables.WEATHER_SNAPSHOT):
         assert not lake.table(spec).read().isEmpty()
     assert not lake.table(PRICE_BOARD).read().isEmpty()
+    exported = spark.read.parquet(str(tmp_path / "exports" / "price_windows"))
+    assert exported.count() == lake.table(tables.PRICE_SNAPSHOT).read().count()
     sizes = {folder.name: spark.read.parquet(str(folder)).count() for folder in (tmp_path / "page").iterdir()}
     assert (sizes["headline_figures"], sizes["fit_line"]) == (1, 100)
     assert sizes["chart_series"] >= sizes["scatter_pairs"] > 0
@@ -69,6 +72,14 @@ def test_a_lake_is_built_layer_by_layer(spark, data_dirs, lake, tmp_path, capsys
     assert sum(row.bronze_ticks for row in accounts.collect()) == data.read("tick_messages").count()
 
 
+def test_history_is_loaded_once_and_reports_its_rows(spark, data_dirs, lake, capsys):
+    for _ in range(2):
+        main(["history", "--lake", lake.root, "--data", data_dirs["odd"]])
+    counts = [int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines()]
+    stored = [lake.journal(spec).read().count() for spec in (tables.BRONZE_TICKS, tables.BRONZE_WEATHER)]
+    assert [counts[0], counts[1] + counts[2]] == stored and min(counts[:3]) > 0 == max(counts[3:])
+
+
 def test_maintain_lists_what_an_earlier_process_left_behind(spark, lake, tmp_path):
     snapshot = lake.table(tables.PRICE_SNAPSHOT)
     snapshot.overwrite(frame(spark, [(0, "old", 0.5, 1)], snapshot.spec.schema))
