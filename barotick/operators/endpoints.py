@@ -1,8 +1,6 @@
-"""The first and the last tick of a group, without sorting the ticks.
+"""The first and the last row of a group, without sorting all rows.
 
-``min`` over a struct of time and price rules out hash aggregation, so Spark would sort every raw row. Here the two
-are packed into one long instead. What does not fit there, the high bits of the time and any price that is not a whole
-number of millionths from 0 to 2, joins the grouping key. So the result is exact for every tick.
+``min`` or ``max`` over a struct rules out hash aggregation, so Spark would sort every raw row for it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barotick.operators.joins import sized_join
+
 TIME_BITS = 42
 PRICE_BITS = 21
 PRICE_STEPS = 1e6
@@ -18,7 +18,9 @@ PRICE_STEPS = 1e6
 def partial_endpoints(ticks: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Reduce usable ticks to ``keys``, ``aggregates``, and the structs ``first`` and ``last`` of time and price.
 
-    A key nearly always gets one row, but may get several, which the caller has to merge.
+    Time and price are packed into one long. What does not fit there, the high bits of the time and any price that is
+    not a whole number of millionths from 0 to 2, joins the grouping key. So the result is exact, and a key nearly
+    always gets one row, but it may get several, which the caller has to merge.
     """
     price, micros = F.col("yes_price"), F.unix_micros("event_time")
     steps = F.rint(price * PRICE_STEPS)
@@ -39,3 +41,10 @@ def partial_endpoints(ticks: DataFrame, keys: Sequence[Column | str], *aggregate
 
     ends = unpacked(F.min("_packed")).alias("first"), unpacked(F.max("_packed")).alias("last")
     return packed.groupBy(*keys, "_era", "_odd_price").agg(*aggregates, *ends).drop("_era", "_odd_price")
+
+
+def last_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``order`` columns of each key's greatest row. A second pass sorts only the ties on the first of them."""
+    leaders = rows.groupBy(*keys).agg(F.max(order[0]).alias("_greatest"))
+    tied = sized_join(rows, leaders, keys).where(F.col(order[0]).eqNullSafe(F.col("_greatest")))
+    return tied.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last")).select(*keys, "_last.*")

@@ -22,13 +22,21 @@ def rebuild_silver(lake: Lake, ticks: DataFrame, readings: DataFrame) -> dict[st
 
 
 def last_known_weather(readings: DataFrame) -> DataFrame:
-    """Per location, when it last reported, and its latest wind and pressure with their own times."""
+    """Per location, when it last reported, and its latest wind and pressure with their own times.
+
+    A measure takes few distinct values, so each one's last time is found by hashing, and only these are sorted.
+    """
 
     def latest(measure: str) -> Column:
-        return F.max(F.when(F.col(measure).isNotNull(), F.struct("event_time", measure)))
+        is_known = (F.col("measure") == measure) & F.col("value").isNotNull()
+        return F.max(F.when(is_known, F.struct("event_time", F.col("value").alias(measure))))
 
+    measures = ["wind_speed", "pressure_sea_level"]
     return (
         usable_readings(readings)
+        .unpivot(["location_id", "event_time"], measures, "measure", "value")
+        .groupBy("location_id", "measure", "value")
+        .agg(F.max("event_time").alias("event_time"))
         .groupBy("location_id")
         .agg(
             F.max("event_time").alias("last_seen"),

@@ -10,6 +10,7 @@ from barotick.catalog import job
 from barotick.defaults import CHANGE_THRESHOLD_HPA, LATENESS_SECONDS, MOVE_THRESHOLD_PCT
 from barotick.functions.numbers import percent_change, round_half_away
 from barotick.functions.times import MICROS, WINDOW_SECONDS, micros_between, seconds_between, shift, window_of
+from barotick.operators.endpoints import last_in_order
 from barotick.operators.enrich import having
 from barotick.operators.joins import fan_out_join
 from barotick.operators.ordered import with_previous
@@ -84,11 +85,6 @@ def _coincidences(events: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
-def _last_quotes(quotes: DataFrame) -> DataFrame:
-    last = F.max(F.struct("event_time", "value")).alias("last")
-    return quotes.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
-
-
 def _still_open(events: DataFrame, last_quotes: DataFrame, within_seconds: int) -> DataFrame:
     """The events that a future event of the other feed could be close to."""
     clocks = dict(last_quotes.groupBy("feed").agg(F.unix_micros(F.max("event_time"))).collect())
@@ -120,7 +116,8 @@ def start_coincidence_alerts(
         held = open_events.before(load).withColumn("is_new", F.lit(False))
         with cached(_events(quotes).withColumn("is_new", F.lit(True)).unionByName(held)) as events:
             found = _coincidences(events, within_seconds)
-            last_quotes.save(_last_quotes(arrivals.unionByName(known)), load, lambda: alerts.append(found, load))
+            newest = last_in_order(arrivals.unionByName(known), SERIES, ["event_time", "value"])
+            last_quotes.save(newest, load, lambda: alerts.append(found, load))
             open_events.save(_still_open(events, last_quotes.latest(), within_seconds), load)
 
     return start_batches(_quotes(ticks, readings), write, checkpoint, trigger)

@@ -11,6 +11,7 @@ from barotick import schemas
 from barotick.catalog import job
 from barotick.defaults import LATENESS_SECONDS
 from barotick.functions.times import shift
+from barotick.operators.endpoints import last_in_order
 from barotick.operators.enrich import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -95,7 +96,7 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
     output, dropped = lake.table(PROMPT_CHANGES), lake.journal(DROPPED_TICKS)
     checkpoint = lake.checkpoint(PROMPT_CHANGES)
     state = SavedRows(lake.spark, checkpoint, _TICK)
-    rank = F.struct("event_time", "ingested_at", "yes_price")
+    rank = ("event_time", "ingested_at", "yes_price")
     from_last = {"is_late": F.col("event_time") < F.col("last.event_time"), "prev_price": F.col("last.yes_price")}
 
     def set_aside(late: DataFrame, load: Load) -> None:
@@ -104,10 +105,10 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
 
     def write(arrivals: DataFrame, load: Load) -> None:
         pooled = arrivals.unionByName(state.before(load), allowMissingColumns=True)
-        marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, rank, "last")
+        marked = with_greatest_before(pooled, ["market_id"], ARRIVAL_ORDER, F.struct(*rank), "last")
         checked = materialize(marked.withColumns(from_last).drop("last"))
         state.save(
-            pooled.groupBy("market_id").agg(F.max(rank).alias("last")).select("market_id", "last.*"),
+            last_in_order(pooled, ["market_id"], rank),
             load,
             lambda: output.append(with_price_change(checked.where(~F.col("is_late"))), load),
             lambda: set_aside(checked.where("is_late"), load),

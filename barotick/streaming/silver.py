@@ -5,15 +5,15 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barotick.catalog import job
 from barotick.defaults import LOAD_CUTOFF
 from barotick.functions.times import DAY_SECONDS
+from barotick.operators.endpoints import last_in_order
 from barotick.operators.enrich import ARRIVAL_ORDER, changes_in_order, enrich_weather, having, latest_prices
 from barotick.plans.maintenance import maintain_silver
-from barotick.session import cached
+from barotick.session import cached, concurrently
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, SILVER_TICKS, SILVER_WEATHER, Lake
 from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
@@ -38,8 +38,12 @@ def advance_prices(last_prices: DataFrame, arrivals: DataFrame) -> tuple[DataFra
     arrivals = having(arrivals, "market_id", "yes_price").select(*ARRIVING_TICK)
     last_prices, active = last_prices.select("market_id", "yes_price"), arrivals.select("market_id").distinct()
     ticks = arrivals.unionByName(last_prices.join(active, "market_id", "semi"), allowMissingColumns=True)
-    newest = arrivals.groupBy("market_id").agg(F.max(F.struct(*ARRIVAL_ORDER))["yes_price"].alias("yes_price"))
-    return changes_in_order(ticks, ARRIVAL_ORDER), newest.union(last_prices.join(active, "market_id", "anti"))
+    changes, newest = concurrently(
+        arrivals.sparkSession,
+        lambda: changes_in_order(ticks, ARRIVAL_ORDER),
+        lambda: last_in_order(arrivals, ["market_id"], ARRIVAL_ORDER).select(*last_prices.columns),
+    )
+    return changes, newest.union(last_prices.join(active, "market_id", "anti"))
 
 
 def start_silver_ticks(
