@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from barotick.llm.arrays import portions, run_bounds
 
@@ -19,17 +19,36 @@ BatchFunction = Callable[[pa.RecordBatch], Sequence[Any]]
 
 
 def map_batches(
-    rows: DataFrame, function: BatchFunction, schema: str, sized_by: str = "text", limit: int = BATCH_BYTES
+    rows: DataFrame, function: BatchFunction, schema: StructType | str, sized_by: str = "text", limit: int = BATCH_BYTES
 ) -> DataFrame:
     """Apply ``function`` to batches of whole rows that hold about ``limit`` bytes or elements of one column."""
-    result = _result_builder(schema)
+    result, names = _result_builder(schema), rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in _portions(batch[sized_by], limit):
-                yield result(function(batch[portion]))
+            named = batch.rename_columns(names)
+            for portion in _portions(named[sized_by], limit):
+                yield result(function(named[portion]))
+
+    # The columns travel under their positions, as ``mapInArrow`` cannot take a name with a dot.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(run, schema)
+
+
+def with_columns(
+    rows: DataFrame, source: str, function: Callable[[pa.Array], Sequence[Any]], schema: str, limit: int = BATCH_BYTES
+) -> DataFrame:
+    """Add or replace the columns of ``schema``, which ``function`` computes from a text or list column.
+
+    Rows pass through whole. A scalar UDF would queue them on the executor's heap while it works.
+    """
+    added = DataType.fromDDL(schema)
+    shaped = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added if field.name != source})
+
+    def fill(batch: pa.RecordBatch) -> list:
+        results = dict(zip(added.names, function(batch[source])))
+        return [results.get(name, column) for name, column in zip(batch.column_names, batch.columns)]
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(shaped, fill, shaped.schema, source, limit)
 
 
 def map_column(
@@ -80,6 +99,6 @@ def _portions(values: pa.Array, limit: int) -> Iterator[slice]:
     return portions(lengths.fill_null(0).to_numpy(), limit)
 
 
-def _result_builder(schema: str) -> Callable[[Sequence[Any]], pa.RecordBatch]:
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+def _result_builder(schema: StructType | str) -> Callable[[Sequence[Any]], pa.RecordBatch]:
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)

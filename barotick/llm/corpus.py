@@ -18,6 +18,11 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def with_typed_text(documents: DataFrame) -> DataFrame:
+    """The documents with ``text_column`` as their ``text``."""
+    return documents.withColumn("text", text_column())
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only the two columns that operators work on, so that no other column can clash with theirs."""
     return documents.select(F.col("doc_id").cast("long"), text_column())

@@ -13,7 +13,7 @@ from barotick.llm.pii_labelers import KINDS
 from barotick.llm.repeated_passages import remove_repeated_passages
 from barotick.llm.sharding import row_size, write_shards
 from barotick.llm.shingles import Similarity
-from barotick.llm.tokenization import decode_ids, encode_texts, load_tokenizer
+from barotick.llm.tokenization import encode_and_verify, load_tokenizer
 from barotick.llm.toxicity import fit_toxicity, score_toxicity
 from barotick.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, path_of
 from barotick.operators.joins import sized_join
@@ -43,14 +43,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them gives the text back."""
-    tokenizer = load_tokenizer(model_path)
-    encoded = encode_texts(spread(id_and_text(read_table(spark, data_dir, "documents"))), tokenizer)
-    return decode_ids(encoded, tokenizer, output="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    documents = spread(id_and_text(read_table(spark, data_dir, "documents")))
+    encoded = encode_and_verify(documents, load_tokenizer(model_path))
+    return encoded.selectExpr("doc_id", "token_ids", "bigint(array_size(token_ids)) AS n_tokens", "round_trip")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

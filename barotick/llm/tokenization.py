@@ -8,18 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barotick.llm.arrays import bytes_of, lists, offsets_of, portions, ranges, sums
-from barotick.llm.batches import map_column
-from barotick.llm.corpus import text_column
+from barotick.llm.batches import with_columns
+from barotick.llm.corpus import with_typed_text
 from barotick.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
 from barotick.llm.piece_transducer import PieceTransducer, Trie
 
 MODEL_FILE = "piece_bpe_32k.model"
+IDS = "array<int>"
 # A word is encoded once per batch, so large batches save work.
-ENCODING_BYTES = 8 * 1024 * 1024
-LATTICE_BYTES = 128 * 1024
+ENCODING_BYTES = 4 * 1024 * 1024
+LATTICE_BYTES = 64 * 1024
 DECODING_IDS = 1024 * 1024
 
 
@@ -117,7 +117,20 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, output: str = "toke
     ``</s>`` in them are ordinary text. Every row is encoded by itself, repeated or not, and no rows give no rows.
     Other columns stay, but for one named like the output, which is replaced.
     """
-    return documents.withColumn(output, map_column(text_column(), tokenizer.encode, "array<int>", ENCODING_BYTES))
+    return with_columns(
+        with_typed_text(documents), "text", lambda texts: [tokenizer.encode(texts)], f"`{output}` {IDS}", ENCODING_BYTES
+    )
+
+
+def encode_and_verify(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Like ``encode_texts``, and add in the same pass whether the ids make the ``round_trip`` to the very same text."""
+
+    def both(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = tokenizer.encode(texts)
+        return ids, pc.equal(tokenizer.decode(ids), texts).fill_null(True)
+
+    schema = f"token_ids {IDS}, round_trip boolean"
+    return with_columns(with_typed_text(documents), "text", both, schema, ENCODING_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output: str = "text") -> DataFrame:
@@ -126,7 +139,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", ou
     A null list gives null, and control ids give nothing. A null id or one outside the vocabulary reads as the unknown
     piece, and bytes that are not UTF-8 as U+FFFD. Rows and other columns are treated as in ``encode_texts``.
     """
-    return rows.withColumn(output, map_column(F.col(ids), tokenizer.decode, "string", DECODING_IDS))
+    return with_columns(rows, ids, lambda sequences: [tokenizer.decode(sequences)], f"`{output}` string", DECODING_IDS)
 
 
 @lru_cache(maxsize=2)
