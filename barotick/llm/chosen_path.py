@@ -13,7 +13,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barotick.llm.arrays import bytes_of, offsets_of, run_bounds
@@ -82,7 +82,7 @@ class ChosenPaths:
         document, and ``doc_id``, so they grow with the documents and not with their pairs.
         """
         tokens = signed.select("doc_id", "tokens")
-        paths = tokens.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
+        paths = tokens.withColumn("nodes", F.sequence(F.lit(1), F.lit(self.trees)))
         is_crowded = F.col("size") > self.leaf_size
         leaves = []
         for depth in range(1, self.max_depth + 1):
@@ -93,7 +93,7 @@ class ChosenPaths:
                 break
             if depth == 1:
                 tokens = sized_join(tokens, crowded.select("doc_id").distinct(), ["doc_id"], "semi")
-            paths = crowded.select("doc_id", "node").join(tokens, "doc_id")
+            paths = crowded.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).join(tokens, "doc_id")
         seated = reduce(DataFrame.union, leaves).distinct().join(signed.select("doc_id", "sketch"), "doc_id")
         compare = partial(_compare_leaves, min_agreement=self.min_agreement)
         alike = map_groups(seated, "members", ["doc_id"], compare, "group long, doc_id long")
@@ -111,14 +111,19 @@ class ChosenPaths:
         return np.array([math.comb(TOKENS, same) * hit**same * miss ** (TOKENS - same) for same in range(TOKENS + 1)])
 
     def _branch(self, paths: DataFrame) -> DataFrame:
-        """Take every path one step down. A node's choices follow from its own name, so all tasks agree on them."""
+        """Take each document one step down from all of its ``nodes``."""
+        children = paths.select("doc_id", F.flatten(F.transform("nodes", self._children)).alias("children"))
+        return children.select("doc_id", F.explode_outer("children").alias("node")).where(F.col("node").isNotNull())
+
+    def _children(self, node: Column) -> Column:
+        """Where a node sends a document, with null for a choice not made. The choices follow from its name alone."""
         children = []
         for number, chance in enumerate(self._choices):
-            choice = F.xxhash64("node", F.lit(number))
+            choice = F.xxhash64(node, F.lit(number))
             position = F.pmod(choice, TOKENS).cast("int")
             child = F.xxhash64(choice, F.substring("tokens", position * TOKEN_BYTES + 1, TOKEN_BYTES))
             children.append(F.when(F.pmod(F.xxhash64(choice), _CHANCE_STEPS) < chance * _CHANCE_STEPS, child))
-        return paths.select("doc_id", F.explode(F.array(*children)).alias("node")).where(F.col("node").isNotNull())
+        return F.array(*children)
 
 
 def _with_company(visits: DataFrame) -> DataFrame:
