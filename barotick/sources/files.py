@@ -37,9 +37,12 @@ def new_folder(parent: str, prefix: str = "") -> str:
 
 
 def require_atomic_renames(spark: SparkSession, path: str) -> None:
-    """Raise ``ValueError`` if ``path`` lies where a reader could see half of a renamed folder."""
+    """Raise ``ValueError`` if ``path`` lies where a reader could see half of a renamed folder.
+
+    A working folder of this process has no other readers, and may lie anywhere.
+    """
     scheme = urlsplit(path).scheme or urlsplit(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
-    if scheme in OBJECT_STORES:
+    if scheme in OBJECT_STORES and not path.startswith(tuple(_own_folders)):
         raise ValueError(f"{path} is on {scheme}, which cannot rename atomically, so readers could see half a change")
 
 

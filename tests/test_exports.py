@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barotick.sources.exports import EARLIER_EXPORTS, export
-from barotick.sources.files import Files
+from barotick.sources.files import Files, new_folder, require_atomic_renames
 from barotick.sources.journal import Journal
 from barotick.sources.lake import Lake
 
@@ -48,3 +48,7 @@ def test_storage_without_atomic_renames_is_refused(spark, root):
     for use in (lambda: Lake(spark, root), lambda: Journal(spark, root, "id int"), lambda: export(rows, root)):
         with pytest.raises(ValueError, match="cannot rename atomically"):
             use()
+
+
+def test_a_working_folder_may_lie_on_an_object_store(spark):
+    require_atomic_renames(spark, new_folder("s3a://made-up/scratch") + "/silver")
