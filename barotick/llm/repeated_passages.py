@@ -25,7 +25,7 @@ from barotick.session import spread
 from barotick.sources.scratch import materialize_measuring
 
 WINDOW_WORDS = 13
-SHARD_WORDS = 500_000
+SHARD_WORDS = 250_000
 # Searches begin at every 64th window, then at every 8th that is still in doubt, then at all that remain.
 STRIDES = (64, 8, 1)
 _INTERVAL = "doc_id long, starts array<int>, offset int, words int, text string"
