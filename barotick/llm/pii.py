@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barotick.llm.batches import map_batches, map_column
-from barotick.llm.corpus import text_column
+from barotick.llm.batches import map_batches, with_columns
+from barotick.llm.corpus import text_column, with_typed_text
 from barotick.llm.fitting import descend, sigmoid
 from barotick.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
 from barotick.session import spread
@@ -32,9 +32,6 @@ BASE_LOG_ODDS, UNVOTED_WEIGHT = -1.0, 0.2
 
 SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, probability: double>>"
 _FEATURES = 5
-_SPAN_TYPE = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "certain": pa.bool_(), "probability": pa.float64()}
-)
 _KIND_ORDER = {kind.name: number for number, kind in enumerate(KINDS)}
 
 Span = tuple[str, int, int, bool, float]
@@ -94,13 +91,13 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, output:
     is searched by itself, repeated or not, and no rows give no rows. Other columns stay, but for one named like the
     output, which is replaced.
     """
-    spans = map_column(text_column(), lambda texts: pa.array(classifier.spans(texts), pa.list_(_SPAN_TYPE)), SPANS)
-    return documents.withColumn(output, spans)
+    typed = with_typed_text(documents)
+    return with_columns(typed, "text", lambda texts: [classifier.spans(texts)], f"`{output}` {SPANS}")
 
 
 def redact_personal_data(documents: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """Replace the spans of ``find_personal_data`` in ``text`` by tags. Nulls, rows and other columns stay."""
-    return documents.withColumn("text", map_column(text_column(), classifier.redacted, "string"))
+    return with_columns(with_typed_text(documents), "text", lambda texts: [classifier.redacted(texts)], "text string")
 
 
 def estimate_reliabilities(votes: np.ndarray, certain: np.ndarray, counts: np.ndarray) -> np.ndarray:
