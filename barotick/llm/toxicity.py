@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barotick.llm.arrays import offsets_of, owners_of, run_bounds
-from barotick.llm.batches import map_batches, map_column
-from barotick.llm.corpus import id_and_text, text_column
+from barotick.llm.batches import map_batches, with_columns
+from barotick.llm.corpus import id_and_text, with_typed_text
 from barotick.llm.fitting import descend, sigmoid
 from barotick.llm.toxicity_grammar import (
     CUES,
@@ -110,7 +110,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     """Learn a model from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id. That bound is what lets the
-    labels be broadcast. Equal texts count once, and as toxic if any of their labels says so. Labels with a null are
+    labels be broadcast. The model takes the most telling terms, up to ``MAX_TERMS`` of them and ``MAX_OCCURRENCES``
+    in the examples. Equal texts count once, and as toxic if any of their labels says so. Labels with a null are
     ignored. Without both toxic and clean examples, the default model is returned.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
@@ -135,12 +136,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "sc
     Null and empty texts get the lowest score, and long ones are read whole. Every row is scored by itself, repeated
     or not, and no rows give no rows. Other columns stay, but for one named like the output, which is replaced.
     """
-    return documents.withColumn(output, map_column(text_column(), model.scores, "double"))
+    return with_columns(with_typed_text(documents), "text", lambda texts: [model.scores(texts)], f"`{output}` double")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``threshold``, with all of their columns as they were."""
-    return documents.where(map_column(text_column(), model.scores, "double") < threshold)
+
+    def clean_rows(batch: pa.RecordBatch) -> list[pa.Array]:
+        return batch.filter(pc.less(model.scores(batch["text"]), threshold)).columns
+
+    typed = with_typed_text(documents)
+    return map_batches(typed, clean_rows, typed.schema)
 
 
 def _with_separate_marks(texts: pa.Array) -> pa.Array:
