@@ -117,15 +117,16 @@ def _derive_signals(lake: Lake, windows: set[str], load: Load) -> None:
     gold = lake.table(replace(GOLD_SIGNALS, by_window=True))
     parts = gold.parts_on(windows)
     # A part that holds more than one window has to be derived whole.
-    stale, time = windows | set(map(day_of_part, parts)), F.col("window_ts")
+    stale = windows | set(map(day_of_part, parts))
 
     def totals_of(side: _Side) -> DataFrame:
-        table = lake.table(side.spec)
+        table, time = lake.table(side.spec), F.col("window_ts")
         if None in stale:
             return table.read(with_changes=True)
-        names = list(stale)
         rows = table.read(table.parts_on(stale), with_changes=True)
-        return rows.where(window_name(time).isin(names) | day_of(time).isin(names))
+        named = rows.withColumns({"half_hour": window_name(time), "day": day_of(time)})
+        names = ", ".join(map(repr, stale)) or "NULL"
+        return named.where(f"half_hour IN ({names}) OR day IN ({names})").select(*rows.columns)
 
     prices = price_means(by_time(totals_of(_PRICES)), PRICE_MEAN, merge.change_by(load).alias("price_side"))
     weather = rounded_weather(totals_of(_WEATHER), merge.change_by(load).alias("weather_side"))

@@ -51,14 +51,16 @@ class Replay:
 def deliveries(time: str, *tables: DataFrame) -> Iterator[list[Replay]]:
     """Deliver whole ``tables`` in equal shares, each in the order of its ``time``. Yields after every share."""
     spark = tables[0].sparkSession
-    count = int(spark.conf.get(DELIVERIES_SETTING, None) or _deliveries_needed(tables))
+    chosen = spark.conf.get(DELIVERIES_SETTING, None)
+    count = int(chosen or MIN_DELIVERIES)
     if count < 1:
         raise ValueError(f"{DELIVERIES_SETTING} must be at least 1")
+    sizes, cuts = zip(*concurrently(spark, *[partial(_profile, table, time, count) for table in tables]))
+    needed = math.ceil(sum(sizes) / ROWS_PER_CORE / spark.sparkContext.defaultParallelism)
+    if not chosen and needed > count:
+        count, cuts = needed, [_profile(table, time, needed)[1] for table in tables]
 
-    def stage(table: DataFrame) -> Replay:
-        return Replay(table, time, [F.timestamp_micros(F.lit(micros)) for micros in _even_cuts(table, time, count)])
-
-    feeds = concurrently(spark, *[partial(stage, table) for table in tables])
+    feeds = concurrently(spark, *[partial(Replay, table, time, own) for table, own in zip(tables, cuts)])
     for number in range(count):
         for feed in feeds:
             feed.deliver(number)
@@ -71,13 +73,8 @@ def replay(start: Callable[..., StreamingQuery], time: str, *tables: DataFrame)
         start(*[feed.stream for feed in feeds], trigger=AVAILABLE_NOW).awaitTermination()
 
 
-def _deliveries_needed(tables: Sequence[DataFrame]) -> int:
-    spark = tables[0].sparkSession
-    rows = sum(concurrently(spark, *[table.count for table in tables]))
-    return max(math.ceil(rows / ROWS_PER_CORE / spark.sparkContext.defaultParallelism), MIN_DELIVERIES)
-
-
-def _even_cuts(table: DataFrame, time: str, count: int) -> list[int]:
-    """The times, in epoch microseconds, that cut the table into ``count`` shares of about the same size."""
-    shares = [step / count for step in range(count)]
-    return (table.agg(F.percentile_approx(F.unix_micros(time), shares, 100 * count)).first()[0] or [])[1:]
+def _profile(table: DataFrame, time: str, count: int) -> tuple[int, list[Column]]:
+    """The table's size, and the times that cut it into ``count`` shares of about the same size."""
+    quantiles = F.percentile_approx(F.unix_micros(time), [step / count for step in range(count)], 100 * count)
+    size, starts = table.agg(F.count("*"), quantiles).first()
+    return size, [F.timestamp_micros(F.lit(micros)) for micros in (starts or [])[1:]]
