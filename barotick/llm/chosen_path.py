@@ -92,7 +92,7 @@ class ChosenPaths:
             if not crowded_rows:
                 break
             if depth == 1:
-                tokens = sized_join(tokens, crowded.select("doc_id").distinct(), ["doc_id"], "semi")
+                tokens = materialize(sized_join(tokens, crowded.select("doc_id").distinct(), ["doc_id"], "semi"))
             paths = crowded.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).join(tokens, "doc_id")
         seated = reduce(DataFrame.union, leaves).distinct().join(signed.select("doc_id", "sketch"), "doc_id")
         compare = partial(_compare_leaves, min_agreement=self.min_agreement)

@@ -12,7 +12,7 @@ from barotick.llm.batches import map_batches
 from barotick.llm.chosen_path import ChosenPaths, minwise_tokens, sketches
 from barotick.llm.components import connected_components
 from barotick.llm.corpus import id_and_text, one_row_per_id, without_ids
-from barotick.llm.set_links import BLOCK_DOCUMENTS, SetLinks
+from barotick.llm.set_links import BLOCK_DOCUMENTS, SetLinks, loners
 from barotick.llm.shingles import Similarity
 from barotick.operators.joins import sized_join
 from barotick.session import spread
@@ -41,13 +41,18 @@ def near_duplicate_groups(
     search = search or ChosenPaths(similarity.threshold)
     texts = one_row_per_id(id_and_text(documents))
     signed = materialize(map_batches(spread(texts), partial(_sign, similarity), _SIGNATURE, limit=SIGNING_BYTES))
-    classed = _with_representatives(signed)
-    distinct = classed.where("doc_id = representative AND n_shingles > 0")
-
-    exact = SetLinks(texts, similarity, block_documents)
-    alike, dense = search.search(distinct)
-    members = _merge_overlapping(alike.unionByName(exact.without_loners(dense)))
-    links = exact.confirm(members.join(signed.select("doc_id", "n_shingles"), "doc_id"))
+    classed = materialize(_with_representatives(signed))
+    alike, dense = search.search(classed.where("doc_id = representative AND n_shingles > 0"))
+
+    proposed = alike.withColumn("is_dense", F.lit(False)).union(dense.withColumn("is_dense", F.lit(True)))
+    proposed = materialize(proposed.distinct())
+    # From here on only the texts of proposed documents are needed, so the corpus is read just this once more.
+    wanted = proposed.groupBy("doc_id").agg(F.bool_or("is_dense").alias("is_dense"))
+    texts = materialize(sized_join(texts, wanted, ["doc_id"]))
+    hopeless = loners(texts.where("is_dense"), similarity).withColumn("is_dense", F.lit(True))
+    members = _merge_overlapping(proposed.join(hopeless, ["doc_id", "is_dense"], "anti").drop("is_dense"))
+    exact = SetLinks(texts.drop("is_dense"), similarity, block_documents)
+    links = exact.confirm(members.join(classed.select("doc_id", "n_shingles"), "doc_id"))
 
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
     component = F.coalesce("component_id", "representative")

@@ -27,6 +27,19 @@ SHINGLES_PER_SEAT = 1024
 PIVOTS = 16
 
 
+def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the texts that share too few shingles with all the others together to be similar to any one.
+
+    This is exact, and it spares the comparison of documents that only have some boilerplate in common.
+    """
+    holders = map_batches(texts, partial(_sole_holders, similarity), "shingle long, doc_id long, size long")
+    unshared = holders.groupBy("shingle").agg(
+        F.count("*").alias("batches"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+    )
+    own = unshared.where("batches = 1 AND doc_id IS NOT NULL").groupBy("doc_id", "size").count()
+    return own.where(~similarity.holds(F.col("size") - F.col("count"), F.col("size"))).select("doc_id")
+
+
 @dataclass(frozen=True)
 class SetLinks:
     """Compares the documents of ``texts``, which has ``doc_id`` and ``text``."""
@@ -35,22 +48,6 @@ class SetLinks:
     similarity: Similarity
     block_documents: int = BLOCK_DOCUMENTS
 
-    def without_loners(self, members: DataFrame) -> DataFrame:
-        """Leave out the documents that share too few shingles with all other members together to resemble any one.
-
-        This is exact, and it spares the comparison of documents that only have some boilerplate in common.
-        """
-        if members.isEmpty():
-            return members
-        texts = sized_join(self.texts, members.select("doc_id").distinct(), ["doc_id"], "semi")
-        holders = map_batches(texts, partial(_sole_holders, self.similarity), "shingle long, doc_id long, size long")
-        unshared = holders.groupBy("shingle").agg(
-            F.count("*").alias("batches"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
-        )
-        own = unshared.where("batches = 1 AND doc_id IS NOT NULL").groupBy("doc_id", "size").count()
-        loners = own.where(~self.similarity.holds(F.col("size") - F.col("count"), F.col("size")))
-        return members.join(loners.select("doc_id"), "doc_id", "anti")
-
     def confirm(self, members: DataFrame) -> DataFrame:
         """Links ``doc_id``, ``root`` that connect exactly what the similar pairs within each group connect.
 

@@ -9,7 +9,7 @@ import pytest
 from barotick.llm.chosen_path import ChosenPaths, minwise_tokens
 from barotick.llm.components import connected_components
 from barotick.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from barotick.llm.set_links import SetLinks
+from barotick.llm.set_links import loners
 from barotick.llm.shingles import Similarity
 from barotick.operators.joins import BROADCAST_SETTING
 from tests.builders import bag, stored, tuples
@@ -77,9 +77,7 @@ def test_documents_that_only_share_boilerplate_are_not_compared(spark):
     chance = random.Random(4)
     boilerplate, twice = prose(chance, 100), prose(chance, 40)
     texts = {number: f"{boilerplate} {twice if number < 2 else prose(chance, 40)}" for number in range(30)}
-    members = stored(spark, [(0, doc_id) for doc_id in texts], "group bigint, doc_id bigint")
-    remaining = SetLinks(documents(spark, texts), Similarity()).without_loners(members)
-    assert sorted(tuples(remaining, "doc_id")) == [(0,), (1,)]
+    assert sorted(tuples(loners(documents(spark, texts), Similarity()))) == [(number,) for number in range(2, 30)]
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
