@@ -29,6 +29,8 @@ MIN_PRESSURE_SPAN = 0.1
 RELATIVE_GAP = 2e-4
 ABSOLUTE_GAP = 1e-10
 MAX_ITERATIONS = 1000
+# A series that is still unsolved after so many steps creeps along a flat valley, and gets a line search.
+PLAIN_ITERATIONS = 30
 # Shares of their usual weight that outliers get in the trial steps. With 1 the loss is sure to fall; with
 # less the step approaches Newton's, which is much faster near the optimum.
 OUTLIER_DAMPING = (1.0, 0.1, 1e-4)
@@ -73,14 +75,15 @@ def _descend(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, delta: float) -> t
     level, slope = _sums(y, sizes) / sizes, _sums(x * y, sizes) / _sums(x * x, sizes)
     residuals = y - np.repeat(level, sizes) - np.repeat(slope, sizes) * x
     unsolved = np.arange(len(sizes))
-    for _ in range(MAX_ITERATIONS):
+    for iteration in range(MAX_ITERATIONS):
         good_enough = _lower_bounds(x, residuals, sizes, delta) * (1 + RELATIVE_GAP) + ABSOLUTE_GAP
         goes_on = _losses(residuals, sizes, delta) > good_enough
         if not goes_on.any():
             return level, slope
         rows = np.repeat(goes_on, sizes)
         x, residuals, sizes, unsolved = x[rows], residuals[rows], sizes[goes_on], unsolved[goes_on]
-        lift, tilt = _best_steps(x, residuals, sizes, delta)
+        steps = _best_steps(x, residuals, sizes, delta)
+        lift, tilt = steps if iteration < PLAIN_ITERATIONS else _stretched(steps, x, residuals, sizes, delta)
         level[unsolved] += lift
         slope[unsolved] += tilt
         residuals = residuals - np.repeat(lift, sizes) - np.repeat(tilt, sizes) * x
@@ -122,6 +125,17 @@ def _best_steps(x: np.ndarray, residuals: np.ndarray, sizes: np.ndarray, delta:
     return np.choose(np.argmin(losses, axis=0), np.array(steps))
 
 
+def _stretched(steps: np.ndarray, x: np.ndarray, residuals: np.ndarray, sizes: np.ndarray, delta: float) -> np.ndarray:
+    """Each step made as long as the loss keeps falling along it, by bisection on the exponent of its length."""
+    shift = np.repeat(steps[0], sizes) + np.repeat(steps[1], sizes) * x
+    low, high = np.zeros(len(sizes)), np.full(len(sizes), 64.0)
+    for _ in range(48):
+        middle = (low + high) / 2
+        falls = _sums(np.clip(residuals - np.repeat(2**middle, sizes) * shift, -delta, delta) * shift, sizes) > 0
+        low, high = np.where(falls, middle, low), np.where(falls, high, middle)
+    return steps * 2**low
+
+
 @job
 def robust_price_pressure_fit(spark: SparkSession, data_dir: str, delta: float = HUBER_DELTA) -> DataFrame:
     """Fit a line of price on pressure that spikes and settlement prices cannot drag away.
