@@ -16,7 +16,8 @@ from barotick.llm.set_links import BLOCK_DOCUMENTS, SetLinks, loners
 from barotick.llm.shingles import Similarity
 from barotick.operators.joins import sized_join
 from barotick.session import spread
-from barotick.sources.scratch import materialize
+from barotick.sources.files import read_folders
+from barotick.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 # Signing passes over a batch once per token, which is fastest while the batch stays in the processor's cache.
 SIGNING_BYTES = 512 * 1024
@@ -40,8 +41,7 @@ def near_duplicate_groups(
     """
     search = search or ChosenPaths(similarity.threshold)
     texts = one_row_per_id(id_and_text(documents))
-    signed = materialize(map_batches(spread(texts), partial(_sign, similarity), _SIGNATURE, limit=SIGNING_BYTES))
-    classed = materialize(_with_representatives(signed))
+    classed = _signatures(texts, similarity)
     alike, dense = search.search(classed.where("doc_id = representative AND n_shingles > 0"))
 
     proposed = alike.withColumn("is_dense", F.lit(False)).union(dense.withColumn("is_dense", F.lit(True)))
@@ -68,6 +68,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without_ids(one_row_per_id(documents), dropped)
 
 
+def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's signature and representative, stored. The draft without representatives is freed again."""
+    spark = texts.sparkSession
+    folder = scratch_folder(spark, "signatures")
+    with temporary_scratch(spark):
+        signed = materialize(map_batches(spread(texts), partial(_sign, similarity), _SIGNATURE, limit=SIGNING_BYTES))
+        classed = _with_representatives(signed)
+        classed.write.parquet(folder)
+    return read_folders(spark, [folder], classed.schema)
+
+
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
     shingles, sizes = similarity.sets(batch["text"])
     tokens = minwise_tokens(shingles, sizes)
