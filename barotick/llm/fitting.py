@@ -1,14 +1,26 @@
-"""Gradient descent for the small logistic models that are fitted on a bounded number of examples."""
+"""Fit small logistic models by gradient descent, on a bounded number of examples."""
 
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 STEPS = 400
 # The decay rates of Adam's averages of the gradient and of its square.
 _DECAYS = 0.9, 0.99
 
 
+def draw(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The ``size`` rows with the least hash of their ``keys``. The rows are read twice, so they should be stored.
+
+    A ceiling on the hash keeps all but about twice that many out of the final sort, however many rows there are.
+    """
+    lot = F.xxhash64(*keys)
+    likely = rows.where((lot / 2.0**64 + 0.5) * rows.count() <= 2 * size + 100)
+    return likely.orderBy(lot, *rows.columns).limit(size)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probability for each log-odds, without overflow."""
     return 0.5 + 0.5 * np.tanh(logits / 2)

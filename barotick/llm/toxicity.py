@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barotick.llm.arrays import offsets_of, owners_of, run_bounds
 from barotick.llm.batches import map_batches, with_columns
 from barotick.llm.corpus import id_and_text, with_typed_text
-from barotick.llm.fitting import descend, sigmoid
+from barotick.llm.fitting import descend, draw, sigmoid
 from barotick.llm.toxicity_grammar import (
     CUES,
     HARM,
@@ -115,9 +115,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     ignored. Without both toxic and clean examples, the default model is returned.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    known = known.join(id_and_text(documents).select("doc_id"), "doc_id", "semi").distinct()
-    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    labelled = id_and_text(documents).join(F.broadcast(materialize(drawn)), "doc_id")
+    known = materialize(known.join(id_and_text(documents).select("doc_id"), "doc_id", "semi").distinct())
+    labelled = id_and_text(documents).join(F.broadcast(draw(known, max_examples, "doc_id")), "doc_id")
     examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     totals = F.array(F.count_if("toxic"), F.count("*"))
     examples, (toxic, total) = materialize_measuring(examples.withColumn("example", F.xxhash64("text")), totals)
