@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barotick.llm.batches import map_batches, with_columns
 from barotick.llm.corpus import text_column, with_typed_text
-from barotick.llm.fitting import descend, sigmoid
+from barotick.llm.fitting import descend, draw, sigmoid
 from barotick.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
 from barotick.session import spread
 from barotick.sources.scratch import materialize
@@ -76,7 +76,7 @@ def fit_span_classifier(documents: DataFrame, max_examples: int = MAX_EXAMPLES)
     reliabilities = estimate_reliabilities(
         _matrix(patterns["votes"], len(LABELERS)), patterns["certain"].to_numpy(), patterns["count"].to_numpy()
     )
-    drawn = examples.orderBy(F.xxhash64("certain", "votes", "features")).limit(max_examples).toArrow()
+    drawn = draw(examples, max_examples, "certain", "votes", "features").toArrow()
     votes, features = _matrix(drawn["votes"], len(LABELERS)), _matrix(drawn["features"], _FEATURES)
     weights = _train(votes, features, _posterior(votes, drawn["certain"].to_numpy(), reliabilities), reliabilities)
     by_labeler = {labeler.__name__: float(share) for labeler, share in zip(LABELERS, reliabilities)}
