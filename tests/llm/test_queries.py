@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +34,18 @@ def test_exact_results_equal_their_sql(spark, sample, query):
     assert_same_rows(query(spark, sample).toArrow(), run_sql(plain_sql(query.__name__), sample))
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicate_report, queries.repeated_passage_report])
+def test_results_are_the_same_when_shuffle_output_is_lost_on_the_way(spark, data_root, query):
+    folder, environment = str(data_root / "sf0.001"), spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(lambda: query(spark, folder).toArrow())
+        # One loss fewer than the attempts that Spark gives a stage.
+        for _ in range(3):
+            wait([result], timeout=1)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(result.result(), run_sql(plain_sql(query.__name__), folder))
+
+
 def test_chat_digests_equal_their_sql(spark, sample):
     expected = run_sql(plain_sql("chat_digests"), sample)
     actual = queries.chat_digests(read_table(spark, sample, "conversations")).toArrow()
