@@ -6,7 +6,7 @@ draw a large share of all markets into a few of them. Ticks joined on their mark
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barotick.session import shuffle_partitions
@@ -38,6 +38,11 @@ def sized_join(large: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     return Lookup(small).join(large, on, how)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that one broadcast may hold, uncompressed."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """A generous measure of the memory that a row needs once it is broadcast."""
     size = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("bigint")
@@ -57,8 +62,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         self.rows, size = materialize_measuring(rows, F.sum(row_bytes(rows)))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.fits_broadcast = (size or 0) <= limit
+        self.fits_broadcast = (size or 0) <= broadcast_bytes(rows.sparkSession)
 
     def join(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``large`` joined with these rows. Within the limit it is not shuffled at all, and keeps its partitioning."""
