@@ -5,7 +5,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barotick.operators.joins import Lookup, sized_join
+from barotick.llm.id_joins import join_by_id
+from barotick.operators.joins import Lookup
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +44,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among ``ids``, with their columns in the same order."""
-    return sized_join(_packed(documents, "doc_id"), ids, ["doc_id"], "anti").select("row.*")
+    return join_by_id(_packed(documents, "doc_id"), ids, "anti").select("row.*")
 
 
 def _packed(rows: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from barotick.llm.batches import map_batches
 from barotick.llm.chosen_path import ChosenPaths, minwise_tokens, sketches
 from barotick.llm.components import connected_components
 from barotick.llm.corpus import id_and_text, one_row_per_id, without_ids
+from barotick.llm.id_joins import join_by_id
 from barotick.llm.set_links import BLOCK_DOCUMENTS, SetLinks, loners
 from barotick.llm.shingles import Similarity
 from barotick.operators.joins import sized_join
@@ -48,7 +49,7 @@ def near_duplicate_groups(
     proposed = materialize(proposed.distinct())
     # From here on only the texts of proposed documents are needed, so the corpus is read just this once more.
     wanted = proposed.groupBy("doc_id").agg(F.bool_or("is_dense").alias("is_dense"))
-    texts = materialize(sized_join(texts, wanted, ["doc_id"]))
+    texts = materialize(join_by_id(texts, wanted))
     hopeless = loners(texts.where("is_dense"), similarity).withColumn("is_dense", F.lit(True))
     members = _merge_overlapping(proposed.join(hopeless, ["doc_id", "is_dense"], "anti").drop("is_dense"))
     exact = SetLinks(texts.drop("is_dense"), similarity, block_documents)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from barotick.llm.arrays import owners_of, run_bounds
 from barotick.llm.batches import map_batches
+from barotick.llm.id_joins import join_by_id
 from barotick.llm.words import Words, fingerprints, window_fingerprints, window_starts
-from barotick.operators.joins import KEY_DRAW_RATE, sized_join
+from barotick.operators.joins import KEY_DRAW_RATE
 from barotick.session import spread
 from barotick.sources.scratch import materialize_measuring
 
@@ -34,7 +35,7 @@ def routed_passages(texts: DataFrame, window: int) -> DataFrame:
     first, last = F.min("doc_id").over(peers), F.max("doc_id").over(peers)
     shared = anchors.withColumn("route", F.coalesce("route", F.when(first < last, first))).dropna(subset="route")
     return map_batches(
-        sized_join(texts, _stretches(shared), ["doc_id"]),
+        join_by_id(texts, _stretches(shared)),
         partial(_cut, window=window),
         "route long, doc_id long, start int, words int, text string",
     )

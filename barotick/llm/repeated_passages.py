@@ -18,6 +18,7 @@ from barotick.llm.arrays import covered, owners_of, run_bounds
 from barotick.llm.batches import map_batches, map_each_group
 from barotick.llm.corpus import id_and_text, one_row_per_id
 from barotick.llm.fm_index import FMIndex
+from barotick.llm.id_joins import join_by_id
 from barotick.llm.passage_routing import routed_passages
 from barotick.llm.words import Words, window_starts
 from barotick.operators.joins import sized_join
@@ -55,7 +56,7 @@ def remove_repeated_passages(
     texts = one_row_per_id(id_and_text(documents))
     cuts = _intervals(texts, window, shard_words).groupBy("doc_id")
     cuts = cuts.agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("cuts"))
-    marked = sized_join(spread(texts), cuts, ["doc_id"], "left")
+    marked = join_by_id(spread(texts), cuts, "left")
     return map_batches(marked, _remove, "doc_id long, n_words long, n_removed long, text string")
 
 
