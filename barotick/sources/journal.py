@@ -7,6 +7,7 @@ output of Spark's streaming file sink, it takes rows from streams and from batch
 import posixpath
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ class JournalSpec:
     schema: str
 
 
+@dataclass(frozen=True)
+class LoadStream:
+    """A stream of file paths, and how to ``read`` the rows that a batch of them stands for."""
+
+    files: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+
 class Journal:
     """Reads and appends to the journal at ``path``. A journal that was never written is empty."""
 
@@ -52,16 +61,22 @@ class Journal:
         self._ensure_folder()
         return stream_files(self.spark, self.path, self._schema, in_steps)
 
-    def announce_files(self) -> DataFrame:
-        """The paths of all present and future files as a stream in bounded steps, for ``whole_loads``."""
-        self._ensure_folder()
-        return stream_files(self.spark, self.path, FILE_LISTING, in_steps=True, file_format="binaryFile").select("path")
-
-    def whole_loads(self, announced: DataFrame) -> DataFrame:
-        """The rows of every load whose first file is in a batch of ``announce_files``, so that no load is cut in two.
+    def stream_loads(self) -> LoadStream:
+        """All present and future rows in bounded steps that cut no load in two.
 
         A file that lies in the journal's own folder is a load by itself.
         """
+        self._ensure_folder()
+        files = stream_files(self.spark, self.path, FILE_LISTING, in_steps=True, file_format="binaryFile")
+        return LoadStream(files.select("path"), self._whole_loads)
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> int:
+        """Add ``rows`` and return their number; 0 if ``load`` was written before, as it names the subfolder."""
+        name = f"{uuid.uuid5(uuid.NAMESPACE_OID, load.writer).hex}-{load.number}" if load else unique_name()
+        return publish_folder(conformed(rows, self._schema), posixpath.join(self.path, name))
+
+    def _whole_loads(self, announced: DataFrame) -> DataFrame:
+        """The rows of every load whose first file is among the announced ones."""
         root, names_in = self._files.qualified(self.path), defaultdict(set)
         for file in announced.collect():
             names_in[posixpath.dirname(file.path)].add(posixpath.basename(file.path))
@@ -69,11 +84,6 @@ class Journal:
         begun = [folder for folder, names in names_in.items() if self._files.names(folder)[0] in names]
         return read_folders(announced.sparkSession, loose + begun, self._schema)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add ``rows`` and return their number; 0 if ``load`` was written before, as it names the subfolder."""
-        name = f"{uuid.uuid5(uuid.NAMESPACE_OID, load.writer).hex}-{load.number}" if load else unique_name()
-        return publish_folder(conformed(rows, self._schema), posixpath.join(self.path, name))
-
     def _ensure_folder(self) -> None:
         if not self._files.exists(self.path):
             self._files.make_folder(self.path)

@@ -22,7 +22,7 @@ from barotick.sources.lake import Lake
 from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.streaming.replay import replay
-from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
+from barotick.streaming.runner import CONTINUOUSLY, Arrivals, Trigger, prepared, start_batches
 from barotick.streaming.state import SavedRows
 
 COINCIDENCE_SECONDS = WINDOW_SECONDS
@@ -94,8 +94,8 @@ def _still_open(events: DataFrame, last_quotes: DataFrame, within_seconds: int)
 
 def start_coincidence_alerts(
     lake: Lake,
-    ticks: DataFrame,
-    readings: DataFrame,
+    ticks: Arrivals,
+    readings: Arrivals,
     trigger: Trigger = CONTINUOUSLY,
     within_seconds: int = COINCIDENCE_SECONDS,
 ) -> StreamingQuery:
@@ -120,12 +120,16 @@ def start_coincidence_alerts(
             last_quotes.save(newest, load, lambda: alerts.append(found, load))
             open_events.save(_still_open(events, last_quotes.latest(), within_seconds), load)
 
-    return start_batches(_quotes(ticks, readings), write, checkpoint, trigger)
+    return start_batches(prepared(_quotes, ticks, readings), write, checkpoint, trigger)
+
+
+def _sightings(ticks: DataFrame) -> DataFrame:
+    return having(ticks, "market_id", "event_time").select("market_id", "event_time")
 
 
 def start_silence_alerts(
     lake: Lake,
-    ticks: DataFrame,
+    ticks: Arrivals,
     trigger: Trigger = CONTINUOUSLY,
     silence_seconds: int = SILENCE_SECONDS,
     lateness_seconds: int = LATENESS_SECONDS,
@@ -155,8 +159,7 @@ def start_silence_alerts(
             silences = due.withColumn("alert_time", shift("last_seen", silence_seconds))
             state.save(runs.where(~is_due(runs)), load, lambda: alerts.append(silences, load), set_aside)
 
-    sightings = having(ticks, "market_id", "event_time").select("market_id", "event_time")
-    return start_batches(sightings, write, checkpoint, trigger)
+    return start_batches(prepared(_sightings, ticks), write, checkpoint, trigger)
 
 
 @job

@@ -16,8 +16,8 @@ from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.table import TableSpec
 from barotick.streaming.replay import replay
-from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
-from barotick.streaming.silver import ARRIVING_TICK, LAST_PRICES, advance_prices
+from barotick.streaming.runner import CONTINUOUSLY, Arrivals, Trigger, prepared, start_batches
+from barotick.streaming.silver import LAST_PRICES, advance_prices, arriving_ticks
 from barotick.streaming.state import SavedRows
 
 PRICE_BOARD = TableSpec(
@@ -59,17 +59,17 @@ def board_after(board: DataFrame, ticks: DataFrame) -> DataFrame:
     return price_board(usable_ticks(new.union(latest).union(previous), "tick_count"))
 
 
-def start_price_board(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+def start_price_board(lake: Lake, ticks: Arrivals, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Upsert the board rows of the markets in each batch. Ticks may arrive in any order."""
     board = lake.table(PRICE_BOARD)
 
     def write(arrivals: DataFrame, load: Load) -> None:
         upsert(board, arrivals, board_after, load)
 
-    return start_batches(usable_ticks(ticks), write, lake.checkpoint(PRICE_BOARD), trigger)
+    return start_batches(prepared(usable_ticks, ticks), write, lake.checkpoint(PRICE_BOARD), trigger)
 
 
-def start_move_mart(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+def start_move_mart(lake: Lake, ticks: Arrivals, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Append the moves found in the order of arrival, and add them to their rows of the mart."""
     found, mart, checkpoint = lake.table(LIVE_MOVES), lake.table(LIVE_MOVE_MART), lake.checkpoint(LIVE_MOVE_MART)
     state = SavedRows(lake.spark, checkpoint, LAST_PRICES)
@@ -84,7 +84,7 @@ def start_move_mart(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSL
                 lambda: upsert(mart, move_distribution(moves), reducing(combine_move_distributions), load),
             )
 
-    return start_batches(ticks.select(*ARRIVING_TICK), write, checkpoint, trigger)
+    return start_batches(prepared(arriving_ticks, ticks), write, checkpoint, trigger)
 
 
 @job
@@ -95,7 +95,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     but never displaces a newer one.
     """
     lake = Lake.scratch(spark)
-    replay(partial(start_price_board, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
+    replay(partial(start_price_board, lake), "ingested_at", arriving_ticks(Landing(spark, data_dir).ticks))
     return lake.table(PRICE_BOARD).read()
 
 
@@ -107,5 +107,5 @@ def stream_move_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     market and direction.
     """
     lake = Lake.scratch(spark)
-    replay(partial(start_move_mart, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
+    replay(partial(start_move_mart, lake), "ingested_at", arriving_ticks(Landing(spark, data_dir).ticks))
     return lake.table(LIVE_MOVE_MART).read().drop(*MOVE_SIZE.names)

@@ -29,7 +29,7 @@ from barotick.sources.loads import Load
 from barotick.sources.scratch import materialize
 from barotick.sources.table import Table, TableSpec, day_of
 from barotick.streaming.replay import replay
-from barotick.streaming.runner import CONTINUOUSLY, Trigger, start_batches
+from barotick.streaming.runner import CONTINUOUSLY, Arrivals, Trigger, prepared, start_batches
 from barotick.streaming.state import SavedRows
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ _FINAL_RELEASE = Load("final release")
 
 
 def start_reordering(
-    lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY, wait_seconds: int = LATENESS_SECONDS
+    lake: Lake, ticks: Arrivals, trigger: Trigger = CONTINUOUSLY, wait_seconds: int = LATENESS_SECONDS
 ) -> StreamingQuery:
     """Append price changes in event-time order, once no acceptable tick can come before them any more.
 
@@ -78,7 +78,7 @@ def start_reordering(
             lambda: too_late.append(late, load),
         )
 
-    return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
+    return start_batches(prepared(_with_arrival, ticks), write, checkpoint, trigger)
 
 
 def release_waiting_ticks(lake: Lake) -> int:
@@ -87,7 +87,7 @@ def release_waiting_ticks(lake: Lake) -> int:
     return lake.table(REORDERED_CHANGES).append(changes_in_order(waiting, EVENT_ORDER), _FINAL_RELEASE)
 
 
-def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+def start_dropping_late(lake: Lake, ticks: Arrivals, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Append price changes at once, setting aside any tick that is older than its market's newest.
 
     Accepted ticks only ever rise in (event time, arrival, price). The last accepted tick is therefore the
@@ -114,7 +114,7 @@ def start_dropping_late(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
             lambda: set_aside(checked.where("is_late"), load),
         )
 
-    return start_batches(usable_ticks(ticks, "ingested_at"), write, checkpoint, trigger)
+    return start_batches(prepared(_with_arrival, ticks), write, checkpoint, trigger)
 
 
 def _stored_around(table: Table, ticks: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def _stored_around(table: Table, ticks: DataFrame) -> DataFrame:
     return table.read(table.parts_on(day for day, _, _ in days)).where(" OR ".join(spans) or "false")
 
 
-def start_deduplicating(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+def start_deduplicating(lake: Lake, ticks: Arrivals, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
     """Append the first tick to arrive for each market and time, however late its copies come.
 
     ``dropDuplicates`` would keep every key in its state for ever, and pick any row of a batch. Here the table
@@ -140,11 +140,15 @@ def start_deduplicating(lake: Lake, ticks: DataFrame, trigger: Trigger = CONTINU
         firsts = arrivals.groupBy(*key).agg(F.min(F.struct("ingested_at", "yes_price")).alias("first"))
         unique.append(firsts.join(_stored_around(unique, arrivals), key, "left_anti").select(*key, "first.*"), load)
 
-    return start_batches(usable_ticks(ticks, "ingested_at"), write, lake.checkpoint(UNIQUE_TICKS), trigger)
+    return start_batches(prepared(_with_arrival, ticks), write, lake.checkpoint(UNIQUE_TICKS), trigger)
+
+
+def _with_arrival(ticks: DataFrame) -> DataFrame:
+    return usable_ticks(ticks, "ingested_at")
 
 
 def _arriving_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_ticks(Landing(spark, data_dir).ticks, "ingested_at")
+    return _with_arrival(Landing(spark, data_dir).ticks)
 
 
 @job

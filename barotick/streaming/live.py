@@ -11,16 +11,24 @@ from barotick.functions.times import HOUR_SECONDS
 from barotick.operators.enrich import usable_readings, usable_ticks
 from barotick.plans import refresh, repair
 from barotick.plans.maintenance import compact, retire
-from barotick.sources.journal import JournalSpec
+from barotick.sources.journal import Journal, JournalSpec
 from barotick.sources.lake import BRONZE_TICKS, BRONZE_WEATHER, GOLD_SIGNALS, SILVER_TICKS, Lake
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
 from barotick.sources.table import TableSpec
 from barotick.streaming import alerts, boards, late_ticks, windows
-from barotick.streaming.runner import Trigger, every, periodically, run_together, start_batches
+from barotick.streaming.runner import Arrivals, Trigger, every, periodically, run_together, start_batches
 
 LIVE_TRIGGER = every(60)
 _TICKS, _WEATHER = (BRONZE_TICKS,), (BRONZE_WEATHER,)
+_BOTH = _TICKS + _WEATHER
+
+# How a backlog may be cut into batches. Totals and merges take their rows in any order.
+_ANYWHERE = partial(Journal.read_stream, in_steps=True)
+# Rows that arrived together are ordered among themselves, and so must come in one batch.
+_BETWEEN_LOADS = Journal.stream_loads
+# A watermark needs Spark's own file stream, and after one half of a load it would discard rows of the other.
+_NOWHERE = Journal.read_stream
 
 
 def start_silver_repair(lake: Lake, ticks: DataFrame, trigger: Trigger = LIVE_TRIGGER) -> StreamingQuery:
@@ -41,27 +49,34 @@ def start_gold_refresh(
 
 
 class LiveStream(NamedTuple):
-    """How to start a stream, the bronze tables that it reads, and the tables that it appends to or merges into."""
+    """How to start a stream, the bronze tables that it reads and how, and what it appends to or merges into."""
 
     start: Callable[..., StreamingQuery]
     sources: Sequence[JournalSpec]
+    read: Callable[[Journal], Arrivals]
     appends: Sequence[TableSpec] = ()
     merges: Sequence[TableSpec] = ()
 
 
 LIVE_STREAMS = {
-    "price_windows": LiveStream(windows.start_price_windows, _TICKS, appends=[windows.LIVE_PRICE_WINDOWS]),
-    "weather_windows": LiveStream(windows.start_weather_windows, _WEATHER, merges=[windows.LIVE_WEATHER_WINDOWS]),
-    "signals": LiveStream(windows.start_live_signals, _TICKS + _WEATHER, appends=[windows.LIVE_SIGNALS]),
-    "reordered_changes": LiveStream(late_ticks.start_reordering, _TICKS, appends=[late_ticks.REORDERED_CHANGES]),
-    "prompt_changes": LiveStream(late_ticks.start_dropping_late, _TICKS, appends=[late_ticks.PROMPT_CHANGES]),
-    "unique_ticks": LiveStream(late_ticks.start_deduplicating, _TICKS, appends=[late_ticks.UNIQUE_TICKS]),
-    "price_board": LiveStream(boards.start_price_board, _TICKS, merges=[boards.PRICE_BOARD]),
-    "move_mart": LiveStream(boards.start_move_mart, _TICKS, [boards.LIVE_MOVES], [boards.LIVE_MOVE_MART]),
-    "coincidence_alerts": LiveStream(alerts.start_coincidence_alerts, _TICKS + _WEATHER),
-    "silence_alerts": LiveStream(alerts.start_silence_alerts, _TICKS),
-    "silver_repair": LiveStream(start_silver_repair, _TICKS, merges=[SILVER_TICKS, repair.MARKET_DAYS]),
-    "gold_refresh": LiveStream(start_gold_refresh, _TICKS + _WEATHER, merges=refresh.TABLES),
+    "price_windows": LiveStream(windows.start_price_windows, _TICKS, _NOWHERE, [windows.LIVE_PRICE_WINDOWS]),
+    "weather_windows": LiveStream(
+        windows.start_weather_windows, _WEATHER, _ANYWHERE, merges=[windows.LIVE_WEATHER_WINDOWS]
+    ),
+    "signals": LiveStream(windows.start_live_signals, _BOTH, _NOWHERE, [windows.LIVE_SIGNALS]),
+    "reordered_changes": LiveStream(
+        late_ticks.start_reordering, _TICKS, _BETWEEN_LOADS, [late_ticks.REORDERED_CHANGES]
+    ),
+    "prompt_changes": LiveStream(late_ticks.start_dropping_late, _TICKS, _BETWEEN_LOADS, [late_ticks.PROMPT_CHANGES]),
+    "unique_ticks": LiveStream(late_ticks.start_deduplicating, _TICKS, _BETWEEN_LOADS, [late_ticks.UNIQUE_TICKS]),
+    "price_board": LiveStream(boards.start_price_board, _TICKS, _ANYWHERE, merges=[boards.PRICE_BOARD]),
+    "move_mart": LiveStream(
+        boards.start_move_mart, _TICKS, _BETWEEN_LOADS, [boards.LIVE_MOVES], merges=[boards.LIVE_MOVE_MART]
+    ),
+    "coincidence_alerts": LiveStream(alerts.start_coincidence_alerts, _BOTH, _BETWEEN_LOADS),
+    "silence_alerts": LiveStream(alerts.start_silence_alerts, _TICKS, _BETWEEN_LOADS),
+    "silver_repair": LiveStream(start_silver_repair, _TICKS, _ANYWHERE, merges=[SILVER_TICKS, repair.MARKET_DAYS]),
+    "gold_refresh": LiveStream(start_gold_refresh, _BOTH, _ANYWHERE, merges=refresh.TABLES),
 }
 
 
@@ -81,7 +96,7 @@ def run_live_service(
     """Run the named ``LIVE_STREAMS`` side by side, with upkeep every ``upkeep_seconds``. Raises if one fails."""
 
     def start(stream: LiveStream) -> StreamingQuery:
-        return stream.start(lake, *[lake.journal(source).read_stream() for source in stream.sources], trigger=trigger)
+        return stream.start(lake, *[stream.read(lake.journal(source)) for source in stream.sources], trigger=trigger)
 
     upkeep = periodically(partial(keep_up, lake, names), upkeep_seconds, lake.clock)
     run_together([partial(start, LIVE_STREAMS[name]) for name in names], meanwhile=upkeep)

@@ -4,12 +4,15 @@ import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barotick.session import cached
+from barotick.sources.journal import LoadStream
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
 
@@ -17,6 +20,8 @@ log = logging.getLogger(__name__)
 
 # The keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, Any]
+# A stream of rows, or of the whole loads of a journal.
+Arrivals = DataFrame | LoadStream
 
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 _POLL_SECONDS = 0.05
@@ -31,21 +36,34 @@ def every(seconds: int) -> Trigger:
 CONTINUOUSLY = every(0)
 
 
+def prepared(step: Callable[..., DataFrame], *streams: Arrivals) -> Arrivals:
+    """The stream that a stateless ``step`` makes of one or more streams, which are all of the same kind."""
+    if isinstance(streams[0], DataFrame):
+        return step(*streams)
+
+    def read(files: DataFrame) -> DataFrame:
+        return step(*[stream.read(files.where(F.col("source") == number)) for number, stream in enumerate(streams)])
+
+    numbered = [stream.files.withColumn("source", F.lit(number)) for number, stream in enumerate(streams)]
+    return LoadStream(reduce(DataFrame.union, numbered), read)
+
+
 def start_batches(
-    stream: DataFrame, write: Callable[[DataFrame, Load], Any], checkpoint: str, trigger: Trigger, mode: str = "append"
+    stream: Arrivals, write: Callable[[DataFrame, Load], Any], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and a ``Load`` that names it.
 
     Spark repeats a batch that was interrupted. It then comes under the same load, which tables skip if they
     have it. The query id lasts as long as the checkpoint, so batches under a new checkpoint are new loads.
     """
+    source, read = (stream.files, stream.read) if isinstance(stream, LoadStream) else (stream, lambda rows: rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with temporary_scratch(spark):
-            write(batch, Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            write(read(batch), Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = source.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(write_batch).start()
 
 

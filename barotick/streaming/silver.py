@@ -1,6 +1,5 @@
 """Silver as streams: price changes in the order of arrival, and enriched weather."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +18,16 @@ from barotick.sources.landing import Landing
 from barotick.sources.loads import Load
 from barotick.sources.scratch import temporary_scratch
 from barotick.streaming.replay import Replay, replay
-from barotick.streaming.runner import AVAILABLE_NOW, Trigger, every, periodically, run_together, start_batches
+from barotick.streaming.runner import (
+    AVAILABLE_NOW,
+    Arrivals,
+    Trigger,
+    every,
+    periodically,
+    prepared,
+    run_together,
+    start_batches,
+)
 from barotick.streaming.state import DEFAULT_NAME, SavedRows
 
 TICK_TRIGGER = every(30)
@@ -29,6 +37,11 @@ ARRIVING_TICK = ("market_id", *ARRIVAL_ORDER)
 LAST_PRICES = "market_id string, yes_price double"
 
 
+def arriving_ticks(ticks: DataFrame) -> DataFrame:
+    """Only the columns that ``advance_prices`` reads."""
+    return ticks.select(*ARRIVING_TICK)
+
+
 def advance_prices(last_prices: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The changes that ``arrivals`` make, in the order they came, and each market's last price after them.
 
@@ -47,30 +60,12 @@ def advance_prices(last_prices: DataFrame, arrivals: DataFrame) -> tuple[DataFra
 
 
 def start_silver_ticks(
-    lake: Lake, ticks: DataFrame, trigger: Trigger = TICK_TRIGGER, state_name: str = DEFAULT_NAME
+    lake: Lake, ticks: Arrivals, trigger: Trigger = TICK_TRIGGER, state_name: str = DEFAULT_NAME
 ) -> StreamingQuery:
     """Append each tick's change from its market's last *received* price, even if the tick is late.
 
     Without saved prices under ``state_name``, each market goes on from its latest row in silver.
     """
-    write = _tick_writer(lake, state_name)
-    return start_batches(ticks.select(*ARRIVING_TICK), write, lake.checkpoint(SILVER_TICKS), trigger)
-
-
-def follow_bronze_ticks(lake: Lake, trigger: Trigger = TICK_TRIGGER) -> StreamingQuery:
-    """Like ``start_silver_ticks`` on the lake's bronze table, in batches of a bounded size.
-
-    Ticks that arrived together are ordered among themselves, so each bronze load stays in one batch.
-    """
-    bronze, write = lake.journal(BRONZE_TICKS), _tick_writer(lake, DEFAULT_NAME)
-
-    def write_loads(files: DataFrame, load: Load) -> None:
-        write(bronze.whole_loads(files).select(*ARRIVING_TICK), load)
-
-    return start_batches(bronze.announce_files(), write_loads, lake.checkpoint(SILVER_TICKS), trigger)
-
-
-def _tick_writer(lake: Lake, state_name: str) -> Callable[[DataFrame, Load], None]:
     silver = lake.table(SILVER_TICKS)
     state = SavedRows(lake.spark, lake.checkpoint(SILVER_TICKS), LAST_PRICES, state_name)
 
@@ -80,7 +75,7 @@ def _tick_writer(lake: Lake, state_name: str) -> Callable[[DataFrame, Load], Non
             changes, last_prices = advance_prices(known, arrivals)
             state.save(last_prices, load, lambda: silver.append(changes, load))
 
-    return write
+    return start_batches(prepared(arriving_ticks, ticks), write, lake.checkpoint(SILVER_TICKS), trigger)
 
 
 def start_silver_weather(lake: Lake, readings: DataFrame, trigger: Trigger = WEATHER_TRIGGER) -> StreamingQuery:
@@ -92,16 +87,18 @@ def start_silver_weather(lake: Lake, readings: DataFrame, trigger: Trigger = WEA
 def run_silver_service(lake: Lake, trigger: Trigger | None = None, upkeep_seconds: float = DAY_SECONDS) -> None:
     """Run both silver streams on the lake's bronze tables, with compaction every ``upkeep_seconds``.
 
-    The upkeep runs here because only the process that wrote the small files will delete them.
+    Ticks that arrived together are ordered among themselves, so each of their loads stays in one batch. The upkeep
+    runs here because only the process that wrote the small files will delete them.
     """
 
     def keep_up() -> None:
         with temporary_scratch(lake.spark):
             maintain_silver(lake)
 
+    ticks = lake.journal(BRONZE_TICKS).stream_loads()
     readings = lake.journal(BRONZE_WEATHER).read_stream(in_steps=True)
     streams = [
-        lambda: follow_bronze_ticks(lake, trigger or TICK_TRIGGER),
+        lambda: start_silver_ticks(lake, ticks, trigger or TICK_TRIGGER),
         lambda: start_silver_weather(lake, readings, trigger or WEATHER_TRIGGER),
     ]
     run_together(streams, meanwhile=periodically(keep_up, upkeep_seconds, lake.clock))
@@ -115,7 +112,7 @@ def silver_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     market's first tick gives no row. Returns the silver table.
     """
     lake = Lake.scratch(spark)
-    replay(partial(start_silver_ticks, lake), "ingested_at", Landing(spark, data_dir).ticks.select(*ARRIVING_TICK))
+    replay(partial(start_silver_ticks, lake), "ingested_at", arriving_ticks(Landing(spark, data_dir).ticks))
     return lake.table(SILVER_TICKS).read()
 
 
@@ -127,7 +124,7 @@ def silver_ticks_resume(spark: SparkSession, data_dir: str, cutoff: datetime = L
     market without a row starts afresh. No tick is read twice. Returns the rows of both runs.
     """
     lake = Lake.scratch(spark)
-    ticks = Replay(Landing(spark, data_dir).ticks.select(*ARRIVING_TICK), "ingested_at", [cutoff])
+    ticks = Replay(arriving_ticks(Landing(spark, data_dir).ticks), "ingested_at", [cutoff])
     for number, state_name in enumerate((DEFAULT_NAME, "recovered_rows")):
         ticks.deliver(number)
         start_silver_ticks(lake, ticks.stream, AVAILABLE_NOW, state_name).awaitTermination()

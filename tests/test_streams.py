@@ -212,12 +212,34 @@ def test_a_backlog_runs_as_several_batches_that_cut_no_arrival_in_two(spark, lak
     for load in range(2):
         arrival = ticks(spark, *[("a", minute, 1.0 + minute, 10 + load) for minute in (2 * load + 1, 2 * load)])
         lake.journal(BRONZE_TICKS).append(arrival.withColumns(no_source).repartitionByRange(2, F.desc("event_time")))
-    query = silver.follow_bronze_ticks(lake, AVAILABLE_NOW)
+    query = silver.start_silver_ticks(lake, lake.journal(BRONZE_TICKS).stream_loads(), AVAILABLE_NOW)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
     assert sorted(tuples(lake.table(SILVER_TICKS).read(), "prev_price", "yes_price")) == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_live_streams_work_off_a_backlog_in_steps_with_the_same_rows(spark, tmp_path, configure):
+    names = sorted(live.LIVE_STREAMS.keys() - {"price_windows", "signals"})
+    tables = [spec for name in names for spec in (*live.LIVE_STREAMS[name].appends, *live.LIVE_STREAMS[name].merges)]
+
+    def run(lake):
+        for minutes in [(0, 20), (100,)]:
+            prices = ticks(spark, *[("a", minute, 1.0 + minute, max(minutes)) for minute in minutes])
+            weather = readings(spark, *[("x", minute, {"pressure_sea_level": 900.0 + minute}) for minute in minutes])
+            for spec, rows in [(BRONZE_TICKS, prices), (BRONZE_WEATHER, weather)]:
+                rows = rows.withColumns({"message_id": F.lit(None), "request_id": F.lit(None)})
+                lake.journal(spec).append(rows.repartitionByRange(len(minutes), F.desc("event_time")))
+        live.run_live_service(lake, names, AVAILABLE_NOW, upkeep_seconds=math.inf)
+        outputs = [*map(lake.table, tables), *map(lake.journal, [alerts.COINCIDENCE_ALERTS, alerts.SILENCE_ALERTS])]
+        batches = [len(list(commits.glob("[0-9]"))) for commits in Path(lake.root).rglob("commits")]
+        return batches, [sorted(tuples(output.read()), key=repr) for output in outputs]
+
+    batches, at_once = run(Lake(spark, str(tmp_path / "at_once")))
+    assert batches == [1] * len(names) and all(at_once)
+    configure(BATCH_SETTING, 1)
+    assert run(Lake(spark, str(tmp_path / "in_steps"))) == ([3] * len(names), at_once)
+
+
 def test_a_replay_has_as_many_deliveries_as_are_asked_for(spark, configure):
     configure(DELIVERIES_SETTING, 250)
     assert len(list(deliveries("event_time", ticks(spark, ("a", 0, 0.1), ("a", 1, 0.1))))) == 250
