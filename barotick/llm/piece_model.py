@@ -12,9 +12,10 @@ _Piece = ModelProto.SentencePiece
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary and its normalisation. In ``ids`` and ``surfaces``, a plain space stands for the space mark."""
+    """A vocabulary and its normalisation. In pieces and ``surfaces``, a plain space stands for the space mark."""
 
     ids: dict[str, int]
+    user_ids: dict[str, int]
     scores: list[float]
     surfaces: list[bytes]
     byte_ids: list[int]
@@ -31,16 +32,18 @@ def read_piece_model(serialized: bytes) -> PieceModel:
     _refuse_unsupported(model)
     spelled = [(piece.type, piece.piece.replace(SPACE_MARK, " ")) for piece in model.pieces]
     ids = {text: number for number, (kind, text) in enumerate(spelled) if kind == _Piece.NORMAL}
+    user_ids = {text: number for number, (kind, text) in enumerate(spelled) if kind == _Piece.USER_DEFINED}
     byte_ids = {int(text[1:-1], 16): number for number, (kind, text) in enumerate(spelled) if kind == _Piece.BYTE}
     unknown_id = [kind for kind, _ in spelled].index(_Piece.UNKNOWN)
 
-    surfaces = {number: text.encode() for text, number in ids.items()}
+    surfaces = {number: text.encode() for text, number in (ids | user_ids).items()}
     surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
     surfaces[unknown_id] = model.trainer_spec.unk_surface.encode()
     normalisation = model.normalizer_spec
     rules = SentencePieceNormalizer(model_proto=serialized).decompile() if normalisation.precompiled_charsmap else []
     return PieceModel(
         ids=ids,
+        user_ids=user_ids,
         scores=[piece.score for piece in model.pieces],
         surfaces=[surfaces.get(number, b"") for number in range(len(spelled))],
         byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
@@ -55,7 +58,7 @@ def read_piece_model(serialized: bytes) -> PieceModel:
 def _refuse_unsupported(model: ModelProto) -> None:
     unsupported = {
         "a word or character model": model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
-        "user-defined or unused pieces": any(p.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for p in model.pieces),
+        "unused pieces": any(piece.type == _Piece.UNUSED for piece in model.pieces),
         "white space as a suffix": model.trainer_spec.treat_whitespace_as_suffix,
         "unescaped white space": not model.normalizer_spec.escape_whitespaces,
         "a denormaliser": model.denormalizer_spec.precompiled_charsmap,

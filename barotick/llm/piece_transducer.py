@@ -6,6 +6,9 @@ with an input gives a lattice, and the encoding is the lattice's shortest path i
 In a unigram model a piece costs its negated score. The scores of a BPE model are merge ranks, whose sum means nothing.
 But a sequence of pieces is a BPE encoding exactly if each two neighbours are one (Berglund and van der Merwe, 2023).
 So there the lattice is also composed with an acceptor of such pairs, and the shortest path is the BPE encoding.
+
+User-defined pieces, such as chat markers, cost less than nothing in a unigram model. In a BPE model their leftmost
+longest matches are the only arcs over their characters.
 """
 
 import math
@@ -16,10 +19,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from barotick.llm.arrays import offsets_of, owners_of, run_bounds
+from barotick.llm.arrays import covered, offsets_of, owners_of, run_bounds
+from barotick.llm.piece_model import PieceModel
 
-# The cost of an unknown character beyond that of the rarest piece, as SentencePiece sets it.
+# As SentencePiece sets them: the cost of an unknown character beyond that of the rarest piece, and what a
+# user-defined piece earns for each byte after its first.
 FALLBACK_PENALTY = 10.0
+USER_PIECE_BONUS = 0.1
 _POINT_BITS = 21
 _BOUNDARY = (1 << _POINT_BITS) - 1
 _REMEMBERED_PAIRS = 1_048_573
@@ -57,6 +63,17 @@ class Trie:
         return tuple(map(np.concatenate, zip(*found)))
 
 
+def leftmost(starts: np.ndarray, lengths: np.ndarray, preferred: np.ndarray | bool = False) -> np.ndarray:
+    """The matches that a scan from the left takes, choosing at each place a ``preferred`` one, and the longest."""
+    order = np.lexsort((-lengths, ~np.broadcast_to(preferred, len(starts)), starts))
+    taken, done = [], 0
+    for match, start, length in zip(order.tolist(), starts[order].tolist(), lengths[order].tolist()):
+        if start >= done:
+            taken.append(match)
+            done = start + length
+    return np.array(taken, np.int64)
+
+
 class MergeOrder:
     """An acceptor whose state is the last piece, and which takes a piece that BPE would leave standing after it.
 
@@ -125,14 +142,19 @@ class MergeOrder:
 
 
 class PieceTransducer:
-    """The pieces ``ids`` with their ``scores`` by id, and the id that the fallback arc gives."""
-
-    def __init__(self, ids: Mapping[str, int], scores: np.ndarray, fallback: int, by_merges: bool):
-        self._fallback = fallback
-        self._order = MergeOrder(ids, -scores) if by_merges else None
-        self._trie = Trie(self._order.reachable if self._order else ids)
-        self._costs = np.ones(len(scores)) if by_merges else -scores
-        self._costs[fallback] = self._costs.max() + FALLBACK_PENALTY
+    """The pieces of a model with their costs. The fallback arc gives the unknown id."""
+
+    def __init__(self, model: PieceModel):
+        self._fallback, self._user_ids = model.unknown_id, list(model.user_ids.values())
+        pieces, self._costs, self._order = model.ids, -np.array(model.scores), None
+        if model.by_merges:
+            # A character that is a user-defined piece merges with nothing.
+            mergeable = {piece: number for piece, number in pieces.items() if model.user_ids.keys().isdisjoint(piece)}
+            self._order = MergeOrder(mergeable, self._costs)
+            pieces, self._costs = self._order.reachable, np.ones(len(self._costs))
+        self._trie = Trie(pieces | model.user_ids)
+        self._costs[self._user_ids] = [-USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in model.user_ids]
+        self._costs[self._fallback] = self._costs.max() + FALLBACK_PENALTY
 
     def shortest_paths(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids on the best path through each input of code points, and the position of each one's last point.
@@ -174,11 +196,23 @@ class PieceTransducer:
     def _compose(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, length and id of the lattice's arcs, and the length of the longest arc from each position."""
         starts, spans, pieces = self._trie.matches(points, offsets)
-        longest = np.ones(len(points), np.int64)
-        np.maximum.at(longest, starts, spans)
         unknown = np.flatnonzero(np.bincount(starts[spans == 1], minlength=len(points)) == 0)
         ones = np.ones_like(unknown)
-        return np.append(starts, unknown), np.append(spans, ones), np.append(pieces, ones * self._fallback), longest
+        arcs = np.append(starts, unknown), np.append(spans, ones), np.append(pieces, ones * self._fallback)
+        if self._order and self._user_ids:
+            arcs = self._around_user_pieces(*arcs, len(points))
+        longest = np.ones(len(points), np.int64)
+        np.maximum.at(longest, *arcs[:2])
+        return *arcs, longest
+
+    def _around_user_pieces(self, starts: np.ndarray, spans: np.ndarray, pieces: np.ndarray, size: int) -> tuple:
+        """The arcs of the leftmost longest user-defined pieces, and those that overlap none of them."""
+        offered = np.flatnonzero(np.isin(pieces, self._user_ids))
+        taken = offered[leftmost(starts[offered], spans[offered])]
+        taken_before = offsets_of(covered(starts[taken], starts[taken] + spans[taken], size))
+        kept = taken_before[starts] == taken_before[starts + spans]
+        kept[taken] = True
+        return starts[kept], spans[kept], pieces[kept]
 
 
 def _merge_history(piece: str, rank_of: Mapping[str, float]) -> Iterator[tuple[str, str, float]]:

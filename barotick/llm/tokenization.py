@@ -13,7 +13,7 @@ from barotick.llm.arrays import bytes_of, lists, offsets_of, portions, ranges, s
 from barotick.llm.batches import with_columns
 from barotick.llm.corpus import with_typed_text
 from barotick.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
-from barotick.llm.piece_transducer import PieceTransducer, Trie
+from barotick.llm.piece_transducer import PieceTransducer, Trie, leftmost
 
 MODEL_FILE = "piece_bpe_32k.model"
 IDS = "array<int>"
@@ -28,8 +28,10 @@ class Normaliser:
 
     def __init__(self, model: PieceModel):
         self._squeezes, self.prefix = model.squeezes_spaces, model.prefix
-        self._sources = Trie({source: number for number, source in enumerate(model.character_map)})
-        self._targets = list(model.character_map.values())
+        spared = {piece.replace(" ", SPACE_MARK) for piece in model.user_ids} if model.character_map else set()
+        rules = model.character_map | {piece: piece for piece in spared}
+        self._sources = Trie({source: number for number, source in enumerate(rules)})
+        self._targets, self._is_spared = list(rules.values()), np.array([source in spared for source in rules])
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """Normalised texts, in which a plain space stands for the space mark."""
@@ -42,13 +44,12 @@ class Normaliser:
         return pc.utf8_rtrim(texts, " ") if self._squeezes else texts
 
     def _map_characters(self, text: str) -> str:
-        """Replace the leftmost longest matches."""
+        """Replace the leftmost longest matches, but leave user-defined pieces as they are."""
         starts, lengths, rules = self._sources.matches(_code_points(text), np.array([0, len(text)]))
         output, done = [], 0
-        for match in np.lexsort((-lengths, starts)):
-            if starts[match] >= done:
-                output += text[done : starts[match]], self._targets[rules[match]]
-                done = starts[match] + lengths[match]
+        for match in leftmost(starts, lengths, preferred=self._is_spared[rules]):
+            output += text[done : starts[match]], self._targets[rules[match]]
+            done = starts[match] + lengths[match]
         return "".join(output) + text[done:]
 
 
@@ -57,8 +58,8 @@ class Tokenizer:
 
     def __init__(self, model: PieceModel):
         self._normaliser = Normaliser(model)
-        self._transducer = PieceTransducer(model.ids, np.array(model.scores), model.unknown_id, model.by_merges)
-        self._splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in model.ids)
+        self._transducer = PieceTransducer(model)
+        self._splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in model.ids | model.user_ids)
         self._unknown, self._byte_ids = model.unknown_id, np.array(model.byte_ids)
         self._surfaces = pa.array(model.surfaces)
 

@@ -36,6 +36,12 @@ def made_up_model(chance, model_type):
     return model
 
 
+def with_character_map(model):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
+    model.normalizer_spec.precompiled_charsmap = type(model.normalizer_spec).FromString(rules).precompiled_charsmap
+    return model
+
+
 def both_encodings(model, texts):
     serialized = model.SerializeToString()
     ours = Tokenizer(read_piece_model(serialized)).encode(pa.array(texts)).to_pylist()
@@ -68,13 +74,27 @@ def test_a_unigram_model_takes_the_likeliest_path(seed):
 
 
 def test_a_character_map_is_applied_first():
-    model = made_up_model(random.Random(0), TrainerSpec.BPE)
-    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
-    model.normalizer_spec.precompiled_charsmap = type(model.normalizer_spec).FromString(rules).precompiled_charsmap
+    model = with_character_map(made_up_model(random.Random(0), TrainerSpec.BPE))
     ours, theirs = both_encodings(model, ["ＡＢ\u3000c", " a\t\nB ", "a\u0301b ﬁ ㏄", "\u200b", "", "c\x01a"])
     assert ours == theirs
 
 
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("model_type", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_are_neither_split_nor_normalised(model_type, seed):
+    chance = random.Random(seed)
+    model, markers = made_up_model(chance, model_type), ["<T>", "<T>a", "a<", "\n", "\n\n", "▁É", "Éa", "cabcab"]
+    for marker in markers:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    parts = [*"aaabbc  <T>É\u0301", *markers[:5], "cab"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(300)]
+    ours, theirs = both_encodings(with_character_map(model) if seed == 0 else model, texts)
+    in_order = list if model_type == TrainerSpec.BPE else sorted
+    assert list(map(in_order, ours)) == list(map(in_order, theirs))
+    tokenizer = Tokenizer(read_piece_model(model.SerializeToString()))
+    assert tokenizer.decode(tokenizer.encode(pa.array(["a <T>\n\nb"]))).to_pylist() == ["a <T>\n\nb"]
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     with pytest.raises(ValueError, match="word or character model"):
         read_piece_model(made_up_model(random.Random(0), TrainerSpec.WORD).SerializeToString())
