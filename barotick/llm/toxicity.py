@@ -46,7 +46,7 @@ CONFIDENCE = 4.0
 SEED_WEIGHT = 0.6
 PRIOR_SHARPNESS = 4.0
 # How strongly the fit is drawn to the prior values, and learned terms to zero.
-STIFFNESS, SPARSITY = 4.0, 2.0
+STIFFNESS, SPARSITY = 4.0, 0.5
 
 _SEEDS = (*HARM_VERBS, *SEED_INSULTS)
 _IDLE_WORDS = re.compile(f"{re.escape(PLAIN)}{{{REACH + 1},}}")
