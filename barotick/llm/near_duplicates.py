@@ -46,14 +46,14 @@ def near_duplicate_groups(
     alike, dense = search.search(classed.where("doc_id = representative AND n_shingles > 0"))
 
     proposed = alike.withColumn("is_dense", F.lit(False)).union(dense.withColumn("is_dense", F.lit(True)))
-    proposed = materialize(proposed.distinct())
+    proposed = materialize(proposed.distinct().join(classed.select("doc_id", "n_shingles"), "doc_id"))
     # From here on only the texts of proposed documents are needed, so the corpus is read just this once more.
     wanted = proposed.groupBy("doc_id").agg(F.bool_or("is_dense").alias("is_dense"))
     texts = materialize(join_by_id(texts, wanted))
-    hopeless = loners(texts.where("is_dense"), similarity).withColumn("is_dense", F.lit(True))
-    members = _merge_overlapping(proposed.join(hopeless, ["doc_id", "is_dense"], "anti").drop("is_dense"))
+    hopeless = loners(texts.where("is_dense"), proposed.where("is_dense"), similarity)
+    hopeful = proposed.join(hopeless.withColumn("is_dense", F.lit(True)), ["group", "doc_id", "is_dense"], "anti")
     exact = SetLinks(texts.drop("is_dense"), similarity, block_documents)
-    links = exact.confirm(members.join(classed.select("doc_id", "n_shingles"), "doc_id"))
+    links = exact.confirm(_merge_overlapping(hopeful.drop("is_dense")))
 
     components = connected_components(links).withColumnRenamed("doc_id", "representative")
     component = F.coalesce("component_id", "representative")
@@ -103,4 +103,4 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
     members = materialize(members.distinct())
     homes = members.where(F.col("group") < F.col("doc_id")).groupBy("doc_id").agg(F.min("group")).toDF("group", "home")
     moved = sized_join(members, homes, ["group"], "left")
-    return moved.select(F.coalesce("home", "group").alias("group"), "doc_id").distinct()
+    return moved.select(F.coalesce("home", "group").alias("group"), "doc_id", "n_shingles").distinct()

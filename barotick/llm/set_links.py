@@ -27,17 +27,20 @@ SHINGLES_PER_SEAT = 1024
 PIVOTS = 16
 
 
-def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the texts that share too few shingles with all the others together to be similar to any one.
+def loners(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group`` and ``doc_id`` of the ``members`` that have too many shingles of their own to be similar to another.
 
-    This is exact, and it spares the comparison of documents that only have some boilerplate in common.
+    Shingles that no other text has are missing from every intersection, and enlarge every union, even that with the
+    smallest set of the group. This is exact, and it spares comparing documents that only fill in the same template.
     """
     holders = map_batches(texts, partial(_sole_holders, similarity), "shingle long, doc_id long, size long")
     unshared = holders.groupBy("shingle").agg(
         F.count("*").alias("batches"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
     own = unshared.where("batches = 1 AND doc_id IS NOT NULL").groupBy("doc_id", "size").count()
-    return own.where(~similarity.holds(F.col("size") - F.col("count"), F.col("size"))).select("doc_id")
+    smallest = members.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    may_link = similarity.holds(F.col("size") - F.col("count"), F.greatest("size", F.col("smallest") + F.col("count")))
+    return sized_join(members, smallest, ["group"]).join(own, "doc_id").where(~may_link).select("group", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,23 @@ class SetLinks:
         ``members`` has distinct rows of ``group``, ``doc_id`` and ``n_shingles``.
         """
         members = materialize(members)
-        sizes = members.groupBy("group").agg(F.count("*").alias("size"), self._blocks(F.sum(_seats())).alias("blocks"))
+        sizes = members.groupBy("group").agg(
+            F.count("*").alias("size"),
+            self._blocks(F.sum(_seats())).alias("blocks"),
+            F.min_by("doc_id", "n_shingles").alias("shortest"),
+        )
         large = Lookup(sizes.where(F.col("blocks") > 1))
         within = materialize(self._within_blocks(large.join(members, ["group"], "left").fillna({"blocks": 1})))
         links = within if large.rows.isEmpty() else within.union(self._across_blocks(large.join(within, ["group"])))
         return links.select("doc_id", "root")
 
     def _within_blocks(self, members: DataFrame) -> DataFrame:
-        """Compare each block by itself. A few pivots sit in all blocks of their group, and so tie them together."""
-        draw = F.xxhash64("doc_id")
-        is_pivot = (F.col("blocks") > 1) & (F.pmod(draw, F.col("size")) < PIVOTS)
+        """Compare each block by itself. A few pivots sit in all blocks of their group, and so tie them together.
+
+        One pivot is the shortest member, which of all fillings of a template is the most similar to the others.
+        """
+        draw, is_shortest = F.xxhash64("doc_id"), F.col("doc_id") == F.col("shortest")
+        is_pivot = (F.col("blocks") > 1) & (is_shortest | (F.pmod(draw, F.col("size")) < PIVOTS))
         cells = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(draw, "blocks")))
         return self._compare(members, cells, rank=(~is_pivot).cast("int"))
 

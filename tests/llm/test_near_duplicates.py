@@ -28,6 +28,12 @@ def groups(result):
     return {doc_id: (size, component) for doc_id, size, component, _ in tuples(result)}
 
 
+def loners_among(spark, texts):
+    sizes = [(0, doc_id, len(brute_force.shingles_of(text))) for doc_id, text in texts.items()]
+    members = stored(spark, sizes, "group bigint, doc_id bigint, n_shingles bigint")
+    return sorted(doc_id for _, doc_id in tuples(loners(documents(spark, texts), members, Similarity())))
+
+
 def test_large_families_chains_and_boilerplate_match_brute_force(spark):
     chance = random.Random(1)
     base, boilerplate, chain = prose(chance, 200), prose(chance, 80), [prose(chance, 120)]
@@ -77,7 +83,16 @@ def test_documents_that_only_share_boilerplate_are_not_compared(spark):
     chance = random.Random(4)
     boilerplate, twice = prose(chance, 100), prose(chance, 40)
     texts = {number: f"{boilerplate} {twice if number < 2 else prose(chance, 40)}" for number in range(30)}
-    assert sorted(tuples(loners(documents(spark, texts), Similarity()))) == [(number,) for number in range(2, 30)]
+    assert loners_among(spark, texts) == list(range(2, 30))
+
+
+def test_fillings_of_a_template_are_compared_only_if_they_link(spark):
+    chance = random.Random(7)
+    template = prose(chance, 100)
+    texts = {number: f"{template} {prose(chance, 10 + number % 10)}" for number in range(40)}
+    # With the shortest filling, of ten words, one of fourteen is exactly at the threshold.
+    unlinked = [number for number, (_, first) in brute_force.near_duplicate_groups(texts, 0.8).items() if first]
+    assert loners_among(spark, texts) == unlinked == [number for number in texts if number % 10 > 4]
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
