@@ -4,20 +4,23 @@ Labels supply what the grammar cannot know: which words and word stems insult in
 and how much a target, a negation or reported speech changes that. A score depends on nothing but the text.
 """
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barotick.llm.arrays import offsets_of, owners_of, run_bounds
-from barotick.llm.batches import map_batches, with_columns
+from barotick.llm.batches import map_batches, map_groups, with_columns
 from barotick.llm.corpus import id_and_text, with_typed_text
 from barotick.llm.fitting import descend, draw, sigmoid
 from barotick.llm.toxicity_grammar import (
@@ -36,9 +39,8 @@ from barotick.llm.words import Words, bare
 from barotick.sources.scratch import materialize, materialize_measuring
 
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 5_000
-# The most pairs of an example and a learned term that the fit holds in memory.
-MAX_OCCURRENCES = 1_000_000
+# Up to this many attacks are fitted in one process. More stay on the executors, which then sum the gradient.
+LOCAL_ATTACKS = 1_000_000
 STEM_LENGTHS = (5, 7)
 STEM_MARK = "*"
 # A term is tried if, with this many standard errors to spare, its documents are toxic more often than the rest.
@@ -49,6 +51,8 @@ PRIOR_SHARPNESS = 4.0
 STIFFNESS, SPARSITY = 4.0, 0.5
 
 _SEEDS = (*HARM_VERBS, *SEED_INSULTS)
+# For each set of marks, written as the bits of a number, which marks it has.
+_MARK_BITS = np.arange(1 << len(PRIOR_STRENGTHS))[:, None] >> np.arange(len(PRIOR_STRENGTHS)) & 1
 _IDLE_WORDS = re.compile(f"{re.escape(PLAIN)}{{{REACH + 1},}}")
 
 
@@ -94,25 +98,34 @@ class ToxicityModel:
                 found[rows[first], terms[first + number], marks, strength] += 1
         return found
 
+    @cached_property
+    def _lexicon(self) -> tuple[pa.Array, np.ndarray]:
+        """The terms, and the class of each as a byte, followed by that of a plain word."""
+        classes = [ord(HARM if term in HARM_VERBS else INSULT) for term in self.terms] + [ord(PLAIN)]
+        return pa.array(self.terms, pa.string()), np.array(classes, np.uint8)
+
     def _classify(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best term of each distinct word, or the number of terms if it has none, and its class as a byte."""
         words, none = pc.utf8_lower(bare(spellings)), len(self.terms)
-        lexicon = pa.array(self.terms, words.type)
+        lexicon, class_of = self._lexicon
         terms = np.min([pc.index_in(form, lexicon).fill_null(none).to_numpy() for form in _forms(words)], axis=0)
-        classes = np.array([ord(HARM if term in HARM_VERBS else INSULT) for term in self.terms] + [ord(PLAIN)])[terms]
+        classes = class_of[terms]
         for symbol, cues in CUES.items():
             is_cue = pc.is_in(spellings if symbol == QUOTE else words, pa.array(cues)).to_numpy(zero_copy_only=False)
             terms[is_cue], classes[is_cue] = none, ord(symbol)
-        return terms, classes.astype(np.uint8)
+        return terms, classes
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, local_attacks: int = LOCAL_ATTACKS
+) -> ToxicityModel:
     """Learn a model from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id. That bound is what lets the
-    labels be broadcast. The model takes the most telling terms, up to ``MAX_TERMS`` of them and ``MAX_OCCURRENCES``
-    in the examples. Equal texts count once, and as toxic if any of their labels says so. Labels with a null are
-    ignored. Without both toxic and clean examples, the default model is returned.
+    labels be broadcast. The model takes every telling term. If the examples hold more than ``local_attacks`` attacks,
+    each step of the fit is a Spark job, which is slower and sums the same gradient. Equal texts count once, and as
+    toxic if any of their labels says so. Labels with a null are ignored. Without both toxic and clean examples, the
+    default model is returned.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     known = materialize(known.join(id_and_text(documents).select("doc_id"), "doc_id", "semi").distinct())
@@ -124,9 +137,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         return ToxicityModel()
     model = ToxicityModel(terms=[*_SEEDS, *_telling_terms(examples, toxic / total)])
     schema = "example long, toxic boolean, term int, marks int, count int"
-    attacks = map_batches(examples, partial(_example_attacks, model), schema).toArrow()
-    in_fixed_order = attacks.sort_by([(name, "ascending") for name in attacks.schema.names])
-    return _fit_weights(model.terms, in_fixed_order, toxic, total)
+    with _summing(map_batches(examples, partial(_example_attacks, model), schema), local_attacks) as summed:
+        return _fit_weights(model.terms, summed, toxic, total)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -180,15 +192,15 @@ def _count_terms(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarra
 
 
 def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
-    """The words and stems most surely tied to toxicity, by the lower Wilson bound of their documents' toxic share."""
+    """All words and stems tied to toxicity, best first by the lower Wilson bound of their documents' toxic share."""
     counts = map_batches(examples, _count_terms, "term string, documents long, toxic long").groupBy("term")
     counts = counts.agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     documents, toxic = F.col("documents"), F.col("toxic")
     error = CONFIDENCE * F.sqrt(toxic * (1 - toxic / documents) + CONFIDENCE**2 / 4)
     bound = (toxic + CONFIDENCE**2 / 2 - error) / (documents + CONFIDENCE**2)
     is_telling = (bound > base_rate) & (toxic / documents > (1 + base_rate) / 2) & ~F.col("term").isin(*_SEEDS)
-    best = counts.where(is_telling).orderBy(bound.desc(), "term").limit(MAX_TERMS).toArrow()
-    return best["term"].filter(np.cumsum(best["documents"].to_numpy()) <= MAX_OCCURRENCES).to_pylist()
+    telling = counts.where(is_telling).select("term", bound.alias("bound")).toArrow()
+    return telling.sort_by([("bound", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _example_attacks(model: ToxicityModel, batch: pa.RecordBatch) -> tuple:
@@ -200,30 +212,82 @@ def _example_attacks(model: ToxicityModel, batch: pa.RecordBatch) -> tuple:
     return batch["example"].take(rows), batch["toxic"].take(rows), *figures
 
 
-def _fit_weights(terms: Sequence[str], attacks: pa.Table, toxic: int, total: int) -> ToxicityModel:
+@dataclass(frozen=True)
+class _Block:
+    """All attacks of some examples, and the label of each of these examples."""
+
+    example: np.ndarray
+    term: np.ndarray
+    marks: np.ndarray
+    amount: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, attacks: pa.Table | pa.RecordBatch) -> "_Block":
+        example, toxic, term, marks, count = (column.to_numpy(zero_copy_only=False) for column in attacks.columns)
+        _, firsts, example = np.unique(example, return_index=True, return_inverse=True)
+        return cls(example, term, marks.astype(np.uint8), _dampened(count), toxic[firsts])
+
+    def label_counts(self) -> np.ndarray:
+        """The number of clean examples and of toxic ones."""
+        return np.bincount(self.labels, minlength=2)
+
+    def gradient(self, point: np.ndarray) -> np.ndarray:
+        """The slope of these examples' loss in the weights, and in the logarithms of strengths and sharpness."""
+        terms = len(point) - len(PRIOR_STRENGTHS) - 1
+        weights, sharpness = point[self.term], np.exp(point[-1])
+        strengths = self.amount * np.exp(_MARK_BITS @ point[terms:-1])[self.marks]
+        logits = sharpness * (np.bincount(self.example, weights * strengths) - 1)
+        errors = sigmoid(logits) - self.labels
+        pull = sharpness * errors[self.example] * strengths
+        by_mark = np.bincount(self.marks, pull * weights, len(_MARK_BITS)) @ _MARK_BITS
+        return np.concatenate([np.bincount(self.term, pull, terms), by_mark, [errors @ logits]])
+
+
+@contextmanager
+def _summing(attacks: DataFrame, local_attacks: int) -> Iterator[Callable[..., np.ndarray]]:
+    """Give a function that sums ``figure(block, *arguments)`` over blocks which together hold all ``attacks``."""
+    attacks, count = materialize_measuring(attacks, F.count("*"))
+    if count <= local_attacks:
+        whole = _Block.of(attacks.toArrow().sort_by([(name, "ascending") for name in attacks.columns]))
+        yield lambda figure, *arguments: figure(whole, *arguments)
+        return
+
+    context, (key, *order) = attacks.sparkSession.sparkContext, attacks.columns
+    # Only a block's arrays are stored, as executors need not be able to import its class.
+    packed = map_groups(attacks, key, order, lambda batch: [[pickle.dumps(vars(_Block.of(batch)))]], "block binary")
+    tasks = min(context.defaultParallelism, count // LOCAL_ATTACKS + 1)
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def summed(figure: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
+        shared = context.broadcast(arguments)
+        try:
+            return blocks.map(lambda arrays: figure(_Block(**arrays), *shared.value)).treeReduce(np.add)
+        finally:
+            shared.destroy()
+
+    try:
+        yield summed
+    finally:
+        blocks.unpersist()
+
+
+def _fit_weights(terms: Sequence[str], summed: Callable[..., np.ndarray], toxic: int, total: int) -> ToxicityModel:
     """Fit term weights, mark strengths and sharpness together.
 
     A word that merely shares its documents with real insults explains nothing more, and so loses its weight.
     """
-    _, firsts, example = np.unique(attacks["example"].to_numpy(), return_index=True, return_inverse=True)
-    term, amount = attacks["term"].to_numpy(), _dampened(attacks["count"].to_numpy())
-    marks = (attacks["marks"].to_numpy()[:, None] >> np.arange(len(PRIOR_STRENGTHS)) & 1).astype(float)
-    # Two more examples stand for all toxic and all clean ones without an attack.
-    labels = np.append(attacks["toxic"].to_numpy()[firsts], [1, 0])
-    quiet_toxic = toxic - labels[:-2].sum()
-    shares = np.append(np.ones(len(firsts)), [quiet_toxic, total - len(firsts) - quiet_toxic])
+    # Two more examples stand for all clean and all toxic ones without an attack.
+    quiet = np.array([total - toxic, toxic]) - summed(_Block.label_counts)
 
     is_learned = np.arange(len(terms)) >= len(_SEEDS)
     prior = np.concatenate([np.where(is_learned, 0, SEED_WEIGHT), np.log([*PRIOR_STRENGTHS.values(), PRIOR_SHARPNESS])])
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights, sharpness = point[term], np.exp(point[-1])
-        strengths = amount * np.exp(marks @ point[len(terms) : -1])
-        logits = sharpness * (np.bincount(example, weights * strengths, len(labels)) - 1)
-        errors = shares * (sigmoid(logits) - labels)
-        pull = sharpness * errors[example] * strengths
-        by_term = np.bincount(term, pull, len(terms)) + SPARSITY * is_learned
-        return np.concatenate([by_term, (pull * weights) @ marks, [errors @ logits]]) + STIFFNESS * (point - prior)
+        slope, quiet_logit = summed(_Block.gradient, point) + STIFFNESS * (point - prior), -np.exp(point[-1])
+        slope[: len(terms)] += SPARSITY * is_learned
+        slope[-1] += quiet_logit * quiet @ (sigmoid(quiet_logit) - np.arange(2))
+        return slope
 
     best = descend(gradient, prior, rate=0.05, floor=np.where(np.arange(len(prior)) < len(terms), 0, -np.inf))
     grammar = Grammar(dict(zip(PRIOR_STRENGTHS, np.exp(best[len(terms) : -1]))))

@@ -66,6 +66,32 @@ def test_insults_and_the_force_of_negation_are_learned(spark, language):
     assert bystanders < 0.5 <= min(unseen_forms, threat)
 
 
+def labelled(spark, examples):
+    texts, labels = zip(*examples)
+    return documents(spark, dict(enumerate(texts))), stored(spark, list(enumerate(labels)), LABEL)
+
+
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark, language):
+    chance = random.Random(3)
+    harmless = prose(chance, 3000)
+    examples = [(language(number % 3 == 0), int(number % 3 == 0)) for number in range(240)]
+    examples += [(f"{edited(chance, harmless, 3)}. You idiot", 1) for _ in range(120)]
+    model = fit_toxicity(*labelled(spark, examples))
+    assert min(scores(model, [language(True) for _ in range(200)])) >= 0.5
+    assert max(scores(model, [language(False) for _ in range(200)] + [harmless[:500]])) < 0.5
+    assert set(harmless.split()) <= set(model.terms)
+
+
+def test_the_executors_fit_the_same_model(spark, configure, language):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    tables = labelled(spark, [(language(number % 3 == 0), int(number % 3 == 0)) for number in range(240)])
+    local, distributed = fit_toxicity(*tables), fit_toxicity(*tables, local_attacks=0)
+    texts = [language(number % 2 == 0) for number in range(100)]
+    assert distributed.terms == local.terms
+    assert distributed.weights == pytest.approx(local.weights, abs=1e-6)
+    assert scores(distributed, texts) == pytest.approx(scores(local, texts), abs=1e-6)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)], [(1, 1), (2, 0)]])
 def test_too_few_labels_still_give_a_model(spark, labels):
     model = fit_toxicity(documents(spark, {1: "a", 2: None}), stored(spark, labels, LABEL))
