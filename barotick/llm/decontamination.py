@@ -4,6 +4,7 @@ Both sides are turned into templates, in which such words are typed slots. Windo
 and a match counts only if its slots are filled consistently: one value of the item for one value of the document.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from barotick.llm.arrays import lists, offsets_of, ranges, sums
 from barotick.llm.batches import map_batches
 from barotick.llm.corpus import id_and_text, text_column, without_ids
-from barotick.llm.words import Words, bare, fingerprints, mix, window_fingerprints
+from barotick.llm.words import Words, bare, fingerprints, mix, span_fingerprints, window_starts
 from barotick.operators.joins import Lookup, sized_join
 from barotick.session import spread
 
@@ -48,21 +49,34 @@ how if in is it its let of on she since so solve suppose that the their then the
 where which while who why with you
 """.split()
 
-_WINDOW = "id long, version long, length long, position long, template long, kinds array<tinyint>, words array<long>"
+_WINDOW = """
+id long, version long, length long, has_grown boolean,
+position long, template long, kinds array<tinyint>, words array<long>
+"""
+# The starts and the sizes of runs of words, in several lots.
+_Spans = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as holding an item.
 
-    Templates are joined on windows of ``window`` words, at least half of which must be literal. Consistent matches
-    must cover ``min_words`` words of the item, or all of a shorter one. A match is consistent if its conflicts
-    number at most ``tolerance`` times its slots, as two numbers may be equal in one text by chance.
+    Templates are joined on windows of ``window`` words. One of which fewer than half are literal grows until it has
+    that many. An item with too few for this is joined whole, if ``min_literals`` of its words are literal.
+
+    Consistent matches must cover ``min_words`` words of the item, or all of a shorter one. A match is consistent if
+    its conflicts number at most ``tolerance`` times its slots, as two numbers may be equal in one text by chance.
     """
 
     window: int = 8
     min_words: int = 13
     tolerance: float = 0.2
+    min_literals: int = 3
+
+    @property
+    def window_literals(self) -> int:
+        """How many literal words a window needs."""
+        return (self.window + 1) // 2
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -75,24 +89,25 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     nothing, and long ones are read whole. Rows that share an id, or have none, are each matched by themselves and
     reported under that id once. Other columns are ignored. If either table is empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_column())
-    item_windows = Lookup(
-        _windows(items, matching.window).toDF(
-            "item_id", "item_version", "item_length", "item_position", "template", "item_kinds", "item_words"
-        )
-    )
-    windows = _windows(spread(id_and_text(documents)), matching.window, _bloom_filter(item_windows.rows))
+    items = _windows(benchmark.select(F.col("item_id").cast("long"), text_column()), matching, _item_spans)
+    item_windows = Lookup(items.toDF(*(name if name == "template" else f"item_{name}" for name in items.columns)))
+    sizes = item_windows.rows.agg(F.collect_set(F.size("item_kinds"))).first()[0]
+    likely_spans = partial(_likely_spans, sizes=sizes, bloom=_bloom_filter(item_windows.rows))
+    windows = _windows(spread(id_and_text(documents)), matching, likely_spans)
     joined = item_windows.join(windows.withColumnRenamed("id", "doc_id"), ["template"])
 
     pair = ["doc_id", "version", "item_id", "item_version", "item_length"]
-    aligned = joined.select(
+    # An alignment is judged with and without its grown windows, so that their slots cannot undo a match beside them.
+    trials = F.array(F.when(F.size("kinds") <= matching.window, False), F.when(F.col("item_has_grown"), True))
+    aligned = joined.withColumn("with_grown", F.explode(F.array_compact(trials))).select(
         *pair,
+        "with_grown",
         (F.col("position") - F.col("item_position")).alias("shift"),
         "item_position",
         F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "binding"),
     )
     at, is_slot = F.col("item_position") + F.col("step"), F.col("binding.kinds") != LITERAL
-    alignments = aligned.groupBy(*pair, "shift").agg(
+    alignments = aligned.groupBy(*pair, "with_grown", "shift").agg(
         F.collect_set(at).alias("covered"),
         F.size(F.collect_set(F.when(is_slot, at))).alias("slots"),
         F.collect_set(F.when(F.col("binding.item_words") != F.col("binding.words"), at)).alias("changed"),
@@ -134,9 +149,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     return without_ids(documents, flagged)
 
 
-def _windows(texts: DataFrame, size: int, bloom: np.ndarray | None = None) -> DataFrame:
+class _Reading:
+    """The words of some texts, with those of ``slot_kinds`` as slots."""
+
+    def __init__(self, values: np.ndarray, kinds: np.ndarray, counts: np.ndarray, slot_kinds: Sequence[int]):
+        self.kinds, self.counts = np.where(np.isin(kinds, slot_kinds), kinds, LITERAL), counts
+        self.is_literal, placeholders = self.kinds == LITERAL, mix(np.arange(NAME + 1, dtype=np.uint64))
+        self.templates = span_fingerprints(np.where(self.is_literal, values, placeholders[self.kinds]))
+
+
+def _windows(texts: DataFrame, matching: Matching, spans: Callable[[_Reading, Matching], _Spans]) -> DataFrame:
     versioned = texts.toDF("id", "text").withColumn("version", F.xxhash64("text"))
-    return map_batches(versioned, partial(_template_windows, size=size, bloom=bloom), _WINDOW)
+    return map_batches(versioned, partial(_template_windows, matching=matching, spans=spans), _WINDOW)
 
 
 def _canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,33 +186,64 @@ def _canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return fingerprints(folded)[codes], kinds, counts
 
 
-def _template_windows(batch: pa.RecordBatch, size: int, bloom: np.ndarray | None) -> tuple:
+def _grown_windows(is_literal: np.ndarray, counts: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of windows that have grown to the right, where needed, until enough words are literal."""
+    starts, literals = window_starts(counts, matching.window), np.flatnonzero(is_literal)
+    starts = starts[np.searchsorted(literals, starts) + matching.window_literals <= len(literals)]
+    first = np.searchsorted(literals, starts)
+    sizes = np.maximum(literals[first + matching.window_literals - 1] + 1 - starts, matching.window)
+    # A window from deep in a run of slots holds a shorter one that covers enough. All would cost the run's square.
+    is_needed = literals[first] - starts < max(matching.min_words, matching.window)
+    is_needed |= np.isin(starts, offsets_of(counts))
+    return starts[is_needed], sizes[is_needed]
+
+
+def _item_spans(reading: _Reading, matching: Matching) -> _Spans:
+    """The windows of items, grown to the right and to the left, and the whole of each item that has no window."""
+    is_literal, counts = reading.is_literal, reading.counts
+    yield _grown_windows(is_literal, counts, matching)
+    from_end, sizes = _grown_windows(is_literal[::-1], counts[::-1], matching)
+    has_grown = sizes > matching.window
+    yield (len(is_literal) - from_end - sizes)[has_grown], sizes[has_grown]
+    literals = sums(is_literal, counts)
+    is_whole = (counts >= matching.window) & (literals < matching.window_literals) & (literals >= matching.min_literals)
+    yield offsets_of(counts)[:-1][is_whole], counts[is_whole]
+
+
+def _likely_spans(reading: _Reading, matching: Matching, sizes: Sequence[int], bloom: np.ndarray) -> _Spans:
+    """The runs of words that have the size of some item's window, and whose template passes the filter."""
+    starts, literals_before = np.arange(len(reading.kinds)), offsets_of(reading.is_literal)
+    for size in sorted({matching.window, *sizes}):
+        starts = starts[: np.searchsorted(starts, len(reading.kinds) - size, side="right")]
+        if size > matching.window:
+            starts = starts[literals_before[starts + size] - literals_before[starts] <= matching.window_literals]
+        places, bits = _bloom_bits(reading.templates(starts, size), len(bloom))
+        likely = starts[bloom[places] & bits == bits]
+        yield likely, np.full(len(likely), size)
+
+
+def _template_windows(batch: pa.RecordBatch, matching: Matching, spans: Callable[..., _Spans]) -> tuple:
     values, kinds, counts = _canonical_words(batch["text"])
-    offsets, placeholders = offsets_of(counts), mix(np.arange(NAME + 1, dtype=np.uint64))
-    found, plainer = [], None
+    offsets, found, plainer = offsets_of(counts), [], None
     for slot_kinds in READINGS:
-        read = np.where(np.isin(kinds, slot_kinds), kinds, LITERAL)
-        templates = window_fingerprints(np.where(read == LITERAL, values, placeholders[read]), size)
-        starts = np.arange(len(values)) if plainer is None else np.flatnonzero(templates != plainer)
-        if bloom is not None:
-            places, bits = _bloom_bits(templates[starts], len(bloom))
-            starts = starts[bloom[places] & bits == bits]
-        owners = np.searchsorted(offsets, starts, side="right") - 1
-        fits = starts + size <= offsets[owners + 1]
-        starts, owners = starts[fits], owners[fits]
-        slots = read[starts[:, None] + np.arange(size)]
-        specific = 2 * (slots == LITERAL).sum(axis=1) >= size
-        found.append((starts[specific], owners[specific], templates[starts[specific]], slots[specific]))
-        plainer = templates
-    starts, owners, templates, slots = map(np.concatenate, zip(*found))
-    sizes = np.full(len(starts), size)
+        reading = _Reading(values, kinds, counts, slot_kinds)
+        starts, sizes = map(np.concatenate, zip(*spans(reading, matching)))
+        owners, templates = np.searchsorted(offsets, starts, side="right") - 1, reading.templates(starts, sizes)
+        keep = starts + sizes <= offsets[owners + 1]
+        if plainer is not None:
+            keep &= templates != plainer.templates(starts, sizes)
+        starts, sizes = starts[keep], sizes[keep]
+        found.append((starts, sizes, owners[keep], templates[keep], reading.kinds[ranges(starts, sizes)]))
+        plainer = reading
+    starts, sizes, owners, templates, slots = map(np.concatenate, zip(*found))
     return (
         batch["id"].take(owners),
         batch["version"].take(owners),
         counts[owners],
+        np.isin(owners, owners[sizes > matching.window]),
         starts - offsets[owners],
         templates.view(np.int64),
-        lists(slots.ravel(), sizes),
+        lists(slots, sizes),
         lists(values[ranges(starts, sizes)].view(np.int64), sizes),
     )
 

@@ -1,5 +1,6 @@
 """The words of a batch of texts, and 64-bit fingerprints of words and of runs of words."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,3 +92,16 @@ def window_fingerprints(words: np.ndarray, size: int) -> np.ndarray:
         result *= GOLDEN_GAMMA
         result[:-step] += words[step:]
     return mix(result)
+
+
+def span_fingerprints(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function of starts and sizes that fingerprints those runs of ``words``, a long run as fast as a short one."""
+    inverse = np.uint64(pow(int(GOLDEN_GAMMA), -1, 1 << 64))
+    powers = np.cumprod(np.full(len(words), GOLDEN_GAMMA))
+    totals = np.append(np.uint64(0), np.cumsum(words * np.cumprod(np.full(len(words), inverse))))
+
+    def fingerprint(starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        ends = starts + sizes
+        return mix((totals[ends] - totals[starts]) * powers[ends - 1] + np.asarray(sizes, np.uint64))
+
+    return fingerprint

@@ -15,6 +15,12 @@ QUESTION = WALK.format("Tom", 5, "miles", "Ann", 3, "miles", "Tom", "Ann")
 SHORT_QUESTION = "Which gas do green plants take in by day?"
 SEQUENCE = "Continue 2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43"
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, SHORT_QUESTION), (3, SEQUENCE), (4, "Why not?"), (5, None), (6, "")]
+SUM = "Add {} kg, {} kg, {} kg and {} kg, then subtract {} kg"
+BARE_SUM = "Add up {} kg, {} kg, {} kg and {} kg"
+MEDIAN = "Sort {} and give the median of {}"
+DIGITS = "Here is a row of digits that a faulty meter has shown us on its dial today: {}"
+ITEMS += [(7, SUM.format(12, 7, 30, 4, 9)), (8, BARE_SUM.format(12, 7, 30, 4))]
+ITEMS += [(9, MEDIAN.format([*range(40)], [*range(40, 80)])), (10, DIGITS.format("1 2 3 4" + " 0" * 12))]
 FILLER = prose(random.Random(1), 100_000)
 
 CASES = {
@@ -26,6 +32,13 @@ CASES = {
     "at the end of a very long text": (f"{FILLER} {QUESTION}", [1]),
     "with two items": (f"{SHORT_QUESTION}\n{QUESTION}", [1, 2]),
     "an item that is mostly numbers": (SEQUENCE, [3]),
+    "mostly slots, with other numbers": (f"Task 2: 1 {SUM.format(5, 81, 6, 22, 3)} 4 times", [7]),
+    "too few literal words for a window": (f"Now {BARE_SUM.format(5, 81, 6, 22)} please", [8]),
+    "long runs of other numbers": (MEDIAN.format([*range(100, 140)], [*range(200, 240)]), [9]),
+    "part of a run of other numbers": (f"Take {[*range(100, 120)]} and give the median", [9]),
+    "quoted beside numbers that do not correspond": (DIGITS.format([*range(301, 317)]), [10]),
+    "mostly slots, with numbers that do not correspond": (SUM.format(5, 5, 5, 5, 5), []),
+    "mostly slots, with another question": ("Add 5 kg, 81 kg, 6 kg and 22 kg, then eat 3 kg", []),
     "with names that do not correspond": (WALK.format("Bo", 9, "km", "Cy", 2, "hours", "Di", "Ed"), []),
     "with plain words in the slots": (WALK.format("he", "many", "ways", "she", "few", "ways", "he", "she"), []),
     "only a phrase of an item": ("Tom walks 5 miles to school and Ann walks home", []),
@@ -52,6 +65,8 @@ def test_changed_slots_are_counted(flags):
     figures = {case: (row.matched_words, row.changed_slots) for case, row in flags.items()}
     assert figures["word for word"] == (24, 0)
     assert figures["with other parameters"] == (24, 8)
+    assert figures["mostly slots, with other numbers"] == (14, 5)
+    assert figures["long runs of other numbers"] == (86, 80)
 
 
 def test_repeated_and_missing_ids_when_nothing_may_be_broadcast(spark, configure):
