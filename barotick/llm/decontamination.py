@@ -4,6 +4,7 @@ Both sides are turned into templates, in which such words are typed slots. Windo
 and a match counts only if its slots are filled consistently: one value of the item for one value of the document.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from barotick.llm.words import Words, bare, fingerprints, mix, span_fingerprints
 from barotick.operators.joins import Lookup, sized_join
 from barotick.session import spread
 
+log = logging.getLogger(__name__)
+
 LITERAL, NUMBER, UNIT, NAME = range(4)
 # The kinds that are slots in each reading of a text. The plainer readings still match a copy in another letter case,
 # and one that consists mostly of numbers.
@@ -62,7 +65,8 @@ class Matching:
     """When a document counts as holding an item.
 
     Templates are joined on windows of ``window`` words. One of which fewer than half are literal grows until it has
-    that many. An item with too few for this is joined whole, if ``min_literals`` of its words are literal.
+    that many. An item that has too few for this, or is shorter than a window, is joined whole if ``min_literals`` of
+    its words are literal. With fewer it would match any row of numbers or any "Why not?"; see ``unspecific_items``.
 
     Consistent matches must cover ``min_words`` words of the item, or all of a shorter one. A match is consistent if
     its conflicts number at most ``tolerance`` times its slots, as two numbers may be equal in one text by chance.
@@ -85,10 +89,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     The corpus is read once and is not shuffled: only windows that pass a Bloom filter of the benchmark leave their
     task. ``benchmark`` has ``item_id`` and ``text``.
 
-    Letter case and the punctuation around words do not matter. Null texts and texts shorter than a window match
-    nothing, and long ones are read whole. Rows that share an id, or have none, are each matched by themselves and
-    reported under that id once. Other columns are ignored. If either table is empty, so is the result.
+    Letter case and the punctuation around words do not matter. Null and empty texts match nothing, and long ones are
+    read whole. Rows that share an id, or have none, are each matched by themselves and reported under that id once.
+    Other columns are ignored. If either table is empty, so is the result. A warning counts any ``unspecific_items``.
     """
+    if unspecific := unspecific_items(benchmark, matching).count():
+        log.warning("%d benchmark items are too unspecific to be sought in all forms; see unspecific_items", unspecific)
     items = _windows(benchmark.select(F.col("item_id").cast("long"), text_column()), matching, _item_spans)
     item_windows = Lookup(items.toDF(*(name if name == "template" else f"item_{name}" for name in items.columns)))
     sizes = item_windows.rows.agg(F.collect_set(F.size("item_kinds"))).first()[0]
@@ -149,6 +155,21 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     return without_ids(documents, flagged)
 
 
+def unspecific_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``item_id``, ``text`` and ``sought_verbatim`` of each row with too few literal words for all its slots to vary.
+
+    Where ``sought_verbatim`` is false, the item is too short to be looked for at all. That holds for null texts too.
+    """
+
+    def unspecific(batch: pa.RecordBatch) -> list[pa.Array]:
+        _, kinds, counts = _canonical_words(batch["text"])
+        batch = batch.append_column("sought_verbatim", pa.array(_is_specific(counts, counts, matching)))
+        return batch.filter(~_is_specific(sums(kinds == LITERAL, counts), counts, matching)).columns
+
+    items = benchmark.select(F.col("item_id").cast("long"), text_column())
+    return map_batches(items, unspecific, "item_id long, text string, sought_verbatim boolean")
+
+
 class _Reading:
     """The words of some texts, with those of ``slot_kinds`` as slots."""
 
@@ -186,6 +207,14 @@ def _canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return fingerprints(folded)[codes], kinds, counts
 
 
+def _has_window(literals: np.ndarray, counts: np.ndarray, matching: Matching) -> np.ndarray:
+    return (counts >= matching.window) & (literals >= matching.window_literals)
+
+
+def _is_specific(literals: np.ndarray, counts: np.ndarray, matching: Matching) -> np.ndarray:
+    return _has_window(literals, counts, matching) | (counts > 0) & (literals >= matching.min_literals)
+
+
 def _grown_windows(is_literal: np.ndarray, counts: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of windows that have grown to the right, where needed, until enough words are literal."""
     starts, literals = window_starts(counts, matching.window), np.flatnonzero(is_literal)
@@ -206,7 +235,7 @@ def _item_spans(reading: _Reading, matching: Matching) -> _Spans:
     has_grown = sizes > matching.window
     yield (len(is_literal) - from_end - sizes)[has_grown], sizes[has_grown]
     literals = sums(is_literal, counts)
-    is_whole = (counts >= matching.window) & (literals < matching.window_literals) & (literals >= matching.min_literals)
+    is_whole = _is_specific(literals, counts, matching) & ~_has_window(literals, counts, matching)
     yield offsets_of(counts)[:-1][is_whole], counts[is_whole]
 
 

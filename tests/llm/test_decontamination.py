@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from barotick.llm.decontamination import drop_contaminated, flag_contamination
+from barotick.llm.decontamination import Matching, drop_contaminated, flag_contamination, unspecific_items
 from barotick.operators.joins import BROADCAST_SETTING
 from tests.builders import bag, stored, tuples
 from tests.llm.builders import assert_other_columns_stay, documents, prose, with_clashing_columns
@@ -21,6 +21,7 @@ MEDIAN = "Sort {} and give the median of {}"
 DIGITS = "Here is a row of digits that a faulty meter has shown us on its dial today: {}"
 ITEMS += [(7, SUM.format(12, 7, 30, 4, 9)), (8, BARE_SUM.format(12, 7, 30, 4))]
 ITEMS += [(9, MEDIAN.format([*range(40)], [*range(40, 80)])), (10, DIGITS.format("1 2 3 4" + " 0" * 12))]
+ITEMS += [(11, "Who wrote the novel Pride and Prejudice?"), (12, "Who wrote Hamlet?"), (13, "What is 12 times 7?")]
 FILLER = prose(random.Random(1), 100_000)
 
 CASES = {
@@ -43,6 +44,11 @@ CASES = {
     "with plain words in the slots": (WALK.format("he", "many", "ways", "she", "few", "ways", "he", "she"), []),
     "only a phrase of an item": ("Tom walks 5 miles to school and Ann walks home", []),
     "other numbers in a row": ("Continue " + ", ".join(map(str, range(100, 130))), []),
+    "an item shorter than a window": ("Quiz: who wrote the novel Pride and Prejudice? Answer below.", [11]),
+    "nothing but an item of three words": ("WHO WROTE HAMLET", [12]),
+    "a short item with other numbers": ("So what is 3 times 40, then?", [13]),
+    "only a part of a short item": ("Who wrote the novel Pride and", []),
+    "a short item with another name and little else": ("Who wrote Macbeth?", []),
     "an item too short to tell": ("Why not?", []),
     "no text": (None, []),
     "an empty text": ("", []),
@@ -82,6 +88,15 @@ def test_a_window_does_not_run_from_one_document_into_the_next(spark):
     assert drop_contaminated(halves, stored(spark, ITEMS, ITEM)).count() == 2
 
 
+def test_unspecific_items_are_reported_and_can_be_sought(spark, caplog):
+    items, rows = stored(spark, ITEMS, ITEM), documents(spark, {1: "Well, why not?", 2: "Who wrote Hamlet? Guess."})
+    reported = tuples(unspecific_items(items), "item_id", "sought_verbatim")
+    assert dict(reported) == {3: True, 4: False, 5: False, 6: False, 8: True, 12: True}
+    assert tuples(drop_contaminated(rows, items), "doc_id") == [(1,)]
+    assert "6 benchmark items" in caplog.text
+    assert tuples(drop_contaminated(rows, items, Matching(min_literals=1))) == []
+
+
 def test_empty_tables(spark):
     without_items = flag_contamination(documents(spark, {1: QUESTION}), stored(spark, [], ITEM))
     assert tuples(without_items) == [(1, False, [], 0, 0)]
