@@ -3,6 +3,7 @@
 A window partitioned by market puts the busiest market in one task. Here a key that outweighs a task is cut
 into *slices* of about equal size, as range partitioning would cut it, and the window runs per slice. The
 cuts follow the data, so a busy key, a busy hour, a bulk commit and a heap of identical rows are all split.
+A large input gets more slices and more tasks, so that a task sorts about as many rows however large it is.
 
 Cuts are rows drawn from the input. They decide only where work is done, never what is returned. Finding
 them takes one extra pass over the ordering columns, so materialize an input that is costly to compute.
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barotick.session import shuffle_partitions
+from barotick.session import shuffle_partitions, sort_tasks
 from barotick.sources.scratch import materialize
 
 SLICES_PER_TASK = 4
@@ -27,6 +28,8 @@ DRAWS_PER_SLICE = 16
 _SLICE = "_slice"
 _COPY = "_copy"
 _CARRY = "_carry"
+_PART = "_part"
+_TOTAL = "_total"
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
@@ -40,7 +43,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         name: F.call_function("lag", F.col(column), F.lit(1), sliced.cut_before(column)).over(sliced.window)
         for name, column in values.items()
     }
-    return sliced.rows.withColumns(previous).drop(_SLICE, _COPY)
+    return sliced.dealt.withColumns(previous).drop(_SLICE, _COPY)
 
 
 def with_greatest_before(
@@ -48,7 +51,7 @@ def with_greatest_before(
 ) -> DataFrame:
     """Add the greatest non-null ``value`` among all earlier rows of the key, as column ``name``."""
     sliced = _Sliced.of(rows, keys, order)
-    result = sliced.rows.withColumn(name, F.max(value).over(sliced.window.rowsBetween(Window.unboundedPreceding, -1)))
+    result = sliced.dealt.withColumn(name, F.max(value).over(sliced.window.rowsBetween(Window.unboundedPreceding, -1)))
     if sliced.cuts is not None:
         # One row per cut, so at most MAX_SLICES rows are broadcast.
         carries = (
@@ -63,6 +66,31 @@ def with_greatest_before(
     return result.drop(_SLICE, _COPY, _CARRY)
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str, size: str) -> DataFrame:
+    """Add each row's place within its key, counted from 1, as ``rank``, and the key's number of rows as ``size``.
+
+    Rows that tie in ``order`` get consecutive places.
+    """
+    sliced = _Sliced.of(rows, keys, order)
+    whole_slice = sliced.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    result = sliced.dealt.withColumns(
+        {rank: F.row_number().over(sliced.window).cast("bigint"), size: F.count("*").over(whole_slice)}
+    )
+    if sliced.cuts is not None:
+        # One row per cut and one more per key that is cut, so fewer than 2 * MAX_SLICES rows are broadcast.
+        part, key = F.struct(*keys, _SLICE).alias(_PART), Window.partitionBy(*keys)
+        before = F.sum("count").over(key.orderBy(_SLICE)) - F.col("count")
+        carries = (
+            sliced.rows.where(sliced.cut_has_own_key(F.col(_SLICE)) | sliced.cut_has_own_key(F.col(_SLICE) - 1))
+            .groupBy(*keys, _SLICE)
+            .count()
+            .select(part, before.alias(_CARRY), F.sum("count").over(key).alias(_TOTAL))
+        )
+        across_slices = {rank: F.col(rank) + F.zeroifnull(_CARRY), size: F.coalesce(_TOTAL, size)}
+        result = result.select("*", part).join(F.broadcast(carries), _PART, "left").withColumns(across_slices)
+    return result.drop(_SLICE, _COPY, _PART, _CARRY, _TOTAL)
+
+
 @dataclass(frozen=True)
 class _Sliced:
     """Rows with their slice: the number of cuts that sort before them. Slice n ends with cut n."""
@@ -71,6 +99,7 @@ class _Sliced:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Column | None
+    tasks: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Sliced":
@@ -78,9 +107,9 @@ class _Sliced:
         # Times travel as microseconds, which survive the trip through JSON exactly.
         position = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in (*keys, *order)]
         positions = rows.select(*position)
-        found = _find_cuts(positions, keys)
+        found, tasks = _find_cuts(positions, keys)
         if not found:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None, tasks)
         if len(set(found)) < len(found):
             # Copies of one row fill a whole slice. Stored with a number each, they can be cut apart too.
             numbered = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
@@ -94,7 +123,16 @@ class _Sliced:
             rows = rows.withColumn(_SLICE, F.when(further, passed + 2**bit).otherwise(passed))
             passed = F.col(_SLICE)
         # A generator's output is opaque to the optimizer, which would else expand the search into every filter.
-        return cls(rows.withColumn(_SLICE, F.explode(F.array(_SLICE))), keys, order, cuts)
+        return cls(rows.withColumn(_SLICE, F.explode(F.array(_SLICE))), keys, order, cuts, tasks)
+
+    @property
+    def dealt(self) -> DataFrame:
+        """The rows to run ``window`` over. Where they need more tasks, this shuffle takes the place of its own."""
+        if self.tasks is None:
+            return self.rows
+        # The optimizer drops a constant slice from the window, which would then shuffle again.
+        columns = self.keys if self.cuts is None else [*self.keys, _SLICE]
+        return self.rows.repartition(self.tasks, *columns)
 
     @property
     def window(self) -> WindowSpec:
@@ -112,20 +150,32 @@ class _Sliced:
         return F.timestamp_micros(value) if dict(self.rows.dtypes)[column] == "timestamp" else value
 
 
-def _find_cuts(positions: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Evenly spaced rows, in order and as JSON, of the keys that are longer than a slice."""
+def _find_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[list[str], int | None]:
+    """Evenly spaced rows, in order and as JSON, of the keys that are longer than a slice, and the ``sort_tasks``."""
     slices = min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
+    drawn, row_count = _draw(positions, keys, slices)
+    tasks = sort_tasks(positions.sparkSession, row_count)
+    if tasks and (more_slices := min(SLICES_PER_TASK * tasks, MAX_SLICES)) > slices:
+        drawn, _ = _draw(positions, keys, more_slices)
+    cuts = drawn[DRAWS_PER_SLICE - 1 :: DRAWS_PER_SLICE]
+    cuts_per_key = Counter(key for key, _ in cuts)
+    return [row for key, row in cuts if cuts_per_key[key] > 1], tasks
+
+
+def _draw(positions: DataFrame, keys: Sequence[str], slices: int) -> tuple[list[tuple[str, str]], float]:
+    """Random rows in order, each as the JSON of its key and of itself, and an estimate of the number of all rows."""
     # A fixed number of rows from each of `slices` random lots: a fair draw of bounded size, without a count.
-    lot = Window.partitionBy(F.floor(F.col("_draw") * slices)).orderBy("_draw")
+    lot = Window.partitionBy(F.floor("_draw")).orderBy("_draw")
+    # The last row taken from a lot shows what share of the lot was left behind.
+    left_behind = F.when(F.col("_place") == DRAWS_PER_SLICE, 1 - F.col("_draw") % 1).otherwise(0)
     drawn = (
         positions.sample(DRAW_RATE, seed=1)
-        .withColumn("_draw", F.rand(seed=2))
+        .withColumn("_draw", F.rand(seed=2) * slices)
         .withColumn("_place", F.row_number().over(lot))
         .where(F.col("_place") <= DRAWS_PER_SLICE)
         .orderBy(*positions.columns)
-        .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(*positions.columns)))
+        .select(F.to_json(F.struct(*keys)), F.to_json(F.struct(*positions.columns)), left_behind)
         .take(DRAWS_PER_SLICE * slices)
     )
-    cuts = drawn[DRAWS_PER_SLICE - 1 :: DRAWS_PER_SLICE]
-    cuts_per_key = Counter(key for key, _ in cuts)
-    return [row for key, row in cuts if cuts_per_key[key] > 1]
+    share_drawn = DRAW_RATE * (1 - sum(share for _, _, share in drawn) / slices)
+    return [(key, row) for key, row, _ in drawn], len(drawn) / share_drawn

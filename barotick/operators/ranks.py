@@ -1,18 +1,15 @@
-"""Exact order statistics of durations per group, without sorting or collecting a group.
+"""Exact order statistics of durations per group, without sending a large group to a single task.
 
-``F.median`` and ``F.percentile`` hold a whole group in one task's memory. Here a histogram finds the bucket
-that holds each wanted position, and only that bucket's distinct values are ranked.
+``F.median`` and ``F.percentile`` hold a whole group in one task's memory. Here the values are ranked in
+slices of bounded size, and only the rows at the wanted positions are kept.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barotick.operators.joins import sized_join
-
-# A bucket spans 2**20 microseconds, about a second, and so holds at most that many distinct values.
-BUCKET_BITS = 20
+from barotick.operators.ordered import with_rank
 
 # Gives a position, counted from 1 in ascending order, for the size of a group.
 Position = Callable[[Column], Column]
@@ -26,26 +23,9 @@ def percent_position(percent: int) -> Position:
 def values_at(rows: DataFrame, keys: Sequence[str], micros: str, positions: Mapping[str, Position]) -> DataFrame:
     """Per group, its ``group_size`` and the value of the bigint column ``micros`` at each named position.
 
-    ``rows`` is read twice; materialize it if it is costly.
+    ``rows`` is read several times; materialize it if it is costly.
     """
-    bucketed = rows.select(*keys, micros, F.shiftright(micros, BUCKET_BITS).alias("_bucket"))
-    group = Window.partitionBy(*keys)
-    below = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
-    wanted = (
-        bucketed.groupBy(*keys, "_bucket")
-        .count()
-        .withColumns({"group_size": F.sum("count").over(group), "_below": below})
-        .withColumns({name: position(F.col("group_size")) - F.col("_below") for name, position in positions.items()})
-        .where(F.exists(F.array(*positions), lambda place: place.between(1, F.col("count"))))
-        .select(*keys, "_bucket", "group_size", *positions)
-    )
-
-    reached = F.sum("count").over(Window.partitionBy(*keys, "_bucket").orderBy(micros))
-    candidates = sized_join(bucketed, wanted, [*keys, "_bucket"]).groupBy(*wanted.columns, micros).count()
-    ranked = candidates.repartition(*keys).withColumn("_reached", reached)
-
-    def value_at(name: str) -> Column:
-        here = F.col(name).between(F.col("_reached") - F.col("count") + 1, F.col("_reached"))
-        return F.max(F.when(here, F.col(micros))).alias(name)
-
-    return ranked.groupBy(*keys, "group_size").agg(*map(value_at, positions))
+    ranked = with_rank(rows.select(*keys, micros), keys, [micros], "_rank", "group_size")
+    places = {name: position(F.col("group_size")) for name, position in positions.items()}
+    values = [F.max(F.when(F.col("_rank") == place, F.col(micros))).alias(name) for name, place in places.items()]
+    return ranked.where(F.col("_rank").isin(*places.values())).groupBy(*keys, "group_size").agg(*values)

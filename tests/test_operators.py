@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -13,9 +14,11 @@ from barotick.operators import enrich
 from barotick.operators.asof import join_latest, join_nearest, join_spans
 from barotick.operators.drift import drift_moves
 from barotick.operators.joins import BROADCAST_SETTING, Lookup, fan_out_join, sized_join, skew_join
-from barotick.operators.ordered import with_greatest_before, with_previous
+from barotick.operators.ordered import with_greatest_before, with_previous, with_rank
 from barotick.operators.ranks import percent_position, values_at
 from barotick.operators.sessions import merge_spans, sessions
+from barotick.plans.quality import cadence
+from barotick.session import SORT_ROWS_SETTING
 from tests.builders import at, bag, frame, stored, ticks, tuples
 
 ROW = "key string, time timestamp, value double"
@@ -56,6 +59,13 @@ def many_tasks(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_sorts(configure):
+    """Two shuffle partitions for rows that fill forty tasks."""
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(SORT_ROWS_SETTING, SIZE // 40)
+
+
 @pytest.mark.parametrize("kind", ["busy key", "one instant", "copies"])
 def test_previous_rows_are_exact_and_no_task_gets_the_hot_key(spark, many_tasks, kind):
     rows = skewed_rows(kind)
@@ -76,6 +86,32 @@ def test_greatest_before_carries_across_slices(spark, many_tasks, kind):
     assert largest_task_share(result) < 0.3
 
 
+@pytest.mark.parametrize("kind, hot", [("busy key", "hot"), ("busy key", None), ("copies", "hot")])
+def test_ranks_carry_across_slices(spark, small_sorts, kind, hot):
+    rows = [(hot if key == "hot" else key, *rest) for key, *rest in skewed_rows(kind)]
+    result = with_rank(stored(spark, rows, ROW), ["key"], ["time", "value"], "rank", "size")
+    assert bag(result) == Counter((*row, n, len(group)) for group in in_order(rows) for n, row in enumerate(group, 1))
+    assert largest_task_share(result) < 0.3
+
+
+@pytest.mark.parametrize("key_count", [1, 1000])
+@pytest.mark.parametrize("step", ["previous", "greatest before", "join"])
+def test_a_large_sort_gets_more_tasks_than_there_are_shuffle_partitions(spark, small_sorts, step, key_count):
+    rows = spark.range(SIZE, numPartitions=4).select((F.col("id") % key_count).alias("key"), "id")
+    if step == "join":
+        result = skew_join(rows, spark.range(key_count).selectExpr("id AS key", "-id AS other"), ["key"])
+        others = [-(n % key_count) for n in range(SIZE)]
+    else:
+        result = (
+            with_previous(rows, ["key"], ["id"], {"other": "id"})
+            if step == "previous"
+            else with_greatest_before(rows, ["key"], ["id"], F.col("id"), "other")
+        )
+        others = [None] * key_count + list(range(SIZE - key_count))
+    assert bag(result) == Counter((n % key_count, n, other) for n, other in enumerate(others))
+    assert largest_task_share(result) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_side_over_the_limit_is_salted_instead_of_broadcast(spark, configure, capsys, how):
     large = frame(spark, [(1, "hot")] * 300 + [(2, "b"), (3, "c"), (None, "d")], "key int, name string")
@@ -181,6 +217,28 @@ def test_order_statistics_match_sorting(spark):
     }
 
 
+def test_the_cadence_of_many_events_is_exact_and_ranked_in_many_tasks(spark, small_sorts, capsys):
+    chance = random.Random(5)
+    gaps = {
+        "uneven": [chance.randrange(1, 10**7) for _ in range(SIZE // 3)],
+        "steady": [chance.choice([10**6] * 9 + [3 * 10**6]) for _ in range(SIZE // 2)],
+        **{str(n): [chance.randrange(1, 10**9) for _ in range(n)] for n in range(1, 140)},
+    }
+    rows = [("price", key, at(0, time)) for key in gaps for time in itertools.accumulate(gaps[key], initial=0)]
+    result = cadence(stored(spark, rows + rows[::50], "feed string, series_id string, event_time timestamp"))
+
+    def seconds_at(values, percent):
+        return sorted(values)[max(math.ceil(len(values) * percent / 100), 1) - 1] / 10**6
+
+    assert bag(result) == Counter(
+        ("price", key, len(values), *(seconds_at(values, percent) for percent in (0, 50, 95, 100)))
+        for key, values in gaps.items()
+    )
+    result.explain()
+    task_counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert 30 <= max(map(int, task_counts)) <= 55
+
+
 @pytest.mark.parametrize("block_size, threshold", [(7, 5.0), (100, 0.29), (10_000, 5.0)])
 def test_drift_moves_match_a_walk_through_all_ticks(spark, configure, block_size, threshold):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", block_size)
